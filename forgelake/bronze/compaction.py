@@ -47,11 +47,11 @@ def compact(source: Location, target: Location, file_bytes: int = TARGET_FILE_BY
     writer = target.writer(dealt).options(partitionOverwriteMode="static", maxRecordsPerFile=0)
     writer.mode("overwrite").partitionBy("file_date").text(target.path, compression="gzip")
 
-    stored = target.reader().schema("line_text string, file_date string").text(target.path, lineSep="\n")
+    stored = target.reader().schema("line_text string").text(target.path, lineSep="\n", recursiveFileLookup=True)
     found = (
-        stored.groupBy(F.col("file_date").cast("date").alias("file_date"), "_metadata.file_path")
+        stored.groupBy("_metadata.file_path")
         .agg(*_measures())
-        .groupBy("file_date")
+        .groupBy(leading_date(F.substring_index("file_path", "/file_date=", -1)).alias("file_date"))
         .agg(*(F.sum(name).alias(name) for name in _MEASURES), F.count("*").alias("compacted_files"))
     )
     compared = materialize(originals.join(found, same_day, "full"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.sources.schemas import ISSUE, ISSUE_COMMENT, PULL_REQUEST, PUSH, STAR
-from forgelake.sources.scratch import snapshot
+from forgelake.sources.scratch import materialize
 
 SEGMENTS = 5
 MIN_EVENTS = 5
@@ -40,11 +40,15 @@ def type_mix(events: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
 
 
 def with_segments(mixes: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add ``segment``, the number of the nearest of the centres that k-means finds."""
-    stored = snapshot(mixes, actors=F.count("*"))
-    if stored.figures["actors"] == 0:
+    """Add ``segment``, the number of the nearest of the centres that k-means finds.
+
+    There are fewer segments than asked for only if there are fewer different mixes.
+    """
+    mixes = materialize(mixes)
+    segments = mixes.select(*SHARES).distinct().limit(segments).count()
+    if segments < 2:
         return mixes.withColumn("segment", F.lit(0))
-    points = stored.rows.withColumn("features", array_to_vector(F.array(*SHARES)))
+    points = mixes.withColumn("features", array_to_vector(F.array(*SHARES)))
     models = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points) for seed in _SEEDS]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(points).drop("features")
