@@ -1,7 +1,10 @@
 """Check and unpack downloaded gzip archives inside Spark tasks.
 
-Spark can neither decompress a binary column nor write a file of a given name byte for byte, so these two steps
-use Python. Both work through an archive block by block and never hold its unpacked content.
+Spark can neither decompress a binary column nor write a file of a given name byte for byte, so these steps use
+Python. They work through an archive block by block and never hold its unpacked content.
+
+An archive only proves sound at its very end. It is therefore unpacked into a draft while it is checked, and the
+drafts that are wanted are moved into place afterwards. That way every archive is read and decompressed once.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ import gzip
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
@@ -19,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from forgelake.operators.tasks import Batches, map_batches
+from forgelake.session import task_count
 from forgelake.sources.locations import Location
 
 _BLOCK_BYTES = 1 << 20
@@ -31,63 +35,72 @@ _INSPECTION = pa.schema(
         ("size_bytes", pa.int64()),
         ("line_count", pa.int64()),
         ("sha256", pa.string()),
+        ("draft", pa.string()),
     ]
 )
-_UNPACKED = pa.schema([("stored_as", pa.string())])
 
 
-def inspect_downloads(landing: DataFrame) -> DataFrame:
-    """One row per download: why it is unusable (``error``), or the size, lines and SHA-256 of what it holds."""
-    return map_batches(landing.select("fetch_id", "file_name", "content"), _inspect, _INSPECTION)
+def inspect_downloads(landing: DataFrame, drafts: Location | None = None) -> DataFrame:
+    """One row per download: why it is unusable (``error``), or the size, lines and SHA-256 of what it holds.
+
+    Given a folder for ``drafts``, each download is also unpacked to a new file there, which ``draft`` names.
+    """
+    inspect = partial(_inspect, drafts and drafts.arrow_uri())
+    return map_batches(landing.select("fetch_id", "file_name", "content"), inspect, _INSPECTION)
 
 
-def unpack(downloads: DataFrame, target: Location, staging: Location) -> int:
-    """Write each ``content``, unpacked, to the file ``stored_as`` in ``target``, and return the number of files.
+def publish(choices: DataFrame, drafts: Location, target: Location) -> None:
+    """Move each ``draft`` to the file ``stored_as`` in ``target``, which must be on the same storage.
 
-    A file is finished in ``staging`` under a name of its own and then moved into place, so a task that is lost or
-    runs twice leaves nothing half-written in ``target``. Both folders must be on the same storage.
+    Only whole files ever appear in ``target``, and a task that runs twice does no harm.
     """
-    for folder in (target, staging):
-        folder.make_folder()
-    write = partial(_unpack, target.arrow_uri(), staging.arrow_uri())
-    return map_batches(downloads.select("stored_as", "content"), write, _UNPACKED).count()
+    moves = choices.select("draft", "stored_as").repartition(task_count(target.spark), "draft")
+    moved = map_batches(moves, partial(_move, drafts.arrow_uri(), target.arrow_uri()), moves.schema)
+    moved.write.format("noop").mode("append").save()
 
 
-def _inspect(batches: Batches) -> Batches:
+def _inspect(drafts_uri: str | None, batches: Batches) -> Batches:
+    describe = partial(_write_draft, *fs.FileSystem.from_uri(drafts_uri)) if drafts_uri else _measure
     for batch in batches:
         downloads = zip(batch["fetch_id"].to_pylist(), batch["file_name"].to_pylist(), batch["content"])
-        rows = [{"fetch_id": fetch_id, "archive": name, **_measure(content)} for fetch_id, name, content in downloads]
+        rows = [{"fetch_id": fetch_id, "archive": name, **describe(content)} for fetch_id, name, content in downloads]
         yield pa.RecordBatch.from_pylist(rows, _INSPECTION)
 
 
-def _measure(content: pa.BinaryScalar) -> dict[str, Any]:
+def _write_draft(file_system: fs.FileSystem, folder: str, content: pa.BinaryScalar) -> dict[str, Any]:
+    draft = uuid.uuid4().hex
+    with file_system.open_output_stream(f"{folder}/{draft}", compression=None) as stream:
+        return {"draft": draft, **_measure(content, stream.write)}
+
+
+def _measure(content: pa.BinaryScalar, consume: Callable[[bytes], Any] | None = None) -> dict[str, Any]:
     if not content.is_valid or content.as_buffer().size == 0:
         return {"error": "The download has no content"}
     digest, size, line_feeds, terminated = hashlib.sha256(), 0, 0, True
     try:
-        for block in _blocks(content):
-            digest.update(block)
-            size += len(block)
-            line_feeds += block.count(b"\n")
-            terminated = block.endswith(b"\n")
+        with gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer()), mode="rb") as stream:
+            while block := stream.read(_BLOCK_BYTES):
+                digest.update(block)
+                size += len(block)
+                line_feeds += block.count(b"\n")
+                terminated = block.endswith(b"\n")
+                if consume:
+                    consume(block)
     except (gzip.BadGzipFile, EOFError, zlib.error) as error:
         return {"error": str(error)}
     return {"size_bytes": size, "line_count": line_feeds + (not terminated), "sha256": digest.hexdigest()}
 
 
-def _unpack(target_uri: str, staging_uri: str, batches: Batches) -> Batches:
-    file_system, target = fs.FileSystem.from_uri(target_uri)
-    _, staging = fs.FileSystem.from_uri(staging_uri)
+def _move(drafts_uri: str, target_uri: str, batches: Batches) -> Batches:
+    file_system, drafts = fs.FileSystem.from_uri(drafts_uri)
+    _, target = fs.FileSystem.from_uri(target_uri)
     for batch in batches:
-        for name, content in zip(batch["stored_as"].to_pylist(), batch["content"]):
-            draft = f"{staging}/{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                for block in _blocks(content):
-                    stream.write(block)
-            file_system.move(draft, f"{target}/{name}")
-        yield batch.select(["stored_as"])
-
-
-def _blocks(content: pa.BinaryScalar) -> Iterator[bytes]:
-    with gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer()), mode="rb") as stream:
-        yield from iter(partial(stream.read, _BLOCK_BYTES), b"")
+        for move in batch.to_pylist():
+            destination = f"{target}/{move['stored_as']}"
+            try:
+                file_system.move(f"{drafts}/{move['draft']}", destination)
+            except FileNotFoundError:
+                # An earlier attempt of this task may have moved the draft already.
+                if not file_system.get_file_info(destination).is_file:
+                    raise
+        yield batch

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.bronze.verification import checksum
+from forgelake.functions.checksums import checksum
 from forgelake.functions.times import leading_date
 from forgelake.sources.event_files import read_lines
 from forgelake.sources.lake import ValidationError
@@ -47,7 +47,7 @@ def compact(source: Location, target: Location, file_bytes: int = TARGET_FILE_BY
     writer = target.writer(dealt).options(partitionOverwriteMode="static", maxRecordsPerFile=0)
     writer.mode("overwrite").partitionBy("file_date").text(target.path, compression="gzip")
 
-    stored = target.reader().schema("line_text string").text(target.path, lineSep="\n", recursiveFileLookup=True)
+    stored = target.read("text", "line_text string", lineSep="\n", recursiveFileLookup="true")
     found = (
         stored.groupBy("_metadata.file_path")
         .agg(*_measures())

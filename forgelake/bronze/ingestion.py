@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.bronze.archives import inspect_downloads, unpack
+from forgelake.bronze.archives import inspect_downloads, publish
 from forgelake.functions.text import last_segment
 from forgelake.functions.times import leading_date
 from forgelake.operators.joins import broadcast_if_small
@@ -15,22 +15,21 @@ from forgelake.sources.tables import Table
 
 STORED, BROKEN, MISSING = "stored", "broken", "missing"
 
-# What a broadcast needs for each chosen download, apart from its name.
-_BYTES_PER_CHOICE = 48
+# What a broadcast needs for each request, apart from the archive's name.
+_BYTES_PER_REQUEST = 48
 
 
-def archive_status(manifest: DataFrame, landing: DataFrame) -> DataFrame:
-    """One row per archive name that was requested or landed.
+def archive_status(manifest: DataFrame, inspected: DataFrame) -> DataFrame:
+    """One row per archive name in the manifest or among the rows of :func:`inspect_downloads`.
 
-    ``requests`` and ``attempts`` count its rows in the two tables. ``status`` is 'stored' if a download is good,
-    'broken' if none is, and 'missing' without any. ``chosen`` describes the last good download and ``error``
-    explains the last failure of an archive without one. Downloads are checked where they are read, so their
-    content is never shuffled.
+    ``requests`` and ``attempts`` count its rows in the two. ``status`` is 'stored' if a download is good, 'broken'
+    if none is, and 'missing' without any. ``chosen`` describes the last good download and ``error`` explains the
+    last failure of an archive without one.
     """
-    requests = manifest.select(last_segment(F.col("url")).alias("archive"), "url")
-    good = F.when(F.col("sha256").isNotNull(), F.struct("fetch_id", "size_bytes", "line_count", "sha256"))
+    good = F.when(F.col("sha256").isNotNull(), F.struct("fetch_id", "size_bytes", "line_count", "sha256", "draft"))
     archives = (
-        requests.unionByName(inspect_downloads(landing), allowMissingColumns=True)
+        _requests(manifest)
+        .unionByName(inspected, allowMissingColumns=True)
         .groupBy("archive")
         .agg(
             F.count("url").alias("requests"),
@@ -58,31 +57,24 @@ def ingest(manifest: DataFrame, landing: DataFrame, lake: Lake) -> DataFrame:
     lake.create_layers()
     is_stored = F.col("status") == STORED
     bronze_name = F.when(is_stored, F.replace("archive", F.lit(".gz")))
-    log = snapshot(
-        archive_status(manifest, landing)
-        .where(F.col("requests") > 0)
-        .select("archive", "status", "attempts", bronze_name.alias("bronze_name"), "chosen.*", "error"),
-        succeeded=F.count_if(is_stored),
-        failed=F.count_if(~is_stored),
-        total=F.count("*"),
-        choice_bytes=F.sum(F.octet_length("bronze_name") + _BYTES_PER_CHOICE),
-    )
-
-    # Should two archives unpack to one name, the later download wins.
-    choices = (
-        log.rows.where(is_stored)
-        .groupBy(_storable(F.col("bronze_name")).alias("stored_as"))
-        .agg(F.max("fetch_id").alias("fetch_id"))
-    )
-    chosen = landing.join(broadcast_if_small(choices, log.figures["choice_bytes"] or 0), "fetch_id")
-    drafts = WorkFolder(lake.ops / "drafts")
-    try:
-        unpack(chosen, lake.bronze, drafts.location)
-    finally:
-        drafts.remove()
+    with WorkFolder(lake.ops / "drafts") as drafts:
+        status = archive_status(manifest, inspect_downloads(_requested_downloads(manifest, landing), drafts))
+        log = snapshot(
+            status.select("archive", "status", "attempts", bronze_name.alias("bronze_name"), "chosen.*", "error"),
+            succeeded=F.count_if(is_stored),
+            failed=F.count_if(~is_stored),
+            total=F.count("*"),
+        )
+        # Should two archives unpack to one name, the later download wins.
+        choices = (
+            log.rows.where(is_stored)
+            .groupBy(_storable(F.col("bronze_name")).alias("stored_as"))
+            .agg(F.max_by("draft", "fetch_id").alias("draft"))
+        )
+        publish(choices, drafts, lake.bronze)
 
-    lake.report("ingest", {name: log.figures[name] for name in ("succeeded", "failed", "total")})
-    return Table(lake.ops / "ingest_log").write(log.rows)
+    lake.report("ingest", log.figures)
+    return Table(lake.ops / "ingest_log").write(log.rows.drop("draft"))
 
 
 def retry_list(status: DataFrame) -> DataFrame:
@@ -106,6 +98,17 @@ def reconcile(status: DataFrame) -> DataFrame:
     )
 
 
+def _requests(manifest: DataFrame) -> DataFrame:
+    return manifest.select(last_segment(F.col("url")).alias("archive"), "url")
+
+
+def _requested_downloads(manifest: DataFrame, landing: DataFrame) -> DataFrame:
+    """The downloads that the manifest asks for. Their content stays where it is read unless the manifest is huge."""
+    names = _requests(manifest).select(F.col("archive").alias("file_name"))
+    size_bytes = names.agg(F.sum(F.octet_length("file_name") + _BYTES_PER_REQUEST)).first()[0] or 0
+    return landing.join(broadcast_if_small(names, size_bytes), "file_name", "left_semi")
+
+
 def _storable(name: Column) -> Column:
     """The name itself, unless Spark couldn't read such a file: one that is hidden or nameless, or has a colon."""
     return F.replace(F.regexp_replace(name, r"^(?=[._]|\z)", "~"), F.lit(":"), F.lit("%3A"))

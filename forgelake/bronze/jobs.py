@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.bronze import compaction, ingestion, inventory, quarantine, verification
+from forgelake.bronze.archives import inspect_downloads
 from forgelake.bronze.schema_discovery import discover_fields
 from forgelake.sources.event_files import read_events, write_lines
 from forgelake.sources.inputs import read_input
@@ -26,7 +27,7 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str, lake: Lake | None
     """Reconcile the download list with what landed, per day, and store the list of archives to fetch again."""
     lake = lake or Lake.fresh(spark)
     manifest, landing = (read_input(spark, data_dir, table) for table in ("download_manifest", "landing_archives"))
-    status = materialize(ingestion.archive_status(manifest, landing))
+    status = materialize(ingestion.archive_status(manifest, inspect_downloads(landing)))
     Table(lake.ops / "retry_list").write(ingestion.retry_list(status))
     return ingestion.reconcile(status)
 

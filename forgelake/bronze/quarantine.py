@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +41,11 @@ def with_reasons(lines: DataFrame) -> DataFrame:
     """Add ``reason``: the line's first fault, or null for a sound event. A sound line is parsed only once."""
     line, event = F.col("line_text"), F.col("event")
     text = {name: event[name].cast("string") for name in _TEXT_FIELDS}
-    is_text = [F.coalesce(F.schema_of_variant(event[name]).isin("STRING", "VOID"), F.lit(True)) for name in _TEXT_FIELDS]
-    unreadable = F.when(is_json_object(line), "wrong_type").when(is_json_value(line), "not_object").otherwise("not_json")
+    is_not_text = [~F.schema_of_variant(event[name]).isin("STRING", "VOID") for name in _TEXT_FIELDS]
+    unreadable = F.when(is_json_object(line), "wrong_type").when(is_json_value(line), "not_object")
     reason = (
-        F.when(event.isNull(), unreadable)
-        .when(~F.least(*is_text), "wrong_type")
+        F.when(event.isNull(), unreadable.otherwise("not_json"))
+        .when(reduce(or_, is_not_text), "wrong_type")
         .when(text["id"].isNull(), "no_id")
         .when(text["created_at"].isNull(), "no_time")
         .when(parse_instant(text["created_at"]).isNull(), "bad_time")
@@ -65,7 +67,7 @@ def sort_lines(lines: DataFrame, target: Location) -> SortedLines:
     )
     writer = target.writer(judged).option("partitionOverwriteMode", "static")
     writer.parquet(target.path, mode="overwrite", partitionBy="verdict")
-    stored = target.reader().schema(judged.schema).parquet(target.path)
+    stored = target.read("parquet", judged.schema)
 
     given = lines.select(F.when(_is_skipped(), "skipped").otherwise("due").alias("verdict"))
     tally = dict(stored.select("verdict").union(given).groupBy("verdict").count().collect())

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.checksums import checksum
 from forgelake.functions.json_text import is_json_object
 from forgelake.functions.text import is_blank, is_placeholder, megabytes
 from forgelake.sources.event_files import file_sizes, read_lines
@@ -19,12 +20,13 @@ PREVIEW_WIDTH = 100
 def verify_files(folder: Location) -> DataFrame:
     """One row per bronze file, empty ones included: its size and how many lines are blank, JSON objects or bad."""
     line = F.col("line_text")
-    kinds = ("blank", "object", "bad")
+    kind = F.when(is_blank(line), "blank").when(is_json_object(line), "object").otherwise("bad")
+    per_kind = [F.count_if(F.col("kind") == name).alias(f"{name}_lines") for name in ("blank", "object", "bad")]
     line_counts = (
         read_lines(folder)
-        .select("file_name", F.when(is_blank(line), "blank").when(is_json_object(line), "object").otherwise("bad").alias("kind"))
+        .select("file_name", kind.alias("kind"))
         .groupBy("file_name")
-        .agg(F.count("*").alias("line_count"), *(F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in kinds))
+        .agg(F.count("*").alias("line_count"), *per_kind)
     )
     return (
         file_sizes(folder)
@@ -47,11 +49,6 @@ def preview_first_file(lines: DataFrame, count: int = PREVIEW_LINES, width: int
     )
 
 
-def checksum(*columns: Column | str) -> Column:
-    """An aggregate that changes when a row is lost, added or altered, but not when rows are reordered."""
-    return F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
-
-
 def verified_copy(rows: DataFrame, target: Location) -> DataFrame:
     """Write rows as Parquet, prove that the storage gives the same rows back, and return those."""
     copy = Table(target).write(rows)

@@ -1,4 +1,4 @@
-"""Stored counts per day and type that follow the silver table from load to load."""
+"""Stored counts per day and type that are kept up to date from load to load."""
 
 from __future__ import annotations
 
@@ -6,27 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.gold.summaries import TOTAL
+from forgelake.silver.storage import as_stored
 from forgelake.silver.updates import plan_merge
 from forgelake.sources.lake import Lake
 from forgelake.sources.tables import Table
 
+_COUNT = f"event_type string, {TOTAL} bigint, fecha date"
+_LEDGER_ENTRY = "event_id string, event_type string, event_date date"
 
-def counts_table(lake: Lake) -> Table:
-    return Table(lake.gold / "daily_counts", f"event_type string, {TOTAL} bigint, fecha date", day_column="fecha")
 
+class DailyCounts:
+    """The gold table ``daily_counts``, and a narrow ledger of the group in which each event was counted.
 
-def count_per_day_and_type(stored_events: DataFrame) -> DataFrame:
-    """Rows for the counts table, from rows of the silver table."""
-    return stored_events.groupBy(F.col("event_date").alias("fecha"), "event_type").agg(F.count("*").alias(TOTAL))
+    The ledger tells which group a corrected event leaves, whether or not silver has taken the load already.
+    """
 
+    def __init__(self, lake: Lake):
+        self._counts = Table(lake.gold / "daily_counts", _COUNT, day_column="fecha")
+        self._ledger = Table(lake.ops / "counted_events", _LEDGER_ENTRY, day_column="event_date")
 
-def apply_load(silver: Table, counts: Table, incoming_events: DataFrame) -> None:
-    """Merge a load into silver and recount the days it touches, including those that corrected events leave.
+    def exists(self) -> bool:
+        return self._counts.exists()
 
-    Days are recounted rather than adjusted, so a repeated load changes nothing. The counts go first: once silver
-    has changed, a rerun could no longer tell which days the corrected events came from.
-    """
-    counts.finish_update()
-    merge = plan_merge(silver, incoming_events)
-    counts.update(count_per_day_and_type(merge.rows), merge.days)
-    merge.apply()
+    def read(self) -> DataFrame:
+        self._counts.finish_update()
+        return self._counts.read()
+
+    def rebuild(self, events: DataFrame) -> None:
+        """Replace all counts by those of these clean events."""
+        self._counts.write(_count(self._ledger.write(_entries(events))))
+
+    def apply_load(self, incoming_events: DataFrame) -> None:
+        """Recount the days that a load of clean events touches, including those that corrected events leave.
+
+        Days are recounted rather than adjusted, so a repeated load changes nothing. The counts go first: once the
+        ledger has changed, a rerun could no longer tell which days the corrected events came from.
+        """
+        self._counts.finish_update()
+        merge = plan_merge(self._ledger, _entries(incoming_events))
+        self._counts.update(_count(merge.rows), merge.days)
+        merge.apply()
+
+
+def _entries(events: DataFrame) -> DataFrame:
+    return as_stored(events).select("event_id", "event_type", "event_date")
+
+
+def _count(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(F.col("event_date").alias("fecha"), "event_type").agg(F.count("*").alias(TOTAL))

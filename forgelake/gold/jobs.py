@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.gold import daily_counts, reports, summaries
+from forgelake.gold import reports, summaries
+from forgelake.gold.daily_counts import DailyCounts
 from forgelake.silver import star_schema
 from forgelake.silver.loads import load_events, load_timed_events
-from forgelake.silver.storage import as_stored, events_table
 from forgelake.sources.lake import Lake
 from forgelake.sources.scratch import materialize
 from forgelake.sources.tables import Table
@@ -68,18 +68,12 @@ def owner_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Apply the incoming load to silver and to the stored daily counts, and show the counts before and after."""
-    lake = lake or Lake.fresh(spark)
-    silver, counts = events_table(lake), daily_counts.counts_table(lake)
-    if not silver.exists():
-        silver.write(as_stored(load_events(spark, data_dir)))
-    for table in (silver, counts):
-        table.finish_update()
+    """Apply the incoming load to the stored daily counts per type, and show the counts before and after."""
+    counts = DailyCounts(lake or Lake.fresh(spark))
     if not counts.exists():
-        counts.write(daily_counts.count_per_day_and_type(silver.read()))
-
+        counts.rebuild(load_events(spark, data_dir))
     before = materialize(counts.read().withColumnRenamed(summaries.TOTAL, "total_before"))
-    daily_counts.apply_load(silver, counts, load_events(spark, data_dir, "incoming_events"))
+    counts.apply_load(load_events(spark, data_dir, "incoming_events"))
     both = before.unionByName(counts.read(), allowMissingColumns=True).fillna(0)
     totals = both.groupBy("fecha", "event_type").sum("total_before", summaries.TOTAL)
     return totals.toDF("fecha", "event_type", "total_before", summaries.TOTAL)

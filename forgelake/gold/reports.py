@@ -9,6 +9,7 @@ from forgelake.functions.text import is_bot, owner_of
 from forgelake.gold.summaries import LEADERBOARD_SIZE, with_fecha
 from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import top_per_key
+from forgelake.session import task_count
 from forgelake.sources.scratch import materialize
 
 
@@ -20,14 +21,19 @@ def activity_cube(events: DataFrame) -> DataFrame:
     dimensions = ["fecha", "event_type", "is_public"]
     is_actor = F.col("kind") == "actor_id"
     # A cube with two distinct counts would copy every event 24 times. Here the cube runs on the distinct members
-    # of the finest cells, and an event's measures travel with its actor.
+    # of the finest cells, and an event's measures travel with its actor. A member has at most one row per cell, so
+    # its rows can share a task, and their eight copies are merged there without being shuffled.
     members = (
         with_fecha(events)
         .unpivot([*dimensions, "num_commits"], ["actor_id", "repo_id"], "kind", "member")
         .groupBy(*dimensions, "kind", "member")
         .agg(F.count_if(is_actor).alias("events"), F.sum(F.when(is_actor, F.col("num_commits"))).alias("commits"))
+        .repartition(task_count(events.sparkSession), "kind", "member")
     )
-    kept = [F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in zip(dimensions, (4, 2, 1))]
+    kept = [
+        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in zip(dimensions, (4, 2, 1))
+    ]
     return (
         members.withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
         .groupBy("rolled_up", *kept, "kind", "member")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup
+from forgelake.session import task_count
 
 TILE_SIDE = 1_000
 
@@ -18,7 +19,6 @@ def match_members(rows: DataFrame, keys: Sequence[str], member: str, tile_side:
     The result grows with the square of a group, so callers first remove the rows that can't contribute. A group
     that is still large is cut into square tiles, which bounds the work for any one join key.
     """
-    spark = rows.sparkSession
     crowded = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_side).alias("strips")).where(F.col("strips") > 1)
     strips = F.coalesce("strips", F.lit(1))
     placed = lookup(rows, crowded, keys, "left").select(
@@ -29,7 +29,7 @@ def match_members(rows: DataFrame, keys: Sequence[str], member: str, tile_side:
     )
     tile = [*keys, "strip_a", "strip_b"]
     # A fixed number of tasks stops Spark from merging partitions whose input is small but whose output isn't.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = task_count(rows.sparkSession)
     side_a = placed.toDF(*keys, "a", "strip_a", "strip_b").repartition(tasks, *tile)
     side_b = placed.toDF(*keys, "b", "strip_b", "strip_a").repartition(tasks, *tile)
     return side_a.join(side_b, tile).where(F.col("a")[member] < F.col("b")[member]).select(*keys, "a", "b")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.bronze.ingestion import ingest
-from forgelake.bronze.verification import checksum
+from forgelake.functions.checksums import checksum
 from forgelake.gold.summaries import SUMMARIES, TOTAL
 from forgelake.silver import star_schema
 from forgelake.silver.cleaning import clean
@@ -84,16 +84,18 @@ def validate_star_schema(fact_events: DataFrame, dim_actor: DataFrame, dim_repo:
 
 def overview(lake: Lake) -> DataFrame:
     """The stored tables in one list of ``report``, ``label`` and ``value``: row counts for silver, rows for gold."""
-    no_label = F.lit(None)
-    figures = {name: Table(lake.silver / name).read().select(no_label, F.count("*")) for name in STAR_SCHEMA}
-    figures["clean_events"] = events_table(lake).read().select(no_label, F.count("*"))
-    for name in SUMMARIES:
-        summary = Table(lake.gold / name).read()
-        figures[name] = summary.select(*((summary[0], TOTAL) if TOTAL in summary.columns else (no_label, summary[0])))
-    reports = [
-        rows.select(F.lit(name).alias("report"), rows[0].cast("string").alias("label"), rows[1].cast("double").alias("value"))
-        for name, rows in figures.items()
-    ]
+    events = stored_events(lake)
+
+    def report(name: str, rows: DataFrame, label: str, value: str) -> DataFrame:
+        return rows.selectExpr(f"'{name}' AS report", f"string({label}) AS label", f"double({value}) AS value")
+
+    reports = [report("clean_events", events, "NULL", "count(*)")]
+    for name, build in STAR_SCHEMA.items():
+        reports.append(report(name, Table(lake.silver / name, build(events).schema).read(), "NULL", "count(*)"))
+    for name, build in SUMMARIES.items():
+        summary = Table(lake.gold / name, build(events).schema).read()
+        label, value = (summary.columns[0], TOTAL) if TOTAL in summary.columns else ("NULL", summary.columns[0])
+        reports.append(report(name, summary, label, value))
     return reduce(DataFrame.union, reports)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import HOUR, file_hour, parse_instant, period_number
-from forgelake.operators.joins import lookup
 from forgelake.silver.cleaning import clean, flatten
 
 _COMPARED_FIELDS = (
@@ -39,20 +38,22 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 def duplicate_audit(raw: DataFrame) -> DataFrame:
     """The ids that were delivered more than once, and the fields in which their copies disagree.
 
-    Few ids repeat, so they are found from the id column first and only their rows are compared. Commit lists are
-    compared by SHA-256, which keeps them out of the shuffle.
+    Fields are compared by 64-bit fingerprints. That keeps commit lists out of the shuffle, and lets each task fold
+    any number of copies into one small row.
     """
-    repeated = raw.groupBy(F.col("id").alias("event_id")).count().where(F.col("count") > 1).drop("count")
-    values = {path: F.col(path) for path in _COMPARED_FIELDS}
-    values["payload.commits"] = F.sha2(F.to_json("payload.commits"), 256)
-    aliases = {path: path.replace(".", "_") for path in values}
-    rows = raw.select(F.col("id").alias("event_id"), "source_file", *(values[path].alias(aliases[path]) for path in values))
 
-    differing = F.concat_ws(",", *(F.when(_varies(alias), path) for path, alias in aliases.items()))
+    def fingerprint(path: str) -> Column:
+        # Spark's hash skips nulls, so they are made visible first.
+        return F.xxhash64(F.isnull(path), F.to_json(path) if path == "payload.commits" else path)
+
+    fingerprints = {path: path.replace(".", "_") for path in _COMPARED_FIELDS}
+    differing = F.concat_ws(",", *(F.when(F.min(name) != F.max(name), path) for path, name in fingerprints.items()))
     return (
-        lookup(rows, repeated, ["event_id"])
-        .groupBy("event_id")
+        raw.where(F.col("id").isNotNull())
+        .withColumns({name: fingerprint(path) for path, name in fingerprints.items()})
+        .groupBy(F.col("id").alias("event_id"))
         .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"), differing.alias("differing"))
+        .where(F.col("copies") > 1)
     )
 
 
@@ -66,7 +67,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     # An entry without rows gives every column its line even when the table is empty.
-    every_column = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(flat.columns)), F.lit(None), F.lit(0))
+    one_row = raw.sparkSession.range(1, numPartitions=1)
+    every_column = one_row.select(F.explode(F.lit(flat.columns)), F.lit(None), F.lit(0))
     rows, has_value = F.col("rows"), F.col("value").isNotNull()
     return (
         frequencies.union(every_column)
@@ -93,10 +95,5 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("event_count"))
     )
     # The windows see one row per distinct number of hours, which doesn't grow with the number of events.
-    events = F.sum("event_count")
-    return histogram.withColumn("cumulative_share", events.over(Window.orderBy("lag_hours")) / events.over(Window.partitionBy()))
-
-
-def _varies(column: str) -> Column:
-    """Whether a group's values aren't all equal, with null equal only to null."""
-    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+    so_far, total = (F.sum("event_count").over(rows) for rows in (Window.orderBy("lag_hours"), Window.partitionBy()))
+    return histogram.withColumn("cumulative_share", so_far / total)

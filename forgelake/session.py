@@ -25,6 +25,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark lists many folders in a task per core, instead of a task per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, for work whose cost doesn't show in the size of its input."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session doesn't make itself, for the length of the block."""

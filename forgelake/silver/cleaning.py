@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.text import first_line
 from forgelake.functions.times import parse_instant, utc_date
 from forgelake.operators.ranking import first_per_key
 
@@ -55,6 +56,7 @@ def with_commit_details(events: DataFrame) -> DataFrame:
             "commit_shas": F.col("commits.sha"),
             "commit_authors": F.col("commits.author"),
             "commit_messages": F.col("commits.message"),
+            "commit_subjects": F.transform("commits.message", first_line),
         }
     )
 

@@ -99,7 +99,7 @@ def silver_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     table = events_table(lake or Lake.fresh(spark))
     if not table.exists():
         table.write(as_stored(load_events(spark, data_dir)))
-    merge = updates.plan_merge(table, load_events(spark, data_dir, "incoming_events"))
+    merge = updates.plan_merge(table, as_stored(load_events(spark, data_dir, "incoming_events")))
     merge.apply()
     return merge.with_outcomes(cleaning.overview(table.read()))
 

@@ -6,15 +6,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.operators.sequences import CHUNK, with_previous, with_running_total
+from forgelake.sources.scratch import materialize
 
 
 def repo_name_history(timed_events: DataFrame) -> DataFrame:
     """One row per run of consecutive events in which a repository had the same name, with the period it held.
 
-    A name that returns starts a new version. ``valid_to`` is null for the current one.
+    A name that returns starts a new version. ``valid_to`` is null for the current one. Few repositories are ever
+    renamed, and only their events are put in order. A plain aggregation describes all the others.
     """
-    named = timed_events.select("repo_id", "event_at", "event_id", "repo_name").dropna(subset=["repo_id", "repo_name"])
-    pieces = with_running_total(_pieces_of_runs(named), ["repo_id"], ["piece"], "opens_version")
+    known = timed_events.dropna(subset=["repo_id", "repo_name"])
+    named = materialize(known.select("repo_id", "event_at", "event_id", "repo_name"))
+    repos = materialize(
+        named.groupBy("repo_id").agg(
+            F.lit(1).alias("version"),
+            F.min("repo_name").alias("repo_name"),
+            F.min("event_at").alias("valid_from"),
+            F.lit(None).cast("timestamp").alias("valid_to"),
+            F.lit(True).alias("is_current"),
+            F.count("*").alias("event_count"),
+            (F.min("repo_name") != F.max("repo_name")).alias("was_renamed"),
+        )
+    )
+    never_renamed = repos.where(~F.col("was_renamed")).drop("was_renamed")
+    return never_renamed.unionByName(_versions(named.join(repos.where("was_renamed"), "repo_id", "left_semi")))
+
+
+def _versions(named: DataFrame) -> DataFrame:
+    pieces = with_running_total(materialize(_pieces_of_runs(named)), ["repo_id"], ["piece"], "opens_version")
 
     # Each piece counts towards its own version and bounds the end of the one before.
     version, nothing = F.col("running_total").cast("int"), F.lit(None)

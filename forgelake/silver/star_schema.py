@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.text import first_line
 from forgelake.operators.ranking import first_per_key
 from forgelake.sources.schemas import PUSH
 
@@ -35,26 +34,26 @@ def as_last_seen(events: DataFrame, key: str, *attributes: str) -> DataFrame:
 
 def fact_commits(timed_events: DataFrame) -> DataFrame:
     """One row per repository and commit hash: the push that first brought it, and how many pushes carried it."""
-    described = F.transform(
-        "commits",
-        lambda commit: F.struct(
-            commit["sha"].alias("sha"),
-            F.lower(commit["author"]["email"]).alias("author_email"),
-            first_line(commit["message"]).alias("subject"),
-        ),
-    )
+    commits = F.arrays_zip("commit_shas", "commit_authors", "commit_subjects")
+    is_first_in_push = ~F.col("has_repeats") | (F.array_position("commit_shas", F.col("sha")) == F.col("position") + 1)
     occurrences = (
         timed_events.where((F.col("event_type") == PUSH) & F.col("repo_id").isNotNull())
-        .select("repo_id", "event_id", "actor_id", "event_at", F.posexplode(described).alias("position", "commit"))
-        .select("repo_id", "event_id", "actor_id", F.col("event_at").alias("pushed_at"), "position", "commit.*")
-        .where(F.col("sha").isNotNull())
+        .withColumn("has_repeats", F.array_size(F.array_distinct("commit_shas")) < F.array_size("commit_shas"))
+        .select("*", F.posexplode(commits).alias("position", "commit"))
+        .withColumns(
+            {
+                "sha": F.col("commit.commit_shas"),
+                "pushed_at": F.col("event_at"),
+                "author_email": F.lower("commit.commit_authors.email"),
+                "subject": F.col("commit.commit_subjects"),
+            }
+        )
+        .where(F.col("sha").isNotNull() & is_first_in_push)
     )
-    earliest = F.min(F.struct("pushed_at", "event_id", "position", "actor_id", "author_email", "subject"))
-    # Wrapping the id in a struct makes the event without one count as well.
-    pushes = F.count_distinct(F.struct("event_id"))
+    earliest = F.min(F.struct("pushed_at", "event_id", "actor_id", "author_email", "subject"))
     return (
         occurrences.groupBy("repo_id", "sha")
-        .agg(earliest.alias("earliest"), pushes.alias("push_count"))
+        .agg(earliest.alias("earliest"), F.count("*").alias("push_count"))
         .select("repo_id", "sha", "earliest.*", "push_count")
         .select("repo_id", "sha", "event_id", "actor_id", "pushed_at", "author_email", "subject", "push_count")
     )

@@ -38,7 +38,7 @@ def export_json(events: DataFrame, target: Location, single_file: bool = False)
     """
     exported = events.select(*SILVER_FIELDS)
     target.writer(exported.repartition(1) if single_file else exported).json(target.path, mode="overwrite")
-    return target.reader().json(target.path, schema=FLAT_EVENT)
+    return target.read("json", FLAT_EVENT)
 
 
 def export_bronze_as_json(bronze: Location, target: Location, single_file: bool = False) -> DataFrame:

@@ -17,7 +17,7 @@ from forgelake.sources.tables import Day, Table, on_days
 
 @dataclass(frozen=True)
 class Merge:
-    """What merging a load will do to the silver table.
+    """What merging a load will do to a table of events.
 
     ``days`` are those that gain or lose an event and ``rows`` their new content, valid until :meth:`apply`.
     ``outcomes`` tells for each ``event_id`` of the load whether it is 'inserted' or 'replaced'.
@@ -38,15 +38,16 @@ class Merge:
         return matched.drop("loaded_id").fillna({"outcome": "kept"})
 
 
-def plan_merge(table: Table, incoming_events: DataFrame) -> Merge:
-    """Prepare an upsert in which each incoming clean event replaces the stored one of its id, on whatever day.
+def plan_merge(table: Table, incoming: DataFrame) -> Merge:
+    """Prepare an upsert in which each incoming row replaces the stored one of its ``event_id``, on whatever day.
 
-    Only the id column of the whole table is scanned. Full rows are read for the touched days alone.
+    ``incoming`` has the table's columns and one row per id. Only the id column of the whole table is scanned. Full
+    rows are read for the touched days alone.
     """
     table.finish_update()
     # A struct keeps the null day in the set. The calendar bounds its size.
     days = F.collect_set(F.struct("event_date"))
-    load = snapshot(as_stored(incoming_events), days=days)
+    load = snapshot(incoming, days=days)
     loaded_ids = load.rows.select(F.col("event_id").alias("loaded_id"))
     same_id = F.col("event_id").eqNullSafe(F.col("loaded_id"))
 

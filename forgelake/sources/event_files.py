@@ -24,6 +24,7 @@ HOURLY_FILE_ENDING = r"(?:_[0-9]+)?\.json"
 
 _PARTS_PREFIX = "file_name="
 _UNNAMED_PARTS = "__HIVE_DEFAULT_PARTITION__"
+_LINE = "line_text string"
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -44,14 +45,12 @@ def write_lines(lines: DataFrame, folder: Location) -> None:
 
 def read_lines(folder: Location, entries: Sequence[str] | None = None) -> DataFrame:
     """``file_name`` and ``line_text`` of every bronze file in a folder, or of the listed entries or globs."""
-    paths = [folder.path] if entries is None else [(folder / entry).path for entry in entries]
-    return _named_lines(folder.reader().options(**_TEXT_OPTIONS).text(paths))
+    return _named_lines(folder.read("text", _LINE, entries, **_TEXT_OPTIONS))
 
 
 def stream_lines(folder: Location, files_per_batch: int) -> DataFrame:
     """Like :func:`read_lines`, as a stream that picks up files as they arrive."""
-    reader = folder.spark.readStream.options(**folder.options, **_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _named_lines(reader.text(folder.path))
+    return _named_lines(folder.stream("text", _LINE, **_TEXT_OPTIONS, maxFilesPerTrigger=str(files_per_batch)))
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
@@ -94,9 +93,7 @@ def file_sizes(folder: Location) -> DataFrame:
 def _named_lines(text: DataFrame) -> DataFrame:
     uri = F.col("_metadata.file_path")
     in_placeholder = is_placeholder(uri) | uri.contains(f"{PLACEHOLDER_SUFFIX}/part-")
-    return text.where(~in_placeholder).select(
-        _file_name(_unescape(uri)).alias("file_name"), F.col("value").alias("line_text")
-    )
+    return text.where(~in_placeholder).select(_file_name(_unescape(uri)).alias("file_name"), "line_text")
 
 
 def _file_name(path: Column) -> Column:

@@ -7,7 +7,10 @@ from dataclasses import dataclass, field, replace
 from urllib.parse import urlencode
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+from forgelake.session import listing_settings, session_defaults
 
 _ARROW_OPTION_PREFIX = "arrow."
 
@@ -36,8 +39,22 @@ class Location:
     def parent(self) -> Location:
         return replace(self, path=self.hadoop()[1].getParent().toString())
 
-    def reader(self) -> DataFrameReader:
-        return self.spark.read.options(**self.options)
+    def read(
+        self,
+        file_format: str,
+        schema: StructType | str | None = None,
+        entries: Sequence[str] | None = None,
+        **options: str,
+    ) -> DataFrame:
+        """The files here, or only the listed ``entries`` or globs of this folder."""
+        paths = [self.path] if entries is None else [(self / entry).path for entry in entries]
+        with session_defaults(self.spark, listing_settings(self.spark)):
+            return self.spark.read.options(**self.options).load(paths, file_format, schema, **options)
+
+    def stream(self, file_format: str, schema: str, **options: str) -> DataFrame:
+        """The files here as a stream, which picks up further ones as they arrive."""
+        with session_defaults(self.spark, listing_settings(self.spark)):
+            return self.spark.readStream.options(**self.options).load(self.path, file_format, schema, **options)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(**self.options)

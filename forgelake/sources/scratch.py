@@ -29,12 +29,22 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 class WorkFolder:
-    """A new, uniquely named folder. It is the only kind of path that this library ever removes."""
+    """A new, uniquely named folder. It is the only kind of path that this library ever removes.
+
+    In a ``with`` statement, it exists for the length of the block.
+    """
 
     def __init__(self, parent: Location):
         self.location = parent / f"work-{uuid.uuid4().hex}"
         self._file_system, self._path = self.location.hadoop()
 
+    def __enter__(self) -> Location:
+        self.location.make_folder()
+        return self.location
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
 
@@ -63,8 +73,7 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
     rows.write.parquet(folder.location.path)
     folder.remove_on_exit()
-    stored = folder.location.reader().schema(rows.schema).parquet(folder.location.path)
-    return Snapshot(stored, observation.get if figures else {}, folder)
+    return Snapshot(folder.location.read("parquet", rows.schema), observation.get if figures else {}, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

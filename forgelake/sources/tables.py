@@ -35,7 +35,7 @@ class Table:
     """A Parquet table with one writer at a time. Rows without a day have a folder of their own."""
 
     location: Location
-    schema: str | None = None
+    schema: StructType | str | None = None
     day_column: str | None = None
 
     def exists(self) -> bool:
@@ -43,14 +43,14 @@ class Table:
         return (self.location / "_SUCCESS").exists() or bool(self._pending.read_text())
 
     def read(self) -> DataFrame:
-        return self._read(self.schema)
+        return self.location.read("parquet", self.schema)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table with rows that come from elsewhere, and return them as stored."""
         if self._pending.exists():
             self._pending.write_text("")
         self._save(self._clustered(rows), replace_all=True)
-        return self._read(rows.schema).select(*rows.columns)
+        return self.location.read("parquet", rows.schema).select(*rows.columns)
 
     def update(self, rows: DataFrame, days: Collection[Day] | None = None) -> None:
         """Replace the given days, or the whole table, with rows that may be derived from the table itself.
@@ -73,8 +73,7 @@ class Table:
         except json.JSONDecodeError:
             # The note is written before the first stored file changes, so without a whole one nothing is due.
             return
-        source = self._staging / change["folder"]
-        staged = source.reader().schema(StructType.fromJson(change["schema"])).parquet(source.path)
+        staged = (self._staging / change["folder"]).read("parquet", StructType.fromJson(change["schema"]))
         self._save(staged, replace_all=change["days"] is None)
         if change["days"] is not None:
             days = {day and date.fromisoformat(day) for day in change["days"]}
@@ -89,10 +88,6 @@ class Table:
     def _pending(self) -> Location:
         return self._staging / "pending.json"
 
-    def _read(self, schema: StructType | str | None) -> DataFrame:
-        reader = self.location.reader()
-        return (reader.schema(schema) if schema else reader).parquet(self.location.path)
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each day into few files. Rebalancing spreads a heavy day over as many tasks as it needs."""
         return rows.hint("rebalance", self.day_column) if self.day_column else rows

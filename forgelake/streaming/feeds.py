@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import file_hour
+from forgelake.functions.checksums import checksum
+from forgelake.functions.times import HOUR, file_hour, period_number
 from forgelake.sources.locations import Location
 from forgelake.sources.schemas import LOADED_EVENT
 
@@ -17,45 +19,68 @@ BATCHES = 3
 # Bounds the work that is repeated when a batch is interrupted.
 MAX_FILES_PER_BATCH = 4_000
 
+_VISIBLE = "[!._]*"
+_FILE_VERSION = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
 
 def files_per_batch(files: int, batches: int) -> int:
-    """How many of these files a batch should take so that there are about ``batches`` of them, or more for a large feed."""
+    """How many files a batch should take so that there are about ``batches`` of them, or more for a large feed."""
     return min(max(ceil(files / batches), 1), MAX_FILES_PER_BATCH)
 
 
 def stream_events(folder: Location, batch_files: int | None = None) -> DataFrame:
     """The nested events in a folder of Parquet files, as they arrive."""
-    limit = {"maxFilesPerTrigger": batch_files} if batch_files else {}
-    return folder.spark.readStream.options(**folder.options, **limit).schema(LOADED_EVENT).parquet(folder.path)
+    limit = {"maxFilesPerTrigger": str(batch_files)} if batch_files else {}
+    return folder.stream("parquet", LOADED_EVENT, **limit)
 
 
 def replay(table: Location, inbox: Location, batches: int = BATCHES) -> DataFrame:
     """A stored table of nested events as a stream of several batches, in no particular order.
 
     A table with enough files is streamed where it lies. A batch can't take part of a file, so any other is first
-    copied into ``inbox`` in smaller files.
+    copied into ``inbox`` in smaller files. That copy leaves out the commit lists, which make up most of the bytes
+    and which no live table looks at.
     """
-    files = table.count_matches("[!._]*")
+    files = table.count_matches(_VISIBLE)
     if files >= batches:
         return stream_events(table, files_per_batch(files, batches))
-    events = table.reader().schema(LOADED_EVENT).parquet(table.path)
-    inbox.writer(events).option("maxRecordsPerFile", ceil(events.count() / batches)).parquet(inbox.path, mode="append")
-    return stream_events(inbox, files_per_batch(inbox.count_matches("[!._]*"), batches))
+    events = table.read("parquet", LOADED_EVENT)
+    rows, version = events.agg(F.count("*"), checksum(*_FILE_VERSION)).first()
+    light = events.withColumn("payload", F.col("payload").dropFields("commits"))
+    _deliver(light, inbox, receipt=str(version), rows_per_file=ceil(rows / batches))
+    return stream_events(inbox, files_per_batch(inbox.count_matches(_VISIBLE), batches))
 
 
-def deliver_by_file_hour(events: DataFrame, inbox: Location, batches: int = BATCHES) -> Iterator[DataFrame]:
-    """Copy nested events into ``inbox`` in instalments of whole file hours, earliest first.
+def replay_by_file_hour(table: Location, inbox: Location, batches: int = BATCHES) -> Iterator[DataFrame]:
+    """Copy the nested events that have a file hour into ``inbox`` in instalments of whole hours, earliest first.
 
-    After each instalment this yields the inbox as a stream, which the caller runs until it has caught up. Rows
-    whose file name has no hour go first.
+    After each instalment this yields the inbox as a stream, which the caller runs until it has caught up.
     """
-    hour = F.coalesce(F.unix_seconds(file_hour(F.col("source_file"))), F.lit(-(2**62)))
+    events = table.read("parquet", LOADED_EVENT)
+    name = F.col("source_file")
+    hour = period_number(file_hour(name), HOUR)
     shares = [(number + 1) / batches for number in range(batches)]
-    hours = events.select("source_file").distinct().select(hour.alias("hour")).distinct()
-    last_hours = hours.agg(F.percentile_approx("hour", shares)).first()[0] or [0]
-
-    delivered = F.lit(False)
-    for last_hour in sorted(set(last_hours)):
-        inbox.writer(events.where(~delivered & (hour <= last_hour))).parquet(inbox.path, mode="append")
-        delivered = hour <= last_hour
+    first_hour, last_hours, version = (
+        events.select(name, F.struct(*_FILE_VERSION).alias("stored_in"))
+        .distinct()
+        .agg(F.min(hour), F.percentile_approx(hour, shares), checksum("stored_in"))
+        .first()
+    )
+    for last_hour in sorted(set(last_hours or [])):
+        # Names start with their day, so this range lets the scan skip most of what the exact condition would drop.
+        in_days = (name >= _day_of(first_hour)) & (name < f"{_day_of(last_hour)}.")
+        _deliver(events.where(in_days & hour.between(first_hour, last_hour)), inbox, receipt=f"{version}-{last_hour}")
+        first_hour = last_hour + 1
         yield stream_events(inbox)
+
+
+def _deliver(events: DataFrame, inbox: Location, receipt: str, rows_per_file: int = 0) -> None:
+    """Add the rows to the inbox, unless an earlier run has left the same receipt for them."""
+    delivered = inbox / "_receipts" / receipt
+    if not delivered.exists():
+        inbox.writer(events).option("maxRecordsPerFile", rows_per_file).parquet(inbox.path, mode="append")
+        delivered.write_text("")
+
+
+def _day_of(hour_number: int) -> str:
+    return (date(1970, 1, 1) + timedelta(hour_number // 24)).isoformat()

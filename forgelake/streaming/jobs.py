@@ -71,18 +71,23 @@ def stream_fork_to_pull_request(spark: SparkSession, data_dir: str, lake: Lake |
     return _replay_into(patterns.forks_with_pull_requests, data_dir, lake, lake.gold / "live_fork_to_pull_request")
 
 
-def stream_late_routing(spark: SparkSession, data_dir: str, lake: Lake | None = None, batches: int = feeds.BATCHES) -> DataFrame:
+def stream_late_routing(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, batches: int = feeds.BATCHES
+) -> DataFrame:
     """Divert rows that arrive behind the stream's progress to a late table, and list those."""
     lake = lake or Lake.fresh(spark)
     target = lake.silver / "routed_events"
     router = LateRouter(target, _bookkeeping(lake, target) / "hours")
-    inbox = _bookkeeping(lake, target) / "inbox"
-    for stream in feeds.deliver_by_file_hour(read_input(spark, data_dir, "raw_events"), inbox, batches):
+    table = Location(spark, input_path(data_dir, "raw_events"))
+    for stream in feeds.replay_by_file_hour(table, _bookkeeping(lake, target) / "inbox", batches):
         router.run(stream, _runner(lake, target))
-    return router.late_rows().select("source_file", "line_no", "event_id", F.col("event_at").alias("event_time"), "cutoff")
+    late = router.late_rows()
+    return late.select("source_file", "line_no", "event_id", F.col("event_at").alias("event_time"), "cutoff")
 
 
-def _replay_into(maintain: Callable[[DataFrame, Location, Runner], DataFrame], data_dir: str, lake: Lake, target: Location) -> DataFrame:
+def _replay_into(
+    maintain: Callable[[DataFrame, Location, Runner], DataFrame], data_dir: str, lake: Lake, target: Location
+) -> DataFrame:
     table = Location(target.spark, input_path(data_dir, "raw_events"))
     return maintain(feeds.replay(table, _bookkeeping(lake, target) / "inbox"), target, _runner(lake, target))
 

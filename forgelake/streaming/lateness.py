@@ -40,9 +40,9 @@ class LateRouter:
 
     def run(self, raw: DataFrame, runner: Runner) -> None:
         """Route every line once. Rows without a well-formed time or a file hour are ignored."""
-        timed = with_instants(flatten(raw, *_LINE)).drop("event_date").withColumn("file_hour", file_hour(F.col("source_file")))
-        self.target.make_folder()
-        runner.for_each_batch(timed.where(F.col("file_hour").isNotNull()), self._route)
+        timed = with_instants(flatten(raw, *_LINE)).drop("event_date")
+        placed = timed.withColumn("file_hour", file_hour(F.col("source_file"))).dropna(subset="file_hour")
+        runner.for_each_batch(placed, self._route)
 
     def late_rows(self) -> DataFrame:
         return self._routed().where(F.col("route") == "late").drop("route", "batch_id")
@@ -51,26 +51,34 @@ class LateRouter:
         return self._routed().where(F.col("route") == "on_time").drop("route", "batch_id")
 
     def _routed(self) -> DataFrame:
-        return self.target.reader().schema(_ROUTED).parquet(self.target.path)
+        self.target.make_folder()
+        return self.target.read("parquet", _ROUTED)
 
     def _route(self, rows: DataFrame, batch_id: int) -> None:
         hours = self._advance(rows, batch_id)
+        # The window sees one row per file hour.
         latest_before = F.max("latest").over(Window.orderBy("file_hour").rowsBetween(Window.unboundedPreceding, -1))
-        cutoffs = hours.select("file_hour", F.timestamp_seconds(F.unix_seconds(latest_before) - self.allowed_delay_seconds).alias("cutoff"))
-
-        fresh = first_per_key(rows, _LINE, ["line_no"])
-        # Only an hour that an earlier batch has begun can hold lines that are already stored.
-        resumed = hours.where((F.col("first_batch") < batch_id) & (F.col("last_batch") == batch_id))
-        since = resumed.agg(F.unix_seconds(F.min("file_hour"))).first()[0]
-        if since is not None:
-            stored = self._routed().where((F.col("batch_id") < batch_id) & (F.col("file_hour") >= F.timestamp_seconds(F.lit(since))))
-            fresh = fresh.join(stored, _LINE, "left_anti")
-
+        cutoff = F.timestamp_seconds(F.unix_seconds(latest_before) - self.allowed_delay_seconds)
         route = F.when(F.col("event_at") < F.col("cutoff"), "late").otherwise("on_time")
-        routed = fresh.join(cutoffs, "file_hour").withColumns({"route": route, "batch_id": F.lit(batch_id)})
+        routed = (
+            self._unseen(rows, hours, batch_id)
+            .join(hours.select("file_hour", cutoff.alias("cutoff")), "file_hour")
+            .withColumns({"route": route, "batch_id": F.lit(batch_id)})
+        )
         writer = self.target.writer(routed).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.target.path, mode="overwrite", partitionBy=["route", "batch_id"])
 
+    def _unseen(self, rows: DataFrame, hours: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's lines, once each, without those that are stored already."""
+        lines = first_per_key(rows, _LINE, ["line_no"])
+        # Only an hour that an earlier batch has begun can hold such lines.
+        resumed = hours.where((F.col("first_batch") < batch_id) & (F.col("last_batch") == batch_id))
+        since = resumed.agg(F.unix_seconds(F.min("file_hour"))).first()[0]
+        if since is None:
+            return lines
+        is_recent = F.col("file_hour") >= F.timestamp_seconds(F.lit(since))
+        return lines.join(self._routed().where((F.col("batch_id") < batch_id) & is_recent), _LINE, "left_anti")
+
     def _advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return one row per file hour so far: its greatest time, and the batches that brought it."""
         schema = StructType.fromDDL("file_hour timestamp, latest timestamp, first_batch bigint, last_batch bigint")

@@ -62,9 +62,10 @@ class LiveTable:
     def _versions(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(REMOVED, "boolean").add("batch_id", "long")
         if not batches:
-            return self.location.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        reader = self.location.reader().schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(self._folder(batch_id).path for batch_id in batches))
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.location.spark.range(0).select(nulls).limit(0)
+        folders = [self._folder(batch_id).name for batch_id in batches]
+        return self.location.read("parquet", schema, folders, basePath=self.location.path)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return self._present(first_per_key(versions, self.keys, [F.desc("batch_id")]))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from forgelake.session import session_defaults
+from forgelake.session import listing_settings, session_defaults
 from forgelake.sources.locations import Location
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored rows costs a read before every write and only feeds a metric.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -37,12 +38,13 @@ class Runner:
         """Add each row exactly once to a Parquet table, and return the table."""
         writer = rows.writeStream.format("parquet").options(**table.options, path=table.path)
         self._run(writer.partitionBy(*partition_by) if partition_by else writer)
-        return table.reader().schema(rows.schema).parquet(table.path)
+        return table.read("parquet", rows.schema)
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        spark = self.checkpoint.spark
         # A query keeps the settings that it was started with.
-        with session_defaults(self.checkpoint.spark, {**_STATE_SETTINGS, **self.checkpoint.options}):
+        with session_defaults(spark, {**_STATE_SETTINGS, **listing_settings(spark), **self.checkpoint.options}):
             query = writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger).start()
         try:
             query.awaitTermination()

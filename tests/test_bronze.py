@@ -5,9 +5,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from forgelake.bronze import compaction, ingestion, inventory, jobs, quarantine, verification
+from forgelake.bronze import archives, compaction, ingestion, inventory, jobs, quarantine, verification
+from forgelake.bronze.downloads import download
 from forgelake.bronze.schema_discovery import discover_fields
 from forgelake.sources.event_files import write_lines
 from forgelake.sources.lake import ValidationError
@@ -94,20 +96,54 @@ def test_ingest_stores_unreadable_names_where_spark_can_see_them(spark, lake):
 
 def test_a_stopped_ingest_leaves_no_partial_file_and_a_rerun_completes_it(spark, lake, monkeypatch):
     run_ingest(spark, lake, ["a.gz"], [("a.gz", gzip.compress(b"old"))])
-    urls, downloads = ["a.gz", "b.gz"], [("a.gz", WHOLE), ("b.gz", WHOLE)]
-    unpack = ingestion.unpack
+    # The last download breaks off after several blocks of it have been unpacked.
+    downloads = [("a.gz", WHOLE), ("b.gz", WHOLE), ("a.gz", gzip.compress(b"x" * 3_000_000)[:-3])]
 
-    def stop_halfway(chosen, target, staging):
-        return unpack(chosen.withColumn("content", F.lit(gzip.compress(b"x" * 3_000_000)[:-3])), target, staging)
+    def stop_halfway(choices, drafts, target):
+        archives.publish(choices.where("stored_as = 'b'"), drafts, target)
+        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="EOFError"):
-        patch.setattr(ingestion, "unpack", stop_halfway)
-        run_ingest(spark, lake, urls, downloads)
-    assert bronze_contents(lake) == {"a": b"old"}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingestion, "publish", stop_halfway)
+        run_ingest(spark, lake, dict(downloads), downloads)
+    assert bronze_contents(lake) == {"a": b"old", "b": b"one\ntwo\n"}
 
     for _ in range(2):
-        run_ingest(spark, lake, urls, downloads)
+        run_ingest(spark, lake, dict(downloads), downloads)
         assert bronze_contents(lake) == {"a": b"one\ntwo\n", "b": b"one\ntwo\n"}
+    assert lake.ops.glob("drafts/*") == []
+
+
+def test_moving_drafts_can_be_repeated_but_a_lost_draft_is_an_error(spark, lake):
+    lake.create_layers()
+    Path(lake.silver.path, "draft").write_text("whole")
+    choices = spark.createDataFrame([("draft", "a.json")], "draft string, stored_as string")
+    for _ in range(2):
+        archives.publish(choices, lake.silver, lake.bronze)
+    assert bronze_contents(lake) == {"a.json": b"whole"}
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        archives.publish(choices.replace("a.json", "b.json"), lake.silver, lake.bronze)
+
+
+def test_downloads_record_failures_and_a_retry_supersedes_them(spark, lake, tmp_path):
+    (tmp_path / "a.gz").write_bytes(WHOLE)
+    urls = [(tmp_path / name).as_uri() for name in ("a.gz", "a.gz", "b.gz")]
+    manifest = frame(spark, "download_manifest", requests_for(*urls, "http://[malformed/c.gz"))
+    landed = download(manifest, lake.ops / "landing", connections=2, schemes=["file"])
+    assert_rows(landed.select("file_name", "content"), [("a.gz", WHOLE), ("b.gz", None), ("c.gz", None)])
+
+    (tmp_path / "b.gz").write_bytes(WHOLE)
+    retries = ingestion.retry_list(ingestion.archive_status(manifest, archives.inspect_downloads(landed)))
+    landed = download(retries, lake.ops / "landing", connections=2, schemes=["file"])
+    assert landed.select("fetch_id").distinct().count() == 5
+    log = ingestion.ingest(manifest, landed, lake).select("archive", "status", "attempts")
+    assert_rows(log, [("a.gz", "stored", 1), ("b.gz", "stored", 2), ("c.gz", "broken", 2)])
+
+
+def test_a_manifest_cannot_read_local_files_by_default(spark, lake, tmp_path):
+    (tmp_path / "a.gz").write_bytes(WHOLE)
+    manifest = frame(spark, "download_manifest", requests_for((tmp_path / "a.gz").as_uri()))
+    assert_rows(download(manifest, lake.ops / "landing", connections=1).select("content"), [(None,)])
 
 
 def test_reconciliation_counts_requests_and_lists_what_to_fetch_again(spark, lake, large_dir):

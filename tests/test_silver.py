@@ -7,6 +7,7 @@ import pytest
 from forgelake.gold import jobs as gold_jobs
 from forgelake.gold import sql as gold_sql
 from forgelake.gold import summaries
+from forgelake.gold.daily_counts import DailyCounts
 from forgelake.silver import cleaning, jobs, sql
 from forgelake.silver.loads import load_events
 from forgelake.silver.name_history import repo_name_history
@@ -129,8 +130,10 @@ def test_upserting_the_same_actors_again_changes_none(spark, lake, awkward_dir):
     assert_rows(Table(lake.silver / "dim_actor_running").read(), [row[:-1] for row in first])
 
 
-@pytest.mark.parametrize("stopped_at", ["daily_counts", "clean_events"])
-def test_daily_counts_equal_a_recount_after_a_stop_and_a_repeat(spark, lake, correction_dir, stop_while_publishing, stopped_at):
+@pytest.mark.parametrize("stopped_at", ["daily_counts", "counted_events"])
+def test_daily_counts_equal_a_recount_after_a_stop_and_a_repeat(
+    spark, lake, correction_dir, stop_while_publishing, stopped_at
+):
     stop_while_publishing(stopped_at, lambda: gold_jobs.gold_daily_refresh(spark, correction_dir, lake))
     calm_day = lake.gold / "daily_counts" / "fecha=2025-01-15"
     files_before = data_files(calm_day)
@@ -138,3 +141,10 @@ def test_daily_counts_equal_a_recount_after_a_stop_and_a_repeat(spark, lake, cor
         counts = gold_jobs.gold_daily_refresh(spark, correction_dir, lake).where("total_eventos > 0")
         assert_rows(counts.selectExpr("day(fecha)", "total_eventos"), [(15, 1), (20, 3)])
     assert data_files(calm_day) == files_before
+
+
+def test_daily_counts_follow_a_correction_that_silver_has_taken_already(spark, lake, correction_dir):
+    DailyCounts(lake).rebuild(load_events(spark, correction_dir))
+    jobs.silver_merge(spark, correction_dir, lake)
+    refreshed = gold_jobs.gold_daily_refresh(spark, correction_dir, lake)
+    assert_matches_sql(refreshed, gold_sql.GOLD_DAILY_REFRESH, correction_dir)
