@@ -47,9 +47,11 @@ def streaks(events: DataFrame) -> DataFrame:
     days = _of_known_actors(events).select("actor_id", "event_date").distinct()
     # Within a run, the date and the row number rise in step.
     run = F.date_sub("event_date", F.row_number().over(Window.partitionBy("actor_id").orderBy("event_date")))
-    runs = days.withColumn("run", run).groupBy("actor_id", "run").agg(F.count("*").alias("days"), F.min("event_date").alias("start"))
     return (
-        runs.groupBy("actor_id")
+        days.withColumn("run", run)
+        .groupBy("actor_id", "run")
+        .agg(F.count("*").alias("days"), F.min("event_date").alias("start"))
+        .groupBy("actor_id")
         .agg(
             F.sum("days").alias("active_days"),
             F.count("*").alias("streak_count"),
@@ -74,8 +76,8 @@ def peak_rate(events: DataFrame, stretch_seconds: int = HOUR) -> DataFrame:
     )
 
     def total_until(offset: int) -> Column:
-        frame = Window.partitionBy("actor_id", "block").orderBy("second").rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("events").over(frame), F.lit(0))
+        in_order = Window.partitionBy("actor_id", "block").orderBy("second")
+        return F.coalesce(F.sum("events").over(in_order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
     # Two running totals cost one step per row. A sliding frame would be summed afresh for every row.
     return (
@@ -93,11 +95,12 @@ def peak_rate(events: DataFrame, stretch_seconds: int = HOUR) -> DataFrame:
 def transitions(events: DataFrame) -> DataFrame:
     """How often an actor's event of one type is directly followed by one of another, and after how long."""
     typed = events.select("actor_id", "event_at", "event_id", "event_type").dropna(subset=["actor_id", "event_type"])
+    gap = seconds_between("previous.event_at", "event_at")
     counted = (
         with_previous(typed, ["actor_id"], ["event_at", "event_id"], ["event_type", "event_at"])
         .where(F.col("previous").isNotNull())
         .groupBy(F.col("previous.event_type").alias("from_type"), F.col("event_type").alias("to_type"))
-        .agg(F.count("*").alias("transitions"), F.avg(seconds_between("previous.event_at", "event_at")).alias("mean_gap_seconds"))
+        .agg(F.count("*").alias("transitions"), F.avg(gap).alias("mean_gap_seconds"))
     )
     probability = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_type"))
     return counted.select("from_type", "to_type", "transitions", probability.alias("probability"), "mean_gap_seconds")
@@ -124,11 +127,14 @@ def rolling_active(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Data
     def actors_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("actors")).otherwise(0))
 
+    def active_in(span: int) -> Column:
+        return actors_where((ahead < span) & (ahead + F.col("pause") >= span)).alias(f"active_{span}d")
+
     return (
         returns.withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
         .groupBy(F.date_add("event_date", ahead).alias("event_date"))
         .agg(
-            *(actors_where((ahead < span) & (ahead + F.col("pause") >= span)).alias(f"active_{span}d") for span in spans),
+            *(active_in(span) for span in spans),
             actors_where((ahead == 0) & F.col("is_new")).alias("new_actors"),
             F.bool_or(ahead == 0).alias("has_events"),
         )

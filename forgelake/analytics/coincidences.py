@@ -23,9 +23,8 @@ def shared_commit_repos(events: DataFrame) -> DataFrame:
     Mirrors share long histories. Commits that lie in exactly the same repositories are therefore matched once, with
     their number as a weight: the work follows the pairs that are reported, not the length of their common history.
     """
-    holdings = materialize(
-        events.where(F.col("event_type") == PUSH).select("repo_id", F.explode("commit_shas").alias("sha")).dropna().distinct()
-    )
+    pushes = events.where(F.col("event_type") == PUSH)
+    holdings = materialize(pushes.select("repo_id", F.explode("commit_shas").alias("sha")).dropna().distinct())
     # A set of repositories is identified by its size and 128 bits of hash, so no set is ever collected.
     holders = [F.bit_xor(F.xxhash64("repo_id", F.lit(seed))).alias(f"hash_{seed}") for seed in (1, 2)]
     representatives = (
@@ -40,12 +39,18 @@ def shared_commit_repos(events: DataFrame) -> DataFrame:
     return (
         match_members(members, ["sha"], "repo_id")
         .groupBy(F.col("a.repo_id").alias("repo_a"), F.col("b.repo_id").alias("repo_b"))
-        .agg(F.sum("a.weight").alias("shared_commits"), F.max("a.commits").alias("commits_a"), F.max("b.commits").alias("commits_b"))
+        .agg(
+            F.sum("a.weight").alias("shared_commits"),
+            F.max("a.commits").alias("commits_a"),
+            F.max("b.commits").alias("commits_b"),
+        )
         .withColumn("containment", F.col("shared_commits") / F.least("commits_a", "commits_b"))
     )
 
 
-def lockstep_stars(timed_events: DataFrame, within_seconds: int = LOCKSTEP_SECONDS, min_repos: int = LOCKSTEP_REPOS) -> DataFrame:
+def lockstep_stars(
+    timed_events: DataFrame, within_seconds: int = LOCKSTEP_SECONDS, min_repos: int = LOCKSTEP_REPOS
+) -> DataFrame:
     """Pairs of actors who starred at least ``min_repos`` repositories within ``within_seconds`` of each other.
 
     A rush on a popular repository would pair up everyone in it. But a qualifying pair also coincides on a repository
@@ -64,11 +69,15 @@ def lockstep_stars(timed_events: DataFrame, within_seconds: int = LOCKSTEP_SECON
         )
         .where(F.col("ceiling").isNotNull())
     )
-    matchable = rated.join(actors, "actor_id").where(popularity <= F.col("ceiling"))
-    found = materialize(_coinciding_pairs(materialize(matchable.select("actor_id", "repo_id", "starred_at", "held_back")), within_seconds))
+    matchable = materialize(
+        rated.join(actors, "actor_id")
+        .where(popularity <= F.col("ceiling"))
+        .select("actor_id", "repo_id", "starred_at", "held_back")
+    )
+    found = materialize(_coinciding_pairs(matchable, within_seconds))
 
     def star_of(side: str) -> DataFrame:
-        return stars.select(F.col("actor_id").alias(f"actor_{side}"), "repo_id", F.col("starred_at").alias(f"at_{side}"))
+        return stars.withColumnsRenamed({"actor_id": f"actor_{side}", "starred_at": f"at_{side}"})
 
     looked_up = (
         found.select("actor_a", "actor_b", F.explode("held_back").alias("repo_id"))
@@ -81,7 +90,11 @@ def lockstep_stars(timed_events: DataFrame, within_seconds: int = LOCKSTEP_SECON
         found.drop("held_back")
         .union(looked_up)
         .groupBy("actor_a", "actor_b")
-        .agg(F.sum("repo_count").alias("repo_count"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .agg(
+            F.sum("repo_count").alias("repo_count"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+        )
         .where(F.col("repo_count") >= min_repos)
     )
 
@@ -101,5 +114,9 @@ def _coinciding_pairs(stars: DataFrame, within_seconds: int) -> DataFrame:
             F.col("b.actor_id").alias("actor_b"),
             F.array_union("a.held_back", "b.held_back").alias("held_back"),
         )
-        .agg(F.count("*").alias("repo_count"), F.min(F.least(*times)).alias("first_at"), F.max(F.greatest(*times)).alias("last_at"))
+        .agg(
+            F.count("*").alias("repo_count"),
+            F.min(F.least(*times)).alias("first_at"),
+            F.max(F.greatest(*times)).alias("last_at"),
+        )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.analytics import actors, coincidences, repositories, similarity, traffic
 from forgelake.functions.times import HOUR
-from forgelake.silver.loads import load_events, load_timed_events
+from forgelake.silver.loads import ACTIVITY, load_events, load_timed_events
 
 
 def actor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = actors.SESSION_GAP_SECONDS) -> DataFrame:
@@ -16,42 +16,42 @@ def actor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = actors
 
 def actor_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each actor's longest run of consecutive active days."""
-    return actors.streaks(load_timed_events(spark, data_dir))
+    return actors.streaks(load_timed_events(spark, data_dir, "actor_id"))
 
 
 def actor_peak_rate(spark: SparkSession, data_dir: str, stretch_seconds: int = HOUR) -> DataFrame:
     """Find each actor's busiest stretch, to spot scripts and abuse."""
-    return actors.peak_rate(load_timed_events(spark, data_dir), stretch_seconds)
+    return actors.peak_rate(load_timed_events(spark, data_dir, "actor_id"), stretch_seconds)
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate which kind of event an actor produces next, and how soon."""
-    return actors.transitions(load_timed_events(spark, data_dir))
+    return actors.transitions(load_timed_events(spark, data_dir, *ACTIVITY))
 
 
 def rolling_active_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count daily, weekly and four-weekly active actors, and newcomers, for every day."""
-    return actors.rolling_active(load_timed_events(spark, data_dir))
+    return actors.rolling_active(load_timed_events(spark, data_dir, "actor_id"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each weekly cohort of new actors and count how many are active in later weeks."""
-    return actors.cohort_retention(load_timed_events(spark, data_dir))
+    return actors.cohort_retention(load_timed_events(spark, data_dir, "actor_id"))
 
 
 def repo_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every repository one row with its activity by kind, its audience and its active period."""
-    return repositories.activity_profile(load_timed_events(spark, data_dir))
+    return repositories.activity_profile(load_timed_events(spark, data_dir, *ACTIVITY))
 
 
 def trending_repos(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Rank each day's repositories by how far their new stars exceed the week before."""
-    return repositories.trending(load_timed_events(spark, data_dir), size)
+    return repositories.trending(load_timed_events(spark, data_dir, *ACTIVITY), size)
 
 
 def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how few actors account for most pushes to each repository."""
-    return repositories.bus_factor(load_events(spark, data_dir))
+    return repositories.bus_factor(load_events(spark, data_dir, *ACTIVITY))
 
 
 def contribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_repos(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """For each repository, list those that the same people starred."""
-    return similarity.related_repos(load_events(spark, data_dir), size)
+    return similarity.related_repos(load_events(spark, data_dir, *ACTIVITY), size)
 
 
 def shared_commit_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def lockstep_stars(
     min_repos: int = coincidences.LOCKSTEP_REPOS,
 ) -> DataFrame:
     """Find pairs of accounts that keep starring the same repositories together, a sign of bought stars."""
-    return coincidences.lockstep_stars(load_timed_events(spark, data_dir), within_seconds, min_repos)
+    return coincidences.lockstep_stars(load_timed_events(spark, data_dir, *ACTIVITY), within_seconds, min_repos)
 
 
 def hour_of_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def hour_of_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str, z_limit: float = traffic.ANOMALY_Z_SCORE) -> DataFrame:
     """Flag hours whose volume is far from that hour's usual level, to catch feed outages and floods."""
-    return traffic.volume_anomalies(load_timed_events(spark, data_dir), z_limit=z_limit)
+    return traffic.volume_anomalies(load_timed_events(spark, data_dir, "event_time"), z_limit=z_limit)
 
 
 def commits_per_push_spread(spark: SparkSession, data_dir: str) -> DataFrame:

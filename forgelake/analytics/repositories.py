@@ -12,7 +12,13 @@ from forgelake.operators.sequences import CHUNK, with_running_total
 from forgelake.sources.schemas import FORK, ISSUE, PULL_REQUEST, PUSH, STAR
 from forgelake.sources.scratch import materialize
 
-_PROFILED_TYPES = {"pushes": PUSH, "stars": STAR, "forks": FORK, "pull_request_events": PULL_REQUEST, "issue_events": ISSUE}
+_PROFILED_TYPES = {
+    "pushes": PUSH,
+    "stars": STAR,
+    "forks": FORK,
+    "pull_request_events": PULL_REQUEST,
+    "issue_events": ISSUE,
+}
 
 
 def first_stars(timed_events: DataFrame) -> DataFrame:
@@ -125,10 +131,12 @@ def time_to_close(timed_events: DataFrame) -> DataFrame:
         _ticket_waits(timed_events)
         .groupBy(*group, "seconds")
         .agg(F.count("*").alias("tickets"))
-        .withColumns({"closed": F.when(seconds.isNull(), 0).otherwise(tickets), CHUNK: F.coalesce(F.floor(seconds / DAY), F.lit(-1))})
+        .withColumn("closed", F.when(seconds.isNull(), 0).otherwise(tickets))
+        .withColumn(CHUNK, F.coalesce(F.floor(seconds / DAY), F.lit(-1)))
     )
     twice_so_far, total = 2 * F.col("running_total"), F.col("total")
-    lower_middle, upper_middle = (F.min(F.when(reached, seconds)) for reached in (twice_so_far >= total, twice_so_far > total))
+    lower_middle = F.min(F.when(twice_so_far >= total, seconds))
+    upper_middle = F.min(F.when(twice_so_far > total, seconds))
     return (
         with_running_total(waits, group, ["seconds"], "closed")
         .groupBy(*group)

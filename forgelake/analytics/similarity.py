@@ -31,10 +31,8 @@ def related_repos(events: DataFrame, size: int = 5, collector_stars: int = COLLE
     """
     stars = materialize(events.where(F.col("event_type") == STAR).select("actor_id", "repo_id").dropna().distinct())
     prolific = stars.groupBy("actor_id").count().where(F.col("count") >= collector_stars)
-    collectors = snapshot(
-        top(prolific, [F.desc("count"), "actor_id"], _MAX_COLLECTORS).select("actor_id", F.expr("shiftleft(1L, rank - 1) AS bit")),
-        count=F.count("*"),
-    )
+    most_prolific = top(prolific, [F.desc("count"), "actor_id"], _MAX_COLLECTORS)
+    collectors = snapshot(most_prolific.selectExpr("actor_id", "shiftleft(1L, rank - 1) AS bit"), count=F.count("*"))
     stars = stars.join(F.broadcast(collectors.rows), "actor_id", "left")
     repos = materialize(
         stars.groupBy("repo_id")
@@ -84,13 +82,15 @@ def _sharing_collectors(repos: DataFrame, size: int) -> DataFrame:
     """
     repos = repos.where(F.bit_count("mask") >= MIN_SHARED_FANS)
     smallest_first = ["fans", "repo_id"]
-    delegates = top_per_key(repos, ["mask"], smallest_first, size + 1).select("repo_id", "fans", F.col("mask").alias("other_mask"))
+    smallest = top_per_key(repos, ["mask"], smallest_first, size + 1)
+    delegates = smallest.select("repo_id", "fans", F.col("mask").alias("other_mask"))
     offers = lookup(_overlapping_masks(materialize(repos.select("mask").distinct())), delegates, ["other_mask"])
     shortlist = top_per_key(offers, ["mask", "shared_fans"], smallest_first, size + 1)
 
     described = F.struct("repo_id", "fans")
+    partners = shortlist.select("mask", described.alias("other"), "shared_fans")
     return (
-        lookup(repos.select("mask", described.alias("repo")), shortlist.select("mask", described.alias("other"), "shared_fans"), ["mask"])
+        lookup(repos.select("mask", described.alias("repo")), partners, ["mask"])
         .where(F.col("repo.repo_id") != F.col("other.repo_id"))
         .drop("mask")
     )
@@ -98,7 +98,8 @@ def _sharing_collectors(repos: DataFrame, size: int) -> DataFrame:
 
 def _overlapping_masks(masks: DataFrame) -> DataFrame:
     """Each ``mask`` with each ``other_mask``, itself included, that has enough collectors in common with it."""
-    bits = F.expr(f"filter(transform(sequence(0, {_MAX_COLLECTORS - 1}), n -> shiftleft(1L, n)), bit -> bit & mask != 0)")
+    all_bits = F.expr(f"transform(sequence(0, {_MAX_COLLECTORS - 1}), n -> shiftleft(1L, n))")
+    bits = F.filter(all_bits, lambda bit: bit.bitwiseAND(F.col("mask")) != 0)
     a, b = F.col("a.mask"), F.col("b.mask")
     common = a.bitwiseAND(b)
     # Two masks meet once per common bit. Only the meeting at the lowest one is kept.

@@ -26,7 +26,9 @@ def hour_of_week_activity(timed_events: DataFrame) -> DataFrame:
     )
 
 
-def volume_anomalies(timed_events: DataFrame, baseline_days: int = BASELINE_DAYS, z_limit: float = ANOMALY_Z_SCORE) -> DataFrame:
+def volume_anomalies(
+    timed_events: DataFrame, baseline_days: int = BASELINE_DAYS, z_limit: float = ANOMALY_Z_SCORE
+) -> DataFrame:
     """Compare every hour of every day with events to the same hour on the days before.
 
     Silent hours count as 0, which is how outages show. There is no baseline unless all those days had events.
@@ -62,7 +64,8 @@ def push_size_spread(timed_events: DataFrame) -> DataFrame:
         .withColumns({"no_larger": F.sum(pushes).over(per_day.orderBy(size)), "total": F.sum(pushes).over(per_day)})
     )
     percentiles = [
-        F.min(F.when(100 * F.col("no_larger") >= percent * F.col("total"), size)).alias(f"p{percent}") for percent in (50, 90, 99)
+        F.min(F.when(100 * F.col("no_larger") >= percent * F.col("total"), size)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
     ]
     return histogram.groupBy("event_date").agg(
         F.sum(pushes).alias("push_count"),

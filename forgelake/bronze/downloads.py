@@ -11,7 +11,7 @@ from urllib.error import HTTPError
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.tasks import Batches, map_batches
@@ -33,6 +33,16 @@ _ATTEMPT = pa.schema(
 )
 
 
+def record_requests(urls: DataFrame, manifest: Location) -> None:
+    """Append each ``url`` that the table in ``manifest`` doesn't list yet."""
+    manifest.make_folder()
+    listed = manifest.read("parquet", INPUT_TABLES["download_manifest"])
+    new = urls.select("url").distinct().join(listed, "url", "left_anti")
+    now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    requests = new.select(_unused_id(listed, "request_id"), "url", now.alias("requested_at"))
+    manifest.writer(requests).parquet(manifest.path, mode="append")
+
+
 def download(
     requests: DataFrame, landing: Location, connections: int = CONNECTIONS, schemes: Collection[str] = WEB_SCHEMES
 ) -> DataFrame:
@@ -44,13 +54,8 @@ def download(
     """
     landing.make_folder()
     schema = INPUT_TABLES["landing_archives"]
-    last_id = landing.read("parquet", schema).agg(F.max("fetch_id")).first()[0] or 0
-    numbered = (
-        requests.select("url")
-        .distinct()
-        .repartition(connections, "url")
-        .withColumn("fetch_id", F.monotonically_increasing_id() + last_id + 1)
-    )
+    urls = requests.select("url").distinct().repartition(connections, "url")
+    numbered = urls.select(_unused_id(landing.read("parquet", schema), "fetch_id"), "url")
     attempts = map_batches(numbered, partial(_fetch_all, tuple(schemes)), _ATTEMPT)
     # By default Parquet holds a hundred rows in memory before it first checks their size.
     writer = landing.writer(attempts).option("parquet.page.size.row.check.min", 1)
@@ -58,6 +63,12 @@ def download(
     return landing.read("parquet", schema)
 
 
+def _unused_id(stored: DataFrame, name: str) -> Column:
+    """A different number for each row, above all that are stored in the column ``name``."""
+    highest = stored.agg(F.max(name)).first()[0] or 0
+    return (F.monotonically_increasing_id() + highest + 1).alias(name)
+
+
 def _fetch_all(schemes: Collection[str], batches: Batches) -> Batches:
     for batch in batches:
         for request in batch.to_pylist():

@@ -58,7 +58,7 @@ def ingest(manifest: DataFrame, landing: DataFrame, lake: Lake) -> DataFrame:
     is_stored = F.col("status") == STORED
     bronze_name = F.when(is_stored, F.replace("archive", F.lit(".gz")))
     with WorkFolder(lake.ops / "drafts") as drafts:
-        status = archive_status(manifest, inspect_downloads(_requested_downloads(manifest, landing), drafts))
+        status = archive_status(manifest, inspect_downloads(requested_downloads(manifest, landing), drafts))
         log = snapshot(
             status.select("archive", "status", "attempts", bronze_name.alias("bronze_name"), "chosen.*", "error"),
             succeeded=F.count_if(is_stored),
@@ -98,17 +98,17 @@ def reconcile(status: DataFrame) -> DataFrame:
     )
 
 
-def _requests(manifest: DataFrame) -> DataFrame:
-    return manifest.select(last_segment(F.col("url")).alias("archive"), "url")
-
-
-def _requested_downloads(manifest: DataFrame, landing: DataFrame) -> DataFrame:
+def requested_downloads(manifest: DataFrame, landing: DataFrame) -> DataFrame:
     """The downloads that the manifest asks for. Their content stays where it is read unless the manifest is huge."""
     names = _requests(manifest).select(F.col("archive").alias("file_name"))
     size_bytes = names.agg(F.sum(F.octet_length("file_name") + _BYTES_PER_REQUEST)).first()[0] or 0
     return landing.join(broadcast_if_small(names, size_bytes), "file_name", "left_semi")
 
 
+def _requests(manifest: DataFrame) -> DataFrame:
+    return manifest.select(last_segment(F.col("url")).alias("archive"), "url")
+
+
 def _storable(name: Column) -> Column:
     """The name itself, unless Spark couldn't read such a file: one that is hidden or nameless, or has a colon."""
     return F.replace(F.regexp_replace(name, r"^(?=[._]|\z)", "~"), F.lit(":"), F.lit("%3A"))

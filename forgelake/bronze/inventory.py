@@ -54,7 +54,9 @@ def totals(files: DataFrame) -> DataFrame:
     return files.agg(F.count("*").alias("file_count"), F.coalesce(F.sum("size_mb"), F.lit(0.0)).alias("total_size_mb"))
 
 
-def hourly_manifest(spark: SparkSession, first_day: date, last_day: date, hours: Sequence[int] = ALL_HOURS) -> DataFrame:
+def hourly_manifest(
+    spark: SparkSession, first_day: date, last_day: date, hours: Sequence[int] = ALL_HOURS
+) -> DataFrame:
     """The name of the archive for each of the given hours on each day of a range, ends included."""
     slots = (
         spark.range((last_day - first_day).days + 1, numPartitions=1)

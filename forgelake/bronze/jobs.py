@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.bronze import compaction, ingestion, inventory, quarantine, verification
 from forgelake.bronze.archives import inspect_downloads
 from forgelake.bronze.schema_discovery import discover_fields
-from forgelake.sources.event_files import read_events, write_lines
-from forgelake.sources.inputs import read_input
+from forgelake.sources.event_files import read_events
+from forgelake.sources.inputs import bronze_folder, bronze_lines, read_input
 from forgelake.sources.lake import Lake
 from forgelake.sources.scratch import materialize
 from forgelake.sources.tables import Table
@@ -59,36 +59,35 @@ def bronze_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.totals(bronze_inventory(spark, data_dir))
 
 
-def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_preview(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Show the start of the first bronze file."""
-    return verification.preview_first_file(read_input(spark, data_dir, "bronze_lines"))
+    return verification.preview_first_file(bronze_lines(spark, data_dir, lake))
 
 
 def bronze_verify(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Check every file in the bronze folder: its size, and whether its lines really are JSON objects."""
     lake = lake or Lake.fresh(spark)
-    write_lines(read_input(spark, data_dir, "bronze_lines"), lake.bronze)
-    files = Table(lake.ops / "bronze_verification").write(verification.verify_files(lake.bronze))
+    folder = bronze_folder(spark, data_dir, lake)
+    files = Table(lake.ops / "bronze_verification").write(verification.verify_files(folder))
     lake.report("bronze_verify", inventory.totals(files).first().asDict())
     return files
 
 
 def scan_raw_events(spark: SparkSession, data_dir: str, lake: Lake | None = None, pattern: str = "*.json") -> DataFrame:
     """Read the bronze files that match a pattern as nested events, with the declared schema."""
-    lake = lake or Lake.fresh(spark)
-    write_lines(read_input(spark, data_dir, "bronze_lines"), lake.bronze)
-    return read_events(lake.bronze, [pattern] if lake.bronze.count_matches(pattern) else [])
+    folder = bronze_folder(spark, data_dir, lake or Lake.fresh(spark))
+    return read_events(folder, [pattern] if folder.count_matches(pattern) else [])
 
 
-def infer_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_event_schema(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Discover the fields in the bronze files, including those that appear later or change type."""
-    return discover_fields(read_input(spark, data_dir, "bronze_lines"))
+    return discover_fields(bronze_lines(spark, data_dir, lake))
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Validate bronze lines against the event schema and set aside each faulty one with its reason."""
     lake = lake or Lake.fresh(spark)
-    lines = quarantine.sort_lines(read_input(spark, data_dir, "bronze_lines"), lake.silver / "checked_lines")
+    lines = quarantine.sort_lines(bronze_lines(spark, data_dir, lake), lake.silver / "checked_lines")
     lake.report("bronze_quarantine", lines.counts)
     return lines.quarantined
 
@@ -98,8 +97,7 @@ def bronze_compaction(
 ) -> DataFrame:
     """Rewrite the hourly bronze files as a few compressed files per day, losing no line."""
     lake = lake or Lake.fresh(spark)
-    write_lines(read_input(spark, data_dir, "bronze_lines"), lake.bronze)
-    return compaction.compact(lake.bronze, lake.root / "bronze_daily", file_bytes)
+    return compaction.compact(bronze_folder(spark, data_dir, lake), lake.root / "bronze_daily", file_bytes)
 
 
 def parquet_roundtrip(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -8,38 +8,36 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
-from typing import Any
+from types import ModuleType
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from forgelake.plans import preparation
 from forgelake.session import build_session
 from forgelake.sources.lake import Lake
 from forgelake.sources.locations import Location
 from forgelake.sources.tables import Table
 
+Job = Callable[..., DataFrame]
+
 _PACKAGES = ("plans", "bronze", "silver", "gold", "quality", "analytics", "graph", "sketches", "models", "streaming")
 _COMMON_PARAMETERS = ("spark", "data_dir", "lake")
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Job]:
     """The public functions of every package's ``jobs`` module, by name."""
-    modules = [import_module(f"forgelake.{package}.jobs") for package in _PACKAGES]
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return _public_functions(*(import_module(f"forgelake.{package}.jobs") for package in _PACKAGES))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it as Parquet."""
-    jobs = all_jobs()
+    jobs = {**_public_functions(preparation), **all_jobs()}
     given = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("forgelake").setLevel(logging.INFO)
 
-    spark = build_session(given["master"])
+    spark = build_session(given["master"], dict(given["conf"]))
     job, storage_options = jobs[given["job"]], dict(given["storage_option"])
     settings = {parameter.name: given[parameter.name] for parameter in _settings_of(job)}
     if given.get("lake"):
@@ -53,39 +51,58 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=60)
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _public_functions(*modules: ModuleType) -> dict[str, Job]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgelake", description="Run a job of the event lake.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
-        command.add_argument("--data", required=True, help="folder of the input tables")
-        if "lake" in inspect.signature(job).parameters:
-            command.add_argument("--lake", help="root of the lake (default: a new one in spark.checkpoint.dir)")
-        command.add_argument("--output", help="write the result here as Parquet instead of showing it")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
-        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument(
-            "--storage-option",
-            type=lambda text: text.partition("=")[::2],
-            action="append",
-            default=[],
-            metavar="KEY=VALUE",
-            help="setting for the storage of the lake and the output; may be repeated",
-        )
-        for parameter in _settings_of(job):
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_parsing(parameter.default))
+        _add_job_options(command, job)
+        _add_common_options(command)
     return parser
 
 
-def _settings_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name not in _COMMON_PARAMETERS]
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.add_argument("--data", required=True, help="folder of the input tables")
+    lake = inspect.signature(job).parameters.get("lake")
+    if lake and lake.default is None:
+        command.add_argument("--lake", help="root of the lake (default: a new one in spark.checkpoint.dir)")
+    elif lake:
+        command.add_argument("--lake", required=True, help="root of the lake")
+    for setting in _settings_of(job):
+        flag, parsing = f"--{setting.name.replace('_', '-')}", _parsing(setting.annotation)
+        if setting.default is setting.empty:
+            command.add_argument(flag, required=True, **parsing)
+        else:
+            command.add_argument(flag, default=setting.default, help="default: %(default)s", **parsing)
+
+
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
+    command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    pairs = {"type": lambda text: text.partition("=")[::2], "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    command.add_argument("--conf", help="Spark setting; may be repeated", **pairs)
+    command.add_argument("--storage-option", help="setting to reach the lake and the output; may be repeated", **pairs)
+
+
+def _settings_of(job: Job) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job, eval_str=True).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in _COMMON_PARAMETERS]
 
 
-def _parsing(default: Any) -> dict[str, Any]:
-    """How to read a job's setting, judging by its default."""
-    if isinstance(default, bool):
+def _parsing(kind: Any) -> dict[str, Any]:
+    """How to read a setting of the given type."""
+    if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if isinstance(default, tuple):
-        return {"nargs": "+", **_parsing(default[0])}
-    return {"type": date.fromisoformat if isinstance(default, date) else type(default)}
+    if get_origin(kind) is Sequence:
+        return {"nargs": "+", **_parsing(get_args(kind)[0])}
+    return {"type": date.fromisoformat if kind is date else kind}

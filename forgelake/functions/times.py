@@ -5,33 +5,51 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3_600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 # The calendar has no year zero, although Spark's casts accept one.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+
+def is_instant(text: Column) -> Column:
+    """Whether ``text`` is exactly a real time in the layout ``YYYY-MM-DDThh:mm:ssZ``."""
+    return text.rlike(rf"^{_DATE}T{_CLOCK}Z\z") & spelled_date(text).isNotNull()
+
+
+def spelled_date(text: Column) -> Column:
+    """The date at the start of a text whose layout has been checked. Null if the calendar has no such day."""
+    return F.substring(text, 1, 10).try_cast("date")
+
+
+def spelled_instant(text: Column) -> Column:
+    """The timestamp in a text that passed :func:`is_instant`. Reading fixed positions is cheaper than a cast."""
+    hour, minute, second = (F.substring(text, position, 2).try_cast("int") for position in (12, 15, 18))
+    return F.timestamp_seconds(_midnight(spelled_date(text)) + hour * HOUR + minute * MINUTE + second)
 
 
 def parse_instant(text: Column) -> Column:
     """The timestamp that ``text`` spells as exactly ``YYYY-MM-DDThh:mm:ssZ``, otherwise null."""
-    return F.when(text.rlike(rf"^{_DATE}T\d\d:\d\d:\d\dZ\z"), text.try_cast("timestamp"))
+    return F.when(is_instant(text), spelled_instant(text))
 
 
 def leading_date(text: Column) -> Column:
     """The date that the first ten characters spell as ``YYYY-MM-DD``, otherwise null."""
-    return F.when(text.rlike(f"^{_DATE}"), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(f"^{_DATE}"), spelled_date(text))
 
 
 def file_hour(file_name: Column) -> Column:
     """The start of the hour in a name like ``2025-01-31-7.json`` or ``2025-01-31-7_2.json``, otherwise null."""
     hour = F.regexp_extract(file_name, rf"^{_DATE}-(1?\d|2[0-3])[_.]", 1).try_cast("int")
-    return at_hour(F.substring(file_name, 1, 10).try_cast("date"), hour)
+    return at_hour(spelled_date(file_name), hour)
 
 
 def at_hour(day: Column, hour: Column) -> Column:
     """The instant ``hour`` hours after the UTC midnight that starts ``day``."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY + hour * HOUR)
+    return F.timestamp_seconds(_midnight(day) + hour * HOUR)
 
 
 def period_number(instant: Column, seconds: int) -> Column:
@@ -62,3 +80,7 @@ def week_start(day: Column) -> Column:
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole seconds from one instant to another."""
     return F.unix_seconds(later) - F.unix_seconds(earlier)
+
+
+def _midnight(day: Column) -> Column:
+    return F.unix_date(day).cast("bigint") * DAY

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.gold.summaries import TOTAL
-from forgelake.silver.storage import as_stored
+from forgelake.gold.summaries import TOTAL, with_fecha
 from forgelake.silver.updates import plan_merge
 from forgelake.sources.lake import Lake
 from forgelake.sources.tables import Table
@@ -49,7 +48,7 @@ class DailyCounts:
 
 
 def _entries(events: DataFrame) -> DataFrame:
-    return as_stored(events).select("event_id", "event_type", "event_date")
+    return with_fecha(events).select("event_id", "event_type", F.col("fecha").alias("event_date"))
 
 
 def _count(entries: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from forgelake.sources.tables import Table
 
 def events_per_day(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count clean events per calendar day, earliest first."""
-    return _publish(summaries.events_per_day(load_events(spark, data_dir)), lake, "events_per_day").orderBy("fecha")
+    stored = _publish(summaries.events_per_day(load_events(spark, data_dir, "event_time")), lake, "events_per_day")
+    return stored.orderBy("fecha")
 
 
 def events_per_type(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count distinct events per event type, most frequent first."""
-    stored = _publish(summaries.events_per_type(load_events(spark, data_dir)), lake, "events_per_type")
+    stored = _publish(summaries.events_per_type(load_events(spark, data_dir, "event_type")), lake, "events_per_type")
     return stored.orderBy(*summaries.busiest_first("event_type"))
 
 
@@ -60,9 +61,7 @@ def top_repos_per_day(spark: SparkSession, data_dir: str, size: int = summaries.
 
 def owner_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily activity per repository owner, with everyone under their latest names."""
-    events = materialize(
-        load_events(spark, data_dir).select("event_id", "event_time", "actor_id", "actor_login", "repo_id", "repo_name")
-    )
+    events = materialize(load_events(spark, data_dir, "actor_id", "actor_login", "repo_id", "repo_name"))
     actors = star_schema.as_last_seen(events, "actor_id", "actor_login")
     return reports.owner_daily_report(events, actors, star_schema.dim_repo(events))
 
@@ -71,9 +70,9 @@ def gold_daily_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """Apply the incoming load to the stored daily counts per type, and show the counts before and after."""
     counts = DailyCounts(lake or Lake.fresh(spark))
     if not counts.exists():
-        counts.rebuild(load_events(spark, data_dir))
+        counts.rebuild(load_events(spark, data_dir, "event_type"))
     before = materialize(counts.read().withColumnRenamed(summaries.TOTAL, "total_before"))
-    counts.apply_load(load_events(spark, data_dir, "incoming_events"))
+    counts.apply_load(load_events(spark, data_dir, "event_type", table="incoming_events"))
     both = before.unionByName(counts.read(), allowMissingColumns=True).fillna(0)
     totals = both.groupBy("fecha", "event_type").sum("total_before", summaries.TOTAL)
     return totals.toDF("fecha", "event_type", "total_before", summaries.TOTAL)

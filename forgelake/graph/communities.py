@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import first_per_key
-from forgelake.sources.scratch import snapshot
+from forgelake.sources.scratch import materialize, snapshot
 
 MIN_GAIN = 0.04
 
 
 def communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
-    """Each node with its number of links and its community. Passes stop once one adds less modularity than ``min_gain``."""
+    """Each node with its number of links and its community. A pass that gains less than ``min_gain`` is the last."""
     with_degrees = links
     for kind in ("actor", "repo"):
         degrees = links.groupBy(f"{kind}_id").agg(F.count("*").alias(f"{kind}_links"))
@@ -28,11 +28,11 @@ def communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     graph = snapshot(with_degrees, size=F.count("*"))
     links, size = graph.rows, max(graph.figures["size"], 1)
 
-    leaders = links.select("repo_id", F.col("repo_links").alias("link_count"), F.col("repo_id").alias("community")).distinct()
+    leaders = materialize(links.selectExpr("repo_id", "repo_links AS link_count", "repo_id AS community").distinct())
     best_modularity, best = float("-inf"), None
     for attempt in count():
-        actors = snapshot(_follow(links, size, "actor", leaders, "repo")).rows
-        repos = snapshot(_follow(links, size, "repo", actors, "actor")).rows
+        actors = materialize(_follow(links, size, "actor", leaders, "repo"))
+        repos = materialize(_follow(links, size, "repo", actors, "actor"))
         share_of_ends = F.col("volume") / (2 * size)
         mergers = snapshot(
             _propose_mergers(links, size, actors, repos, attempt),
@@ -66,10 +66,11 @@ def _follow(links: DataFrame, size: int, kind: str, leaders: DataFrame, leader_k
 
 
 def _propose_mergers(links: DataFrame, size: int, actors: DataFrame, repos: DataFrame, attempt: int) -> DataFrame:
-    """Each community's link ends in all (``volume``) and inside it, and the ``host`` that it should merge into, if any."""
-    sides = links.join(actors.toDF("actor_id", "_", "left"), "actor_id").join(repos.toDF("repo_id", "_", "right"), "repo_id")
+    """Each community's link ends in all (``volume``) and inside it, and any ``host`` that it should merge into."""
     ties = (
-        sides.select(F.stack(F.lit(2), "left", "right", "right", "left").alias("community", "neighbour"))
+        links.join(actors.selectExpr("actor_id", "community AS left"), "actor_id")
+        .join(repos.selectExpr("repo_id", "community AS right"), "repo_id")
+        .select(F.stack(F.lit(2), "left", "right", "right", "left").alias("community", "neighbour"))
         .groupBy("community", "neighbour")
         .count()
     )

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.graph.links import link_ends
 from forgelake.operators.components import connect_through
 from forgelake.operators.joins import lookup
 from forgelake.sources.schemas import PUSH
-from forgelake.sources.scratch import materialize, snapshot
+from forgelake.sources.scratch import materialize, read_together, snapshot
 
 CORE_DEGREE = 3
 
@@ -31,11 +30,14 @@ def components(links: DataFrame) -> DataFrame:
 
 def author_identities(events: DataFrame) -> DataFrame:
     """Group the addresses of commit authors into identities, through any chain of names that they share."""
-    email, name = (F.nullif(F.trim(F.lower(f"commit_authors.{field}")), F.lit("")).alias(field) for field in ("email", "name"))
+
+    def author(field: str) -> Column:
+        return F.nullif(F.trim(F.lower(f"commit_authors.{field}")), F.lit("")).alias(field)
+
     commits = (
         events.where(F.col("event_type") == PUSH)
         .select(F.inline(F.arrays_zip("commit_shas", "commit_authors")))
-        .select(F.col("commit_shas").alias("sha"), email, name)
+        .select(F.col("commit_shas").alias("sha"), author("email"), author("name"))
         .where(F.col("email").isNotNull())
     )
     # One pass yields a row per address and name, and one without a name that counts the address's commits.
@@ -83,20 +85,22 @@ def distances_from_centre(links: DataFrame) -> DataFrame:
     """
     busiest = links.groupBy("repo_id").count().orderBy(F.desc("count"), "repo_id").limit(1)
     origin = snapshot(busiest.select("repo_id", F.lit(0).alias("distance")), repo_id=F.min("repo_id"))
-    rings = [origin.rows]
+    rings = [origin]
     for distance in count(1):
-        actors = links.join(rings[-1], "repo_id", "left_semi").select("actor_id").distinct()
+        actors = links.join(rings[-1].rows, "repo_id", "left_semi").select("actor_id").distinct()
+        neighbours = lookup(links, actors, ["actor_id"]).select("repo_id", F.lit(distance).alias("distance"))
         # Links go both ways, so a neighbour that was reached before lies in one of the last two rings.
-        sightings = [lookup(links, actors, ["actor_id"]).select("repo_id", F.lit(distance).alias("distance")), *rings[-2:]]
-        nearest = reduce(DataFrame.union, sightings).groupBy("repo_id").agg(F.min("distance").alias("distance"))
+        sightings = neighbours.union(read_together(rings[-2:]))
+        nearest = sightings.groupBy("repo_id").agg(F.min("distance").alias("distance"))
         ring = snapshot(nearest.where(F.col("distance") == distance), repos=F.count("*"))
         if ring.figures["repos"] == 0:
             break
-        rings.append(ring.rows)
+        rings.append(ring)
 
     unreached = links.select("repo_id", F.lit(None))
     return (
-        reduce(DataFrame.union, [*rings, unreached])
+        read_together(rings)
+        .union(unreached)
         .groupBy("repo_id")
         .agg(F.lit(origin.figures["repo_id"]).cast("bigint").alias("origin_id"), F.min("distance").alias("distance"))
     )

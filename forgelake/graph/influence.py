@@ -29,8 +29,11 @@ def repo_influence(links: DataFrame, damping: float = DAMPING, tolerance: float
     for weight in _chebyshev_weights(damping):
         move = F.col("score") - F.col("guess")
         extrapolated = weight * (F.col("guess") + stretch * move) + (1 - weight) * F.col("earlier_guess")
-        swept = _sweep(links, state.rows, damping).join(state.rows.select("repo_id", "guess", "earlier_guess"), "repo_id")
-        updated = swept.withColumns({"guess": extrapolated, "earlier_guess": F.col("guess"), "error": F.abs(move) / F.col("base")})
+        updated = (
+            _sweep(links, state.rows, damping)
+            .join(state.rows.select("repo_id", "guess", "earlier_guess"), "repo_id")
+            .withColumns({"guess": extrapolated, "earlier_guess": F.col("guess"), "error": F.abs(move) / F.col("base")})
+        )
         earlier, state = state, snapshot(updated, error=F.max("error"))
         earlier.discard()
         if (state.figures["error"] or 0) <= tolerance:
@@ -45,7 +48,10 @@ def _sweep(links: DataFrame, repos: DataFrame, damping: float) -> DataFrame:
     actors = (
         links.join(shares, "repo_id")
         .groupBy("actor_id")
-        .agg(((rest + damping * F.sum("share")) / F.count("*")).alias("share"), (rest / F.count("*")).alias("base_share"))
+        .agg(
+            ((rest + damping * F.sum("share")) / F.count("*")).alias("share"),
+            (rest / F.count("*")).alias("base_share"),
+        )
     )
     return (
         lookup(links, actors, ["actor_id"])

@@ -18,7 +18,8 @@ _HALF_EVIDENCE_EVENTS = 5
 def with_verdicts(profiles: DataFrame, labels: DataFrame, test_from: date) -> DataFrame:
     """Add ``is_automated`` and ``split`` to profiles of logins: 'train', 'test' from the given day on, or 'none'."""
     split = F.when(F.to_date("labelled_at") < test_from, "train").otherwise("test")
-    verdicts = labels.dropna(subset="is_automated").select(F.col("login").alias("actor_login"), "is_automated", split.alias("split"))
+    decided = labels.dropna(subset="is_automated")
+    verdicts = decided.select(F.col("login").alias("actor_login"), "is_automated", split.alias("split"))
     return profiles.join(verdicts, "actor_login", "left").fillna({"split": "none"})
 
 
@@ -33,7 +34,8 @@ def unusual_accounts(profiles: DataFrame, account: str) -> DataFrame:
     A trait's surprise is minus the logarithm of the share of accounts that are at least as extreme in that direction,
     and the score adds these up (Li and others, "ECOD", 2022). That needs no labels and no common scale.
     """
-    traits = profiles.unpivot([account, "event_count"], list(FEATURES), "trait", "value").withColumn("value", F.round("value", 2))
+    traits = profiles.unpivot([account, "event_count"], list(FEATURES), "trait", "value")
+    traits = traits.withColumn("value", F.floor(100 * F.col("value") + 0.5))
     per_trait = Window.partitionBy("trait")
     at_most, at_least = (F.sum("count").over(per_trait.orderBy(order("value"))) for order in (F.asc, F.desc))
     surprises = (
@@ -47,9 +49,12 @@ def unusual_accounts(profiles: DataFrame, account: str) -> DataFrame:
         )
     )
     evidence = F.col("event_count") / (F.col("event_count") + _HALF_EVIDENCE_EVENTS)
-    # Traits are shares or logarithms in steps of 0.01, so each has a few thousand values at most.
+    # Traits are shares or logarithms in whole hundredths, so each has a few thousand values at most.
     return (
         traits.join(F.broadcast(surprises), ["trait", "value"])
         .groupBy(account, "event_count")
-        .agg(F.round(evidence * F.sum("surprise"), 6).alias("score"), F.max(F.struct("surprise", "reason"))["reason"].alias("reason"))
+        .agg(
+            F.round(evidence * F.sum("surprise"), 6).alias("score"),
+            F.max(F.struct("surprise", "reason"))["reason"].alias("reason"),
+        )
     )

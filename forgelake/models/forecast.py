@@ -30,8 +30,9 @@ def forecast_week(timed_events: DataFrame, cutoff: date) -> DataFrame:
     # A day on which nothing at all arrived is missing from the feed rather than quiet.
     is_history = (F.col("offset") < 0) & (F.sum(volume).over(Window.partitionBy("day")) > 0)
     hours = hours.withColumn("past", F.when(is_history, volume)).withColumn("typical", F.median("past").over(per_slot))
-    leeway = 3 * F.sqrt(F.col("typical") + 1) + F.col("typical") / 5
-    clipped = F.when(F.col("past").isNotNull(), F.greatest(F.col("typical") - leeway, F.least(F.col("typical") + leeway, "past")))
+    typical = F.col("typical")
+    leeway = 3 * F.sqrt(typical + 1) + typical / 5
+    clipped = F.when(F.col("past").isNotNull(), F.greatest(typical - leeway, F.least(typical + leeway, "past")))
     hours = hours.withColumns({"own": F.avg(clipped).over(per_slot), "days": F.count("past").over(per_slot)})
 
     # Only the coming week's rows remain, so each window below spans one week or one hour's types.
@@ -66,7 +67,10 @@ def _hourly_grid(timed_events: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("event_type", F.greatest(offset, F.lit(-LOOKBACK_HOURS - 1)).alias("offset"))
         .count()
         .groupBy("event_type")
-        .agg(F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("volumes"), F.min("offset").alias("earliest"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("volumes"),
+            F.min("offset").alias("earliest"),
+        )
         .where(F.col("earliest") < 0)
     )
 
@@ -74,7 +78,8 @@ def _hourly_grid(timed_events: DataFrame, cutoff: date) -> DataFrame:
         return F.coalesce(F.try_element_at("volumes", F.col("offset") - hours_earlier), F.lit(0))
 
     day = F.date_add(F.lit(cutoff), F.floor(F.col("offset") / 24).cast("int"))
-    return per_type.withColumn("offset", F.explode(F.sequence(F.lit(-LOOKBACK_HOURS), F.lit(HORIZON_HOURS - 1)))).select(
+    all_offsets = F.sequence(F.lit(-LOOKBACK_HOURS), F.lit(HORIZON_HOURS - 1))
+    return per_type.withColumn("offset", F.explode(all_offsets)).select(
         "event_type",
         "offset",
         day.alias("day"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgelake.models import automation, forecast, retention, scoring, segments, topics
 from forgelake.models.behaviour import behaviour_profiles
 from forgelake.models.recommendations import Recommender
-from forgelake.silver.loads import load_events, load_timed_events
+from forgelake.silver.loads import ACTIVITY, load_events, load_timed_events
 from forgelake.sources.inputs import read_input
 from forgelake.sources.lake import Lake
 from forgelake.sources.scratch import materialize
@@ -31,7 +31,8 @@ def automation_classifier(
     scoring.save_model(model, lake.models / "automation")
 
     scored = scoring.with_probability(labelled, model, "score")
-    lake.report("automation_classifier", scoring.quality(scored.where(F.col("split") == "test"), "score", "is_automated"))
+    tested = scored.where(F.col("split") == "test")
+    lake.report("automation_classifier", scoring.quality(tested, "score", "is_automated"))
     return scored.select("actor_login", "event_count", "split", "score")
 
 
@@ -42,10 +43,12 @@ def unusual_actors(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return table.write(automation.unusual_accounts(profiles, "actor_id")).orderBy(F.desc("score"), "actor_id")
 
 
-def actor_return_model(spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: date = HOLDOUT_START) -> DataFrame:
+def actor_return_model(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Predict which known actors will be active in the week from the cutoff."""
     lake = lake or Lake.fresh(spark)
-    activity = materialize(retention.daily_activity(load_timed_events(spark, data_dir)))
+    activity = materialize(retention.daily_activity(load_timed_events(spark, data_dir, "actor_id")))
     model = retention.train_return_model(activity, cutoff)
     scoring.save_model(model, lake.models / "actor_return")
 
@@ -55,38 +58,53 @@ def actor_return_model(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return stored
 
 
-def repo_recommendations(spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: date = HOLDOUT_START) -> DataFrame:
+def repo_recommendations(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Recommend to each actor ten repositories that it hadn't touched before the cutoff."""
     lake = lake or Lake.fresh(spark)
-    events = load_timed_events(spark, data_dir)
-    recommender = Recommender(events.where(F.col("event_date") < cutoff))
-    lake.report("repo_recommendations", recommender.evaluate(events.where(F.col("event_date") >= cutoff)))
-    return Table(lake.gold / "repo_recommendations").write(recommender.recommend())
+    is_history = F.col("event_date") < cutoff
+    recommender = Recommender(load_timed_events(spark, data_dir).where(is_history))
+    recommended = Table(lake.gold / "repo_recommendations").write(recommender.recommend())
+    later_events = load_timed_events(spark, data_dir, "actor_id", "repo_id").where(~is_history)
+    lake.report("repo_recommendations", recommender.evaluate(recommended, later_events))
+    return recommended
 
 
-def actor_segments(spark: SparkSession, data_dir: str, lake: Lake | None = None, count: int = segments.SEGMENTS) -> DataFrame:
+def actor_segments(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, count: int = segments.SEGMENTS
+) -> DataFrame:
     """Group active actors into behavioural segments by their mix of event types."""
-    segmented = segments.with_segments(segments.type_mix(load_events(spark, data_dir)), count)
+    segmented = segments.with_segments(segments.type_mix(load_events(spark, data_dir, *ACTIVITY)), count)
     Table((lake or Lake.fresh(spark)).gold / "segment_centres").write(segments.describe_segments(segmented))
     return segmented.select("actor_id", "event_count", "segment")
 
 
-def hourly_volume_forecast(spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: date = HOLDOUT_START) -> DataFrame:
+def hourly_volume_forecast(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Forecast the hourly event volume per type for the week from the cutoff, for capacity planning."""
     lake = lake or Lake.fresh(spark)
-    stored = Table(lake.gold / "hourly_volume_forecast").write(forecast.forecast_week(load_timed_events(spark, data_dir), cutoff))
+    week = forecast.forecast_week(load_timed_events(spark, data_dir, "event_type"), cutoff)
+    stored = Table(lake.gold / "hourly_volume_forecast").write(week)
     lake.report("hourly_volume_forecast", forecast.forecast_errors(stored))
     return stored
 
 
-def commit_message_topics(spark: SparkSession, data_dir: str, lake: Lake | None = None, count: int = topics.TOPICS) -> DataFrame:
+def commit_message_topics(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, count: int = topics.TOPICS
+) -> DataFrame:
     """Learn topics from commit messages and describe what each repository mainly works on."""
     lake = lake or Lake.fresh(spark)
     counts = materialize(topics.word_counts(load_events(spark, data_dir)))
-    model = topics.train_topics(counts, count)
-    if model is None:
-        return spark.createDataFrame([], "repo_id bigint, word_count bigint, topic int, topic_share double, topic_terms string")
+    vocabulary = topics.vocabulary_of(counts)
+    if not vocabulary:
+        return spark.createDataFrame([], topics.REPO_TOPIC)
+    documents = topics.documents_of(counts, vocabulary)
+    model = topics.train_topics(documents, vocabulary, count)
     scoring.save_model(model, lake.models / "commit_topics")
+
     described = Table(lake.gold / "commit_topics").write(topics.describe_topics(model))
-    assigned = topics.repo_topics(counts, model)
-    return Table(lake.gold / "repo_topics").write(assigned.join(described, "topic").select(*assigned.columns, "topic_terms"))
+    assigned = topics.repo_topics(documents, model)
+    with_terms = assigned.join(described, "topic").select(*assigned.columns, "topic_terms")
+    return Table(lake.gold / "repo_topics").write(with_terms)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.text import owner_of
@@ -33,20 +33,14 @@ class Recommender:
 
     def __init__(self, history: DataFrame, size: int = LIST_SIZE):
         self.size = size
-        named = F.when(owner_of(F.col("repo_name")).isNotNull(), F.struct("event_time", owner_of(F.col("repo_name")).alias("owner")))
-        self._links = materialize(history.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.count("*").alias("events"), F.max(named).alias("named")))
-        shelves_of_repo = F.array_compact(F.array(F.lit(_SITE_SHELF), F.max("named")["owner"]))
-        self._repos = materialize(self._links.groupBy("repo_id").agg(F.count("*").alias("fans"), shelves_of_repo.alias("shelves")))
-
-        on_site = F.col("shelf") == _SITE_SHELF
-        visits = snapshot(
-            self._links.join(self._repos, "repo_id")
-            .select("actor_id", F.explode("shelves").alias("shelf"), "events")
-            .groupBy("actor_id", "shelf")
-            .agg(F.count("*").alias("touched"), F.sum("events").alias("events")),
-            # Of the repositories that actors took up after their first, the share whose owner they already knew.
-            loyalty=F.try_divide(F.sum(F.when(~on_site, F.col("touched") - 1)), F.sum(F.when(on_site, F.col("touched") - 1)) + 1),
-        )
+        links = snapshot(_links_of(history), count=F.count("*"))
+        self._links, self._link_count = links.rows, max(links.figures["count"], 1)
+        self._repos = materialize(_shelved_repos(self._links))
+
+        # Of the repositories that actors took up after their first, the share whose owner they already knew.
+        further = F.col("touched") - 1
+        loyalty = F.sum(F.when(~_on_site(), further)) / (F.sum(F.when(_on_site(), further)) + 1)
+        visits = snapshot(self._visits(), loyalty=loyalty)
         self.loyalty: float = visits.figures["loyalty"] or 0.0
         self._candidates = materialize(self._score(visits.rows))
 
@@ -58,8 +52,8 @@ class Recommender:
         """The same list by popularity alone, as a baseline."""
         return self._best_by("fans")
 
-    def evaluate(self, later_events: DataFrame) -> dict[str, Any]:
-        """Of the actors who later took up a known repository, how many had one of those on each of the two lists."""
+    def evaluate(self, recommended: DataFrame, later_events: DataFrame) -> dict[str, Any]:
+        """Of the actors who later took up a known repository, how many had one on their list or on the baseline's."""
         adopted = (
             later_events.select(*_PAIR)
             .distinct()
@@ -67,46 +61,74 @@ class Recommender:
             .join(self._repos, "repo_id", "left_semi")
             .transform(lookup, self._links.select("actor_id").distinct(), ["actor_id"])
         )
-        lists = {"hits": self.recommend(), "popularity_hits": self.most_popular()}
+        lists = {"hit": recommended, "popularity_hit": self.most_popular()}
         for name, listed in lists.items():
             adopted = adopted.join(listed.withColumnRenamed("rank", name), _PAIR, "left")
         per_actor = adopted.groupBy("actor_id").agg(*(F.min(name).alias(name) for name in lists))
         figures = per_actor.agg(
             F.count("*").alias("tested_actors"),
-            *(F.count(name).alias(name) for name in lists),
-            *(F.try_divide(F.count(name), F.count("*")).alias(f"{name[:-1]}_rate") for name in lists),
+            *(F.count(name).alias(f"{name}s") for name in lists),
+            *(F.try_divide(F.count(name), F.count("*")).alias(f"{name}_rate") for name in lists),
         )
         return figures.first().asDict()
 
     def _best_by(self, measure: str) -> DataFrame:
-        return top_per_key(self._candidates, ["actor_id"], [F.desc(measure), "repo_id"], self.size).select("actor_id", "rank", "repo_id")
+        best = top_per_key(self._candidates, ["actor_id"], [F.desc(measure), "repo_id"], self.size)
+        return best.select("actor_id", "rank", "repo_id")
+
+    def _visits(self) -> DataFrame:
+        """How many repositories each actor has ``touched`` on each shelf, and with how many ``events``."""
+        return (
+            self._links.join(self._repos, "repo_id")
+            .select("actor_id", F.explode("shelves").alias("shelf"), "events")
+            .groupBy("actor_id", "shelf")
+            .agg(F.count("*").alias("touched"), F.sum("events").alias("events"))
+        )
 
     def _score(self, visits: DataFrame) -> DataFrame:
         """The untouched repositories at the front of each actor's shelves, with their ``probability``."""
-        on_site = F.col("shelf") == _SITE_SHELF
-        totals = visits.where(on_site).select("actor_id", F.col("events").alias("all_events"))
-        weight = F.when(on_site, 0.0).otherwise(self.loyalty * F.col("events") / F.col("all_events"))
+        placed = self._repos.select(F.explode("shelves").alias("shelf"), "repo_id", "fans")
+        shelves = placed.groupBy("shelf").agg(F.count("*").alias("length"), F.sum("fans").alias("shelf_fans"))
+        totals = visits.where(_on_site()).select("actor_id", F.col("events").alias("all_events"))
+
+        owner_weight = self.loyalty * F.col("events") / F.col("all_events") / F.col("shelf_fans")
+        weight_per_fan = F.when(_on_site(), 0.0).otherwise(owner_weight) + (1 - self.loyalty) / self._link_count
         # However many of a shelf's repositories the actor has touched, this many places hold enough others.
-        places = F.explode(F.sequence(F.lit(1), F.col("touched") + self.size))
-        wanted = visits.join(totals, "actor_id").select("actor_id", "shelf", weight.alias("weight"), places.alias("place"))
-        probability = F.col("weight") * F.col("shelf_share") + (1 - self.loyalty) * F.col("site_share")
+        places = F.sequence(F.lit(1), F.least(F.col("touched") + self.size, "length"))
+        wanted = (
+            lookup(visits, shelves, ["shelf"])
+            .where(F.col("touched") < F.col("length"))
+            .join(totals, "actor_id")
+            .select("actor_id", "shelf", weight_per_fan.alias("weight"), F.explode(places).alias("place"))
+        )
         return (
-            lookup(wanted, self._shelves(), ["shelf", "place"])
+            wanted.join(materialize(_with_places(placed)), ["shelf", "place"])
             .groupBy(*_PAIR)
-            .agg(F.max(probability).alias("probability"), F.max("fans").alias("fans"))
+            .agg(F.max(F.col("weight") * F.col("fans")).alias("probability"), F.max("fans").alias("fans"))
             .join(self._links, _PAIR, "left_anti")
         )
 
-    def _shelves(self) -> DataFrame:
-        """Each repository's ``place`` on each of its shelves, and its share of the links there and on the site."""
-        placed = self._repos.select(F.explode("shelves").alias("shelf"), "repo_id", "fans", (-F.col("fans")).alias("lag"), F.lit(1).alias("one"))
-        order = ["lag", "repo_id"]
-        numbered = with_running_total(in_chunks(placed, ["shelf", *order]), ["shelf"], order, "one")
-        return lookup(numbered, placed.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans")), ["shelf"]).select(
-            "shelf",
-            F.col("running_total").alias("place"),
-            "repo_id",
-            "fans",
-            (F.col("fans") / F.col("shelf_fans")).alias("shelf_share"),
-            (F.col("fans") / self._repos.select(F.sum("fans")).scalar()).alias("site_share"),
-        )
+
+def _on_site() -> Column:
+    return F.col("shelf") == _SITE_SHELF
+
+
+def _links_of(history: DataFrame) -> DataFrame:
+    """Each actor's ``events`` on each repository, and the ``latest`` owner that those events name."""
+    owner = owner_of(F.col("repo_name"))
+    sighting = F.when(owner.isNotNull(), F.struct("event_at", owner.alias("owner")))
+    per_pair = history.dropna(subset=_PAIR).groupBy(*_PAIR)
+    return per_pair.agg(F.count("*").alias("events"), F.max(sighting).alias("latest"))
+
+
+def _shelved_repos(links: DataFrame) -> DataFrame:
+    shelves = F.array_compact(F.array(F.lit(_SITE_SHELF), F.max("latest")["owner"]))
+    return links.groupBy("repo_id").agg(F.count("*").alias("fans"), shelves.alias("shelves"))
+
+
+def _with_places(placed: DataFrame) -> DataFrame:
+    """Number each shelf's repositories by popularity. The site's shelf holds them all, so this goes by chunks."""
+    order = ["obscurity", "repo_id"]
+    chunked = in_chunks(placed.withColumns({"obscurity": -F.col("fans"), "one": F.lit(1)}), ["shelf", *order])
+    numbered = with_running_total(chunked, ["shelf"], order, "one")
+    return numbered.select("shelf", F.col("running_total").alias("place"), "repo_id", "fans")

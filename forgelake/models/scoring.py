@@ -21,7 +21,8 @@ def fit(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineM
     """A regularised logistic regression of the boolean column ``outcome`` on numeric, non-null features."""
     weighted = examples.select(*features, F.col(outcome).cast("double").alias("label"), F.lit(1.0).alias("weight"))
     # A faint prior for each outcome keeps the model defined while there are no examples, or only one kind.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(*(F.lit(0.0) for _ in features), "id", F.lit(_PRIOR_WEIGHT))
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.select(*(F.lit(0.0) for _ in features), "id", F.lit(_PRIOR_WEIGHT))
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4),
@@ -35,7 +36,8 @@ def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFr
     It is rounded, which hides the order in which the tasks of the training were summed.
     """
     assembler, regression = model.stages
-    terms = (float(weight) * F.col(feature) for feature, weight in zip(assembler.getInputCols(), regression.coefficients))
+    weights = zip(assembler.getInputCols(), regression.coefficients)
+    terms = (float(weight) * F.col(feature) for feature, weight in weights)
     return rows.withColumn(name, F.round(1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept)))), 6))
 
 
@@ -58,5 +60,7 @@ def quality(scored: DataFrame, probability: str, outcome: str) -> dict[str, Any]
     outranked = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
     positives, negatives = (F.coalesce(F.sum(name), F.lit(0)) for name in ("positives", "negatives"))
     area = F.try_divide(F.try_divide(F.sum(F.col("positives") * F.col("outranked")), positives), negatives)
-    figures = levels.withColumn("outranked", outranked).agg(positives.alias("positives"), negatives.alias("negatives"), area.alias("auc"))
+    figures = levels.withColumn("outranked", outranked).agg(
+        positives.alias("positives"), negatives.alias("negatives"), area.alias("auc")
+    )
     return figures.first().asDict()

@@ -49,11 +49,13 @@ def with_segments(mixes: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if segments < 2:
         return mixes.withColumn("segment", F.lit(0))
     points = mixes.withColumn("features", array_to_vector(F.array(*SHARES)))
-    models = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points) for seed in _SEEDS]
+    k_means = KMeans(k=segments, maxIter=50, tol=1e-3, predictionCol="segment")
+    models = [k_means.setSeed(seed).fit(points) for seed in _SEEDS]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(points).drop("features")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's size and centre: its members' mean shares."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("actor_count"), *(F.avg(name).alias(name) for name in SHARES))
+    centre = [F.avg(name).alias(name) for name in SHARES]
+    return segmented.groupBy("segment").agg(F.count("*").alias("actor_count"), *centre)

@@ -6,17 +6,24 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.session import task_count
 from forgelake.sources.schemas import PUSH
+from forgelake.sources.scratch import materialize
 
 TOPICS = 10
 VOCABULARY_SIZE = 20_000
 TERMS_PER_TOPIC = 8
 
+REPO_TOPIC = "repo_id bigint, word_count bigint, topic int, topic_share double, topic_terms string"
+
 _WORD = r"\p{L}[\p{L}\p{M}\p{N}]+"
-_PASSES = 15
+
+# Training is online (Hoffman, Blei and Bach, 2010): it takes this many steps, each on a batch of documents.
+_STEPS = 15
+_MIN_BATCH_DOCUMENTS = 1_000
 
 
 def word_counts(events: DataFrame) -> DataFrame:
@@ -35,49 +42,62 @@ def word_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def train_topics(counts: DataFrame, topics: int = TOPICS, vocabulary_size: int = VOCABULARY_SIZE) -> PipelineModel | None:
-    """Learn topics over the words that the most repositories use. Without any words there is no model."""
-    commonest = counts.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary_size)
-    vocabulary = [row.word for row in commonest.collect()]
-    if not vocabulary:
-        return None
+def vocabulary_of(counts: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
+    """The words that the most repositories use."""
+    commonest = counts.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
+    return [row.word for row in commonest.collect()]
+
+
+def documents_of(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """A stored bag of known words per repository, spread evenly because inference costs far more than reading.
+
+    Counts enter by their logarithm. That keeps one huge repository from claiming all topics, and bounds a bag by a
+    small multiple of the vocabulary.
+    """
+    spark = counts.sparkSession
+    known = spark.range(1, numPartitions=1).select(F.explode(_as_array(vocabulary)).alias("word"))
+    repeated = F.array_repeat("word", (1 + F.floor(F.log2("commits"))).cast("int"))
+    bags = (
+        counts.join(F.broadcast(known), "word")
+        .groupBy("repo_id")
+        .agg(F.sum("commits").alias("word_count"), F.flatten(F.collect_list(repeated)).alias("words"))
+    )
+    return materialize(bags).repartition(task_count(spark), "repo_id").sortWithinPartitions("repo_id")
+
+
+def train_topics(documents: DataFrame, vocabulary: list[str], topics: int = TOPICS) -> PipelineModel:
+    """Learn the topics. The batches add up to the size of the corpus, or to a multiple of it if that is small."""
+    batch_share = min(1.0, max(1 / _STEPS, _MIN_BATCH_DOCUMENTS / documents.count()))
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features"),
-        # Every pass sees all repositories, so it may take a large step.
-        LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=1),
+        # Batches are large, so each may move the topics a long way.
+        LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, learningDecay=0.1, seed=1),
     ]
-    return Pipeline(stages=stages).fit(_documents(counts, vocabulary))
+    return Pipeline(stages=stages).fit(documents)
 
 
 def describe_topics(model: PipelineModel, terms: int = TERMS_PER_TOPIC) -> DataFrame:
     """Each ``topic`` with its most probable words, as ``topic_terms``."""
     vectorizer, allocation = model.stages
-    described = allocation.describeTopics(terms)
-    rows = [(row.topic, " ".join(vectorizer.vocabulary[index] for index in row.termIndices)) for row in described.collect()]
-    return described.sparkSession.createDataFrame(rows, "topic int, topic_terms string")
-
-
-def repo_topics(counts: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each repository's main ``topic``, that topic's share of its words, and its shares of all topics."""
-    shares = vector_to_array("topicDistribution")
-    return model.transform(_documents(counts, model.stages[0].vocabulary)).select(
-        "repo_id",
-        "word_count",
-        (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic"),
-        F.round(F.array_max(shares), 4).alias("topic_share"),
-    )
-
+    words = F.transform("termIndices", lambda index: F.get(_as_array(vectorizer.vocabulary), index))
+    return allocation.describeTopics(terms).select("topic", F.array_join(words, " ").alias("topic_terms"))
 
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A bag of known words per repository.
 
-    Counts enter by their logarithm. That keeps one huge repository from claiming all topics, and bounds a bag by a
-    small multiple of the vocabulary.
-    """
-    known = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word"))
-    repeated = F.array_repeat("word", (1 + F.floor(F.log2("commits"))).cast("int"))
+def repo_topics(documents: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each repository's main ``topic``, and that topic's share of its words."""
+    main_share = F.array_max("shares")
     return (
-        counts.join(F.broadcast(known), "word")
-        .groupBy("repo_id")
-        .agg(F.sum("commits").alias("word_count"), F.flatten(F.collect_list(repeated)).alias("words"))
+        model.transform(documents)
+        .withColumn("shares", vector_to_array("topicDistribution"))
+        .select(
+            "repo_id",
+            "word_count",
+            (F.array_position("shares", main_share) - 1).cast("int").alias("topic"),
+            F.round(main_share, 4).alias("topic_share"),
+        )
     )
+
+
+def _as_array(words: list[str]) -> Column:
+    """One literal text is much quicker to send and to plan than thousands of literal words."""
+    return F.split(F.lit(" ".join(words)), " ")

@@ -63,13 +63,15 @@ def _contract(edges: DataFrame, level: int, block_size: int) -> DataFrame:
     """Each node with the ``root`` that it got in each block that saw it, and the one root ``chosen`` among those."""
     edges = edges.toDF("node", "root")
     ends = [F.struct(F.xxhash64(name, F.lit(level)).alias("rank"), F.col(name).alias("id")) for name in edges.columns]
-    ranked = edges.where(F.col("node") != F.col("root")).select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    # A node's edges come together unless it has so many that rebalancing splits them.
+    # A node's edges come together unless it has so many that rebalancing splits them. They are sorted in full, so
+    # that a task which runs again after its executor was lost cuts the same blocks.
     gathered = (
-        ranked.select("high.id", "low.id", "high.rank", "low.rank")
+        edges.where(F.col("node") != F.col("root"))
+        .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+        .select("high.id", "low.id", "high.rank", "low.rank")
         .toDF("high", "low", "high_rank", "low_rank")
         .hint("rebalance", "high")
-        .sortWithinPartitions("high_rank")
+        .sortWithinPartitions("high_rank", "low_rank")
     )
     # A node has at most one row per block here, however many edges it had.
     per_node = Window.partitionBy("node").orderBy("root").rowsBetween(Window.unboundedPreceding, 0)

@@ -25,6 +25,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, rank="_place").drop("_place")
 
 
+def least_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each key with its least combination of ``columns``, nulls first. For narrow rows this beats a window."""
+    return rows.groupBy(*keys).agg(F.min(F.struct(*columns)).alias("least")).select(*keys, "least.*")
+
+
 def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in the column ``rank``. Only those ``k`` reach the window."""
     return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -32,7 +32,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     """
     chunked = in_chunks(rows, [*keys, *order])
     key, values = F.struct(*keys), F.struct(*columns)
-    last_rows = chunked.groupBy(CHUNK).agg(F.max(F.struct(key.alias("key"), *order, values.alias("values"))).alias("last"))
+    last_row = F.max(F.struct(key.alias("key"), *order, values.alias("values")))
+    last_rows = chunked.groupBy(CHUNK).agg(last_row.alias("last"))
     handovers = last_rows.select(CHUNK, F.lag("last").over(Window.orderBy(CHUNK)).alias("handover"))
 
     within_chunk = F.lag(values).over(Window.partitionBy(*keys, CHUNK).orderBy(*order))

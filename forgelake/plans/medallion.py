@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from forgelake.bronze.ingestion import ingest
 from forgelake.functions.checksums import checksum
 from forgelake.gold.summaries import SUMMARIES, TOTAL
+from forgelake.session import session_defaults
 from forgelake.silver import star_schema
 from forgelake.silver.cleaning import clean
 from forgelake.silver.storage import as_stored, events_table, stored_events
-from forgelake.sources.event_files import read_events
+from forgelake.sources.event_files import SMALL_FILE_BYTES, read_events
 from forgelake.sources.lake import Lake, ValidationError
 from forgelake.sources.locations import Location
 from forgelake.sources.tables import Table
@@ -56,7 +57,9 @@ def run_medallion(
 
 def build_silver(lake: Lake) -> None:
     """Parse and clean all bronze files. Everything after this reads Parquet, so the JSON is parsed just once."""
-    events_table(lake).write(as_stored(clean(read_events(lake.bronze))))
+    # By default Spark counts each file as at least 4 MB, which leaves a task of small files next to nothing to do.
+    with session_defaults(lake.root.spark, {"spark.sql.files.openCostInBytes": str(SMALL_FILE_BYTES)}):
+        events_table(lake).write(as_stored(clean(read_events(lake.bronze))))
 
 
 def build_star_schema(lake: Lake) -> None:

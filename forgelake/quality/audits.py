@@ -1,4 +1,4 @@
-"""Audits over nested events that carry their ``source_file`` and ``line_no``."""
+"""Audits of the feed. ``raw`` stands for nested events that carry their ``source_file`` and ``line_no``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.times import HOUR, file_hour, parse_instant, period_number
 from forgelake.silver.cleaning import clean, flatten
+from forgelake.sources.scratch import materialize
 
 _COMPARED_FIELDS = (
     "type",
@@ -38,8 +39,8 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 def duplicate_audit(raw: DataFrame) -> DataFrame:
     """The ids that were delivered more than once, and the fields in which their copies disagree.
 
-    Fields are compared by 64-bit fingerprints. That keeps commit lists out of the shuffle, and lets each task fold
-    any number of copies into one small row.
+    The few repeated ids are found first. Their fields are compared by 64-bit fingerprints, which keeps commit lists
+    out of every shuffle and lets each task fold any number of copies into one small row.
     """
 
     def fingerprint(path: str) -> Column:
@@ -48,12 +49,13 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
 
     fingerprints = {path: path.replace(".", "_") for path in _COMPARED_FIELDS}
     differing = F.concat_ws(",", *(F.when(F.min(name) != F.max(name), path) for path, name in fingerprints.items()))
+    repeated = materialize(raw.groupBy("id").count().where(F.col("count") > 1).select("id"))
     return (
-        raw.where(F.col("id").isNotNull())
-        .withColumns({name: fingerprint(path) for path, name in fingerprints.items()})
+        raw.withColumns({name: fingerprint(path) for path, name in fingerprints.items()})
+        # Spark would move a semi join below the fingerprints, and then shuffle the fields themselves.
+        .join(repeated, "id")
         .groupBy(F.col("id").alias("event_id"))
         .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"), differing.alias("differing"))
-        .where(F.col("copies") > 1)
     )
 
 
@@ -97,3 +99,47 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     # The windows see one row per distinct number of hours, which doesn't grow with the number of events.
     so_far, total = (F.sum("event_count").over(rows) for rows in (Window.orderBy("lag_hours"), Window.partitionBy()))
     return histogram.withColumn("cumulative_share", so_far / total)
+
+
+def feed_gaps(raw: DataFrame) -> DataFrame:
+    """The stretches of whole hours, between the first file and the last, for which no file was delivered."""
+    hour = F.col("hour")
+    delivered = (
+        raw.select("source_file")
+        .distinct()
+        .select(period_number(file_hour(F.col("source_file")), HOUR).alias("hour"))
+        .dropna()
+        .distinct()
+    )
+    # The window sees one row per hour.
+    return (
+        delivered.withColumn("due", F.lag(hour).over(Window.orderBy(hour)) + 1)
+        .where(hour > F.col("due"))
+        .select(
+            F.timestamp_seconds(F.col("due") * HOUR).alias("gap_start"),
+            F.timestamp_seconds(hour * HOUR).alias("resumed_at"),
+            (hour - F.col("due")).alias("missing_hours"),
+        )
+    )
+
+
+def name_collisions(events: DataFrame) -> DataFrame:
+    """The logins and repository names that clean events show under several ids. Rankings by name merge those ids.
+
+    ``main_id`` has the most events under the name, ties going to the least id. ``other_events`` counts the rest.
+    """
+    uses = F.stack(F.lit(2), F.lit("actor"), "actor_login", "actor_id", F.lit("repo"), "repo_name", "repo_id")
+    return (
+        events.select(uses.alias("name_kind", "name", "id"))
+        .dropna()
+        .groupBy("name_kind", "name", "id")
+        .agg(F.count("*").alias("events"))
+        .groupBy("name_kind", "name")
+        .agg(
+            F.count("*").alias("id_count"),
+            F.min_by("id", F.struct(-F.col("events"), "id")).alias("main_id"),
+            F.max("events").alias("main_events"),
+            (F.sum("events") - F.max("events")).alias("other_events"),
+        )
+        .where(F.col("id_count") > 1)
+    )

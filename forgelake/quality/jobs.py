@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.quality import audits
+from forgelake.silver.loads import load_events
 from forgelake.sources.inputs import read_input
 
 
@@ -26,3 +27,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many hours late events reach their files, to decide how far back reruns must go."""
     return audits.late_arrival_report(read_input(spark, data_dir, "raw_events"))
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the outages of the feed: stretches of hours for which no file was delivered."""
+    return audits.feed_gaps(read_input(spark, data_dir, "raw_events"))
+
+
+def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List logins and repository names that several ids have used, which the leaderboards count as one."""
+    return audits.name_collisions(load_events(spark, data_dir))

@@ -53,3 +53,22 @@ SELECT lag_hours, count(*) AS event_count,
        sum(count(*)) OVER (ORDER BY lag_hours) / sum(count(*)) OVER () AS cumulative_share
 FROM lags WHERE lag_hours IS NOT NULL GROUP BY lag_hours
 """
+
+FEED_GAPS = f"""
+WITH hours AS (SELECT DISTINCT {file_hour_sql("source_file")} AS delivered FROM raw_events)
+SELECT lag(delivered) OVER (ORDER BY delivered) + INTERVAL 1 HOUR AS gap_start, delivered AS resumed_at,
+       date_sub('hour', gap_start, resumed_at) AS missing_hours
+FROM hours WHERE delivered IS NOT NULL QUALIFY missing_hours > 0
+"""
+
+NAME_COLLISIONS = f"""
+WITH {EVENTS},
+uses AS (
+    SELECT 'actor' AS name_kind, actor_login AS name, actor_id AS id, count(*) AS n FROM clean GROUP BY ALL
+    UNION ALL
+    SELECT 'repo', repo_name, repo_id, count(*) FROM clean GROUP BY ALL
+)
+SELECT name_kind, name, count(*) AS id_count, first(id ORDER BY n DESC, id) AS main_id, max(n) AS main_events,
+       (sum(n) - max(n))::BIGINT AS other_events
+FROM uses WHERE name IS NOT NULL AND id IS NOT NULL GROUP BY name_kind, name HAVING count(*) > 1
+"""

@@ -7,9 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. They make times print in UTC and let Spark split a hot join key
-# even when that costs one more shuffle.
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# No result depends on these. They keep Spark's web page closed unless it is asked for, make times print in UTC, and
+# let Spark split a hot join key even when that costs one more shuffle.
 RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,9 +33,17 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy, for work whose cost doesn't show in the size of its input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks keep the cores busy, for work that adaptive execution can't size from its input."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 @contextmanager

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.text import first_line
-from forgelake.functions.times import parse_instant, utc_date
-from forgelake.operators.ranking import first_per_key
+from forgelake.functions.times import is_instant, parse_instant, spelled_date, spelled_instant
+from forgelake.operators.ranking import first_per_key, least_per_key
 
 # The silver table's columns, and where each comes from in a nested event.
 SILVER_FIELDS = {
@@ -74,21 +76,35 @@ def drop_untimed(events: DataFrame) -> DataFrame:
 def keep_one_copy(events: DataFrame) -> DataFrame:
     """One row per ``event_id``, null being one id. The choice doesn't depend on the order of the input.
 
-    Copies that tie are told apart by where they were read, or else by their remaining values.
+    A copy without a time stays only if no copy has one.
     """
-    tie_break = _ORIGIN if set(_ORIGIN) <= set(events.columns) else _OTHER_VALUES
-    return first_per_key(events, ["event_id"], [*_COPY_ORDER, *tie_break])
+    time, *others = _copy_order(events)
+    return first_per_key(events, ["event_id"], [F.asc_nulls_last(time), *others])
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """The clean events of nested rows. Untimed copies go first, so that none can displace a timed one."""
-    return keep_one_copy(lower_names(drop_untimed(flatten_with_details(raw))))
+def clean(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The clean events of nested rows: flat, timed, with lower-cased names, and one per id.
+
+    Given ``columns``, only those, ``event_id`` and ``event_time`` are returned. Copies that agree up to the last of
+    them in the order of preference are interchangeable, so the rest of that order is neither read nor shuffled.
+    """
+    events = lower_names(drop_untimed(flatten_with_details(raw)))
+    if columns is None:
+        return keep_one_copy(events)
+    wanted, order = list(dict.fromkeys(["event_time", *columns])), _copy_order(events)
+    if set(wanted) <= set(order):
+        chosen = least_per_key(events, ["event_id"], order[: max(map(order.index, wanted)) + 1])
+    else:
+        chosen = keep_one_copy(events)
+    return chosen.select("event_id", *wanted)
 
 
 def with_instants(events: DataFrame) -> DataFrame:
     """Keep the rows whose time is well-formed, and add it as ``event_at`` and its UTC day as ``event_date``."""
-    timed = events.withColumn("event_at", parse_instant(F.col("event_time"))).where(F.col("event_at").isNotNull())
-    return timed.withColumn("event_date", utc_date(F.col("event_at")))
+    text = F.col("event_time")
+    return events.where(is_instant(text)).withColumns(
+        {"event_at": spelled_instant(text), "event_date": spelled_date(text)}
+    )
 
 
 def flatten_with_typed_time(raw: DataFrame) -> DataFrame:
@@ -114,6 +130,17 @@ def overview(events: DataFrame, *extra_columns: str) -> DataFrame:
     return counted.select(*(name for name in SILVER_FIELDS if name != "commits"), "num_commits", *extra_columns)
 
 
-def preview(events: DataFrame, count: int = 5) -> DataFrame:
-    """The events with the least ids, so that every run shows the same ones."""
-    return overview(events).orderBy("event_id").limit(count)
+def preview(raw: DataFrame, count: int = 5) -> DataFrame:
+    """The clean events with the least ids, so that every run shows the same ones.
+
+    The ``count`` ids are found first and broadcast, so that only their copies have to be cleaned.
+    """
+    least_ids = drop_untimed(flatten(raw)).select("event_id").distinct().orderBy("event_id").limit(count)
+    copies = raw.join(F.broadcast(least_ids), F.col("id").eqNullSafe(F.col("event_id")), "left_semi")
+    return overview(clean(copies)).orderBy("event_id").limit(count)
+
+
+def _copy_order(events: DataFrame) -> list[str]:
+    """Copies that tie are told apart by where they were read, or else by their remaining values."""
+    tie_break = _ORIGIN if set(_ORIGIN) <= set(events.columns) else _OTHER_VALUES
+    return [*_COPY_ORDER, *tie_break]

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.silver import cleaning, star_schema, updates
-from forgelake.silver.loads import load_events, load_timed_events
-from forgelake.silver.name_history import repo_name_history
+from forgelake.silver.loads import ACTIVITY, load_events, load_timed_events
+from forgelake.silver.name_history import actor_login_history, repo_name_history
 from forgelake.silver.storage import as_stored, events_table, export_bronze_as_json
-from forgelake.sources.event_files import hourly_entries, read_events, write_lines
-from forgelake.sources.inputs import read_input
+from forgelake.sources.event_files import hourly_entries, read_events
+from forgelake.sources.inputs import bronze_folder, read_input
 from forgelake.sources.lake import Lake
 from forgelake.sources.scratch import materialize
 from forgelake.sources.tables import Table
@@ -27,9 +27,8 @@ def scan_listed_files(
     hours: Sequence[int] = (0, 1, 2),
 ) -> DataFrame:
     """Read only the bronze files of the given days and hours, keeping each record's file name."""
-    lake = lake or Lake.fresh(spark)
-    write_lines(read_input(spark, data_dir, "bronze_lines"), lake.bronze)
-    records = read_events(lake.bronze, hourly_entries(lake.bronze, days, hours))
+    folder = bronze_folder(spark, data_dir, lake or Lake.fresh(spark))
+    records = read_events(folder, hourly_entries(folder, days, hours))
     shown = cleaning.overview(cleaning.flatten(records, "file_name"), "file_name")
     return shown.select("file_name", *shown.drop("file_name").columns)
 
@@ -44,6 +43,21 @@ def typed_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.flatten_with_typed_time(read_input(spark, data_dir, "raw_events"))
 
 
+def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one copy of every event, with its names as delivered, even if no copy has a time."""
+    return cleaning.overview(cleaning.keep_one_copy(_flat_rows(spark, data_dir)))
+
+
+def normalize_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case the login and repository name of every delivered row, dropping none."""
+    return cleaning.overview(cleaning.lower_names(_flat_rows(spark, data_dir)))
+
+
+def filter_null_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the delivered rows that have a time, copies included."""
+    return cleaning.overview(cleaning.drop_untimed(_flat_rows(spark, data_dir)))
+
+
 def clean_events(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the silver table: one row per event, names lower-cased, stored by day."""
     lake = lake or Lake.fresh(spark)
@@ -52,7 +66,7 @@ def clean_events(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
 
 def preview_events(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show a few clean events, the same ones on every run."""
-    return cleaning.preview(load_events(spark, data_dir), count)
+    return cleaning.preview(read_input(spark, data_dir, "raw_events"), count)
 
 
 def silver_json_export(
@@ -60,38 +74,39 @@ def silver_json_export(
 ) -> DataFrame:
     """Clean the events in the bronze files and export them as JSON lines."""
     lake = lake or Lake.fresh(spark)
-    write_lines(read_input(spark, data_dir, "bronze_lines"), lake.bronze)
-    return cleaning.overview(export_bronze_as_json(lake.bronze, lake.silver / "json_export", single_file))
+    folder = bronze_folder(spark, data_dir, lake)
+    return cleaning.overview(export_bronze_as_json(folder, lake.silver / "json_export", single_file))
 
 
 def fact_events(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the fact table, one narrow row per clean event."""
-    lake = lake or Lake.fresh(spark)
-    return Table(lake.silver / "fact_events").write(star_schema.fact_events(load_events(spark, data_dir)))
+    events = load_events(spark, data_dir, *ACTIVITY, "push_id")
+    return _publish(star_schema.fact_events(events), lake, "fact_events")
 
 
 def dim_actor(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the actor dimension, with each actor's latest login."""
-    lake = lake or Lake.fresh(spark)
-    return Table(lake.silver / "dim_actor").write(star_schema.dim_actor(load_events(spark, data_dir)))
+    return _publish(star_schema.dim_actor(load_events(spark, data_dir)), lake, "dim_actor")
 
 
 def dim_repo(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the repository dimension, with each repository's latest name."""
-    lake = lake or Lake.fresh(spark)
-    return Table(lake.silver / "dim_repo").write(star_schema.dim_repo(load_events(spark, data_dir)))
+    return _publish(star_schema.dim_repo(load_events(spark, data_dir)), lake, "dim_repo")
+
+
+def dim_actor_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Keep every login an actor has had, so that an old login can be traced to whoever held it then."""
+    return _publish(actor_login_history(load_timed_events(spark, data_dir)), lake, "dim_actor_history")
 
 
 def dim_repo_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep every name a repository has had, so that facts can be reported as of their time."""
-    lake = lake or Lake.fresh(spark)
-    return Table(lake.silver / "dim_repo_history").write(repo_name_history(load_timed_events(spark, data_dir)))
+    return _publish(repo_name_history(load_timed_events(spark, data_dir)), lake, "dim_repo_history")
 
 
 def fact_commits(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Unnest pushes into a commit table that holds each commit once per repository."""
-    lake = lake or Lake.fresh(spark)
-    return Table(lake.silver / "fact_commits").write(star_schema.fact_commits(load_timed_events(spark, data_dir)))
+    return _publish(star_schema.fact_commits(load_timed_events(spark, data_dir)), lake, "fact_commits")
 
 
 def silver_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -99,7 +114,7 @@ def silver_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     table = events_table(lake or Lake.fresh(spark))
     if not table.exists():
         table.write(as_stored(load_events(spark, data_dir)))
-    merge = updates.plan_merge(table, as_stored(load_events(spark, data_dir, "incoming_events")))
+    merge = updates.plan_merge(table, as_stored(load_events(spark, data_dir, table="incoming_events")))
     merge.apply()
     return merge.with_outcomes(cleaning.overview(table.read()))
 
@@ -135,4 +150,13 @@ def dim_actor_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     table = Table((lake or Lake.fresh(spark)).silver / "dim_actor_running")
     if not table.exists():
         table.write(updates.describe_actors(load_timed_events(spark, data_dir)))
-    return updates.upsert_actors(table, updates.describe_actors(load_timed_events(spark, data_dir, "incoming_events")))
+    incoming = load_timed_events(spark, data_dir, table="incoming_events")
+    return updates.upsert_actors(table, updates.describe_actors(incoming))
+
+
+def _flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.flatten_with_details(read_input(spark, data_dir, "raw_events"))
+
+
+def _publish(rows: DataFrame, lake: Lake | None, name: str) -> DataFrame:
+    return Table((lake or Lake.fresh(rows.sparkSession)).silver / name).write(rows)

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.silver.cleaning import clean, with_instants
 from forgelake.sources.inputs import read_input
 
+# Who did what, and where. Most analyses need no more than this and the time.
+ACTIVITY = ("actor_id", "repo_id", "event_type")
 
-def load_events(spark: SparkSession, data_dir: str, table: str = "raw_events") -> DataFrame:
-    """One clean row per event."""
-    return clean(read_input(spark, data_dir, table))
 
+def load_events(spark: SparkSession, data_dir: str, *columns: str, table: str = "raw_events") -> DataFrame:
+    """One clean row per event: its id, its time and the named columns, or all columns if none is named."""
+    return clean(read_input(spark, data_dir, table), columns or None)
 
-def load_timed_events(spark: SparkSession, data_dir: str, table: str = "raw_events") -> DataFrame:
-    """The clean events with a well-formed time, as ``event_at`` and ``event_date``."""
-    return with_instants(load_events(spark, data_dir, table))
+
+def load_timed_events(spark: SparkSession, data_dir: str, *columns: str, table: str = "raw_events") -> DataFrame:
+    """Those of :func:`load_events` that have a well-formed time, with ``event_at`` and ``event_date``."""
+    return with_instants(load_events(spark, data_dir, *columns, table=table))

@@ -1,4 +1,4 @@
-"""The repository dimension with full history (type 2)."""
+"""Dimensions with the full history of their names (type 2)."""
 
 from __future__ import annotations
 
@@ -10,44 +10,58 @@ from forgelake.sources.scratch import materialize
 
 
 def repo_name_history(timed_events: DataFrame) -> DataFrame:
-    """One row per run of consecutive events in which a repository had the same name, with the period it held.
+    """The :func:`name_history` of repositories."""
+    return name_history(timed_events, "repo_id", "repo_name")
 
-    A name that returns starts a new version. ``valid_to`` is null for the current one. Few repositories are ever
-    renamed, and only their events are put in order. A plain aggregation describes all the others.
+
+def actor_login_history(timed_events: DataFrame) -> DataFrame:
+    """The :func:`name_history` of actors."""
+    return name_history(timed_events, "actor_id", "actor_login")
+
+
+def name_history(timed_events: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per run of consecutive events in which a key had the same name, with the period it held.
+
+    A name that returns starts a new version. ``valid_to`` is null for the current one. Few keys are ever renamed,
+    and only their events are put in order. A plain aggregation describes all the others.
     """
-    known = timed_events.dropna(subset=["repo_id", "repo_name"])
-    named = materialize(known.select("repo_id", "event_at", "event_id", "repo_name"))
-    repos = materialize(
-        named.groupBy("repo_id").agg(
+    known = timed_events.dropna(subset=[key, name])
+    named = materialize(known.select(F.col(key).alias("key"), "event_at", "event_id", F.col(name).alias("name")))
+    keys = materialize(
+        named.groupBy("key", "name")
+        .agg(F.min("event_at").alias("first_at"), F.count("*").alias("events"))
+        .groupBy("key")
+        .agg(
             F.lit(1).alias("version"),
-            F.min("repo_name").alias("repo_name"),
-            F.min("event_at").alias("valid_from"),
+            F.min("name").alias("name"),
+            F.min("first_at").alias("valid_from"),
             F.lit(None).cast("timestamp").alias("valid_to"),
             F.lit(True).alias("is_current"),
-            F.count("*").alias("event_count"),
-            (F.min("repo_name") != F.max("repo_name")).alias("was_renamed"),
+            F.sum("events").alias("event_count"),
+            (F.count("*") > 1).alias("was_renamed"),
         )
     )
-    never_renamed = repos.where(~F.col("was_renamed")).drop("was_renamed")
-    return never_renamed.unionByName(_versions(named.join(repos.where("was_renamed"), "repo_id", "left_semi")))
+    never_renamed = keys.where(~F.col("was_renamed")).drop("was_renamed")
+    renamed = _versions(named.join(keys.where("was_renamed"), "key", "left_semi"))
+    return never_renamed.unionByName(renamed).withColumnsRenamed({"key": key, "name": name})
 
 
 def _versions(named: DataFrame) -> DataFrame:
-    pieces = with_running_total(materialize(_pieces_of_runs(named)), ["repo_id"], ["piece"], "opens_version")
+    pieces = with_running_total(materialize(_pieces_of_runs(named)), ["key"], ["piece"], "opens_version")
 
     # Each piece counts towards its own version and bounds the end of the one before.
     version, nothing = F.col("running_total").cast("int"), F.lit(None)
     roles = F.stack(
         F.lit(2),
-        *(version, F.col("repo_name"), F.col("first_at"), nothing, F.col("events")),
+        *(version, F.col("name"), F.col("first_at"), nothing, F.col("events")),
         *(version - 1, nothing, nothing, F.col("first_at"), nothing),
     )
     return (
-        pieces.select("repo_id", roles.alias("version", "repo_name", "valid_from", "valid_to", "events"))
+        pieces.select("key", roles.alias("version", "name", "valid_from", "valid_to", "events"))
         .where(F.col("version") > 0)
-        .groupBy("repo_id", "version")
+        .groupBy("key", "version")
         .agg(
-            F.min("repo_name").alias("repo_name"),
+            F.min("name").alias("name"),
             F.min("valid_from").alias("valid_from"),
             F.min("valid_to").alias("valid_to"),
             F.min("valid_to").isNull().alias("is_current"),
@@ -59,12 +73,12 @@ def _versions(named: DataFrame) -> DataFrame:
 def _pieces_of_runs(named: DataFrame) -> DataFrame:
     """The part of each run that lies in one chunk. Piece 0 continues the run that the previous chunk ended in."""
     order = ["event_at", "event_id"]
-    renamed = ~F.col("previous.repo_name").eqNullSafe(F.col("repo_name"))
-    so_far = Window.partitionBy("repo_id", CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    renamed = ~F.col("previous.name").eqNullSafe(F.col("name"))
+    so_far = Window.partitionBy("key", CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        with_previous(named, ["repo_id"], order, ["repo_name"])
+        with_previous(named, ["key"], order, ["name"])
         .withColumn("piece", F.count_if(renamed).over(so_far))
-        .groupBy("repo_id", CHUNK, "piece", "repo_name")
+        .groupBy("key", CHUNK, "piece", "name")
         .agg(F.min("event_at").alias("first_at"), F.count("*").alias("events"))
         .withColumn("opens_version", (F.col("piece") > 0).cast("int"))
     )

@@ -12,6 +12,13 @@ _OVERVIEW = """
     event_id, event_type, actor_id, actor_login, actor_display_login, repo_id, repo_name,
     event_time, is_public, push_id, num_commits"""
 
+_FIRST_COPY = """
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id
+        ORDER BY event_time NULLS LAST, actor_id NULLS FIRST, repo_id NULLS FIRST, event_type NULLS FIRST,
+                 push_id NULLS FIRST, source_file, line_no
+    ) = 1"""
+
 
 def _rows_sql(source: str) -> str:
     return f"""
@@ -26,13 +33,7 @@ def _rows_sql(source: str) -> str:
 
 
 def _events_sql(source: str) -> str:
-    return f"""{_rows_sql(source)}
-    WHERE event_time IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY event_id
-        ORDER BY event_time, actor_id NULLS FIRST, repo_id NULLS FIRST, event_type NULLS FIRST,
-                 push_id NULLS FIRST, source_file, line_no
-    ) = 1"""
+    return f"{_rows_sql(source)} WHERE event_time IS NOT NULL {_FIRST_COPY}"
 
 
 # Table expressions for a WITH clause: every row flattened; the clean events, and those with a well-formed time.
@@ -59,6 +60,14 @@ SELECT id AS event_id, type AS event_type, actor.id AS actor_id, actor.login AS
 FROM raw_events
 """
 
+_FLAT_ROWS = f"(SELECT {_FLAT_COLUMNS}, len(payload.commits)::INT AS num_commits, source_file, line_no FROM raw_events)"
+
+DEDUP_EVENTS = f"SELECT {_OVERVIEW} FROM {_FLAT_ROWS} {_FIRST_COPY}"
+
+NORMALIZE_CASE = f"WITH {DELIVERIES} SELECT {_OVERVIEW} FROM deliveries"
+
+FILTER_NULL_TIME = f"SELECT {_OVERVIEW} FROM {_FLAT_ROWS} WHERE event_time IS NOT NULL"
+
 CLEAN_EVENTS = f"WITH {EVENTS} SELECT {_OVERVIEW} FROM clean"
 
 PREVIEW_EVENTS = f"{CLEAN_EVENTS} ORDER BY event_id NULLS FIRST LIMIT 5"
@@ -94,23 +103,29 @@ SELECT repo_id, repo_name FROM clean
 QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY event_time DESC, event_id DESC NULLS LAST) = 1
 """
 
-DIM_REPO_HISTORY = f"""
-WITH {EVENTS},
-flagged AS (
-    SELECT *, repo_name IS DISTINCT FROM lag(repo_name) OVER in_order AS renamed
-    FROM timed WHERE repo_id IS NOT NULL AND repo_name IS NOT NULL
-    WINDOW in_order AS (PARTITION BY repo_id ORDER BY event_at, event_id NULLS FIRST)
-),
-numbered AS (
-    SELECT *, (sum(renamed::INT) OVER (PARTITION BY repo_id ORDER BY event_at, event_id NULLS FIRST))::INT AS version
-    FROM flagged
-),
-runs AS (SELECT repo_id, version, repo_name, min(event_at) AS valid_from, count(*) AS n FROM numbered GROUP BY ALL)
-SELECT repo_id, version, repo_name, valid_from,
-       lead(valid_from) OVER (PARTITION BY repo_id ORDER BY version) AS valid_to,
-       version = max(version) OVER (PARTITION BY repo_id) AS is_current, n AS event_count
-FROM runs
-"""
+
+def _name_history_sql(key: str, name: str) -> str:
+    return f"""
+    WITH {EVENTS},
+    flagged AS (
+        SELECT *, {name} IS DISTINCT FROM lag({name}) OVER in_order AS renamed
+        FROM timed WHERE {key} IS NOT NULL AND {name} IS NOT NULL
+        WINDOW in_order AS (PARTITION BY {key} ORDER BY event_at, event_id NULLS FIRST)
+    ),
+    numbered AS (
+        SELECT *, (sum(renamed::INT) OVER (PARTITION BY {key} ORDER BY event_at, event_id NULLS FIRST))::INT AS version
+        FROM flagged
+    ),
+    runs AS (SELECT {key}, version, {name}, min(event_at) AS valid_from, count(*) AS n FROM numbered GROUP BY ALL)
+    SELECT {key}, version, {name}, valid_from, lead(valid_from) OVER (PARTITION BY {key} ORDER BY version) AS valid_to,
+           version = max(version) OVER (PARTITION BY {key}) AS is_current, n AS event_count
+    FROM runs
+    """
+
+
+DIM_ACTOR_HISTORY = _name_history_sql("actor_id", "actor_login")
+
+DIM_REPO_HISTORY = _name_history_sql("repo_id", "repo_name")
 
 FACT_COMMITS = rf"""
 WITH {EVENTS},

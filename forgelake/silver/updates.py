@@ -12,7 +12,7 @@ from forgelake.silver.cleaning import clean, with_instants
 from forgelake.silver.star_schema import as_last_seen
 from forgelake.silver.storage import as_stored
 from forgelake.sources.scratch import materialize, snapshot
-from forgelake.sources.tables import Day, Table, on_days
+from forgelake.sources.tables import Day, Table, collect_days, on_days
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,7 @@ def plan_merge(table: Table, incoming: DataFrame) -> Merge:
     rows are read for the touched days alone.
     """
     table.finish_update()
-    # A struct keeps the null day in the set. The calendar bounds its size.
-    days = F.collect_set(F.struct("event_date"))
+    days = collect_days("event_date")
     load = snapshot(incoming, days=days)
     loaded_ids = load.rows.select(F.col("event_id").alias("loaded_id"))
     same_id = F.col("event_id").eqNullSafe(F.col("loaded_id"))
@@ -65,12 +64,11 @@ def plan_merge(table: Table, incoming: DataFrame) -> Merge:
 
 def backfill(table: Table, raw: DataFrame, first_day: date, last_day: date) -> None:
     """Rebuild a range of days, ends included, from all nested rows known by now. Other days stay as stored."""
-    table.finish_update()
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
     # The earliest copy of an event wins, so rows dated after the range can't affect it. Earlier ones can.
     relevant = raw.where(F.col("created_at") < (last_day + timedelta(1)).isoformat())
     rebuilt = with_instants(clean(relevant)).where(F.col("event_date").between(first_day, last_day))
-    table.update(as_stored(rebuilt), days)
+    table.write_days(as_stored(rebuilt), days)
 
 
 def describe_actors(timed_events: DataFrame) -> DataFrame:

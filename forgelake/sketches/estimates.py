@@ -33,7 +33,7 @@ def daily_summaries(timed_events: DataFrame) -> DataFrame:
 
 
 def active_counts(summaries: DataFrame) -> DataFrame:
-    """Events and estimated distinct actors and repositories per day, per week and overall, from daily summaries alone."""
+    """Events and estimated distinct actors and repositories per day, per week and overall, from the summaries."""
     day = F.col("event_date")
     periods = F.stack(F.lit(3), F.lit("day"), day, F.lit("week"), week_start(day), F.lit("all"), F.lit(None))
     return (
@@ -54,16 +54,13 @@ def heavy_hitters(raw: DataFrame, share: float = HEAVY_SHARE, slack: float = HEA
     """
     # A table of m counters errs by at most 3.5 / m of the rows.
     counters, reportable = ceil(7 / slack), ceil(1 / (share - slack))
-    kinds = [
-        F.struct(
-            F.lit(kind).alias("key_kind"),
-            F.expr(f"approx_top_k({kind}.id, {reportable}, {counters}) FILTER (WHERE {kind}.id IS NOT NULL)").alias("items"),
-            F.count(f"{kind}.id").alias("total_rows"),
-        )
-        for kind in ("actor", "repo")
-    ]
+
+    def summary(kind: str) -> Column:
+        items = F.expr(f"approx_top_k({kind}.id, {reportable}, {counters}) FILTER (WHERE {kind}.id IS NOT NULL)")
+        return F.struct(F.lit(kind).alias("key_kind"), items.alias("items"), F.count(f"{kind}.id").alias("total_rows"))
+
     return (
-        raw.agg(F.array(*kinds).alias("kinds"))
+        raw.agg(F.array(summary("actor"), summary("repo")).alias("kinds"))
         .select(F.inline("kinds"))
         .select("key_kind", F.inline("items").alias("key_id", "rows_estimate"), "total_rows")
         .where(F.col("rows_estimate") >= (share - slack / 2) * F.col("total_rows"))

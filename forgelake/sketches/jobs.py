@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.silver.loads import load_events, load_timed_events
+from forgelake.silver.loads import ACTIVITY, load_events, load_timed_events
 from forgelake.sketches import estimates
 from forgelake.sources.inputs import read_input
 from forgelake.sources.lake import Lake
@@ -14,7 +14,8 @@ from forgelake.sources.tables import Table
 def approx_active_actors(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store a small summary per day, and estimate distinct actors and repositories per day, week and overall."""
     table = Table((lake or Lake.fresh(spark)).gold / "daily_sketches")
-    return estimates.active_counts(table.write(estimates.daily_summaries(load_timed_events(spark, data_dir))))
+    events = load_timed_events(spark, data_dir, "actor_id", "repo_id")
+    return estimates.active_counts(table.write(estimates.daily_summaries(events)))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +25,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per event type, the distribution of time since a repository's previous event of that type."""
-    return estimates.gap_quantiles(load_timed_events(spark, data_dir))
+    return estimates.gap_quantiles(load_timed_events(spark, data_dir, *ACTIVITY))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str, size: int = estimates.BUSIEST_REPOS) -> DataFrame:
     """Estimate how many actors the busiest repositories have in common."""
-    return estimates.audience_overlap(load_events(spark, data_dir), size)
+    return estimates.audience_overlap(load_events(spark, data_dir, "actor_id", "repo_id"), size)

@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.json_text import parse_object, salvage_object
@@ -18,10 +18,14 @@ from forgelake.functions.text import PLACEHOLDER_SUFFIX, is_placeholder, last_se
 from forgelake.sources.listing import list_files
 from forgelake.sources.locations import Location
 from forgelake.sources.schemas import COMMIT, EVENT
+from forgelake.sources.scratch import materialize
 
 # What follows the date and hour in the name of an hourly file: an optional chunk number and the extension.
 HOURLY_FILE_ENDING = r"(?:_[0-9]+)?\.json"
 
+# Up to this size, a plain event file is read in one piece.
+SMALL_FILE_BYTES = 256 * 1024
+
 _PARTS_PREFIX = "file_name="
 _UNNAMED_PARTS = "__HIVE_DEFAULT_PARTITION__"
 _LINE = "line_text string"
@@ -48,6 +52,23 @@ def read_lines(folder: Location, entries: Sequence[str] | None = None) -> DataFr
     return _named_lines(folder.read("text", _LINE, entries, **_TEXT_OPTIONS))
 
 
+def read_numbered_lines(folder: Location, entries: Sequence[str] | None = None) -> DataFrame:
+    """Like :func:`read_lines`, with each line's ``line_no`` in its file, from 1.
+
+    A large file is still read in parallel splits. Only their line counts meet, to tell where each split begins.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    text = folder.read("text", _LINE, entries, **_TEXT_OPTIONS)
+    lines = materialize(_named_lines(text, split).withColumn("position", F.monotonically_increasing_id()))
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
+    shifts = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+        .select("split", (lines_before + 1 - F.col("first_position")).alias("shift"))
+    )
+    return lines.join(shifts, "split").selectExpr("file_name", "position + shift AS line_no", "line_text")
+
+
 def stream_lines(folder: Location, files_per_batch: int) -> DataFrame:
     """Like :func:`read_lines`, as a stream that picks up files as they arrive."""
     return _named_lines(folder.stream("text", _LINE, **_TEXT_OPTIONS, maxFilesPerTrigger=str(files_per_batch)))
@@ -68,14 +89,25 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 
 def read_events(folder: Location, entries: Sequence[str] | None = None) -> DataFrame:
-    """The nested events of bronze files, each with its ``file_name``."""
-    return parse_events(read_lines(folder, entries))
+    """The nested events of bronze files, each with its ``file_name``.
+
+    Setting up Spark's line reader takes several times as long as reading a small file, so those are read whole.
+    Large files are split among tasks, and compressed ones are unpacked on the way.
+    """
+    is_small = (F.col("_metadata.file_size") <= SMALL_FILE_BYTES) & F.col("_metadata.file_name").endswith(".json")
+    others = folder.read("text", _LINE, entries, **_TEXT_OPTIONS).where(~is_small)
+    small = folder.read("binaryFile", entries=entries, recursiveFileLookup="true").where(is_small)
+    # The line reader skips a byte order mark as well.
+    content = F.regexp_replace(F.col("content").cast("string"), r"^\uFEFF", "")
+    small = small.withColumn("line_text", F.explode(F.split(content, "\n")))
+    return parse_events(_named_lines(others).union(_named_lines(small)).where(F.col("line_text") != ""))
 
 
 def hourly_entries(folder: Location, days: Iterable[date], hours: Iterable[int]) -> list[str]:
     """The entries of a bronze folder that hold the given hours of the given days."""
     day_names, hour_names = [day.isoformat() for day in days], [str(hour) for hour in hours]
-    wanted = re.compile(f"(?:{_PARTS_PREFIX})?(?:{'|'.join(day_names)})-(?:{'|'.join(hour_names)}){HOURLY_FILE_ENDING}")
+    stems = f"(?:{'|'.join(day_names)})-(?:{'|'.join(hour_names)})"
+    wanted = re.compile(f"(?:{_PARTS_PREFIX})?{stems}{HOURLY_FILE_ENDING}")
     candidates = folder.glob(f"*{{{','.join(day_names)}}}-{{{','.join(hour_names)}}}[_.]*")
     return [entry for entry in candidates if wanted.fullmatch(entry)]
 
@@ -90,10 +122,10 @@ def file_sizes(folder: Location) -> DataFrame:
     )
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
     uri = F.col("_metadata.file_path")
     in_placeholder = is_placeholder(uri) | uri.contains(f"{PLACEHOLDER_SUFFIX}/part-")
-    return text.where(~in_placeholder).select(_file_name(_unescape(uri)).alias("file_name"), "line_text")
+    return text.where(~in_placeholder).select(_file_name(_unescape(uri)).alias("file_name"), "line_text", *more)
 
 
 def _file_name(path: Column) -> Column:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelake.sources.event_files import read_numbered_lines, write_lines
+from forgelake.sources.lake import Lake
+from forgelake.sources.locations import Location
 from forgelake.sources.schemas import INPUT_TABLES
 
 
@@ -12,6 +15,25 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def input_location(spark: SparkSession, data_dir: str, table: str) -> Location:
+    """:func:`input_path` as a location, for listing or writing the table."""
+    return Location(spark, input_path(data_dir, table))
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, with its declared schema."""
     return spark.read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
+
+
+def bronze_folder(spark: SparkSession, data_dir: str, lake: Lake) -> Location:
+    """The lake's bronze folder. If there is a ``bronze_lines`` table, its lines are laid out there first."""
+    if input_location(spark, data_dir, "bronze_lines").exists() or not lake.bronze.exists():
+        write_lines(read_input(spark, data_dir, "bronze_lines"), lake.bronze)
+    return lake.bronze
+
+
+def bronze_lines(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    """The ``bronze_lines`` table or, if there is none, the numbered lines of the lake's bronze files."""
+    if lake is None or input_location(spark, data_dir, "bronze_lines").exists():
+        return read_input(spark, data_dir, "bronze_lines")
+    return read_numbered_lines(lake.bronze)

@@ -1,5 +1,11 @@
 """Declared schemas, as DDL. Declaring them saves an inference pass and keeps rare fields from vanishing."""
 
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql.types import StructType
+
 PUSH = "PushEvent"
 STAR = "WatchEvent"
 FORK = "ForkEvent"
@@ -56,3 +62,15 @@ INPUT_TABLES = {
     "blob_listing": BLOB_LISTING,
     "login_labels": "login string, is_automated boolean, labelled_at timestamp_ntz",
 }
+
+
+def only_fields(schema: StructType, paths: Collection[str]) -> StructType:
+    """The part of a schema that holds the given dotted paths. Parquet reads nothing else for it."""
+    kept = StructType()
+    for field in schema:
+        inner = [path.removeprefix(f"{field.name}.") for path in paths if path.startswith(f"{field.name}.")]
+        if field.name in paths:
+            kept.add(field)
+        elif inner:
+            kept.add(field.name, only_fields(field.dataType, inner))
+    return kept

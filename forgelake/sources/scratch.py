@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from forgelake.session import is_local
 from forgelake.sources.locations import Location
 
 
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="forgelake-"))
         path = context.getCheckpointDir()
@@ -79,3 +81,9 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
     return snapshot(rows).rows
+
+
+def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The rows of snapshots with the same columns, as one scan however many there are."""
+    first = snapshots[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(saved.folder.location.path for saved in snapshots))

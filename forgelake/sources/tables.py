@@ -7,7 +7,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,9 @@ Day = date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def distinct_days(rows: DataFrame, column: str) -> set[Day]:
-    """The days that occur in a date column. The calendar bounds their number, whatever the row count."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+def collect_days(column: str) -> Column:
+    """An aggregate of the days in a date column, each in a struct so that null is kept. The calendar bounds it."""
+    return F.collect_set(F.struct(column))
 
 
 def on_days(column: str, days: Collection[Day]) -> Column:
@@ -52,6 +52,11 @@ class Table:
         self._save(self._clustered(rows), replace_all=True)
         return self.location.read("parquet", rows.schema).select(*rows.columns)
 
+    def write_days(self, rows: DataFrame, days: Collection[Day]) -> None:
+        """Replace the given days with rows that come from elsewhere. After a stop, just write them again."""
+        self.finish_update()
+        self._save_days(self._clustered(rows), days)
+
     def update(self, rows: DataFrame, days: Collection[Day] | None = None) -> None:
         """Replace the given days, or the whole table, with rows that may be derived from the table itself.
 
@@ -74,10 +79,10 @@ class Table:
             # The note is written before the first stored file changes, so without a whole one nothing is due.
             return
         staged = (self._staging / change["folder"]).read("parquet", StructType.fromJson(change["schema"]))
-        self._save(staged, replace_all=change["days"] is None)
-        if change["days"] is not None:
-            days = {day and date.fromisoformat(day) for day in change["days"]}
-            self._empty(days - distinct_days(staged, self.day_column), staged.drop(self.day_column).limit(0))
+        if change["days"] is None:
+            self._save(staged, replace_all=True)
+        else:
+            self._save_days(staged, [day and date.fromisoformat(day) for day in change["days"]])
         self._pending.write_text("")
 
     @property
@@ -98,9 +103,11 @@ class Table:
             writer = writer.partitionBy(self.day_column)
         writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(self.location.path)
 
-    def _empty(self, days: Collection[Day], no_rows: DataFrame) -> None:
-        """Overwrite days that have lost all their rows, which a dynamic overwrite would leave as they were."""
-        for day in days:
+    def _save_days(self, rows: DataFrame, days: Collection[Day]) -> None:
+        written = Observation()
+        self._save(rows.observe(written, collect_days(self.day_column).alias("days")), replace_all=False)
+        # A dynamic overwrite leaves a day that has lost all its rows as it was.
+        for day in set(days) - {row[0] for row in written.get["days"]}:
             folder = self.location / f"{self.day_column}={day or _NULL_PARTITION}"
             if folder.exists():
-                folder.writer(no_rows).mode("overwrite").parquet(folder.path)
+                folder.writer(rows.drop(self.day_column).limit(0)).mode("overwrite").parquet(folder.path)

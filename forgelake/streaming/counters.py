@@ -22,8 +22,9 @@ SPIKE_ACTORS = 5
 def hourly_counts(raw: DataFrame, target: Location, runner: Runner) -> DataFrame:
     """Distinct events per UTC hour and type."""
     keys = ["hour_start", "event_type"]
-    events = with_instants(flatten(raw)).select(hour_start(F.col("event_at")).alias("hour_start"), "event_type", "event_id")
-    counts = drop_redeliveries(events.dropna(subset="event_id")).groupBy(*keys).agg(F.count("*").alias(TOTAL))
+    events = with_instants(flatten(raw)).withColumn("hour_start", hour_start(F.col("event_at")))
+    identified = events.select(*keys, "event_id").dropna(subset="event_id")
+    counts = drop_redeliveries(identified).groupBy(*keys).agg(F.count("*").alias(TOTAL))
     table = LiveTable(target, counts.schema, keys)
     runner.for_each_batch(counts, table.upsert)
     return table.read()
@@ -57,7 +58,8 @@ def star_spikes(raw: DataFrame, target: Location, runner: Runner, min_actors: in
         .select("repo_id", F.window("event_at", "1 hour", "15 minutes")["start"].alias("period_start"), "actor_id")
         .dropna()
     )
-    alerts = drop_redeliveries(stars).groupBy(*keys).agg(F.count("*").alias("actor_count")).where(F.col("actor_count") >= min_actors)
+    counts = drop_redeliveries(stars).groupBy(*keys).agg(F.count("*").alias("actor_count"))
+    alerts = counts.where(F.col("actor_count") >= min_actors)
     table = LiveTable(target, alerts.schema, keys)
     runner.for_each_batch(alerts, table.upsert)
     return table.read()

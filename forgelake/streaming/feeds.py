@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import date, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgelake.functions.checksums import checksum
 from forgelake.functions.times import HOUR, file_hour, period_number
 from forgelake.sources.locations import Location
-from forgelake.sources.schemas import LOADED_EVENT
+from forgelake.sources.schemas import LOADED_EVENT, only_fields
 
 BATCHES = 3
 
 # Bounds the work that is repeated when a batch is interrupted.
 MAX_FILES_PER_BATCH = 4_000
 
+# Keeps the files of a copy small enough for each batch to spread over many tasks.
+_MAX_ROWS_PER_FILE = 200_000
+
 _VISIBLE = "[!._]*"
 _FILE_VERSION = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
@@ -34,20 +38,18 @@ def stream_events(folder: Location, batch_files: int | None = None) -> DataFrame
     return folder.stream("parquet", LOADED_EVENT, **limit)
 
 
-def replay(table: Location, inbox: Location, batches: int = BATCHES) -> DataFrame:
+def replay(table: Location, inbox: Location, fields: Collection[str], batches: int = BATCHES) -> DataFrame:
     """A stored table of nested events as a stream of several batches, in no particular order.
 
     A table with enough files is streamed where it lies. A batch can't take part of a file, so any other is first
-    copied into ``inbox`` in smaller files. That copy leaves out the commit lists, which make up most of the bytes
-    and which no live table looks at.
+    copied into ``inbox`` in smaller files. That copy holds only the ``fields`` that the consumer looks at.
     """
     files = table.count_matches(_VISIBLE)
     if files >= batches:
         return stream_events(table, files_per_batch(files, batches))
-    events = table.read("parquet", LOADED_EVENT)
+    events = table.read("parquet", only_fields(StructType.fromDDL(LOADED_EVENT), fields))
     rows, version = events.agg(F.count("*"), checksum(*_FILE_VERSION)).first()
-    light = events.withColumn("payload", F.col("payload").dropFields("commits"))
-    _deliver(light, inbox, receipt=str(version), rows_per_file=ceil(rows / batches))
+    _deliver(events, inbox, receipt=str(version), rows_per_file=min(ceil(rows / batches), _MAX_ROWS_PER_FILE))
     return stream_events(inbox, files_per_batch(inbox.count_matches(_VISIBLE), batches))
 
 
@@ -69,12 +71,13 @@ def replay_by_file_hour(table: Location, inbox: Location, batches: int = BATCHES
     for last_hour in sorted(set(last_hours or [])):
         # Names start with their day, so this range lets the scan skip most of what the exact condition would drop.
         in_days = (name >= _day_of(first_hour)) & (name < f"{_day_of(last_hour)}.")
-        _deliver(events.where(in_days & hour.between(first_hour, last_hour)), inbox, receipt=f"{version}-{last_hour}")
+        instalment = events.where(in_days & hour.between(first_hour, last_hour))
+        _deliver(instalment, inbox, receipt=f"{version}-{last_hour}", rows_per_file=_MAX_ROWS_PER_FILE)
         first_hour = last_hour + 1
         yield stream_events(inbox)
 
 
-def _deliver(events: DataFrame, inbox: Location, receipt: str, rows_per_file: int = 0) -> None:
+def _deliver(events: DataFrame, inbox: Location, receipt: str, rows_per_file: int) -> None:
     """Add the rows to the inbox, unless an earlier run has left the same receipt for them."""
     delivered = inbox / "_receipts" / receipt
     if not delivered.exists():

@@ -5,26 +5,28 @@ Run again on the same lake, a job resumes from its saved progress, and rows that
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.silver.cleaning import overview
-from forgelake.sources.event_files import stream_lines, write_lines
-from forgelake.sources.inputs import input_path, read_input
+from forgelake.sources.event_files import stream_lines
+from forgelake.sources.inputs import bronze_folder, input_location
 from forgelake.sources.lake import Lake
 from forgelake.sources.locations import Location
 from forgelake.streaming import counters, entities, feeds, patterns
 from forgelake.streaming.lateness import LateRouter
 from forgelake.streaming.runner import Runner
 
+Maintainer = Callable[[DataFrame, Location, Runner], DataFrame]
+
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep a silver table current as bronze files arrive: parse, clean and add each event once."""
     lake = lake or Lake.fresh(spark)
-    write_lines(read_input(spark, data_dir, "bronze_lines"), lake.bronze)
-    lines = stream_lines(lake.bronze, feeds.files_per_batch(lake.bronze.count_matches("*"), feeds.BATCHES))
+    folder = bronze_folder(spark, data_dir, lake)
+    lines = stream_lines(folder, feeds.files_per_batch(folder.count_matches("*"), feeds.BATCHES))
     target = lake.silver / "live_events"
     return overview(entities.silver_events(lines, target, _runner(lake, target)))
 
@@ -32,43 +34,51 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str, lake: Lake | None =
 def stream_hourly_counts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Maintain live event counts per hour and type, unaffected by redelivery."""
     lake = lake or Lake.fresh(spark)
-    return _replay_into(counters.hourly_counts, data_dir, lake, lake.gold / "live_hourly_counts")
+    fields = ("id", "type")
+    return _replay_into(counters.hourly_counts, fields, data_dir, lake, lake.gold / "live_hourly_counts")
 
 
 def stream_top_actors(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Maintain a live leaderboard of the ten most active logins."""
     lake = lake or Lake.fresh(spark)
-    return _replay_into(counters.leaderboard, data_dir, lake, lake.gold / "live_top_actors")
+    fields = ("id", "actor.login")
+    return _replay_into(counters.leaderboard, fields, data_dir, lake, lake.gold / "live_top_actors")
 
 
 def stream_star_spikes(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Raise an alert when many people star a repository within an hour."""
     lake = lake or Lake.fresh(spark)
-    return _replay_into(counters.star_spikes, data_dir, lake, lake.gold / "live_star_spikes")
+    fields = ("type", "actor.id", "repo.id")
+    return _replay_into(counters.star_spikes, fields, data_dir, lake, lake.gold / "live_star_spikes")
 
 
 def stream_dim_repo(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Upsert the repository dimension continuously, so that the latest name wins whatever the order of arrival."""
     lake = lake or Lake.fresh(spark)
-    return _replay_into(entities.repo_dimension, data_dir, lake, lake.silver / "live_dim_repo")
+    fields = ("repo.id", "repo.name")
+    return _replay_into(entities.repo_dimension, fields, data_dir, lake, lake.silver / "live_dim_repo")
 
 
 def stream_ticket_state(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Track whether each issue and pull request is open, from events that arrive out of order."""
     lake = lake or Lake.fresh(spark)
-    return _replay_into(entities.ticket_states, data_dir, lake, lake.silver / "live_ticket_state")
+    fields = ("type", "repo.id", "payload.action", "payload.number")
+    return _replay_into(entities.ticket_states, fields, data_dir, lake, lake.silver / "live_ticket_state")
 
 
 def stream_push_bursts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Group each repository's pushes into bursts as they arrive, as a build system would batch them."""
     lake = lake or Lake.fresh(spark)
-    return _replay_into(patterns.push_bursts, data_dir, lake, lake.gold / "live_push_bursts")
+    fields = ("id", "type", "repo.id")
+    return _replay_into(patterns.push_bursts, fields, data_dir, lake, lake.gold / "live_push_bursts")
 
 
 def stream_fork_to_pull_request(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Match forks with the pull requests that follow them within a day."""
     lake = lake or Lake.fresh(spark)
-    return _replay_into(patterns.forks_with_pull_requests, data_dir, lake, lake.gold / "live_fork_to_pull_request")
+    fields = ("type", "actor.id", "repo.id", "payload.action")
+    target = lake.gold / "live_fork_to_pull_request"
+    return _replay_into(patterns.forks_with_pull_requests, fields, data_dir, lake, target)
 
 
 def stream_late_routing(
@@ -78,18 +88,18 @@ def stream_late_routing(
     lake = lake or Lake.fresh(spark)
     target = lake.silver / "routed_events"
     router = LateRouter(target, _bookkeeping(lake, target) / "hours")
-    table = Location(spark, input_path(data_dir, "raw_events"))
+    table = input_location(spark, data_dir, "raw_events")
     for stream in feeds.replay_by_file_hour(table, _bookkeeping(lake, target) / "inbox", batches):
         router.run(stream, _runner(lake, target))
     late = router.late_rows()
     return late.select("source_file", "line_no", "event_id", F.col("event_at").alias("event_time"), "cutoff")
 
 
-def _replay_into(
-    maintain: Callable[[DataFrame, Location, Runner], DataFrame], data_dir: str, lake: Lake, target: Location
-) -> DataFrame:
-    table = Location(target.spark, input_path(data_dir, "raw_events"))
-    return maintain(feeds.replay(table, _bookkeeping(lake, target) / "inbox"), target, _runner(lake, target))
+def _replay_into(maintain: Maintainer, fields: Sequence[str], data_dir: str, lake: Lake, target: Location) -> DataFrame:
+    """Run a live table over the raw events, of which it needs the time and the given fields."""
+    table = input_location(target.spark, data_dir, "raw_events")
+    stream = feeds.replay(table, _bookkeeping(lake, target) / "inbox", ["created_at", *fields])
+    return maintain(stream, target, _runner(lake, target))
 
 
 def _runner(lake: Lake, target: Location) -> Runner:

@@ -31,7 +31,9 @@ class LateRouter:
 
     A row's ``cutoff`` lies the allowed delay before the greatest time in the files of earlier hours. That greatest
     time is kept per file hour, so unlike with a watermark, the outcome doesn't depend on where batches begin and end.
-    The tables are the folders ``route=late`` and ``route=on_time`` in ``target``.
+
+    The tables are the folders ``route=late`` and ``route=on_time`` in ``target``. Rows go there as they were
+    delivered, without a shuffle. :meth:`late_rows` and :meth:`on_time_rows` show a line that was loaded twice once.
     """
 
     target: Location
@@ -39,51 +41,35 @@ class LateRouter:
     allowed_delay_seconds: int = ALLOWED_DELAY_SECONDS
 
     def run(self, raw: DataFrame, runner: Runner) -> None:
-        """Route every line once. Rows without a well-formed time or a file hour are ignored."""
+        """Route the stream's rows. Those without a well-formed time or a file hour are ignored."""
         timed = with_instants(flatten(raw, *_LINE)).drop("event_date")
-        placed = timed.withColumn("file_hour", file_hour(F.col("source_file"))).dropna(subset="file_hour")
-        runner.for_each_batch(placed, self._route)
+        runner.for_each_batch(timed.withColumn("file_hour", file_hour(F.col("source_file"))), self._route)
 
     def late_rows(self) -> DataFrame:
-        return self._routed().where(F.col("route") == "late").drop("route", "batch_id")
+        return self._lines("late")
 
     def on_time_rows(self) -> DataFrame:
-        return self._routed().where(F.col("route") == "on_time").drop("route", "batch_id")
+        return self._lines("on_time")
 
-    def _routed(self) -> DataFrame:
+    def _lines(self, route: str) -> DataFrame:
         self.target.make_folder()
-        return self.target.read("parquet", _ROUTED)
+        deliveries = self.target.read("parquet", _ROUTED).where(F.col("route") == route)
+        return first_per_key(deliveries, _LINE, ["batch_id"]).drop("route", "batch_id")
 
     def _route(self, rows: DataFrame, batch_id: int) -> None:
-        hours = self._advance(rows, batch_id)
         # The window sees one row per file hour.
         latest_before = F.max("latest").over(Window.orderBy("file_hour").rowsBetween(Window.unboundedPreceding, -1))
         cutoff = F.timestamp_seconds(F.unix_seconds(latest_before) - self.allowed_delay_seconds)
+        cutoffs = self._advance(rows, batch_id).select("file_hour", cutoff.alias("cutoff"))
         route = F.when(F.col("event_at") < F.col("cutoff"), "late").otherwise("on_time")
-        routed = (
-            self._unseen(rows, hours, batch_id)
-            .join(hours.select("file_hour", cutoff.alias("cutoff")), "file_hour")
-            .withColumns({"route": route, "batch_id": F.lit(batch_id)})
-        )
+        routed = rows.join(cutoffs, "file_hour").withColumns({"route": route, "batch_id": F.lit(batch_id)})
         writer = self.target.writer(routed).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.target.path, mode="overwrite", partitionBy=["route", "batch_id"])
 
-    def _unseen(self, rows: DataFrame, hours: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's lines, once each, without those that are stored already."""
-        lines = first_per_key(rows, _LINE, ["line_no"])
-        # Only an hour that an earlier batch has begun can hold such lines.
-        resumed = hours.where((F.col("first_batch") < batch_id) & (F.col("last_batch") == batch_id))
-        since = resumed.agg(F.unix_seconds(F.min("file_hour"))).first()[0]
-        if since is None:
-            return lines
-        is_recent = F.col("file_hour") >= F.timestamp_seconds(F.lit(since))
-        return lines.join(self._routed().where((F.col("batch_id") < batch_id) & is_recent), _LINE, "left_anti")
-
     def _advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return one row per file hour so far: its greatest time, and the batches that brought it."""
-        schema = StructType.fromDDL("file_hour timestamp, latest timestamp, first_batch bigint, last_batch bigint")
+        """Store and return the ``latest`` time in each file hour so far."""
+        schema = StructType.fromDDL("file_hour timestamp, latest timestamp")
         table = LiveTable(self.progress, schema, ["file_hour"], full_every=1)
-        arrived = rows.select("file_hour", "event_at", F.lit(batch_id), F.lit(batch_id))
-        hours = table.read(before=batch_id).union(arrived).groupBy("file_hour")
-        table.store(hours.agg(F.max("latest"), F.min("first_batch"), F.max("last_batch")).toDF(*schema.names), batch_id)
+        times = table.read(before=batch_id).union(rows.select("file_hour", "event_at"))
+        table.store(times.groupBy("file_hour").agg(F.max("latest").alias("latest")).dropna(), batch_id)
         return table.read(before=batch_id + 1)

@@ -56,7 +56,8 @@ class LiveTable:
         """The finished batches from the last full copy on."""
         if before is None:
             markers = self.location.glob("batch_id=*/_SUCCESS")
-            before = 1 + max((int(marker.removeprefix("batch_id=").partition("/")[0]) for marker in markers), default=-1)
+            finished = (int(marker.removeprefix("batch_id=").partition("/")[0]) for marker in markers)
+            before = 1 + max(finished, default=-1)
         return list(range(max(before - 1, 0) // self.full_every * self.full_every, before))
 
     def _versions(self, batches: Sequence[int]) -> DataFrame:

@@ -27,7 +27,8 @@ def push_bursts(raw: DataFrame, target: Location, runner: Runner, gap_seconds: i
     A late push can extend a stored burst or unite two. Spark's session windows can only report that by rewriting
     all sessions, so each batch is merged with just the stored bursts of its repositories and its time span.
     """
-    pushes = with_instants(flatten(raw)).where(F.col("event_type") == PUSH).select("event_id", "repo_id", "event_at").dropna()
+    events = with_instants(flatten(raw))
+    pushes = events.where(F.col("event_type") == PUSH).select("event_id", "repo_id", "event_at").dropna()
     table = LiveTable(target, StructType.fromDDL(_BURST), ["repo_id", "started_at"])
 
     def merge_batch(new_pushes: DataFrame, batch_id: int) -> None:
@@ -69,10 +70,11 @@ def _burst_changes(new_pushes: DataFrame, stored: DataFrame, gap_seconds: int) -
         }
     )
     start = F.col("burst_start")
-    changed_starts = F.array(F.when(F.col("started_at") == start, start), F.nullif("stored_start", start))
+    new_start, absorbed_start = F.when(F.col("started_at") == start, start), F.nullif("stored_start", start)
+    changed_starts = F.array_compact(F.array(new_start, absorbed_start))
     return (
         merged.where("is_new")
-        .select("repo_id", F.explode(F.array_compact(changed_starts)).alias("started_at"), "ended_at", "push_count", start)
+        .select("repo_id", F.explode(changed_starts).alias("started_at"), "ended_at", "push_count", start)
         .withColumn(REMOVED, F.col("started_at") != start)
         .drop("burst_start")
     )
@@ -87,7 +89,8 @@ def forks_with_pull_requests(raw: DataFrame, target: Location, runner: Runner, w
         "actor_id", "repo_id", F.col("event_at").alias("opened_at")
     )
     # With the period in the join key, a row meets only the state of its own time, however busy its actor is.
-    fork_period, opening_period = (period_number(F.col(name), max(within_seconds, 1)) for name in ("forked_at", "opened_at"))
+    fork_period = period_number(F.col("forked_at"), max(within_seconds, 1))
+    opening_period = period_number(F.col("opened_at"), max(within_seconds, 1))
     matches = (
         drop_redeliveries(forks)
         .withColumn("period", F.explode(F.array(fork_period, fork_period + 1)))

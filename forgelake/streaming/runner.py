@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from forgelake.session import listing_settings, session_defaults
+from forgelake.session import SHUFFLE_PARTITIONS, listing_settings, session_defaults, task_count
 from forgelake.sources.locations import Location
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,8 +43,9 @@ class Runner:
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         spark = self.checkpoint.spark
+        settings = {**_STATE_SETTINGS, **listing_settings(spark), SHUFFLE_PARTITIONS: str(task_count(spark))}
         # A query keeps the settings that it was started with.
-        with session_defaults(spark, {**_STATE_SETTINGS, **listing_settings(spark), **self.checkpoint.options}):
+        with session_defaults(spark, {**settings, **self.checkpoint.options}):
             query = writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger).start()
         try:
             query.awaitTermination()

@@ -19,6 +19,9 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # The tests build many plans for few rows, so recording where each column was made would dominate.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone that is off UTC by a fraction of an hour exposes any result that depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

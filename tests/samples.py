@@ -123,6 +123,7 @@ def write_awkward_tables(folder, seed=7):
     odd_names = ["2025-02-30-1.json", "_hidden.json", "copia año+100%.json", "a:b [1]*.gz", ".placeholder"]
     blobs = [f"bronze/{name}" for name in (*file_names, *odd_names, "2025-01-01-0_2.json", "2025-01-01-01.json")]
     blobs += ["bronze/retry/2025-01-01-3.json", "Bronze/a.json", "bronze", "golden/a", "silver/.placeholder"]
+    verdicts = [("ada", False, 58), ("run[bot]", True, 59), ("émile", None, 50), ("gone", True, 50)]
     return write_tables(
         folder,
         raw_events=_awkward_events(rng, 1500, ids=1400),
@@ -138,10 +139,12 @@ def write_awkward_tables(folder, seed=7):
             ("2025-01-04-0.json.gz", gzip.compress(b"")),
             ("stray.json.gz", archives[4]),
         ),
-        blob_listing=[{"blob_name": name, "size_bytes": rng.choice([0, 7, 2**33]), "modified_at": START} for name in blobs],
+        blob_listing=[
+            {"blob_name": name, "size_bytes": rng.choice([0, 7, 2**33]), "modified_at": START} for name in blobs
+        ],
         login_labels=[
             {"login": login, "is_automated": verdict, "labelled_at": moment(days=days)}
-            for login, verdict, days in [("ada", False, 58), ("run[bot]", True, 59), ("émile", None, 50), ("gone", True, 50)]
+            for login, verdict, days in verdicts
         ],
     )
 
@@ -160,6 +163,10 @@ def _awkward_events(rng, count, ids, chunk=1):
         seconds = rng.choice([0, 0, 1, 600, 601, 1201, 1800, 3599, 3600, 5401, 84600, 85800, 86399])
         return maybe(at(seconds, days=rng.choice([13, 13, 13, 14, 14, 14, *range(10, 20), 27, 30, 31, 34, 35, 41])))
 
+    def file_name():
+        stem = f"2025-01-{rng.randrange(10, 16)}-{rng.choice(['0', '1', '10', '23', '24', '01'])}"
+        return f"{rng.choice([stem, 'other'])}_{chunk}.json"
+
     def commits():
         emails = [f"{letter}@mail.example" for letter in "abcdefghijK"] + [" A@mail.example ", ""]
         messages = ["", "Fix parser\r\nbody", "\nTidy cache", "Añadir índice más"]
@@ -180,8 +187,7 @@ def _awkward_events(rng, count, ids, chunk=1):
             key(12),
             login=maybe(rng.choice(["Ada", "ada", "ada ", "Run[BOT]", "ÉMILE", "", "😀", "￿", *"bcdefg"])),
             name=maybe(rng.choice(["Org/App", "org/app", "org/lib", "/x", "solo", "", "Жук/a/b", *"hijklm"])),
-            file=rng.choice([f"2025-01-{rng.randrange(10, 16)}-{rng.choice(['0', '1', '10', '23', '24', '01'])}", "other"])
-            + f"_{chunk}.json",
+            file=file_name(),
             id=maybe(str(rng.randrange(ids))),
             public=maybe(rng.random() < 0.8),
             line_no=line_no,

@@ -36,14 +36,17 @@ def test_a_session_survives_midnight_and_a_gap_of_exactly_the_limit(spark):
 
 def test_a_peak_can_span_midnight_but_not_a_full_hour(spark):
     seconds = [82_800, 82_801, 86_399, 86_400, 86_400]
-    assert_rows(actors.peak_rate(timed_frame(spark, [event(at(second)) for second in seconds])), [(1, 5, 4, moment(86_400))])
+    events = timed_frame(spark, [event(at(second)) for second in seconds])
+    assert_rows(actors.peak_rate(events), [(1, 5, 4, moment(86_400))])
 
 
 @pytest.mark.parametrize("collector_stars", [2, 12, 30])
 def test_related_repos_are_the_same_whoever_counts_as_a_collector(spark, tmp_path, collector_stars):
     rng = random.Random(3)
     appetites = [60, 55, 40, 30, *(rng.randrange(2, 14) for _ in range(70))]
-    stars = [event(at(), STAR, actor, repo) for actor, size in enumerate(appetites) for repo in rng.sample(range(120), size)]
+    stars = [
+        event(at(), STAR, actor, repo) for actor, size in enumerate(appetites) for repo in rng.sample(range(120), size)
+    ]
     stars += [event(at(), STAR, actor, repo) for actor in (0, 1) for repo in range(200, 220)]
     data_dir = write_tables(tmp_path, raw_events=stars)
     related = similarity.related_repos(load_events(spark, data_dir), collector_stars=collector_stars)

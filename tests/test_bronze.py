@@ -69,12 +69,14 @@ def test_ingest_stores_exactly_what_the_last_good_downloads_hold(spark, lake, la
 
     assert_rows(jobs.bronze_ingest(spark, large_dir, lake), expected)
     assert bronze_contents(lake) == files
-    assert lake.last_report("ingest") == {"succeeded": len(files), "failed": len(expected) - len(files), "total": len(expected)}
+    tally = {"succeeded": len(files), "failed": len(expected) - len(files), "total": len(expected)}
+    assert lake.last_report("ingest") == tally
     assert lake.silver.exists() and lake.gold.exists()
 
 
 def test_ingest_goes_on_past_every_kind_of_damage_and_says_why(spark, lake):
-    log = run_ingest(spark, lake, [*BROKEN, "absent.gz", "ok.gz"], [*BROKEN.items(), ("ok.gz", WHOLE), ("stray.gz", WHOLE)])
+    downloads = [*BROKEN.items(), ("ok.gz", WHOLE), ("stray.gz", WHOLE)]
+    log = run_ingest(spark, lake, [*BROKEN, "absent.gz", "ok.gz"], downloads)
     outcomes = [*((name, "broken", True) for name in BROKEN), ("absent.gz", "missing", True), ("ok.gz", "stored", None)]
     assert_rows(log.select("archive", "status", F.length("error") > 0), outcomes)
     assert bronze_contents(lake) == {"ok": b"one\ntwo\n"}
@@ -174,11 +176,13 @@ def test_ingested_files_can_be_verified_and_summarised_in_place(spark, lake):
 
 def test_the_preview_cuts_by_characters_and_does_not_replace_blank_lines(spark):
     lines = lines_of({".placeholder": ["x"], "a": ["😀" * 101, " \t", " c", "d"], "b": ["e"]})
-    assert_rows(verification.preview_first_file(frame(spark, "bronze_lines", lines)), [("a", 1, "😀" * 100), ("a", 3, " c")])
+    preview = verification.preview_first_file(frame(spark, "bronze_lines", lines))
+    assert_rows(preview, [("a", 1, "😀" * 100), ("a", 3, " c")])
 
 
 def test_a_scan_by_pattern_gives_the_nested_events_back(spark, tmp_path):
-    events = [event(commits=[commit("a", "ada@mail.example", "Ada", 'two\n"lines"')]), event(None, None, forkee={"id": 2**40})]
+    commits = [commit("a", "ada@mail.example", "Ada", 'two\n"lines"')]
+    events = [event(commits=commits), event(None, None, forkee={"id": 2**40})]
     files = {"a.json": [as_line(events[0]), "[]"], "b.json": [as_line(events[1])], "notes.txt": ["{}"]}
     data_dir = write_tables(tmp_path, raw_events=events, bronze_lines=lines_of(files))
     scanned = jobs.scan_raw_events(spark, data_dir).drop("file_name")

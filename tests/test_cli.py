@@ -1,14 +1,18 @@
+import gzip
+
 import pytest
 
 from forgelake import cli
 from forgelake.gold import sql
+from forgelake.sources.inputs import read_input
 from forgelake.sources.tables import Table
+from tests.samples import as_line, event
 from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_a_job_fills_the_lake_and_shows_its_result(lake, sample_dir, capsys):
@@ -30,3 +34,35 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(cli.all_jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_from_published_archives_to_reports_without_any_prepared_table(spark, lake, tmp_path):
+    site, data_dir = tmp_path / "site", str(tmp_path / "data")
+    site.mkdir()
+
+    def publish(hour, *lines):
+        (site / f"2025-01-01-{hour}.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+
+    def run(job, *options):
+        cli.main([job, "--data", data_dir, "--output", str(tmp_path / job), *options])
+        return spark.read.parquet(str(tmp_path / job))
+
+    def download():
+        period = "--first-day 2025-01-01 --last-day 2025-01-01 --hours 0 3".split()
+        return run("download_archives", "--base-url", site.as_uri(), "--schemes", "file", "--connections", "2", *period)
+
+    publish(0, as_line(event(id="1")), "not an event", as_line(event(id="2")))
+    assert_rows(download().select("archive"), [("2025-01-01-3.json.gz",)])
+    publish(3, as_line(event(id="2")))
+    assert_rows(download(), [])
+    assert [read_input(spark, data_dir, table).count() for table in ("download_manifest", "landing_archives")] == [2, 3]
+
+    in_lake = ("--lake", lake.root.path)
+    assert_rows(run("medallion_run", *in_lake).where("report = 'top_actors'"), [("top_actors", "ada", 2.0)])
+    assert_rows(run("bronze_verify", *in_lake).select("line_count", "is_valid"), [(3, False), (1, True)])
+    assert_rows(run("bronze_quarantine", *in_lake), [("2025-01-01-0.json", 2, "not_json", "not an event")])
+    assert_rows(run("load_bronze", *in_lake).select("id", "line_no"), [("1", 1), ("2", 3), ("2", 1)])
+    assert_rows(run("duplicate_audit"), [("2", 2, 2, "")])
+    assert_rows(run("feed_gaps").select("missing_hours"), [(2,)])
+    run("list_storage", *in_lake)
+    assert_rows(run("bronze_summary").select("file_count"), [(2,)])

@@ -55,7 +55,8 @@ def test_days_hours_and_weeks_are_utc_and_work_before_1970(check):
         day = times.utc_date(instant)
         return F.concat_ws(" ", day, times.hour_of_day(instant), times.week_start(day))
 
-    check(parts, {"2025-01-06T00:10:00Z": "2025-01-06 0 2025-01-06", "1969-12-31T23:59:59Z": "1969-12-31 23 1969-12-29"})
+    expected = {"2025-01-06T00:10:00Z": "2025-01-06 0 2025-01-06", "1969-12-31T23:59:59Z": "1969-12-31 23 1969-12-29"}
+    check(parts, expected)
 
 
 def test_owner_needs_a_slash_and_something_before_it(check):

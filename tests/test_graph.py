@@ -38,7 +38,8 @@ def test_author_identities(spark, data_dir, spread_out):
     )
     commit_counts = Counter(email for email, sha in {(email, sha) for email, _, sha in commits if sha is not None})
     expected = []
-    for group in groups_of((("email", email), ("name", name) if name else ("email", email)) for email, name, _ in commits):
+    edges = [(("email", email), ("name", name) if name else ("email", email)) for email, name, _ in commits]
+    for group in groups_of(edges):
         emails = [value for kind, value in group if kind == "email"]
         expected += [(email, min(emails), len(emails), commit_counts[email]) for email in emails]
     assert_rows(jobs.author_identities(spark, data_dir), expected)
@@ -66,10 +67,13 @@ def test_every_influence_score_is_within_one_percent(spark, data_dir):
     neighbours = neighbours_of(links(data_dir))
     scores = dict.fromkeys(neighbours, 1.0)
     for _ in range(150):
-        scores = {node: 0.15 + 0.85 * sum(scores[n] / len(neighbours[n]) for n in near) for node, near in neighbours.items()}
+        shares = {node: score / len(neighbours[node]) for node, score in scores.items()}
+        scores = {node: 0.15 + 0.85 * sum(shares[other] for other in near) for node, near in neighbours.items()}
     found = {repo: (actors, score) for repo, actors, score in rows_of(jobs.repo_influence(spark, data_dir))}
     assert found == {
-        node[1]: (len(near), pytest.approx(scores[node], rel=0.01)) for node, near in neighbours.items() if node[0] == "repo"
+        node[1]: (len(near), pytest.approx(scores[node], rel=0.01))
+        for node, near in neighbours.items()
+        if node[0] == "repo"
     }
 
 

@@ -27,7 +27,9 @@ def table_rows(data_dir, table):
 def altered_future_dir(spark, sample_dir, tmp_path_factory):
     """The sample data with many more events in the held-out week."""
     events = table_rows(sample_dir, "raw_events")
-    extra = [{**row, "id": f"x{n}", "created_at": at(n, days=36), "line_no": -n} for n, row in enumerate(events[:3_000], 1)]
+    extra = [
+        {**row, "id": f"x{n}", "created_at": at(n, days=36), "line_no": -n} for n, row in enumerate(events[:3_000], 1)
+    ]
     return write_tables(tmp_path_factory.mktemp("future"), raw_events=events + extra)
 
 
@@ -93,7 +95,8 @@ def test_the_held_out_week_does_not_leak_into_predictions(spark, sample_dir, alt
 
 def test_recommendations_are_new_to_the_actor_and_beat_popularity(spark, lake, large_dir):
     touched, later = defaultdict(set), defaultdict(set)
-    for actor, repo, is_history in query(f"WITH {EVENTS} SELECT DISTINCT actor_id, repo_id, {HISTORY} FROM timed", large_dir):
+    links = query(f"WITH {EVENTS} SELECT DISTINCT actor_id, repo_id, {HISTORY} FROM timed", large_dir)
+    for actor, repo, is_history in links:
         if None not in (actor, repo):
             (touched if is_history else later)[actor].add(repo)
     fans = Counter(repo for repos in touched.values() for repo in repos)
@@ -107,9 +110,10 @@ def test_recommendations_are_new_to_the_actor_and_beat_popularity(spark, lake, l
         assert all(repo in fans and repo not in touched[actor] for repo in ranks)
 
     popular = sorted(fans, key=lambda repo: (-fans[repo], repo))
-    adopted = {actor: new for actor in touched if (new := {repo for repo in later[actor] - touched[actor] if repo in fans})}
+    adopted = {actor: new for actor in touched if (new := fans.keys() & (later[actor] - touched[actor]))}
     hits = sum(bool(new & lists[actor].keys()) for actor, new in adopted.items())
-    baseline = sum(bool(new & set([r for r in popular if r not in touched[actor]][:10])) for actor, new in adopted.items())
+    most_popular = {actor: set([repo for repo in popular if repo not in touched[actor]][:10]) for actor in adopted}
+    baseline = sum(bool(new & most_popular[actor]) for actor, new in adopted.items())
     assert hits > 1.5 * baseline
     report = lake.last_report("repo_recommendations")
     assert (report["tested_actors"], report["hits"], report["popularity_hits"]) == (len(adopted), hits, baseline)
@@ -144,14 +148,17 @@ def test_segments_are_compact(spark, lake, request, data):
 
 def test_fewer_distinct_profiles_than_segments(spark, tmp_path):
     events = [event(at(), STAR if actor == 3 else PUSH, actor) for actor in (1, 2, 3) for _ in range(5)]
-    segment = {row.actor_id: row.segment for row in jobs.actor_segments(spark, write_tables(tmp_path, raw_events=events)).collect()}
+    result = jobs.actor_segments(spark, write_tables(tmp_path, raw_events=events))
+    segment = {row.actor_id: row.segment for row in result.collect()}
     assert segment[1] == segment[2] != segment[3]
 
 
 def test_the_forecast_beats_last_week_and_any_constant(spark, lake, large_dir):
     result = jobs.hourly_volume_forecast(spark, large_dir, lake)
     expected = f"""WITH {EVENTS},
-        volumes AS (SELECT event_type, date_trunc('hour', event_at) AS hour_start, count(*) AS n FROM timed GROUP BY ALL),
+        volumes AS (
+            SELECT event_type, date_trunc('hour', event_at) AS hour_start, count(*) AS n FROM timed GROUP BY ALL
+        ),
         grid AS (
             SELECT event_type, TIMESTAMP '2025-02-05' + to_hours(unnest(range(168))) AS hour_start
             FROM (SELECT DISTINCT event_type FROM timed WHERE event_type IS NOT NULL AND {HISTORY})
@@ -165,7 +172,8 @@ def test_the_forecast_beats_last_week_and_any_constant(spark, lake, large_dir):
     guesses = [table.forecast, table.week_before, table.groupby("event_type").actual.transform("mean")]
     error, *baselines = (float(np.sqrt(((guess - table.actual) ** 2).mean())) for guess in guesses)
     assert error <= 0.9 * min(baselines)
-    assert lake.last_report("hourly_volume_forecast") == pytest.approx({"forecast_rmse": error, "week_before_rmse": baselines[0]})
+    report = lake.last_report("hourly_volume_forecast")
+    assert report == pytest.approx({"forecast_rmse": error, "week_before_rmse": baselines[0]})
 
 
 def test_a_planted_script_is_among_the_most_unusual_accounts(spark, sample_dir, tmp_path):
@@ -188,5 +196,6 @@ def test_topics_separate_repositories_that_work_on_different_things(spark, lake,
     data_dir = write_tables(tmp_path / "data", raw_events=[push(repo) for repo in range(40)])
     rows = jobs.commit_message_topics(spark, data_dir, lake, count=2).collect()
     assert len(rows) == 40
-    assert all(set(row.topic_terms.split()[:4]) == set(themes[row.repo_id % 2]) and row.topic_share > 0.8 for row in rows)
+    for row in rows:
+        assert set(row.topic_terms.split()[:4]) == set(themes[row.repo_id % 2]) and row.topic_share > 0.8
     assert scoring.load_model(lake.models / "commit_topics").stages

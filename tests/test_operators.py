@@ -25,7 +25,7 @@ def series(spark):
 def test_previous_rows_are_found_across_the_chunks_of_a_hot_key(series):
     result = with_previous(series, ["key"], ["place"], ["value"])
     assert result.where("key = 'hot'").select(CHUNK).distinct().count() > 4
-    expected = [(key, value, before) for key, values in SERIES.items() for value, before in zip(values, [None, *values])]
+    expected = [(key, *pair) for key, values in SERIES.items() for pair in zip(values, [None, *values])]
     assert_rows(result.select("key", "value", F.col("previous.value").alias("before")), expected)
 
 

@@ -30,6 +30,12 @@ def test_a_count_reads_neither_commits_nor_names(spark, sample_dir, final_plan):
     assert not re.search("ReadSchema.*(commits|login|name)", plan)
 
 
+def test_cleaning_for_named_columns_aggregates_first_and_reads_no_tie_breakers(spark, sample_dir, final_plan):
+    plan = final_plan(load_events(spark, sample_dir, "actor_id"))
+    assert plan.count("Exchange") == 1 and "partial_min" in plan.partition("Exchange")[2]
+    assert "ReadSchema: struct<id:string,actor:struct<id:bigint>,created_at:string>" in plan
+
+
 def test_counting_commits_reads_neither_hashes_nor_messages(spark, sample_dir, final_plan):
     plan = final_plan(summaries.avg_commits_per_push(load_events(spark, sample_dir)))
     assert re.search("ReadSchema.*commits", plan) and not re.search("ReadSchema.*(sha|message)", plan)

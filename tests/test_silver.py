@@ -54,10 +54,21 @@ def test_a_copy_without_a_time_never_displaces_a_timed_one(spark):
 def test_reordering_and_repeating_rows_changes_nothing(spark, awkward_dir):
     raw = read_input(spark, awkward_dir, "raw_events")
     for rows in (raw, raw.drop("source_file", "line_no")):
-        once, scrambled = (cleaning.clean(side).select(*cleaning.SILVER_FIELDS) for side in (rows, rows.union(rows).repartition(7)))
+        once = cleaning.clean(rows).select(*cleaning.SILVER_FIELDS)
+        scrambled = cleaning.clean(rows.union(rows).repartition(7)).select(*cleaning.SILVER_FIELDS)
         assert_rows(scrambled, rows_of(once))
 
 
+@pytest.mark.parametrize(
+    "columns", [[], ["actor_id"], ["repo_id"], ["event_type", "actor_id"], ["push_id"], ["is_public"], ["action"]]
+)
+def test_cleaning_a_few_columns_chooses_the_same_copies(spark, awkward_dir, columns):
+    raw = read_input(spark, awkward_dir, "raw_events")
+    for rows in (raw, raw.drop("source_file", "line_no")):
+        expected = cleaning.clean(rows).select("event_id", "event_time", *columns)
+        assert_rows(cleaning.clean(rows, columns), rows_of(expected))
+
+
 def test_the_silver_table_keeps_commits_whole_and_feeds_gold(spark, lake, awkward_dir):
     jobs.clean_events(spark, awkward_dir, lake)
     columns = list(cleaning.SILVER_FIELDS)

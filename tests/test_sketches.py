@@ -83,6 +83,9 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_overlap_of_audiences_far_larger_than_a_sketch(spark):
-    audiences = [spark.range(start, start + 400_000).selectExpr("id AS actor_id", f"{start} AS repo_id") for start in (0, 300_000)]
+    audiences = [
+        spark.range(start, start + 400_000).selectExpr("id AS actor_id", f"{start} AS repo_id")
+        for start in (0, 300_000)
+    ]
     found = rows_of(estimates.audience_overlap(audiences[0].union(audiences[1])))
     assert found == [(0, 300_000, near(700_000), near(100_000))]

@@ -1,13 +1,16 @@
+import gzip
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgelake.sources import event_files
 from forgelake.sources.listing import list_files
 from forgelake.sources.locations import Location
+from forgelake.sources.schemas import EVENT, only_fields
 from forgelake.sources.scratch import shared_folder, snapshot
 from forgelake.sources.tables import Table
 from tests.samples import as_line, event, frame, lines_of
@@ -57,6 +60,11 @@ def test_an_update_can_empty_days_and_leaves_the_others_untouched(table):
     assert data_files(table.location / f"day={THIRD}") == untouched
 
 
+def test_writing_days_without_any_rows_empties_them(spark, table):
+    table.write_days(spark.createDataFrame([], table.schema), [FIRST, None])
+    assert_rows(table.read(), [(2, SECOND), (3, THIRD)])
+
+
 def test_an_update_that_stopped_after_destroying_a_day_is_completed_from_staging(table, monkeypatch):
     def destroy_and_stop(self, rows, replace_all):
         rows.limit(0).drop("day").write.mode("overwrite").parquet((self.location / f"day={FIRST}").path)
@@ -93,6 +101,33 @@ def test_every_line_of_a_file_is_an_event_and_only_listed_files_are_opened(lake)
     assert_rows(events.groupBy("file_name").count(), [("2025-01-01-1.json", 3), ("2025-01-01-1_7.json", 3)])
 
 
+@pytest.mark.parametrize("small_file_bytes", [0, 1_000_000])
+def test_files_give_the_same_events_whether_read_whole_or_by_line(lake, monkeypatch, small_file_bytes):
+    monkeypatch.setattr(event_files, "SMALL_FILE_BYTES", small_file_bytes)
+    # The byte order mark, the stray byte and the broken line are made up for the test.
+    content = b'\xef\xbb\xbf{"id":"1"}\r\n\n{"id":"a\xff"}\n{"id":\n{"id":\r"3"}'
+    lake.create_layers()
+    for name, stored in {"a b.json": content, "c.json.gz": gzip.compress(content), "empty.json": b""}.items():
+        Path(lake.bronze.path, name).write_bytes(stored)
+    expected = [(name, event_id) for name in ("a b.json", "c.json.gz") for event_id in ("1", "a\ufffd", "3")]
+    assert_rows(event_files.read_events(lake.bronze).select("file_name", "id"), expected)
+
+
+def test_lines_are_numbered_across_the_splits_and_parts_of_a_file(spark, lake, spread_out, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    lines = [f"line {number}" if number % 7 else "" for number in range(300)]
+    event_files.write_lines(frame(spark, "bronze_lines", lines_of({"parts.json": lines})), lake.bronze)
+    Path(lake.bronze.path, "plain.json").write_text("\n".join(lines))
+    expected = [tuple(row.values()) for row in lines_of({"parts.json": lines, "plain.json": lines})]
+    assert_rows(event_files.read_numbered_lines(lake.bronze), expected)
+
+
+def test_a_schema_can_be_reduced_to_nested_fields(spark):
+    reduced = only_fields(StructType.fromDDL(EVENT), ["payload.forkee.id", "repo", "id"])
+    expected = "id string, repo struct<id bigint, name string>, payload struct<forkee struct<id bigint>>"
+    assert reduced == StructType.fromDDL(expected)
+
+
 def test_a_listing_shows_nested_empty_and_hidden_files(lake):
     contents = {"top": "x", "bronze/.placeholder": "", "bronze/a/b/año 1.json": "abc"}
     for name, content in contents.items():

@@ -85,7 +85,8 @@ def test_a_pull_request_waits_across_restarts_for_its_fork(lake, runner, deliver
 
 @pytest.mark.parametrize("batches", [1, 6])
 def test_late_rows_do_not_depend_on_the_size_of_batches(spark, awkward_dir, batches):
-    assert_matches_sql(jobs.stream_late_routing(spark, awkward_dir, batches=batches), sql.STREAM_LATE_ROUTING, awkward_dir)
+    late = jobs.stream_late_routing(spark, awkward_dir, batches=batches)
+    assert_matches_sql(late, sql.STREAM_LATE_ROUTING, awkward_dir)
 
 
 def test_every_line_is_routed_once_despite_split_hours_repeats_and_a_crash(lake, runner, deliver, monkeypatch):
@@ -132,7 +133,8 @@ def test_a_job_takes_several_batches_and_a_second_run_changes_nothing(spark, lak
 
 
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, lake, awkward_dir, tmp_path):
-    spark.read.parquet(input_path(awkward_dir, "raw_events")).repartition(5).write.parquet(input_path(tmp_path, "raw_events"))
+    events = spark.read.parquet(input_path(awkward_dir, "raw_events"))
+    events.repartition(5).write.parquet(input_path(tmp_path, "raw_events"))
     assert_matches_sql(jobs.stream_dim_repo(spark, str(tmp_path), lake), sql.STREAM_DIM_REPO, awkward_dir)
     assert lake.ops.count_matches("streams/*/inbox") == 0
 
