@@ -27,7 +27,7 @@ def shared_commit_repos(events: DataFrame) -> DataFrame:
     holdings = materialize(pushes.select("repo_id", F.explode("commit_shas").alias("sha")).dropna().distinct())
     # A set of repositories is identified by its size and 128 bits of hash, so no set is ever collected.
     holders = [F.bit_xor(F.xxhash64("repo_id", F.lit(seed))).alias(f"hash_{seed}") for seed in (1, 2)]
-    representatives = (
+    representatives = materialize(
         holdings.groupBy("sha")
         .agg(F.count("*").alias("holders"), *holders)
         .where(F.col("holders") > 1)

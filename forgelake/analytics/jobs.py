@@ -1,4 +1,7 @@
-"""Jobs that analyse actors, repositories and traffic."""
+"""Jobs that analyse actors, repositories and traffic.
+
+Those that take no lake need payload fields that silver doesn't store, and so always start from the raw events.
+"""
 
 from __future__ import annotations
 
@@ -7,51 +10,56 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.analytics import actors, coincidences, repositories, similarity, traffic
 from forgelake.functions.times import HOUR
 from forgelake.silver.loads import ACTIVITY, load_events, load_timed_events
+from forgelake.sources.lake import Lake
 
 
-def actor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = actors.SESSION_GAP_SECONDS) -> DataFrame:
+def actor_sessions(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, gap_seconds: int = actors.SESSION_GAP_SECONDS
+) -> DataFrame:
     """Split each actor's activity into working sessions, including robots that never pause."""
-    return actors.sessions(load_timed_events(spark, data_dir), gap_seconds)
+    return actors.sessions(load_timed_events(spark, data_dir, lake), gap_seconds)
 
 
-def actor_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_streaks(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Find each actor's longest run of consecutive active days."""
-    return actors.streaks(load_timed_events(spark, data_dir, "actor_id"))
+    return actors.streaks(load_timed_events(spark, data_dir, lake, "actor_id"))
 
 
-def actor_peak_rate(spark: SparkSession, data_dir: str, stretch_seconds: int = HOUR) -> DataFrame:
+def actor_peak_rate(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, stretch_seconds: int = HOUR
+) -> DataFrame:
     """Find each actor's busiest stretch, to spot scripts and abuse."""
-    return actors.peak_rate(load_timed_events(spark, data_dir, "actor_id"), stretch_seconds)
+    return actors.peak_rate(load_timed_events(spark, data_dir, lake, "actor_id"), stretch_seconds)
 
 
-def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_transitions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Tabulate which kind of event an actor produces next, and how soon."""
-    return actors.transitions(load_timed_events(spark, data_dir, *ACTIVITY))
+    return actors.transitions(load_timed_events(spark, data_dir, lake, *ACTIVITY))
 
 
-def rolling_active_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_actors(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count daily, weekly and four-weekly active actors, and newcomers, for every day."""
-    return actors.rolling_active(load_timed_events(spark, data_dir, "actor_id"))
+    return actors.rolling_active(load_timed_events(spark, data_dir, lake, "actor_id"))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Follow each weekly cohort of new actors and count how many are active in later weeks."""
-    return actors.cohort_retention(load_timed_events(spark, data_dir, "actor_id"))
+    return actors.cohort_retention(load_timed_events(spark, data_dir, lake, "actor_id"))
 
 
-def repo_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def repo_activity_profile(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Give every repository one row with its activity by kind, its audience and its active period."""
-    return repositories.activity_profile(load_timed_events(spark, data_dir, *ACTIVITY))
+    return repositories.activity_profile(load_timed_events(spark, data_dir, lake, *ACTIVITY))
 
 
-def trending_repos(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def trending_repos(spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = 10) -> DataFrame:
     """Rank each day's repositories by how far their new stars exceed the week before."""
-    return repositories.trending(load_timed_events(spark, data_dir, *ACTIVITY), size)
+    return repositories.trending(load_timed_events(spark, data_dir, lake, *ACTIVITY), size)
 
 
-def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def repo_bus_factor(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Find how few actors account for most pushes to each repository."""
-    return repositories.bus_factor(load_events(spark, data_dir, *ACTIVITY))
+    return repositories.bus_factor(load_events(spark, data_dir, lake, *ACTIVITY))
 
 
 def contribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,36 +72,39 @@ def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return repositories.time_to_close(load_timed_events(spark, data_dir))
 
 
-def related_repos(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def related_repos(spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = 5) -> DataFrame:
     """For each repository, list those that the same people starred."""
-    return similarity.related_repos(load_events(spark, data_dir, *ACTIVITY), size)
+    return similarity.related_repos(load_events(spark, data_dir, lake, *ACTIVITY), size)
 
 
-def shared_commit_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_commit_repos(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Find mirrors and synced forks: pairs of repositories that received the same commits."""
-    return coincidences.shared_commit_repos(load_events(spark, data_dir))
+    return coincidences.shared_commit_repos(load_events(spark, data_dir, lake))
 
 
 def lockstep_stars(
     spark: SparkSession,
     data_dir: str,
+    lake: Lake | None = None,
     within_seconds: int = coincidences.LOCKSTEP_SECONDS,
     min_repos: int = coincidences.LOCKSTEP_REPOS,
 ) -> DataFrame:
     """Find pairs of accounts that keep starring the same repositories together, a sign of bought stars."""
-    return coincidences.lockstep_stars(load_timed_events(spark, data_dir, *ACTIVITY), within_seconds, min_repos)
+    return coincidences.lockstep_stars(load_timed_events(spark, data_dir, lake, *ACTIVITY), within_seconds, min_repos)
 
 
-def hour_of_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_week_activity(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Show when in the week people and marked robots are active."""
-    return traffic.hour_of_week_activity(load_timed_events(spark, data_dir))
+    return traffic.hour_of_week_activity(load_timed_events(spark, data_dir, lake))
 
 
-def hourly_volume_anomalies(spark: SparkSession, data_dir: str, z_limit: float = traffic.ANOMALY_Z_SCORE) -> DataFrame:
+def hourly_volume_anomalies(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, z_limit: float = traffic.ANOMALY_Z_SCORE
+) -> DataFrame:
     """Flag hours whose volume is far from that hour's usual level, to catch feed outages and floods."""
-    return traffic.volume_anomalies(load_timed_events(spark, data_dir, "event_time"), z_limit=z_limit)
+    return traffic.volume_anomalies(load_timed_events(spark, data_dir, lake, "event_time"), z_limit=z_limit)
 
 
-def commits_per_push_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def commits_per_push_spread(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Show the daily distribution of push sizes, which the overall mean hides."""
-    return traffic.push_size_spread(load_timed_events(spark, data_dir))
+    return traffic.push_size_spread(load_timed_events(spark, data_dir, lake))

@@ -58,7 +58,7 @@ def ingest(manifest: DataFrame, landing: DataFrame, lake: Lake) -> DataFrame:
     is_stored = F.col("status") == STORED
     bronze_name = F.when(is_stored, F.replace("archive", F.lit(".gz")))
     with WorkFolder(lake.ops / "drafts") as drafts:
-        status = archive_status(manifest, inspect_downloads(requested_downloads(manifest, landing), drafts))
+        status = archive_status(manifest, inspect_downloads(requested_downloads(manifest, landing), drafts.location))
         log = snapshot(
             status.select("archive", "status", "attempts", bronze_name.alias("bronze_name"), "chosen.*", "error"),
             succeeded=F.count_if(is_stored),
@@ -71,7 +71,7 @@ def ingest(manifest: DataFrame, landing: DataFrame, lake: Lake) -> DataFrame:
             .groupBy(_storable(F.col("bronze_name")).alias("stored_as"))
             .agg(F.max_by("draft", "fetch_id").alias("draft"))
         )
-        publish(choices, drafts, lake.bronze)
+        publish(choices, drafts.location, lake.bronze)
 
     lake.report("ingest", log.figures)
     return Table(lake.ops / "ingest_log").write(log.rows.drop("draft"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 # The calendar has no year zero, although Spark's casts accept one.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"

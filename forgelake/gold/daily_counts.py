@@ -25,9 +25,11 @@ class DailyCounts:
         self._ledger = Table(lake.ops / "counted_events", _LEDGER_ENTRY, day_column="event_date")
 
     def exists(self) -> bool:
+        """Whether the counts were ever built."""
         return self._counts.exists()
 
     def read(self) -> DataFrame:
+        """The counts, after completing an update that was interrupted."""
         self._counts.finish_update()
         return self._counts.read()
 

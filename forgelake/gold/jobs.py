@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.gold import reports, summaries
 from forgelake.gold.daily_counts import DailyCounts
 from forgelake.silver import star_schema
-from forgelake.silver.loads import load_events, load_timed_events
+from forgelake.silver.loads import load_events, load_incoming_events, load_timed_events
 from forgelake.sources.lake import Lake
 from forgelake.sources.scratch import materialize
 from forgelake.sources.tables import Table
@@ -15,53 +15,55 @@ from forgelake.sources.tables import Table
 
 def events_per_day(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count clean events per calendar day, earliest first."""
-    stored = _publish(summaries.events_per_day(load_events(spark, data_dir, "event_time")), lake, "events_per_day")
-    return stored.orderBy("fecha")
+    counts = summaries.events_per_day(load_events(spark, data_dir, lake, "event_time"))
+    return _publish(counts, lake, "events_per_day").orderBy("fecha")
 
 
 def events_per_type(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count distinct events per event type, most frequent first."""
-    stored = _publish(summaries.events_per_type(load_events(spark, data_dir, "event_type")), lake, "events_per_type")
-    return stored.orderBy(*summaries.busiest_first("event_type"))
+    counts = summaries.events_per_type(load_events(spark, data_dir, lake, "event_type"))
+    return _publish(counts, lake, "events_per_type").orderBy(*summaries.busiest_first("event_type"))
 
 
 def top_actors(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = summaries.LEADERBOARD_SIZE
 ) -> DataFrame:
     """Rank the logins with the most events."""
-    return _publish(summaries.top_actors(load_events(spark, data_dir), size), lake, "top_actors")
+    return _publish(summaries.top_actors(load_events(spark, data_dir, lake), size), lake, "top_actors")
 
 
 def top_repos(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = summaries.LEADERBOARD_SIZE
 ) -> DataFrame:
     """Rank the repository names with the most events."""
-    return _publish(summaries.top_repos(load_events(spark, data_dir), size), lake, "top_repos")
+    return _publish(summaries.top_repos(load_events(spark, data_dir, lake), size), lake, "top_repos")
 
 
 def avg_commits_per_push(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Compute the mean number of commits in a push."""
-    return _publish(summaries.avg_commits_per_push(load_events(spark, data_dir)), lake, "avg_commits_per_push")
+    return _publish(summaries.avg_commits_per_push(load_events(spark, data_dir, lake)), lake, "avg_commits_per_push")
 
 
 def events_by_visibility(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count clean events that are public, private or of unknown visibility."""
-    return _publish(summaries.events_by_visibility(load_events(spark, data_dir)), lake, "events_by_visibility")
+    return _publish(summaries.events_by_visibility(load_events(spark, data_dir, lake)), lake, "events_by_visibility")
 
 
 def activity_cube(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Total events, actors, repositories and commits for every combination of day, type and visibility."""
-    return _publish(reports.activity_cube(load_events(spark, data_dir)), lake, "activity_cube")
+    return _publish(reports.activity_cube(load_events(spark, data_dir, lake)), lake, "activity_cube")
 
 
-def top_repos_per_day(spark: SparkSession, data_dir: str, size: int = summaries.LEADERBOARD_SIZE) -> DataFrame:
+def top_repos_per_day(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = summaries.LEADERBOARD_SIZE
+) -> DataFrame:
     """Rank each day's busiest repositories and show their rank the day before."""
-    return reports.top_repos_per_day(load_timed_events(spark, data_dir), size)
+    return reports.top_repos_per_day(load_timed_events(spark, data_dir, lake), size)
 
 
-def owner_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_daily_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Report daily activity per repository owner, with everyone under their latest names."""
-    events = materialize(load_events(spark, data_dir, "actor_id", "actor_login", "repo_id", "repo_name"))
+    events = materialize(load_events(spark, data_dir, lake, "actor_id", "actor_login", "repo_id", "repo_name"))
     actors = star_schema.as_last_seen(events, "actor_id", "actor_login")
     return reports.owner_daily_report(events, actors, star_schema.dim_repo(events))
 
@@ -70,9 +72,9 @@ def gold_daily_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """Apply the incoming load to the stored daily counts per type, and show the counts before and after."""
     counts = DailyCounts(lake or Lake.fresh(spark))
     if not counts.exists():
-        counts.rebuild(load_events(spark, data_dir, "event_type"))
+        counts.rebuild(load_events(spark, data_dir, lake, "event_type"))
     before = materialize(counts.read().withColumnRenamed(summaries.TOTAL, "total_before"))
-    counts.apply_load(load_events(spark, data_dir, "event_type", table="incoming_events"))
+    counts.apply_load(load_incoming_events(spark, data_dir, "event_type"))
     both = before.unionByName(counts.read(), allowMissingColumns=True).fillna(0)
     totals = both.groupBy("fecha", "event_type").sum("total_before", summaries.TOTAL)
     return totals.toDF("fecha", "event_type", "total_before", summaries.TOTAL)

@@ -52,13 +52,14 @@ def owner_daily_report(facts: DataFrame, actors: DataFrame, repos: DataFrame) ->
     """Daily activity per repository owner, with repositories and actors under their latest names."""
     owners = repos.select("repo_id", owner_of(F.col("repo_name")).alias("owner"))
     robots = actors.where(is_bot(F.col("actor_login"))).select("actor_id", F.lit(True).alias("is_bot"))
-    visits = with_fecha(facts).groupBy("repo_id", "actor_id", "fecha").agg(F.count("*").alias("events"))
-    described = lookup(lookup(visits, owners, ["repo_id"], "left"), robots, ["actor_id"], "left")
+    # Stored dimensions have a known size, so the facts aren't shuffled for one that is small enough to broadcast.
+    owned = lookup(with_fecha(facts), materialize(owners), ["repo_id"], "left")
+    described = lookup(owned, materialize(robots), ["actor_id"], "left")
     return described.groupBy("owner", "fecha").agg(
-        F.sum("events").alias("event_count"),
+        F.count("*").alias("event_count"),
         F.count_distinct("repo_id").alias("repo_count"),
         F.count_distinct("actor_id").alias("actor_count"),
-        F.sum(F.when(F.col("is_bot"), F.col("events")).otherwise(0)).alias("bot_events"),
+        F.count_if("is_bot").alias("bot_events"),
     )
 
 

@@ -7,37 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.graph import communities, connectivity, forks, influence
 from forgelake.graph.links import links_of
 from forgelake.silver.loads import ACTIVITY, load_events
+from forgelake.sources.lake import Lake
 from forgelake.sources.schemas import PUSH
 
 
-def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def collaboration_components(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Split actors and repositories into the groups that pushes connect."""
-    return connectivity.components(_push_links(spark, data_dir))
+    return connectivity.components(_push_links(spark, data_dir, lake))
 
 
-def collaboration_core(spark: SparkSession, data_dir: str, degree: int = connectivity.CORE_DEGREE) -> DataFrame:
+def collaboration_core(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, degree: int = connectivity.CORE_DEGREE
+) -> DataFrame:
     """Find the dense core of the community, without drive-by actors and one-person repositories."""
-    return connectivity.dense_core(_all_links(spark, data_dir), degree)
+    return connectivity.dense_core(_all_links(spark, data_dir, lake), degree)
 
 
-def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def collaboration_distance(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Measure how many shared contributors separate each repository from the most central one."""
-    return connectivity.distances_from_centre(_push_links(spark, data_dir))
+    return connectivity.distances_from_centre(_push_links(spark, data_dir, lake))
 
 
-def author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_identities(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the addresses under which one commit author appears, by the names they share."""
-    return connectivity.author_identities(load_events(spark, data_dir))
+    return connectivity.author_identities(load_events(spark, data_dir, lake))
 
 
-def repo_influence(spark: SparkSession, data_dir: str, tolerance: float = influence.TOLERANCE) -> DataFrame:
+def repo_influence(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, tolerance: float = influence.TOLERANCE
+) -> DataFrame:
     """Score repositories by their standing in the network, not by raw event counts."""
-    return influence.repo_influence(_all_links(spark, data_dir), tolerance=tolerance)
+    return influence.repo_influence(_all_links(spark, data_dir, lake), tolerance=tolerance)
 
 
-def repo_communities(spark: SparkSession, data_dir: str, min_gain: float = communities.MIN_GAIN) -> DataFrame:
+def repo_communities(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, min_gain: float = communities.MIN_GAIN
+) -> DataFrame:
     """Divide actors and repositories into communities that mostly interact among themselves."""
-    return communities.communities(_all_links(spark, data_dir), min_gain)
+    return communities.communities(_all_links(spark, data_dir, lake), min_gain)
 
 
 def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +52,9 @@ def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return forks.fork_lineage(load_events(spark, data_dir))
 
 
-def _all_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links_of(load_events(spark, data_dir, "actor_id", "repo_id"))
+def _all_links(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    return links_of(load_events(spark, data_dir, lake, "actor_id", "repo_id"))
 
 
-def _push_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links_of(load_events(spark, data_dir, *ACTIVITY), PUSH)
+def _push_links(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    return links_of(load_events(spark, data_dir, lake, *ACTIVITY), PUSH)

@@ -7,7 +7,7 @@ from math import pi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import DAY, HOUR
+from forgelake.functions.times import DAY, HOUR, MINUTE
 from forgelake.sources.schemas import FORK, ISSUE, ISSUE_COMMENT, PULL_REQUEST, PUSH, STAR
 
 _TYPE_SHARES = {
@@ -21,6 +21,9 @@ _TYPE_SHARES = {
     "delete_share": "DeleteEvent",
 }
 
+# A rough count of active days is enough for an account's pace, and needs only a few bytes.
+_ACTIVE_DAYS_ERROR = 0.15
+
 FEATURES = (
     "volume",
     "pace",
@@ -54,14 +57,14 @@ def behaviour_profiles(timed_events: DataFrame, account: str) -> DataFrame:
     direction = [F.sum(F.floor(1e6 * axis(time_of_day))) / 1e6 for axis in (F.sin, F.cos)]
     features = {
         "volume": F.log(events),
-        "pace": F.log(events / (1 + (F.max(second) - F.min(second)) / DAY)),
+        "pace": F.log(events / F.approx_count_distinct("event_date", _ACTIVE_DAYS_ERROR)),
         **{name: F.count_if(F.col("event_type") == event_type) / events for name, event_type in _TYPE_SHARES.items()},
         "push_size": F.log1p(F.coalesce(F.avg("num_commits"), F.lit(0))),
         "repo_variety": F.count_distinct("repo_id") / events,
         "weekend_share": F.count_if(F.weekday("event_date") >= 5) / events,
         "daily_rhythm": F.hypot(*direction) / events,
         "hour_variety": variety(HOUR, 24),
-        "minute_variety": variety(60, 60),
+        "minute_variety": variety(MINUTE, 60),
         "second_variety": variety(1, 60),
     }
     return (

@@ -25,7 +25,7 @@ def automation_classifier(
 ) -> DataFrame:
     """Learn from labelled logins which accounts are automated, so that rankings can leave robots out."""
     lake = lake or Lake.fresh(spark)
-    profiles = behaviour_profiles(load_timed_events(spark, data_dir), "actor_login")
+    profiles = behaviour_profiles(load_timed_events(spark, data_dir, lake), "actor_login")
     labelled = materialize(automation.with_verdicts(profiles, read_input(spark, data_dir, "login_labels"), test_from))
     model = automation.train_classifier(labelled)
     scoring.save_model(model, lake.models / "automation")
@@ -38,7 +38,7 @@ def automation_classifier(
 
 def unusual_actors(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Score accounts by how far their behaviour departs from everyone else's, most unusual first."""
-    profiles = materialize(behaviour_profiles(load_timed_events(spark, data_dir), "actor_id"))
+    profiles = materialize(behaviour_profiles(load_timed_events(spark, data_dir, lake), "actor_id"))
     table = Table((lake or Lake.fresh(spark)).gold / "unusual_actors")
     return table.write(automation.unusual_accounts(profiles, "actor_id")).orderBy(F.desc("score"), "actor_id")
 
@@ -48,7 +48,7 @@ def actor_return_model(
 ) -> DataFrame:
     """Predict which known actors will be active in the week from the cutoff."""
     lake = lake or Lake.fresh(spark)
-    activity = materialize(retention.daily_activity(load_timed_events(spark, data_dir, "actor_id")))
+    activity = materialize(retention.daily_activity(load_timed_events(spark, data_dir, lake, "actor_id")))
     model = retention.train_return_model(activity, cutoff)
     scoring.save_model(model, lake.models / "actor_return")
 
@@ -64,9 +64,9 @@ def repo_recommendations(
     """Recommend to each actor ten repositories that it hadn't touched before the cutoff."""
     lake = lake or Lake.fresh(spark)
     is_history = F.col("event_date") < cutoff
-    recommender = Recommender(load_timed_events(spark, data_dir).where(is_history))
+    recommender = Recommender(load_timed_events(spark, data_dir, lake).where(is_history))
     recommended = Table(lake.gold / "repo_recommendations").write(recommender.recommend())
-    later_events = load_timed_events(spark, data_dir, "actor_id", "repo_id").where(~is_history)
+    later_events = load_timed_events(spark, data_dir, lake, "actor_id", "repo_id").where(~is_history)
     lake.report("repo_recommendations", recommender.evaluate(recommended, later_events))
     return recommended
 
@@ -75,7 +75,7 @@ def actor_segments(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, count: int = segments.SEGMENTS
 ) -> DataFrame:
     """Group active actors into behavioural segments by their mix of event types."""
-    segmented = segments.with_segments(segments.type_mix(load_events(spark, data_dir, *ACTIVITY)), count)
+    segmented = segments.with_segments(segments.type_mix(load_events(spark, data_dir, lake, *ACTIVITY)), count)
     Table((lake or Lake.fresh(spark)).gold / "segment_centres").write(segments.describe_segments(segmented))
     return segmented.select("actor_id", "event_count", "segment")
 
@@ -85,7 +85,7 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """Forecast the hourly event volume per type for the week from the cutoff, for capacity planning."""
     lake = lake or Lake.fresh(spark)
-    week = forecast.forecast_week(load_timed_events(spark, data_dir, "event_type"), cutoff)
+    week = forecast.forecast_week(load_timed_events(spark, data_dir, lake, "event_type"), cutoff)
     stored = Table(lake.gold / "hourly_volume_forecast").write(week)
     lake.report("hourly_volume_forecast", forecast.forecast_errors(stored))
     return stored
@@ -96,7 +96,7 @@ def commit_message_topics(
 ) -> DataFrame:
     """Learn topics from commit messages and describe what each repository mainly works on."""
     lake = lake or Lake.fresh(spark)
-    counts = materialize(topics.word_counts(load_events(spark, data_dir)))
+    counts = materialize(topics.word_counts(load_events(spark, data_dir, lake)))
     vocabulary = topics.vocabulary_of(counts)
     if not vocabulary:
         return spark.createDataFrame([], topics.REPO_TOPIC)
@@ -106,5 +106,6 @@ def commit_message_topics(
 
     described = Table(lake.gold / "commit_topics").write(topics.describe_topics(model))
     assigned = topics.repo_topics(documents, model)
-    with_terms = assigned.join(described, "topic").select(*assigned.columns, "topic_terms")
+    # An inner join would add a filter on the topic, and so run the inference twice.
+    with_terms = assigned.join(described, "topic", "left").select(*assigned.columns, "topic_terms")
     return Table(lake.gold / "repo_topics").write(with_terms)

@@ -42,11 +42,13 @@ def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFr
 
 
 def save_model(model: PipelineModel, location: Location) -> None:
+    """Store a fitted model, replacing an earlier one."""
     with session_defaults(location.spark, location.options):
         model.write().overwrite().save(location.path)
 
 
 def load_model(location: Location) -> PipelineModel:
+    """A stored model, to score new rows without training again."""
     with session_defaults(location.spark, location.options):
         return PipelineModel.load(location.path)
 

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.session import run_together
 from forgelake.sources.schemas import ISSUE, ISSUE_COMMENT, PULL_REQUEST, PUSH, STAR
 from forgelake.sources.scratch import materialize
 
@@ -49,8 +50,8 @@ def with_segments(mixes: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if segments < 2:
         return mixes.withColumn("segment", F.lit(0))
     points = mixes.withColumn("features", array_to_vector(F.array(*SHARES)))
-    k_means = KMeans(k=segments, maxIter=50, tol=1e-3, predictionCol="segment")
-    models = [k_means.setSeed(seed).fit(points) for seed in _SEEDS]
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment") for seed in _SEEDS]
+    models = run_together(mixes.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(points).drop("features")
 

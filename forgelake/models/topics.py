@@ -6,9 +6,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.operators.ranking import top_per_key
 from forgelake.session import task_count
 from forgelake.sources.schemas import PUSH
 from forgelake.sources.scratch import materialize
@@ -77,10 +78,18 @@ def train_topics(documents: DataFrame, vocabulary: list[str], topics: int = TOPI
 
 
 def describe_topics(model: PipelineModel, terms: int = TERMS_PER_TOPIC) -> DataFrame:
-    """Each ``topic`` with its most probable words, as ``topic_terms``."""
-    vectorizer, allocation = model.stages
-    words = F.transform("termIndices", lambda index: F.get(_as_array(vectorizer.vocabulary), index))
-    return allocation.describeTopics(terms).select("topic", F.array_join(words, " ").alias("topic_terms"))
+    """Each ``topic`` with its ``topic_terms``: the words that are frequent in it and rare in the others."""
+    vocabulary, allocation = model.stages[0].vocabulary, model.stages[1]
+    weight = F.col("weight")
+    relevance = weight * weight / F.sum(weight).over(Window.partitionBy("index"))
+    weights = (
+        allocation.describeTopics(len(vocabulary))
+        .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight"))
+        .select("topic", F.get(_as_array(vocabulary), "index").alias("word"), relevance.alias("relevance"))
+    )
+    best = top_per_key(weights, ["topic"], [F.desc("relevance"), "word"], terms)
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_terms"))
 
 
 def repo_topics(documents: DataFrame, model: PipelineModel) -> DataFrame:

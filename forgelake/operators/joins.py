@@ -11,13 +11,16 @@ BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, in which a key may be hot, to a summary that was just computed per key.
+    """Join rows, in which a key may be hot, to a summary per key.
 
-    Adaptive execution broadcasts a side that turns out small and otherwise splits oversized partitions. It can
-    only split them if both sides are shuffled for the join itself, and a summary is already partitioned by its
-    key, so a plain join would put a hot key into one task. Scattering the summary first lifts that obstacle.
+    Adaptive execution broadcasts a side that turns out small and otherwise splits oversized partitions. It leaves
+    them whole, though, where an aggregation before or after the join shares its partitioning, and that would put a
+    hot key into one task. Matching on the hash of the keys as well gives the join a partitioning of its own.
     """
-    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
+    theirs = {key: f"_summary_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(other) for key, other in theirs.items()]
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    return rows.join(summary.withColumnsRenamed(theirs), [*same_keys, same_hash], how).drop(*theirs.values())
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:

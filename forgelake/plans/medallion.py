@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.bronze.ingestion import ingest
 from forgelake.functions.checksums import checksum
 from forgelake.gold.summaries import SUMMARIES, TOTAL
-from forgelake.session import session_defaults
+from forgelake.session import run_together, session_defaults
 from forgelake.silver import star_schema
 from forgelake.silver.cleaning import clean
 from forgelake.silver.storage import as_stored, events_table, stored_events
@@ -103,14 +101,10 @@ def overview(lake: Lake) -> DataFrame:
 
 
 def _write_together(builders: Builders, events: DataFrame, layer: Location) -> dict[str, DataFrame]:
-    """Write independent tables at the same time, so that the last tasks of one don't leave the cluster idle."""
-
     def write(name: str) -> DataFrame:
         return Table(layer / name).write(builders[name](events))
 
-    with ThreadPoolExecutor(len(builders)) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(layer.spark)(write), name) for name in builders}
-    return {name: written.result() for name, written in writes.items()}
+    return dict(zip(builders, run_together(layer.spark, write, builders)))
 
 
 def _fingerprint(manifest: DataFrame, landing: DataFrame) -> str:

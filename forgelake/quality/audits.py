@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import HOUR, file_hour, parse_instant, period_number
+from forgelake.operators.joins import lookup
 from forgelake.silver.cleaning import clean, flatten
 from forgelake.sources.scratch import materialize
 
@@ -50,10 +51,9 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     fingerprints = {path: path.replace(".", "_") for path in _COMPARED_FIELDS}
     differing = F.concat_ws(",", *(F.when(F.min(name) != F.max(name), path) for path, name in fingerprints.items()))
     repeated = materialize(raw.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    fingerprinted = raw.withColumns({name: fingerprint(path) for path, name in fingerprints.items()})
     return (
-        raw.withColumns({name: fingerprint(path) for path, name in fingerprints.items()})
-        # Spark would move a semi join below the fingerprints, and then shuffle the fields themselves.
-        .join(repeated, "id")
+        lookup(fingerprinted, repeated, ["id"])
         .groupBy(F.col("id").alias("event_id"))
         .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"), differing.alias("differing"))
     )

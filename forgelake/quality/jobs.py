@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.quality import audits
 from forgelake.silver.loads import load_events
 from forgelake.sources.inputs import read_input
+from forgelake.sources.lake import Lake
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,6 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_gaps(read_input(spark, data_dir, "raw_events"))
 
 
-def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_collisions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """List logins and repository names that several ids have used, which the leaderboards count as one."""
-    return audits.name_collisions(load_events(spark, data_dir))
+    return audits.name_collisions(load_events(spark, data_dir, lake))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No result depends on these. They keep Spark's web page closed unless it is asked for, make times print in UTC, and
@@ -57,3 +63,10 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Run a few independent Spark actions at once, so that the last tasks of one don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [finished.result() for finished in running]

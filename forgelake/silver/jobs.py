@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.silver import cleaning, star_schema, updates
-from forgelake.silver.loads import ACTIVITY, load_events, load_timed_events
+from forgelake.silver.loads import ACTIVITY, load_events, load_incoming_events, load_timed_events
 from forgelake.silver.name_history import actor_login_history, repo_name_history
 from forgelake.silver.storage import as_stored, events_table, export_bronze_as_json
 from forgelake.sources.event_files import hourly_entries, read_events
@@ -80,33 +80,33 @@ def silver_json_export(
 
 def fact_events(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the fact table, one narrow row per clean event."""
-    events = load_events(spark, data_dir, *ACTIVITY, "push_id")
+    events = load_events(spark, data_dir, lake, *ACTIVITY, "push_id")
     return _publish(star_schema.fact_events(events), lake, "fact_events")
 
 
 def dim_actor(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the actor dimension, with each actor's latest login."""
-    return _publish(star_schema.dim_actor(load_events(spark, data_dir)), lake, "dim_actor")
+    return _publish(star_schema.dim_actor(load_events(spark, data_dir, lake)), lake, "dim_actor")
 
 
 def dim_repo(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the repository dimension, with each repository's latest name."""
-    return _publish(star_schema.dim_repo(load_events(spark, data_dir)), lake, "dim_repo")
+    return _publish(star_schema.dim_repo(load_events(spark, data_dir, lake)), lake, "dim_repo")
 
 
 def dim_actor_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep every login an actor has had, so that an old login can be traced to whoever held it then."""
-    return _publish(actor_login_history(load_timed_events(spark, data_dir)), lake, "dim_actor_history")
+    return _publish(actor_login_history(load_timed_events(spark, data_dir, lake)), lake, "dim_actor_history")
 
 
 def dim_repo_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep every name a repository has had, so that facts can be reported as of their time."""
-    return _publish(repo_name_history(load_timed_events(spark, data_dir)), lake, "dim_repo_history")
+    return _publish(repo_name_history(load_timed_events(spark, data_dir, lake)), lake, "dim_repo_history")
 
 
 def fact_commits(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Unnest pushes into a commit table that holds each commit once per repository."""
-    return _publish(star_schema.fact_commits(load_timed_events(spark, data_dir)), lake, "fact_commits")
+    return _publish(star_schema.fact_commits(load_timed_events(spark, data_dir, lake)), lake, "fact_commits")
 
 
 def silver_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def silver_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     table = events_table(lake or Lake.fresh(spark))
     if not table.exists():
         table.write(as_stored(load_events(spark, data_dir)))
-    merge = updates.plan_merge(table, as_stored(load_events(spark, data_dir, table="incoming_events")))
+    merge = updates.plan_merge(table, as_stored(load_incoming_events(spark, data_dir)))
     merge.apply()
     return merge.with_outcomes(cleaning.overview(table.read()))
 
@@ -150,7 +150,7 @@ def dim_actor_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     table = Table((lake or Lake.fresh(spark)).silver / "dim_actor_running")
     if not table.exists():
         table.write(updates.describe_actors(load_timed_events(spark, data_dir)))
-    incoming = load_timed_events(spark, data_dir, table="incoming_events")
+    incoming = cleaning.with_instants(load_incoming_events(spark, data_dir))
     return updates.upsert_actors(table, updates.describe_actors(incoming))
 
 

@@ -1,21 +1,37 @@
-"""The clean events of an input table: the starting point of most jobs."""
+"""Where jobs get their clean events from.
+
+Cleaning is the most expensive step of nearly every job. A lake that has a silver table has done it already, and
+that table also holds every load that was merged since. Jobs therefore read it whenever they can.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.silver.cleaning import clean, with_instants
+from forgelake.silver.storage import events_table, stored_events
 from forgelake.sources.inputs import read_input
+from forgelake.sources.lake import Lake
 
 # Who did what, and where. Most analyses need no more than this and the time.
 ACTIVITY = ("actor_id", "repo_id", "event_type")
 
 
-def load_events(spark: SparkSession, data_dir: str, *columns: str, table: str = "raw_events") -> DataFrame:
-    """One clean row per event: its id, its time and the named columns, or all columns if none is named."""
-    return clean(read_input(spark, data_dir, table), columns or None)
+def load_events(spark: SparkSession, data_dir: str, lake: Lake | None = None, *columns: str) -> DataFrame:
+    """One clean row per event, from the lake's silver table if there is one, otherwise from the raw events.
+
+    Naming the ``columns`` that are needed beside the id and the time makes cleaning cheaper.
+    """
+    if lake and events_table(lake).exists():
+        return stored_events(lake)
+    return clean(read_input(spark, data_dir, "raw_events"), columns or None)
 
 
-def load_timed_events(spark: SparkSession, data_dir: str, *columns: str, table: str = "raw_events") -> DataFrame:
+def load_timed_events(spark: SparkSession, data_dir: str, lake: Lake | None = None, *columns: str) -> DataFrame:
     """Those of :func:`load_events` that have a well-formed time, with ``event_at`` and ``event_date``."""
-    return with_instants(load_events(spark, data_dir, *columns, table=table))
+    return with_instants(load_events(spark, data_dir, lake, *columns))
+
+
+def load_incoming_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The clean events of the next load."""
+    return clean(read_input(spark, data_dir, "incoming_events"), columns or None)

@@ -29,6 +29,7 @@ class Merge:
     outcomes: DataFrame
 
     def apply(self) -> None:
+        """Replace the touched days of the table."""
         self.table.update(self.rows, self.days)
 
     def with_outcomes(self, events: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def plan_merge(table: Table, incoming: DataFrame) -> Merge:
     displaced = snapshot(stored.select("event_id", "event_date").join(loaded_ids, same_id, "left_semi"), days=days)
     touched = {row[0] for side in (load, displaced) for row in side.figures["days"]}
 
-    kept = stored.where(on_days("event_date", touched)).join(loaded_ids, same_id, "left_anti")
+    displaced_ids = displaced.rows.select(F.col("event_id").alias("loaded_id"))
+    kept = stored.where(on_days("event_date", touched)).join(displaced_ids, same_id, "left_anti")
     replaced = displaced.rows.select("event_id", F.lit("replaced").alias("outcome"))
     outcomes = loaded_ids.join(replaced, same_id, "left").select(
         F.col("loaded_id").alias("event_id"), F.coalesce("outcome", F.lit("inserted")).alias("outcome")

@@ -14,7 +14,7 @@ from forgelake.sources.tables import Table
 def approx_active_actors(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store a small summary per day, and estimate distinct actors and repositories per day, week and overall."""
     table = Table((lake or Lake.fresh(spark)).gold / "daily_sketches")
-    events = load_timed_events(spark, data_dir, "actor_id", "repo_id")
+    events = load_timed_events(spark, data_dir, lake, "actor_id", "repo_id")
     return estimates.active_counts(table.write(estimates.daily_summaries(events)))
 
 
@@ -23,11 +23,13 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_hitters(read_input(spark, data_dir, "raw_events"))
 
 
-def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_gap_quantiles(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Estimate, per event type, the distribution of time since a repository's previous event of that type."""
-    return estimates.gap_quantiles(load_timed_events(spark, data_dir, *ACTIVITY))
+    return estimates.gap_quantiles(load_timed_events(spark, data_dir, lake, *ACTIVITY))
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str, size: int = estimates.BUSIEST_REPOS) -> DataFrame:
+def approx_audience_overlap(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = estimates.BUSIEST_REPOS
+) -> DataFrame:
     """Estimate how many actors the busiest repositories have in common."""
-    return estimates.audience_overlap(load_events(spark, data_dir, "actor_id", "repo_id"), size)
+    return estimates.audience_overlap(load_events(spark, data_dir, lake, "actor_id", "repo_id"), size)

@@ -70,4 +70,5 @@ class Lake:
         (self.ops / "reports" / f"{name}.json").write_text(text)
 
     def last_report(self, name: str) -> dict[str, Any]:
+        """The figures that a job reported last."""
         return json.loads((self.ops / "reports" / f"{name}.json").read_text())

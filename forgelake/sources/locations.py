@@ -57,13 +57,16 @@ class Location:
             return self.spark.readStream.options(**self.options).load(self.path, file_format, schema, **options)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer for the rows that carries the storage options."""
         return rows.write.options(**self.options)
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         file_system, path = self.hadoop()
         return file_system.exists(path)
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless it exists."""
         file_system, path = self.hadoop()
         file_system.mkdirs(path)
 

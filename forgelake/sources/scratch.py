@@ -40,17 +40,25 @@ class WorkFolder:
         self.location = parent / f"work-{uuid.uuid4().hex}"
         self._file_system, self._path = self.location.hadoop()
 
-    def __enter__(self) -> Location:
+    def __enter__(self) -> WorkFolder:
         self.location.make_folder()
-        return self.location
+        return self
 
     def __exit__(self, *exception: object) -> None:
         self.remove()
 
+    def hand_over(self, entry: str, target: Location) -> None:
+        """Move something that was prepared here to a new path on the same storage."""
+        target.parent.make_folder()
+        if not self._file_system.rename((self.location / entry).hadoop()[1], target.hadoop()[1]):
+            raise OSError(f"Could not move {entry} to {target.path}.")
+
     def remove(self) -> None:
+        """Remove the folder now."""
         self._file_system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
         self._file_system.deleteOnExit(self._path)
 
 

@@ -43,6 +43,7 @@ class Table:
         return (self.location / "_SUCCESS").exists() or bool(self._pending.read_text())
 
     def read(self) -> DataFrame:
+        """The stored rows."""
         return self.location.read("parquet", self.schema)
 
     def write(self, rows: DataFrame) -> DataFrame:

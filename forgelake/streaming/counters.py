@@ -24,7 +24,7 @@ def hourly_counts(raw: DataFrame, target: Location, runner: Runner) -> DataFrame
     keys = ["hour_start", "event_type"]
     events = with_instants(flatten(raw)).withColumn("hour_start", hour_start(F.col("event_at")))
     identified = events.select(*keys, "event_id").dropna(subset="event_id")
-    counts = drop_redeliveries(identified).groupBy(*keys).agg(F.count("*").alias(TOTAL))
+    counts = drop_redeliveries(identified, runner.memory).groupBy(*keys).agg(F.count("*").alias(TOTAL))
     table = LiveTable(target, counts.schema, keys)
     runner.for_each_batch(counts, table.upsert)
     return table.read()
@@ -37,7 +37,7 @@ def leaderboard(raw: DataFrame, target: Location, runner: Runner, size: int = LE
     and the logins that the batch changed.
     """
     events = lower_names(flatten(raw)).dropna(subset=["event_id", "event_time"]).select("actor_login", "event_id")
-    totals = drop_redeliveries(events).groupBy("actor_login").agg(F.count("*").alias(TOTAL))
+    totals = drop_redeliveries(events, runner.memory).groupBy("actor_login").agg(F.count("*").alias(TOTAL))
     board = LiveTable(target, StructType(list(totals.schema)).add("rank", "integer"), ["rank"], full_every=1)
     order = busiest_first("actor_login")
 
@@ -58,7 +58,7 @@ def star_spikes(raw: DataFrame, target: Location, runner: Runner, min_actors: in
         .select("repo_id", F.window("event_at", "1 hour", "15 minutes")["start"].alias("period_start"), "actor_id")
         .dropna()
     )
-    counts = drop_redeliveries(stars).groupBy(*keys).agg(F.count("*").alias("actor_count"))
+    counts = drop_redeliveries(stars, runner.memory).groupBy(*keys).agg(F.count("*").alias("actor_count"))
     alerts = counts.where(F.col("actor_count") >= min_actors)
     table = LiveTable(target, alerts.schema, keys)
     runner.for_each_batch(alerts, table.upsert)

@@ -18,7 +18,7 @@ from forgelake.streaming.runner import Runner
 def silver_events(lines: DataFrame, target: Location, runner: Runner) -> DataFrame:
     """Clean events from a stream of bronze lines, stored by day. The first timed copy of an event to arrive stays."""
     events = lower_names(drop_untimed(flatten(parse_events(lines))))
-    return runner.append(as_stored(drop_redeliveries(events, ["event_id"])), target, "event_date")
+    return runner.append(as_stored(drop_redeliveries(events, runner.memory, ["event_id"])), target, "event_date")
 
 
 def repo_dimension(raw: DataFrame, target: Location, runner: Runner) -> DataFrame:
@@ -55,7 +55,7 @@ def ticket_states(raw: DataFrame, target: Location, runner: Runner) -> DataFrame
     )
     last_closed = F.max(F.when(action == "closed", F.col("event_at")))
     states = (
-        drop_redeliveries(changes)
+        drop_redeliveries(changes, runner.memory)
         .groupBy(*keys)
         .agg(
             F.when(last_closed == F.max("event_at"), "closed").otherwise("open").alias("state"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from datetime import date, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from forgelake.functions.checksums import checksum
 from forgelake.functions.times import HOUR, file_hour, period_number
 from forgelake.sources.locations import Location
 from forgelake.sources.schemas import LOADED_EVENT, only_fields
+from forgelake.sources.scratch import WorkFolder
 
 BATCHES = 3
 
@@ -33,57 +33,56 @@ def files_per_batch(files: int, batches: int) -> int:
 
 
 def stream_events(folder: Location, batch_files: int | None = None) -> DataFrame:
-    """The nested events in a folder of Parquet files, as they arrive."""
+    """The nested events in the Parquet files of a folder and its subfolders, as they arrive."""
     limit = {"maxFilesPerTrigger": str(batch_files)} if batch_files else {}
-    return folder.stream("parquet", LOADED_EVENT, **limit)
+    return folder.stream("parquet", LOADED_EVENT, recursiveFileLookup="true", **limit)
 
 
 def replay(table: Location, inbox: Location, fields: Collection[str], batches: int = BATCHES) -> DataFrame:
     """A stored table of nested events as a stream of several batches, in no particular order.
 
     A table with enough files is streamed where it lies. A batch can't take part of a file, so any other is first
-    copied into ``inbox`` in smaller files. That copy holds only the ``fields`` that the consumer looks at.
+    copied into ``inbox`` in smaller files, once per version of the table and with only the ``fields`` that are needed.
     """
     files = table.count_matches(_VISIBLE)
     if files >= batches:
         return stream_events(table, files_per_batch(files, batches))
     events = table.read("parquet", only_fields(StructType.fromDDL(LOADED_EVENT), fields))
-    rows, version = events.agg(F.count("*"), checksum(*_FILE_VERSION)).first()
-    _deliver(events, inbox, receipt=str(version), rows_per_file=min(ceil(rows / batches), _MAX_ROWS_PER_FILE))
-    return stream_events(inbox, files_per_batch(inbox.count_matches(_VISIBLE), batches))
+    rows, version = _rows_per_file(events).agg(F.sum("count"), checksum("stored_in")).first()
+    delivery = inbox / f"copy{version}"
+    if not delivery.exists():
+        rows_per_file = min(ceil((rows or 0) / batches), _MAX_ROWS_PER_FILE)
+        with WorkFolder(inbox.parent) as work:
+            inbox.writer(events).option("maxRecordsPerFile", rows_per_file).parquet((work.location / "copy").path)
+            work.hand_over("copy", delivery)
+    return stream_events(inbox, files_per_batch(delivery.count_matches(_VISIBLE), batches))
 
 
 def replay_by_file_hour(table: Location, inbox: Location, batches: int = BATCHES) -> Iterator[DataFrame]:
-    """Copy the nested events that have a file hour into ``inbox`` in instalments of whole hours, earliest first.
+    """Deliver the nested events that have a file hour to ``inbox`` in instalments of whole hours, earliest first.
 
-    After each instalment this yields the inbox as a stream, which the caller runs until it has caught up.
+    After each instalment this yields the inbox as a stream, which the caller runs until it has caught up. Those that
+    an earlier run has delivered are left alone, and one pass over the table prepares all others.
     """
     events = table.read("parquet", LOADED_EVENT)
-    name = F.col("source_file")
-    hour = period_number(file_hour(name), HOUR)
-    shares = [(number + 1) / batches for number in range(batches)]
-    first_hour, last_hours, version = (
-        events.select(name, F.struct(*_FILE_VERSION).alias("stored_in"))
-        .distinct()
-        .agg(F.min(hour), F.percentile_approx(hour, shares), checksum("stored_in"))
-        .first()
-    )
-    for last_hour in sorted(set(last_hours or [])):
-        # Names start with their day, so this range lets the scan skip most of what the exact condition would drop.
-        in_days = (name >= _day_of(first_hour)) & (name < f"{_day_of(last_hour)}.")
-        instalment = events.where(in_days & hour.between(first_hour, last_hour))
-        _deliver(instalment, inbox, receipt=f"{version}-{last_hour}", rows_per_file=_MAX_ROWS_PER_FILE)
-        first_hour = last_hour + 1
-        yield stream_events(inbox)
-
-
-def _deliver(events: DataFrame, inbox: Location, receipt: str, rows_per_file: int) -> None:
-    """Add the rows to the inbox, unless an earlier run has left the same receipt for them."""
-    delivered = inbox / "_receipts" / receipt
-    if not delivered.exists():
-        inbox.writer(events).option("maxRecordsPerFile", rows_per_file).parquet(inbox.path, mode="append")
-        delivered.write_text("")
-
-
-def _day_of(hour_number: int) -> str:
-    return (date(1970, 1, 1) + timedelta(hour_number // 24)).isoformat()
+    hour = period_number(file_hour(F.col("source_file")), HOUR)
+    quantiles = F.percentile_approx(hour, [(number + 1) / batches for number in range(batches)])
+    last_hours, version = _rows_per_file(events, "source_file").agg(quantiles, checksum("stored_in")).first()
+    deliveries = {last: inbox / f"copy{version}-until{last}" for last in sorted(set(last_hours or []))}
+    due = [last for last, delivery in deliveries.items() if not delivery.exists()]
+
+    with WorkFolder(inbox.parent) as work:
+        if due:
+            last_hour = F.coalesce(*(F.when(F.col("hour") <= last, last) for last in deliveries))
+            placed = events.withColumn("hour", hour).withColumn("until", last_hour).drop("hour")
+            writer = inbox.writer(placed).option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+            writer.parquet((work.location / "copy").path, partitionBy="until")
+        for last, delivery in deliveries.items():
+            if last in due:
+                work.hand_over(f"copy/until={last}", delivery)
+            yield stream_events(inbox)
+
+
+def _rows_per_file(events: DataFrame, *columns: str) -> DataFrame:
+    """The ``count`` of rows per value of the columns and per version of the Parquet file they are ``stored_in``."""
+    return events.groupBy(*columns, F.struct(*_FILE_VERSION).alias("stored_in")).count()

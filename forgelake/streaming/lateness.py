@@ -46,9 +46,11 @@ class LateRouter:
         runner.for_each_batch(timed.withColumn("file_hour", file_hour(F.col("source_file"))), self._route)
 
     def late_rows(self) -> DataFrame:
+        """The lines whose time lies before their cutoff."""
         return self._lines("late")
 
     def on_time_rows(self) -> DataFrame:
+        """All other lines that were routed."""
         return self._lines("on_time")
 
     def _lines(self, route: str) -> DataFrame:

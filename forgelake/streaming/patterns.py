@@ -40,7 +40,7 @@ def push_bursts(raw: DataFrame, target: Location, runner: Runner, gap_seconds: i
         table.upsert(_burst_changes(new.rows, stored, gap_seconds), batch_id)
         new.discard()
 
-    runner.for_each_batch(drop_redeliveries(pushes), merge_batch)
+    runner.for_each_batch(drop_redeliveries(pushes, runner.memory), merge_batch)
     return table.read()
 
 
@@ -91,10 +91,11 @@ def forks_with_pull_requests(raw: DataFrame, target: Location, runner: Runner, w
     # With the period in the join key, a row meets only the state of its own time, however busy its actor is.
     fork_period = period_number(F.col("forked_at"), max(within_seconds, 1))
     opening_period = period_number(F.col("opened_at"), max(within_seconds, 1))
+    openings = drop_redeliveries(openings, runner.memory).withColumn("period", opening_period)
     matches = (
-        drop_redeliveries(forks)
+        drop_redeliveries(forks, runner.memory)
         .withColumn("period", F.explode(F.array(fork_period, fork_period + 1)))
-        .join(drop_redeliveries(openings).withColumn("period", opening_period), ["actor_id", "repo_id", "period"])
+        .join(openings, ["actor_id", "repo_id", "period"])
         .withColumn("delay_seconds", seconds_between("forked_at", "opened_at"))
         .where(F.col("delay_seconds").between(0, within_seconds))
     )

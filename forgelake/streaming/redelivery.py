@@ -8,18 +8,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgelake.operators.tasks import Batches, map_batches
 
 
-def drop_redeliveries(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def drop_redeliveries(stream: DataFrame, memory: str | None, keys: Sequence[str] | None = None) -> DataFrame:
     """The first row to arrive for each value of ``keys``, by default of all columns.
 
+    Keys are remembered for good, or for a ``memory`` such as '30 days' from their arrival. Event time plays no part
+    in that, so no row is ever dropped for being late.
+
     A streaming ``dropDuplicates`` does nothing before its shuffle, so a flood of copies would all go to one task.
     Each task therefore drops the copies within its own Arrow batches first.
     """
     keys = list(keys or stream.columns)
-    return map_batches(stream, partial(_first_in_batch, keys), stream.schema).dropDuplicates(keys)
+    thinned = map_batches(stream, partial(_first_in_batch, keys), stream.schema)
+    if memory is None:
+        return thinned.dropDuplicates(keys)
+    stamped = thinned.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", memory)
+    return stamped.dropDuplicatesWithinWatermark(keys).drop("arrived_at")
 
 
 def _first_in_batch(keys: list[str], batches: Batches) -> Batches:

@@ -25,10 +25,12 @@ class Runner:
     """Runs one stream, saving its progress in ``checkpoint``.
 
     Without an ``interval`` such as '1 minute', it works through everything that has arrived and then returns.
+    A ``memory`` such as '30 days' bounds the state: a copy that comes later than that after the first counts again.
     """
 
     checkpoint: Location
     interval: str | None = None
+    memory: str | None = None
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's new or changed rows to ``apply``, which sees a batch again if it was interrupted."""

@@ -9,6 +9,7 @@ from forgelake.gold import sql as gold
 from forgelake.graph import sql as graph
 from forgelake.quality import sql as quality
 from forgelake.silver import sql as silver
+from forgelake.sources.lake import Lake
 from forgelake.streaming import sql as streaming
 from tests.support import assert_matches_sql
 
@@ -20,6 +21,9 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
+# Between them, these use every column of the silver table.
+FROM_SILVER = ("fact_events", "fact_commits", "dim_actor", "activity_cube", "top_repos_per_day", "actor_streaks")
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_data(spark, sample_dir, name):
@@ -31,6 +35,18 @@ def test_on_awkward_data_in_many_partitions(spark, awkward_dir, spread_out, name
     assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def cleaned_lake(spark, awkward_dir, tmp_path_factory):
+    lake = Lake.at(spark, tmp_path_factory.mktemp("cleaned"))
+    JOBS["clean_events"](spark, awkward_dir, lake)
+    return lake
+
+
+@pytest.mark.parametrize("name", FROM_SILVER)
+def test_on_the_silver_table_without_any_raw_events(spark, cleaned_lake, awkward_dir, tmp_path, name):
+    assert_matches_sql(JOBS[name](spark, str(tmp_path), cleaned_lake), STATEMENTS[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)

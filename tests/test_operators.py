@@ -46,6 +46,7 @@ def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark,
     rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1))
     summary = rows.groupBy("key").count()
     assert "skew=true" in executed_plan(lookup(rows, summary, ["key"]))
+    assert "skew=true" in executed_plan(lookup(rows, summary, ["key"]).groupBy("key").sum("id", "count"))
     assert "skew=true" not in executed_plan(rows.join(summary, "key"))
 
 

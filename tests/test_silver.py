@@ -116,6 +116,12 @@ def test_a_merge_leaves_no_old_copy_and_does_not_rewrite_untouched_days(spark, l
     assert_rows(events_table(lake).read(), merged)
 
 
+def test_reports_include_the_loads_that_were_merged_into_silver(spark, lake, correction_dir):
+    jobs.silver_merge(spark, correction_dir, lake)
+    counts = gold_jobs.events_per_day(spark, correction_dir, lake)
+    assert_rows(counts, [(date(2025, 1, 15), 1), (date(2025, 1, 20), 3)])
+
+
 def test_a_stopped_merge_is_completed_by_a_rerun(spark, lake, correction_dir, stop_while_publishing):
     stop_while_publishing("clean_events", lambda: jobs.silver_merge(spark, correction_dir, lake))
     merged = jobs.silver_merge(spark, correction_dir, lake).drop("outcome")

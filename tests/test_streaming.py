@@ -65,6 +65,14 @@ def test_a_crash_between_writing_and_saving_progress_loses_and_doubles_nothing(
     assert_matches_sql(maintain(deliver(events[900:] + events[:100]), target, runner), statement, awkward_dir)
 
 
+@pytest.mark.parametrize(("memory", "times_counted"), [("1 hour", 1), ("1 millisecond", 2)])
+def test_a_bounded_memory_forgets_ids_but_drops_no_late_row(lake, deliver, memory, times_counted):
+    runner, repeated = Runner(lake.ops / "checkpoint", memory=memory), event(at(days=30))
+    for events in ([repeated, repeated], [event(at())], [repeated]):
+        counts = counters.hourly_counts(deliver(events), lake.gold / "live", runner)
+    assert_rows(counts.drop("event_type"), [(moment(), 1), (moment(days=30), times_counted)])
+
+
 def test_a_late_push_unites_two_bursts(lake, runner, deliver):
     def bursts(*seconds):
         return patterns.push_bursts(deliver([event(at(second)) for second in seconds]), lake.gold / "bursts", runner)
