@@ -7,79 +7,95 @@ can move at once. Ties go to the least id, so the same links always give the sam
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import Joiner, lookup, repeated_lookup
 from forgelake.operators.ranking import first_per_key
 from forgelake.sources.scratch import materialize, snapshot
 
 MIN_GAIN = 0.04
 
 
+class _Division(NamedTuple):
+    """The nodes of both kinds, each with its ``link_count`` and ``community``."""
+
+    actors: DataFrame
+    repos: DataFrame
+    modularity: float
+
+
 def communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each node with its number of links and its community. A pass that gains less than ``min_gain`` is the last."""
-    with_degrees = links
-    for kind in ("actor", "repo"):
-        degrees = links.groupBy(f"{kind}_id").agg(F.count("*").alias(f"{kind}_links"))
-        with_degrees = lookup(with_degrees, degrees, [f"{kind}_id"])
-    graph = snapshot(with_degrees, size=F.count("*"))
+    actors, repos = (links.groupBy(key).agg(F.count("*").alias("link_count")) for key in ("actor_id", "repo_id"))
+    with_degrees = lookup(links, actors.toDF("actor_id", "actor_links"), ["actor_id"])
+    graph = snapshot(lookup(with_degrees, repos.toDF("repo_id", "repo_links"), ["repo_id"]), size=F.count("*"))
     links, size = graph.rows, max(graph.figures["size"], 1)
 
-    leaders = materialize(links.selectExpr("repo_id", "repo_links AS link_count", "repo_id AS community").distinct())
-    best_modularity, best = float("-inf"), None
-    for attempt in count():
-        actors = materialize(_follow(links, size, "actor", leaders, "repo"))
-        repos = materialize(_follow(links, size, "repo", actors, "actor"))
-        share_of_ends = F.col("volume") / (2 * size)
-        mergers = snapshot(
-            _propose_mergers(links, size, actors, repos, attempt),
-            modularity=F.sum(F.col("inner_ends") / (2 * size) - share_of_ends**2),
-        )
+    with repeated_lookup(links, "repo_id") as from_repos, repeated_lookup(links, "actor_id") as from_actors:
+        divisions = _passes(materialize(repos.withColumn("community", F.col("repo_id"))), from_repos, from_actors, size)
+        best = next(divisions)
+        for division in divisions:
+            gain = division.modularity - best.modularity
+            if gain > 0:
+                best = division
+            if gain <= min_gain:
+                break
+
+    nodes = best.actors.select(F.lit("actor"), "*").union(best.repos.select(F.lit("repo"), "*"))
+    return nodes.toDF("node_kind", "node_id", "link_count", "community_id")
+
+
+def _passes(repos: DataFrame, from_repos: Joiner, from_actors: Joiner, size: int) -> Iterator[_Division]:
+    """The division after each pass over ``size`` links, starting from the given communities of the repositories."""
+    share_of_ends = F.col("volume") / (2 * size)
+    modularity = F.sum(F.col("inner_ends") / (2 * size) - share_of_ends**2)
+    for number in count():
+        actors = materialize(_follow("actor", repos, from_repos, size))
+        repos = materialize(_follow("repo", actors, from_actors, size))
+        mergers = snapshot(_propose_mergers(_ties(actors, repos, from_actors), size, number), modularity=modularity)
         # Rounding keeps the order of a floating-point sum from deciding anything.
-        modularity = round(mergers.figures["modularity"] or 0.0, 9)
-        gain = modularity - best_modularity
-        if gain > 0:
-            best_modularity, best = modularity, {"actor": actors, "repo": repos}
-        if gain <= min_gain:
-            break
+        yield _Division(actors, repos, round(mergers.figures["modularity"] or 0.0, 9))
         merged = repos.join(mergers.rows, "community")
-        leaders = merged.select("repo_id", "link_count", F.coalesce("host", "community").alias("community"))
+        repos = merged.select("repo_id", "link_count", F.coalesce("host", "community").alias("community"))
 
-    actors, repos = (nodes.select(F.lit(kind), f"{kind}_id", "link_count", "community") for kind, nodes in best.items())
-    return actors.union(repos).toDF("node_kind", "node_id", "link_count", "community_id")
 
-
-def _follow(links: DataFrame, size: int, kind: str, leaders: DataFrame, leader_kind: str) -> DataFrame:
+def _follow(kind: str, leaders: DataFrame, from_leaders: Joiner, size: int) -> DataFrame:
     """Put each node of one kind into the community to which it has the most links beyond what chance would give."""
     votes = (
-        links.join(leaders.drop("link_count"), f"{leader_kind}_id")
+        from_leaders(leaders.drop("link_count"))
         .groupBy(f"{kind}_id", F.col(f"{kind}_links").alias("link_count"), "community")
         .count()
     )
-    volumes = leaders.groupBy("community").agg(F.sum("link_count").alias("volume"))
     excess = F.col("count") - F.col("volume") / size * F.col("link_count")
-    chosen = first_per_key(lookup(votes, volumes, ["community"]), [f"{kind}_id"], [excess.desc(), "community"])
+    rated = lookup(votes, _volumes(leaders), ["community"])
+    chosen = first_per_key(rated, [f"{kind}_id"], [excess.desc(), "community"])
     return chosen.select(f"{kind}_id", "link_count", "community")
 
 
-def _propose_mergers(links: DataFrame, size: int, actors: DataFrame, repos: DataFrame, attempt: int) -> DataFrame:
-    """Each community's link ends in all (``volume``) and inside it, and any ``host`` that it should merge into."""
-    ties = (
-        links.join(actors.selectExpr("actor_id", "community AS left"), "actor_id")
+def _ties(actors: DataFrame, repos: DataFrame, from_actors: Joiner) -> DataFrame:
+    """The ``count`` of link ends from each community to each ``neighbour``, itself included, and both volumes."""
+    counted = (
+        from_actors(actors.selectExpr("actor_id", "community AS left"))
         .join(repos.selectExpr("repo_id", "community AS right"), "repo_id")
         .select(F.stack(F.lit(2), "left", "right", "right", "left").alias("community", "neighbour"))
         .groupBy("community", "neighbour")
         .count()
     )
-    volumes = actors.union(repos).groupBy("community").agg(F.sum("link_count").alias("volume"))
-    ties = lookup(lookup(ties, volumes.toDF("neighbour", "neighbour_volume"), ["neighbour"]), volumes, ["community"])
+    volumes = _volumes(actors.union(repos))
+    return lookup(lookup(counted, volumes.toDF("neighbour", "neighbour_volume"), ["neighbour"]), volumes, ["community"])
+
+
+def _propose_mergers(ties: DataFrame, size: int, pass_number: int) -> DataFrame:
+    """Each community's link ends in all (``volume``) and inside it, and any ``host`` that it should merge into."""
 
     # A coin makes each community a guest or a host for this pass, so that mergers can't form chains.
     def is_host(name: str) -> Column:
-        return F.xxhash64(name, F.lit(attempt)) < 0
+        return F.xxhash64(name, F.lit(pass_number)) < 0
 
     shortfall = F.col("volume") / (2 * size) * F.col("neighbour_volume") - F.col("count")
     worthwhile = (shortfall < 0) & ~is_host("community") & is_host("neighbour")
@@ -87,3 +103,7 @@ def _propose_mergers(links: DataFrame, size: int, actors: DataFrame, repos: Data
         F.sum(F.when(F.col("neighbour") == F.col("community"), F.col("count")).otherwise(0)).alias("inner_ends"),
         F.min(F.when(worthwhile, F.struct(shortfall, "neighbour")))["neighbour"].alias("host"),
     )
+
+
+def _volumes(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("community").agg(F.sum("link_count").alias("volume"))

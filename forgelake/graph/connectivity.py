@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgelake.graph.links import link_ends
 from forgelake.operators.components import connect_through
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import lookup, repeated_lookup
 from forgelake.sources.schemas import PUSH
 from forgelake.sources.scratch import materialize, read_together, snapshot
 
@@ -86,16 +86,17 @@ def distances_from_centre(links: DataFrame) -> DataFrame:
     busiest = links.groupBy("repo_id").count().orderBy(F.desc("count"), "repo_id").limit(1)
     origin = snapshot(busiest.select("repo_id", F.lit(0).alias("distance")), repo_id=F.min("repo_id"))
     rings = [origin]
-    for distance in count(1):
-        actors = links.join(rings[-1].rows, "repo_id", "left_semi").select("actor_id").distinct()
-        neighbours = lookup(links, actors, ["actor_id"]).select("repo_id", F.lit(distance).alias("distance"))
-        # Links go both ways, so a neighbour that was reached before lies in one of the last two rings.
-        sightings = neighbours.union(read_together(rings[-2:]))
-        nearest = sightings.groupBy("repo_id").agg(F.min("distance").alias("distance"))
-        ring = snapshot(nearest.where(F.col("distance") == distance), repos=F.count("*"))
-        if ring.figures["repos"] == 0:
-            break
-        rings.append(ring)
+    with repeated_lookup(links, "repo_id") as from_repos, repeated_lookup(links, "actor_id") as from_actors:
+        for distance in count(1):
+            actors = from_repos(rings[-1].rows.select("repo_id")).select("actor_id").distinct()
+            neighbours = from_actors(actors).select("repo_id", F.lit(distance).alias("distance"))
+            # Links go both ways, so a neighbour that was reached before lies in one of the last two rings.
+            sightings = neighbours.union(read_together(rings[-2:]))
+            nearest = sightings.groupBy("repo_id").agg(F.min("distance").alias("distance"))
+            ring = snapshot(nearest.where(F.col("distance") == distance), repos=F.count("*"))
+            if ring.figures["repos"] == 0:
+                break
+            rings.append(ring)
 
     unreached = links.select("repo_id", F.lit(None))
     return (

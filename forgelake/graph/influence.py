@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import Joiner, repeated_lookup
 from forgelake.sources.scratch import snapshot
 
 DAMPING = 0.85
@@ -25,28 +25,28 @@ def repo_influence(links: DataFrame, damping: float = DAMPING, tolerance: float
     guess = (1 - damping) * (1 + F.col("actor_count"))
     state = snapshot(start.withColumns({"guess": guess, "earlier_guess": guess}))
 
-    stretch = 2 / (2 - damping**2)
-    for weight in _chebyshev_weights(damping):
-        move = F.col("score") - F.col("guess")
-        extrapolated = weight * (F.col("guess") + stretch * move) + (1 - weight) * F.col("earlier_guess")
-        updated = (
-            _sweep(links, state.rows, damping)
-            .join(state.rows.select("repo_id", "guess", "earlier_guess"), "repo_id")
-            .withColumns({"guess": extrapolated, "earlier_guess": F.col("guess"), "error": F.abs(move) / F.col("base")})
-        )
-        earlier, state = state, snapshot(updated, error=F.max("error"))
-        earlier.discard()
-        if (state.figures["error"] or 0) <= tolerance:
-            break
+    move, stretch = F.col("score") - F.col("guess"), 2 / (2 - damping**2)
+    with repeated_lookup(links, "repo_id") as from_repos, repeated_lookup(links, "actor_id") as from_actors:
+        for weight in _chebyshev_weights(damping):
+            extrapolated = weight * (F.col("guess") + stretch * move) + (1 - weight) * F.col("earlier_guess")
+            updated = (
+                _sweep(state.rows, from_repos, from_actors, damping)
+                .join(state.rows.select("repo_id", "guess", "earlier_guess"), "repo_id")
+                .withColumn("error", F.abs(move) / F.col("base"))
+                .withColumns({"guess": extrapolated, "earlier_guess": F.col("guess")})
+            )
+            earlier, state = state, snapshot(updated, error=F.max("error"))
+            earlier.discard()
+            if (state.figures["error"] or 0) <= tolerance:
+                break
     return state.rows.select("repo_id", "actor_count", "score")
 
 
-def _sweep(links: DataFrame, repos: DataFrame, damping: float) -> DataFrame:
+def _sweep(repos: DataFrame, from_repos: Joiner, from_actors: Joiner, damping: float) -> DataFrame:
     """The ``score`` that follows from the current guesses, and the ``base`` that would follow from zeros."""
     rest = 1 - damping
-    shares = repos.select("repo_id", (F.col("guess") / F.col("actor_count")).alias("share"))
     actors = (
-        links.join(shares, "repo_id")
+        from_repos(repos.select("repo_id", (F.col("guess") / F.col("actor_count")).alias("share")))
         .groupBy("actor_id")
         .agg(
             ((rest + damping * F.sum("share")) / F.count("*")).alias("share"),
@@ -54,7 +54,7 @@ def _sweep(links: DataFrame, repos: DataFrame, damping: float) -> DataFrame:
         )
     )
     return (
-        lookup(links, actors, ["actor_id"])
+        from_actors(actors)
         .groupBy("repo_id")
         .agg(
             F.count("*").alias("actor_count"),

@@ -1,8 +1,8 @@
 """The two-sided network in which an actor is linked to each repository that it acted on.
 
 Actor ids and repository ids are separate series, so a node is only identified by its kind together with its id.
-The algorithms of this package store each step's result. That keeps plans short, lets a job outlive its executors,
-and makes both sides of each join plain scans, in which adaptive execution splits the links of a hub.
+The algorithms of this package store each step's result, which keeps plans short and lets a job outlive its executors.
+Those that walk the same links again and again partition them once, with the links of a hub spread over all tasks.
 """
 
 from __future__ import annotations

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.session import task_count
+
+Joiner = Callable[[DataFrame], DataFrame]
+
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
 
@@ -23,6 +28,29 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(theirs), [*same_keys, same_hash], how).drop(*theirs.values())
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Joiner]:
+    """A function that joins stored rows to one summary per key after another, shuffling the rows only once.
+
+    The rows are cached in partitions by key for the length of the block. A key with more than one task's share of
+    them is salted over all tasks. There can't be more such keys than tasks, which bounds what is collected here.
+    """
+    tasks = task_count(rows.sparkSession)
+    crowded = rows.groupBy(key).count().where(F.col("count") > rows.count() / tasks)
+    salts = F.when(F.col(key).isin([row[key] for row in crowded.collect()]), tasks).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    placed = salted.repartition(tasks, key, "salt").sortWithinPartitions(key, "salt").persist()
+
+    def join(summary: DataFrame) -> DataFrame:
+        for_each_salt = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return placed.join(for_each_salt, [key, "salt"]).drop("salt")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Ask for a broadcast if the measured size allows one. Otherwise the join shuffles as usual."""
     return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows

@@ -5,7 +5,7 @@ import pytest
 
 from forgelake.session import build_session
 from forgelake.sources.lake import Lake
-from tests.samples import write_awkward_tables, write_tables
+from tests.samples import SPREAD_OUT, write_awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -19,7 +19,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # The tests build many plans for few rows, so recording where each column was made would dominate.
+            # The tests run many plans on few rows, so building and compiling them would take most of the time.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone that is off UTC by a fraction of an hour exposes any result that depends on it.
@@ -80,5 +80,5 @@ def configure(spark):
 
 @pytest.fixture
 def spread_out(configure):
-    """Make small data take the paths of large data: many partitions and no automatic broadcasts."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Make small data take the paths of large data."""
+    configure(SPREAD_OUT)

@@ -17,6 +17,9 @@ from forgelake.sources.schemas import FORK, INPUT_TABLES, ISSUE, ISSUE_COMMENT,
 
 START = datetime(2025, 1, 1)
 
+# Settings under which small data takes the paths of large data: many partitions and no automatic broadcasts.
+SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Lines that are not one JSON object.
 NOT_OBJECTS = ("[]", "null", "12", '"text"', '[{"id":"1"}]', "true")
 NOT_JSON = (

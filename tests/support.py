@@ -41,10 +41,15 @@ def data_files(location):
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
 
 
+def planned(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(frame):
     """The physical plan as text, after running it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return planned(frame)
 
 
 def _query_table(sql, data_dir):

@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forgelake.analytics import sql as analytics
@@ -10,7 +12,9 @@ from forgelake.graph import sql as graph
 from forgelake.quality import sql as quality
 from forgelake.silver import sql as silver
 from forgelake.sources.lake import Lake
+from forgelake.sources.scratch import materialize
 from forgelake.streaming import sql as streaming
+from tests.samples import SPREAD_OUT
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
@@ -25,14 +29,27 @@ STATEMENTS = {
 FROM_SILVER = ("fact_events", "fact_commits", "dim_actor", "activity_cube", "top_repos_per_day", "actor_streaks")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives a job's result on a data folder.
 
+    One job on so few rows leaves most cores idle, so those of the selected tests run ahead, a few at a time and each
+    in a session of its own.
+    """
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_in_many_partitions(spark, awkward_dir, spread_out, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return materialize(JOBS[name](session, data_dir))
+
+    selected = [item.callspec.params for item in request.session.items if "result_of" in item.fixturenames]
+    pool, running = ThreadPoolExecutor(4), {}
+    for name, data in ((case["name"], case["data"]) for case in selected):
+        settings = SPREAD_OUT if data == "awkward_dir" else {}
+        running[name, data] = pool.submit(run, name, request.getfixturevalue(data), settings)
+    yield lambda name, data: running[name, data].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -42,17 +59,24 @@ def cleaned_lake(spark, awkward_dir, tmp_path_factory):
     return lake
 
 
-@pytest.mark.parametrize("name", FROM_SILVER)
-def test_on_the_silver_table_without_any_raw_events(spark, cleaned_lake, awkward_dir, tmp_path, name):
-    assert_matches_sql(JOBS[name](spark, str(tmp_path), cleaned_lake), STATEMENTS[name], awkward_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_on_sample_data_and_on_awkward_data_in_many_partitions(request, result_of, data, name):
+    assert_matches_sql(result_of(name, data), STATEMENTS[name], request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_on_empty_tables(result_of, empty_dir, data, name):
+    result = result_of(name, data)
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     elif name == "medallion_run":
         assert {row.value for row in result.collect()} == {0.0, None}
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", FROM_SILVER)
+def test_on_the_silver_table_without_any_raw_events(spark, cleaned_lake, awkward_dir, tmp_path, name):
+    assert_matches_sql(JOBS[name](spark, str(tmp_path), cleaned_lake), STATEMENTS[name], awkward_dir)

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelake.operators.components import connected_components
-from forgelake.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, lookup
+from forgelake.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, lookup, repeated_lookup
 from forgelake.operators.pairs import match_members
 from forgelake.operators.sequences import CHUNK, in_chunks, with_previous, with_running_total
 from tests.brute_force import groups_of
-from tests.support import assert_rows, executed_plan, rows_of
+from tests.support import assert_rows, executed_plan, planned, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -50,6 +50,16 @@ def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark,
     assert "skew=true" not in executed_plan(rows.join(summary, "key"))
 
 
+def test_a_repeated_lookup_spreads_a_hot_key_and_shuffles_only_the_summary(spark):
+    rows = spark.range(3_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 100).otherwise(-1))
+    summary = spark.range(-1, 90).select(F.col("id").alias("key"), (2 * F.col("id")).alias("value"))
+    with repeated_lookup(rows, "key") as join:
+        assert_rows(join(summary), rows_of(rows.join(summary, "key")))
+        per_task = [count for _, count in rows_of(join(summary).groupBy(F.spark_partition_id()).count())]
+        assert max(per_task) < sum(per_task) / 4
+        assert planned(join(summary)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark):
     def plan(size):
         return executed_plan(spark.range(9).join(broadcast_if_small(spark.range(3), size), "id"))

@@ -31,7 +31,7 @@ def test_a_count_reads_neither_commits_nor_names(spark, sample_dir, final_plan):
 
 
 def test_cleaning_for_named_columns_aggregates_first_and_reads_no_tie_breakers(spark, sample_dir, final_plan):
-    plan = final_plan(load_events(spark, sample_dir, "actor_id"))
+    plan = final_plan(clean(read_input(spark, sample_dir, "raw_events"), ["actor_id"]))
     assert plan.count("Exchange") == 1 and "partial_min" in plan.partition("Exchange")[2]
     assert "ReadSchema: struct<id:string,actor:struct<id:bigint>,created_at:string>" in plan
 
