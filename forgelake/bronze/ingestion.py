@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +100,11 @@ def reconcile(status: DataFrame) -> DataFrame:
     )
 
 
+def requests_from(manifest: DataFrame, first_day: date) -> DataFrame:
+    """The requests for archives whose names start with that day or a later one."""
+    return manifest.where(leading_date(last_segment(F.col("url"))) >= first_day)
+
+
 def requested_downloads(manifest: DataFrame, landing: DataFrame) -> DataFrame:
     """The downloads that the manifest asks for. Their content stays where it is read unless the manifest is huge."""
     names = _requests(manifest).select(F.col("archive").alias("file_name"))

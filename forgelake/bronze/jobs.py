@@ -17,9 +17,13 @@ from forgelake.sources.scratch import materialize
 from forgelake.sources.tables import Table
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Unpack every requested hourly archive into bronze, going on past missing or broken downloads."""
+def bronze_ingest(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, first_day: date | None = None
+) -> DataFrame:
+    """Unpack the requested archives, or those from a given day on, going on past missing or broken downloads."""
     manifest, landing = (read_input(spark, data_dir, table) for table in ("download_manifest", "landing_archives"))
+    if first_day:
+        manifest = ingestion.requests_from(manifest, first_day)
     return ingestion.ingest(manifest, landing, lake or Lake.fresh(spark)).drop("fetch_id", "error")
 
 

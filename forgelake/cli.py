@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
-from types import ModuleType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame
 from forgelake.plans import preparation
 from forgelake.session import build_session
 from forgelake.sources.lake import Lake
-from forgelake.sources.locations import Location
-from forgelake.sources.tables import Table
 
 Job = Callable[..., DataFrame]
 
@@ -45,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, given["data"], **settings)
 
     if given["output"]:
-        Table(Location(spark, given["output"], storage_options)).write(result)
+        result.write.options(**storage_options).parquet(given["output"], mode="errorifexists")
     else:
         result.printSchema()
         result.show(given["show"], truncate=60)
@@ -86,7 +84,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    command.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     pairs = {"type": lambda text: text.partition("=")[::2], "action": "append", "default": [], "metavar": "KEY=VALUE"}
@@ -103,6 +101,8 @@ def _parsing(kind: Any) -> dict[str, Any]:
     """How to read a setting of the given type."""
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
+    if isinstance(kind, UnionType):
+        return _parsing(get_args(kind)[0])
     if get_origin(kind) is Sequence:
         return {"nargs": "+", **_parsing(get_args(kind)[0])}
     return {"type": date.fromisoformat if kind is date else kind}

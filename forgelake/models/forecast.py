@@ -22,10 +22,12 @@ def forecast_week(timed_events: DataFrame, cutoff: date) -> DataFrame:
     """For each type seen before ``cutoff`` and each hour of the week from then: the ``forecast`` and what happened.
 
     The forecast is the type's usual volume in that hour of a working day or weekend day over the last four weeks.
-    Floods and outages are clipped first, and rare types borrow the rhythm of the whole site.
+    Floods and outages are clipped first, rare types borrow the rhythm of the whole site, and the result is scaled
+    to the type's level in the last of those weeks.
     """
     hours = _hourly_grid(timed_events, cutoff)
-    volume, per_slot = F.col("volume"), Window.partitionBy("event_type", *_SLOT)
+    volume = F.col("volume")
+    per_type, per_slot = Window.partitionBy("event_type"), Window.partitionBy("event_type", *_SLOT)
 
     # A day on which nothing at all arrived is missing from the feed rather than quiet.
     is_history = (F.col("offset") < 0) & (F.sum(volume).over(Window.partitionBy("day")) > 0)
@@ -35,8 +37,14 @@ def forecast_week(timed_events: DataFrame, cutoff: date) -> DataFrame:
     clipped = F.when(F.col("past").isNotNull(), F.greatest(typical - leeway, F.least(typical + leeway, "past")))
     hours = hours.withColumns({"own": F.avg(clipped).over(per_slot), "days": F.count("past").over(per_slot)})
 
+    def in_last_week(amount: Column) -> Column:
+        is_recent = F.col("past").isNotNull() & (F.col("offset") >= -HORIZON_HOURS)
+        return F.sum(F.when(is_recent, amount).otherwise(0)).over(per_type) + _PRIOR_EVENTS
+
+    hours = hours.withColumn("growth", in_last_week(clipped) / in_last_week(F.col("own")))
+
     # Only the coming week's rows remain, so each window below spans one week or one hour's types.
-    week = hours.where(F.col("offset") >= 0).withColumn("level", F.sum("own").over(Window.partitionBy("event_type")))
+    week = hours.where(F.col("offset") >= 0).withColumn("level", F.sum("own").over(per_type))
     same_hour = Window.partitionBy("offset")
     pooled = F.try_divide(F.sum("own").over(same_hour) * F.col("level"), F.sum("level").over(same_hour))
     correction = (F.col("own") * F.col("days") + _PRIOR_EVENTS) / (pooled * F.col("days") + _PRIOR_EVENTS)
@@ -45,7 +53,7 @@ def forecast_week(timed_events: DataFrame, cutoff: date) -> DataFrame:
         at_hour(F.lit(cutoff), F.col("offset")).alias("hour_start"),
         volume.alias("actual"),
         "week_before",
-        F.round(F.coalesce(pooled * correction, F.lit(0.0)), 6).alias("forecast"),
+        F.round(F.coalesce(pooled * correction * F.col("growth"), F.lit(0.0)), 6).alias("forecast"),
     )
 
 

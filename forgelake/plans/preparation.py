@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from forgelake.bronze import downloads, ingestion, inventory
 from forgelake.bronze.archives import inspect_downloads
 from forgelake.sources.event_files import parse_events, read_numbered_lines
-from forgelake.sources.inputs import input_location, read_input
+from forgelake.sources.inputs import input_location, input_path, read_input
 from forgelake.sources.lake import Lake
 from forgelake.sources.listing import list_files
-from forgelake.sources.tables import Table
 
 
 def download_archives(
@@ -43,13 +42,24 @@ def download_archives(
 
 
 def load_bronze(
-    spark: SparkSession, data_dir: str, lake: Lake, pattern: str = "*.json", incoming: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake,
+    pattern: str = "*.json",
+    incoming: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Parse the matching bronze files into the table of raw events, or into that of the incoming load."""
     events = parse_events(read_numbered_lines(lake.bronze, [pattern])).withColumnRenamed("file_name", "source_file")
-    return Table(input_location(spark, data_dir, "incoming_events" if incoming else "raw_events")).write(events)
+    return _store(events, data_dir, "incoming_events" if incoming else "raw_events", replace)
 
 
-def list_storage(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
+def list_storage(spark: SparkSession, data_dir: str, lake: Lake, replace: bool = False) -> DataFrame:
     """Store a listing of all files in the lake, for the inventory jobs."""
-    return Table(input_location(spark, data_dir, "blob_listing")).write(list_files(lake.root))
+    return _store(list_files(lake.root), data_dir, "blob_listing", replace)
+
+
+def _store(rows: DataFrame, data_dir: str, table: str, replace: bool) -> DataFrame:
+    """An existing input table may be someone's only copy, so it is replaced only on request."""
+    rows.write.parquet(input_path(data_dir, table), mode="overwrite" if replace else "errorifexists")
+    return read_input(rows.sparkSession, data_dir, table)

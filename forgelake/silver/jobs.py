@@ -149,7 +149,7 @@ def dim_actor_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """Upsert the incoming load into the running actor dimension, which is first built if the lake has none."""
     table = Table((lake or Lake.fresh(spark)).silver / "dim_actor_running")
     if not table.exists():
-        table.write(updates.describe_actors(load_timed_events(spark, data_dir)))
+        table.write(updates.describe_actors(load_timed_events(spark, data_dir, lake)))
     incoming = cleaning.with_instants(load_incoming_events(spark, data_dir))
     return updates.upsert_actors(table, updates.describe_actors(incoming))
 

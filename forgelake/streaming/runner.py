@@ -12,11 +12,14 @@ from forgelake.session import SHUFFLE_PARTITIONS, listing_settings, session_defa
 from forgelake.sources.locations import Location
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_SETTINGS = {
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored rows costs a read before every write and only feeds a metric.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -45,7 +48,9 @@ class Runner:
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         spark = self.checkpoint.spark
-        settings = {**_STATE_SETTINGS, **listing_settings(spark), SHUFFLE_PARTITIONS: str(task_count(spark))}
+        settings = {**listing_settings(spark), SHUFFLE_PARTITIONS: str(task_count(spark))}
+        if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+            settings.update(_ROCKSDB_SETTINGS)
         # A query keeps the settings that it was started with.
         with session_defaults(spark, {**settings, **self.checkpoint.options}):
             query = writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger).start()

@@ -16,7 +16,7 @@ def neighbours_of(edges):
 def steps_from(origin, neighbours):
     steps, queue = {origin: 0}, [origin]
     for node in queue:
-        for neighbour in neighbours[node] - steps.keys():
+        for neighbour in neighbours[node].difference(steps):
             steps[neighbour] = steps[node] + 1
             queue.append(neighbour)
     return steps

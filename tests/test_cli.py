@@ -1,13 +1,14 @@
 import gzip
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from forgelake import cli
 from forgelake.gold import sql
 from forgelake.sources.inputs import read_input
 from forgelake.sources.tables import Table
-from tests.samples import as_line, event
-from tests.support import assert_matches_sql, assert_rows
+from tests.samples import as_line, at, event
+from tests.support import assert_matches_sql, assert_rows, data_files
 
 
 @pytest.fixture(autouse=True)
@@ -30,32 +31,51 @@ def test_settings_are_parsed_and_the_result_can_be_written(spark, sample_dir, tm
     assert_rows(names, [("2025-03-01-0.json.gz",), ("2025-03-01-10.json.gz",)])
 
 
+def test_the_output_never_replaces_an_existing_folder(sample_dir, tmp_path):
+    (tmp_path / "keep.txt").write_text("mine")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        cli.main(["layer_summary", "--data", sample_dir, "--output", str(tmp_path)])
+    assert (tmp_path / "keep.txt").read_text() == "mine"
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(cli.all_jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_from_published_archives_to_reports_without_any_prepared_table(spark, lake, tmp_path):
-    site, data_dir = tmp_path / "site", str(tmp_path / "data")
+@pytest.fixture
+def run(spark, tmp_path, tmp_path_factory):
+    """Runs a command on a data folder that starts out empty, and returns its result."""
+
+    def run_job(job, *options):
+        output = str(tmp_path_factory.mktemp(job) / "result")
+        cli.main([job, "--data", str(tmp_path / "data"), "--output", output, *options])
+        return spark.read.parquet(output)
+
+    return run_job
+
+
+@pytest.fixture
+def publish_and_download(run, tmp_path):
+    """Publishes an archive in a folder that stands in for the site, and downloads hours 0 and 3 of its day."""
+    site = tmp_path / "site"
     site.mkdir()
 
-    def publish(hour, *lines):
-        (site / f"2025-01-01-{hour}.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    def publish(day, hour, *lines):
+        (site / f"{day}-{hour}.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+        options = f"--first-day {day} --last-day {day} --hours 0 3 --schemes file --connections 2".split()
+        return run("download_archives", "--base-url", site.as_uri(), *options)
 
-    def run(job, *options):
-        cli.main([job, "--data", data_dir, "--output", str(tmp_path / job), *options])
-        return spark.read.parquet(str(tmp_path / job))
+    return publish
 
-    def download():
-        period = "--first-day 2025-01-01 --last-day 2025-01-01 --hours 0 3".split()
-        return run("download_archives", "--base-url", site.as_uri(), "--schemes", "file", "--connections", "2", *period)
 
-    publish(0, as_line(event(id="1")), "not an event", as_line(event(id="2")))
-    assert_rows(download().select("archive"), [("2025-01-01-3.json.gz",)])
-    publish(3, as_line(event(id="2")))
-    assert_rows(download(), [])
-    assert [read_input(spark, data_dir, table).count() for table in ("download_manifest", "landing_archives")] == [2, 3]
+def test_from_published_archives_to_reports_without_a_prepared_table(spark, lake, tmp_path, run, publish_and_download):
+    outstanding = publish_and_download("2025-01-01", 0, as_line(event(id="1")), "not an event", as_line(event(id="2")))
+    assert_rows(outstanding.select("archive"), [("2025-01-01-3.json.gz",)])
+    assert_rows(publish_and_download("2025-01-01", 3, as_line(event(id="2"))), [])
+    assert read_input(spark, tmp_path / "data", "download_manifest").count() == 2
+    assert read_input(spark, tmp_path / "data", "landing_archives").count() == 3
 
     in_lake = ("--lake", lake.root.path)
     assert_rows(run("medallion_run", *in_lake).where("report = 'top_actors'"), [("top_actors", "ada", 2.0)])
@@ -66,3 +86,25 @@ def test_from_published_archives_to_reports_without_any_prepared_table(spark, la
     assert_rows(run("feed_gaps").select("missing_hours"), [(2,)])
     run("list_storage", *in_lake)
     assert_rows(run("bronze_summary").select("file_count"), [(2,)])
+
+
+def test_an_input_table_is_replaced_only_on_request(lake, run):
+    lake.create_layers()
+    run("list_storage", "--lake", lake.root.path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run("list_storage", "--lake", lake.root.path)
+    assert_rows(run("list_storage", "--lake", lake.root.path, "--replace"), [])
+
+
+def test_one_more_day_is_added_without_redoing_the_others(lake, run, publish_and_download):
+    in_lake = ("--lake", lake.root.path)
+    publish_and_download("2025-01-01", 0, as_line(event(at())))
+    run("medallion_run", *in_lake)
+    earlier = [data_files(layer).items() for layer in (lake.bronze, lake.silver)]
+
+    publish_and_download("2025-01-02", 0, as_line(event(at(days=1))), as_line(event(at(days=1))))
+    run("bronze_ingest", *in_lake, "--first-day", "2025-01-02")
+    run("load_bronze", *in_lake, "--pattern", "2025-01-02-*", "--incoming")
+    assert_rows(run("silver_merge", *in_lake).select("outcome"), [("kept",), ("inserted",), ("inserted",)])
+    assert_rows(run("gold_daily_refresh", *in_lake).selectExpr("day(fecha)", "total_eventos"), [(1, 1), (2, 2)])
+    assert all(files <= data_files(layer).items() for files, layer in zip(earlier, (lake.bronze, lake.silver)))

@@ -25,7 +25,8 @@ def test_components(spark, data_dir, spread_out):
     expected = []
     for group in groups_of(links(data_dir, "event_type = 'PushEvent'")):
         repos = [node_id for kind, node_id in group if kind == "repo"]
-        expected += [(*node, min(repos), len(group) - len(repos), len(repos)) for node in group]
+        summary = (min(repos), len(group) - len(repos), len(repos))
+        expected += [(*node, *summary) for node in group]
     assert_rows(jobs.collaboration_components(spark, data_dir), expected)
 
 
@@ -41,7 +42,8 @@ def test_author_identities(spark, data_dir, spread_out):
     edges = [(("email", email), ("name", name) if name else ("email", email)) for email, name, _ in commits]
     for group in groups_of(edges):
         emails = [value for kind, value in group if kind == "email"]
-        expected += [(email, min(emails), len(emails), commit_counts[email]) for email in emails]
+        identity = min(emails)
+        expected += [(email, identity, len(emails), commit_counts[email]) for email in emails]
     assert_rows(jobs.author_identities(spark, data_dir), expected)
 
 

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,6 +133,17 @@ def test_streamed_silver_holds_one_whole_copy_of_every_event(spark, lake, reques
     assert_rows(jobs.stream_silver_ingest(spark, data_dir, lake), rows)
 
 
+@pytest.mark.parametrize("job", [jobs.stream_silver_ingest, jobs.stream_fork_to_pull_request, jobs.stream_late_routing])
+def test_a_job_that_stopped_before_saving_its_last_batch_ends_with_the_same_rows(spark, lake, awkward_dir, job):
+    rows = rows_of(job(spark, awkward_dir, lake))
+    (commits,) = Path(lake.ops.path).glob("streams/*/checkpoint/commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for path in commits.iterdir():
+        if path.name.lstrip(".").partition(".")[0] == str(last):
+            path.unlink()
+    assert_rows(job(spark, awkward_dir, lake), rows)
+
+
 def test_a_job_takes_several_batches_and_a_second_run_changes_nothing(spark, lake, awkward_dir):
     settings = spark.conf.getAll
     jobs.stream_hourly_counts(spark, awkward_dir, lake)
