@@ -66,11 +66,6 @@ def hour_of_day(instant: Column) -> Column:
     return F.pmod(period_number(instant, HOUR), F.lit(24)).cast("int")
 
 
-def utc_date(instant: Column) -> Column:
-    """The instant's UTC calendar day."""
-    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
-
-
 def week_start(day: Column) -> Column:
     """The Monday of the day's week."""
     return F.date_sub(day, F.weekday(day))

@@ -27,6 +27,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def bronze_folder(spark: SparkSession, data_dir: str, lake: Lake) -> Location:
     """The lake's bronze folder. If there is a ``bronze_lines`` table, its lines are laid out there first."""
+    # With neither the table nor the folder, reading the table gives the clearer error.
     if input_location(spark, data_dir, "bronze_lines").exists() or not lake.bronze.exists():
         write_lines(read_input(spark, data_dir, "bronze_lines"), lake.bronze)
     return lake.bronze

@@ -52,7 +52,7 @@ def test_file_hours_are_unpadded(check):
 def test_days_hours_and_weeks_are_utc_and_work_before_1970(check):
     def parts(value):
         instant = times.parse_instant(value)
-        day = times.utc_date(instant)
+        day = times.spelled_date(value)
         return F.concat_ws(" ", day, times.hour_of_day(instant), times.week_start(day))
 
     expected = {"2025-01-06T00:10:00Z": "2025-01-06 0 2025-01-06", "1969-12-31T23:59:59Z": "1969-12-31 23 1969-12-29"}
