@@ -25,12 +25,16 @@ _COMMON_PARAMETERS = ("spark", "data_dir", "lake")
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of every package's ``jobs`` module, by name."""
-    return _public_functions(*(import_module(f"forgelake.{package}.jobs") for package in _PACKAGES))
+    return public_functions(*(import_module(f"forgelake.{package}.jobs") for package in _PACKAGES))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show its result or write it as Parquet."""
-    jobs = {**_public_functions(preparation), **all_jobs()}
+    """Run one job of the event lake."""
+    run_command({**public_functions(preparation), **all_jobs()}, arguments)
+
+
+def run_command(jobs: dict[str, Job], arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and show its result or write it as Parquet."""
     given = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("forgelake").setLevel(logging.INFO)
@@ -49,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=60)
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Job]:
+def public_functions(*modules: ModuleType) -> dict[str, Job]:
+    """The functions that the modules define for others, by name."""
     return {
         name: member
         for module in modules
@@ -59,7 +64,7 @@ def _public_functions(*modules: ModuleType) -> dict[str, Job]:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="forgelake", description="Run a job of the event lake.")
+    parser = argparse.ArgumentParser(prog="forgelake", description="Run a job and show or store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))

@@ -36,16 +36,21 @@ def connect_through(links: DataFrame, node: str, via: str, block_size: int = EDG
     return links.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, block_size: int = EDGES_PER_BLOCK, edge_count: int | None = None
+) -> DataFrame:
     """``node`` and ``root`` for each node with an edge to another. Nodes share a root if they are connected.
 
     ``edges`` has two non-null columns of the same type. No task holds much more than ``block_size`` edges at a time.
+    Knowing the ``edge_count`` lets the first level fill its blocks as well, and fuller blocks mean fewer levels.
     """
     levels = []
     for level in count():
-        merges = snapshot(_contract(edges, level, block_size), open=F.count_if(F.col("root") != F.col("chosen")))
+        contracted = _contract(edges, level, block_size, edge_count)
+        merges = snapshot(contracted, open=F.count_if(F.col("root") != F.col("chosen")))
         levels.append(merges.rows)
-        if merges.figures["open"] == 0:
+        edge_count = merges.figures["open"]
+        if edge_count == 0:
             break
         edges = merges.rows.select("root", "chosen").distinct()
 
@@ -59,7 +64,19 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     return labels
 
 
-def _contract(edges: DataFrame, level: int, block_size: int) -> DataFrame:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the numbers below ``size``, the least one that the edges connect it to."""
+    parent = np.arange(size)
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        apart = parent[left] != parent[right]
+        left, right = parent[left[apart]], parent[right[apart]]
+    return parent
+
+
+def _contract(edges: DataFrame, level: int, block_size: int, edge_count: int | None) -> DataFrame:
     """Each node with the ``root`` that it got in each block that saw it, and the one root ``chosen`` among those."""
     edges = edges.toDF("node", "root")
     ends = [F.struct(F.xxhash64(name, F.lit(level)).alias("rank"), F.col(name).alias("id")) for name in edges.columns]
@@ -71,8 +88,10 @@ def _contract(edges: DataFrame, level: int, block_size: int) -> DataFrame:
         .select("high.id", "low.id", "high.rank", "low.rank")
         .toDF("high", "low", "high_rank", "low_rank")
         .hint("rebalance", "high")
-        .sortWithinPartitions("high_rank", "low_rank")
     )
+    if edge_count is not None:
+        gathered = gathered.coalesce(edge_count // block_size + 1)
+    gathered = gathered.sortWithinPartitions("high_rank", "low_rank")
     # A node has at most one row per block here, however many edges it had.
     per_node = Window.partitionBy("node").orderBy("root").rowsBetween(Window.unboundedPreceding, 0)
     return map_batches(gathered, partial(_local_roots, block_size), edges.schema).withColumns(
@@ -89,19 +108,7 @@ def _local_roots(block_size: int, batches: Batches) -> Batches:
         by_rank = np.argsort(ranks)
         high, low = np.split(np.argsort(by_rank)[codes], 2)
         nodes = nodes.take(by_rank)
-        yield pa.record_batch([nodes, nodes.take(_least_connected(len(nodes), high, low))], ["node", "root"])
-
-
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the numbers below ``size``, the least one that the edges connect it to."""
-    parent = np.arange(size)
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
-    return parent
+        yield pa.record_batch([nodes, nodes.take(least_connected(len(nodes), high, low))], ["node", "root"])
 
 
 def _blocks(batches: Batches, block_size: int) -> Iterator[pa.Table]:

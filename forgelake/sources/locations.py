@@ -86,10 +86,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Replace the content of a small bookkeeping file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Replace the content of a small file."""
         file_system, path = self.hadoop()
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
