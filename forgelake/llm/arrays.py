@@ -2,19 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-
-def blocks_of(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
-    """Consecutive rows with about ``block_bytes`` of text. A block exceeds that by one text at most."""
-    sizes = pc.binary_length(texts).to_numpy()
-    block = (np.cumsum(sizes) - sizes) // block_bytes
-    starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -48,6 +37,12 @@ def join_lists(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put back in order the results for values that a mask had divided in two."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def places_within(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2 and so on within each of consecutive stretches of these lengths."""
     bounds = bounds_of(lengths)

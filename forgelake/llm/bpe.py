@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgelake.llm.arrays import blocks_of, bytes_of, cut_at, join_lists
+from forgelake.llm.arrays import bytes_of, cut_at, interleave, join_lists
 from forgelake.llm.expressions import text_of
 from forgelake.llm.lexicon import Lexicon, compile_lexicon
+from forgelake.llm.memory import BATCH_BYTES, blocks_of, limit_batches
 from forgelake.llm.vocabulary import Vocabulary
 from forgelake.operators.tasks import Batches, map_batches
 from forgelake.sources.scratch import WorkFolder, shared_folder
@@ -28,7 +29,7 @@ LEXICON_WORDS = 100_000
 
 _ID_BYTES = 4
 _LONGEST_LEXICON_WORD = 64
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = BATCH_BYTES // 2
 _WORD_COUNTS = pa.schema([("word", pa.string()), ("count", pa.int64())])
 
 
@@ -47,6 +48,7 @@ def build_encoder(
 
     Nothing more than those is collected. The encoder gives the right ids for any text, not just for these.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(text_of(text_column).alias("text"))
     frequent = (
         map_batches(texts, partial(_count_words, vocabulary), _WORD_COUNTS)
@@ -82,6 +84,7 @@ def encode(
     is added, but one that a text spells out gets its id. Null and empty texts have no ids. Every row is encoded,
     repeated ones too, and no rows give none.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     added = f"token_ids {'binary' if packed else 'array<int>'}{', decoded string' if round_trip else ''}"
     schema = StructType([texts.schema["id"], *StructType.fromDDL(added)])
@@ -128,19 +131,17 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> p
     words = chunk_words.values.dictionary_encode()
 
     is_known, known_ids = lexicon.look_up(words.dictionary)
-    word_ids = pa.concat_arrays([known_ids, vocabulary.merge(words.dictionary.filter(~is_known))])
-    place = np.where(is_known, np.cumsum(is_known), len(known_ids) + np.cumsum(~is_known)) - 1
+    word_ids = interleave(is_known, known_ids, vocabulary.merge(words.dictionary.filter(~is_known)))
 
-    chunk_ids = join_lists(word_ids.take(place[words.indices.to_numpy()]), chunk_words.offsets)
+    chunk_ids = join_lists(word_ids.take(words.indices), chunk_words.offsets)
     return join_lists(chunk_ids.take(chunks.indices), text_bounds)
 
 
 def _count_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for batch in batches:
-        blocks = (batch["text"][rows] for rows in blocks_of(batch["text"], _BLOCK_BYTES))
-        chunks = pa.chunked_array([vocabulary.chunks(texts)[0] for texts in blocks], pa.large_binary())
-        distinct, uses = chunks.value_counts().flatten()
-        words = vocabulary.words(distinct)
-        counts = pa.table([words.values, uses.take(words.value_parent_indices())], _WORD_COUNTS)
-        totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
-        yield from totals.rename_columns(_WORD_COUNTS.names).to_batches()
+        for rows in blocks_of(batch["text"], BATCH_BYTES):
+            chunks, uses = vocabulary.chunks(batch["text"][rows])[0].value_counts().flatten()
+            words = vocabulary.words(chunks)
+            counts = pa.table([words.values, uses.take(words.value_parent_indices())], _WORD_COUNTS)
+            totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
+            yield from totals.rename_columns(_WORD_COUNTS.names).to_batches()

@@ -13,11 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import blocks_of, bounds_of
+from forgelake.llm.arrays import bounds_of
 from forgelake.llm.expressions import text_of
+from forgelake.llm.memory import blocks_of, limit_batches
 from forgelake.llm.scripts import SCRIPT_COUNT, Words, script_table
 from forgelake.llm.viterbi import best_labels
 from forgelake.operators.tasks import Batches, map_batches
@@ -63,6 +64,7 @@ def fit_languages(
 
     Rows without a label or a letter teach nothing, and without any others the model knows no language.
     """
+    limit_batches(labelled.sparkSession)
     label = F.col("label")
     rows = labelled.select(id_column, text_column, F.col(label_column).cast("string")).toDF("id", "text", "label")
     sizes = rows.where(label.isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LANGUAGES + 1)
@@ -93,6 +95,7 @@ def language_of(text: Column | str, model: LanguageModel, switch_penalty: float
     no language writes are 'und'; a text of nothing else gets the most labelled language with score 0. A text that is
     null or has no letter is 'und' with score 0, and so is every text if the model knows no language.
     """
+    limit_batches(SparkSession.active())
     predict = partial(_predict, model, round(switch_penalty * _STEPS_PER_NAT))
     # The scores of a block take memory in proportion to the number of languages.
     block_bytes = _BLOCK_BYTES * 16 // max(len(model.languages), 16)

@@ -19,11 +19,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forgelake.llm.arrays import places_within
+from forgelake.llm.memory import limit_batches
 from forgelake.llm.neighbours import grouped_nodes, in_tiles
 from forgelake.llm.survivors import one_per_group
 from forgelake.operators.components import least_connected
@@ -58,6 +59,7 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     Words lie between ASCII white space, and A to Z are lower-cased. A shorter text is one shingle. A text that is null
     or has no word gets 0.
     """
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from forgelake.llm.arrays import blocks_of, code_points_of, cut_at, places_within
+from forgelake.llm.arrays import code_points_of, cut_at, places_within
 from forgelake.llm.expressions import text_of
+from forgelake.llm.memory import blocks_of, limit_batches
 from forgelake.operators.tasks import Batches, map_batches
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
@@ -52,6 +53,7 @@ def remove_repeats(
     Offsets refer to the original text. A text without repeats is returned as it is, null included. Rows that are equal
     in id, rank and text are one document and each get its result. No rows give none.
     """
+    limit_batches(documents.sparkSession)
     ranking = [F.col(rank_column).alias("rank")] if rank_column else []
     # The version tells apart different texts that share an id.
     texts = documents.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Any
 
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from forgelake.llm.arrays import bounds_of, bytes_of, cut_at
+from forgelake.llm.arrays import bounds_of, bytes_of, cut_at, interleave
 
 # The words of a byte-level pre-tokenizer that brings no pattern of its own.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -30,6 +30,7 @@ _SPACE_BYTES = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # Bytes that stand for themselves in a byte-level token. The others follow in order from code point 256.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SHORT_WORD_BYTES = 48
+_CHUNKS_AT_ONCE = 1_000
 
 
 class Vocabulary:
@@ -77,12 +78,14 @@ class Vocabulary:
         """
         chunks = chunks.cast(pa.large_string())
         odd = "|".join([f"[^{_SETTLED}]", *map(regex.escape, self.special_ids)])
-        needs_care = pc.match_substring_regex(chunks, odd).to_numpy(zero_copy_only=False).tolist()
+        needs_care = pc.match_substring_regex(chunks, odd).to_numpy(zero_copy_only=False)
         find, careful = regex.compile(self._pattern).findall, self._careful_splitter()
         fold = str.lower if self._lowers else str
-        rows = zip(chunks.to_numpy(zero_copy_only=False), needs_care)
-        words = (careful(chunk) if is_odd else find(fold(chunk)) for chunk, is_odd in rows)
-        return pa.array(words, pa.list_(pa.string()))
+        return interleave(
+            needs_care,
+            _split_each(chunks.filter(needs_care), lambda texts: map(careful, texts)),
+            _split_each(chunks.filter(~needs_care), lambda texts: map(find, map(fold, texts))),
+        )
 
     def merge(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids, by merging its lowest-ranked pair, the leftmost on a tie, until none is left."""
@@ -176,6 +179,13 @@ class Vocabulary:
         return [symbol for symbol in symbols if symbol >= 0]
 
 
+def _split_each(chunks: pa.Array, split: Callable[[Iterable[str]], Iterable[list[str]]]) -> pa.ListArray:
+    """Split a few chunks at a time, since words take ten times the memory as Python objects."""
+    portions = (chunks.slice(start, _CHUNKS_AT_ONCE) for start in range(0, len(chunks) + 1, _CHUNKS_AT_ONCE))
+    texts = (portion.to_numpy(zero_copy_only=False) for portion in portions)
+    return pa.concat_arrays([pa.array(split(portion), pa.list_(pa.string())) for portion in texts])
+
+
 def _word_rules(definition: dict[str, Any]) -> tuple[str, bool]:
     """The pattern of a word and whether text is lower-cased first, once the file is known to need nothing else."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
