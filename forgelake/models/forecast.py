@@ -9,37 +9,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import at_hour, hour_of_day
+from forgelake.sources.scratch import snapshot
 
 HORIZON_HOURS = 168
-LOOKBACK_HOURS = 4 * HORIZON_HOURS
+HALF_LIFE_DAYS = 28.0
 
 # A type's own rhythm outweighs that of the whole site once it has this many events in a slot.
 _PRIOR_EVENTS = 50
 _SLOT = ("is_weekend", "hour_of_day")
 
 
-def forecast_week(timed_events: DataFrame, cutoff: date) -> DataFrame:
+def forecast_week(timed_events: DataFrame, cutoff: date, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """For each type seen before ``cutoff`` and each hour of the week from then: the ``forecast`` and what happened.
 
-    The forecast is the type's usual volume in that hour of a working day or weekend day over the last four weeks.
-    Floods and outages are clipped first, rare types borrow the rhythm of the whole site, and the result is scaled
-    to the type's level in the last of those weeks.
+    The forecast is the type's usual volume in that hour of a working day or weekend day. Every earlier day with
+    events counts, half as much for each ``half_life_days`` of its age. Floods and outages are clipped first, rare
+    types borrow the rhythm of the whole site, and the result is scaled to the type's level in the last week.
     """
     hours = _hourly_grid(timed_events, cutoff)
     volume = F.col("volume")
     per_type, per_slot = Window.partitionBy("event_type"), Window.partitionBy("event_type", *_SLOT)
 
-    # A day on which nothing at all arrived is missing from the feed rather than quiet.
-    is_history = (F.col("offset") < 0) & (F.sum(volume).over(Window.partitionBy("day")) > 0)
-    hours = hours.withColumn("past", F.when(is_history, volume)).withColumn("typical", F.median("past").over(per_slot))
+    # A day with far fewer events than usual holds misdated strays or a broken feed, and says little about either.
+    is_history, day_volume, weight = F.col("offset") < 0, F.col("day_volume"), F.col("weight")
+    hours = hours.withColumn("past", F.when(is_history, volume))
+    hours = hours.withColumn("day_volume", F.sum("past").over(Window.partitionBy("day")).cast("double"))
+    usual = F.sum(day_volume**2).over(per_type) / F.sum(day_volume).over(per_type)
+    recency = F.pow(0.5, F.datediff(F.max(F.when(is_history, F.col("day"))).over(per_type), "day") / half_life_days)
+    hours = hours.withColumn("weight", F.when(is_history, recency * F.least(2 * day_volume / usual, F.lit(1.0)) ** 2))
+    votes = F.coalesce(F.ceil(weight * 1_000), F.lit(0))
+    hours = hours.withColumn("typical", F.percentile("past", 0.5, votes).over(per_slot))
     typical = F.col("typical")
+    days = F.sum(weight).over(per_slot)
     leeway = 3 * F.sqrt(typical + 1) + typical / 5
     clipped = F.when(F.col("past").isNotNull(), F.greatest(typical - leeway, F.least(typical + leeway, "past")))
-    hours = hours.withColumns({"own": F.avg(clipped).over(per_slot), "days": F.count("past").over(per_slot)})
+    hours = hours.withColumns({"own": F.try_divide(F.sum(weight * clipped).over(per_slot), days), "days": days})
 
     def in_last_week(amount: Column) -> Column:
         is_recent = F.col("past").isNotNull() & (F.col("offset") >= -HORIZON_HOURS)
-        return F.sum(F.when(is_recent, amount).otherwise(0)).over(per_type) + _PRIOR_EVENTS
+        return F.sum(F.when(is_recent, weight * amount).otherwise(0)).over(per_type) + _PRIOR_EVENTS
 
     hours = hours.withColumn("growth", in_last_week(clipped) / in_last_week(F.col("own")))
 
@@ -67,14 +75,14 @@ def forecast_errors(forecast: DataFrame) -> dict[str, Any]:
 
 
 def _hourly_grid(timed_events: DataFrame, cutoff: date) -> DataFrame:
-    """The ``volume`` of each known type in each hour of the five weeks, by its ``offset`` in hours from the cutoff."""
+    """The ``volume`` of each known type in each hour of the coming week and of each earlier day with events."""
     offset = 24 * F.datediff("event_date", F.lit(cutoff)) + hour_of_day(F.col("event_at"))
-    # Older events only tell that their type exists, so they share one entry.
+    relevant = timed_events.where(F.col("event_type").isNotNull() & (offset < HORIZON_HOURS))
+    # The calendar bounds both the set of days and a type's map of hours.
+    day_offset = F.floor(F.col("offset") / 24).cast("int")
+    counted = snapshot(relevant.groupBy("event_type", offset.alias("offset")).count(), days=F.collect_set(day_offset))
     per_type = (
-        timed_events.where(F.col("event_type").isNotNull() & (offset < HORIZON_HOURS))
-        .groupBy("event_type", F.greatest(offset, F.lit(-LOOKBACK_HOURS - 1)).alias("offset"))
-        .count()
-        .groupBy("event_type")
+        counted.rows.groupBy("event_type")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("volumes"),
             F.min("offset").alias("earliest"),
@@ -85,8 +93,9 @@ def _hourly_grid(timed_events: DataFrame, cutoff: date) -> DataFrame:
     def volume_at(hours_earlier: int) -> Column:
         return F.coalesce(F.try_element_at("volumes", F.col("offset") - hours_earlier), F.lit(0))
 
-    day = F.date_add(F.lit(cutoff), F.floor(F.col("offset") / 24).cast("int"))
-    all_offsets = F.sequence(F.lit(-LOOKBACK_HOURS), F.lit(HORIZON_HOURS - 1))
+    day = F.date_add(F.lit(cutoff), day_offset)
+    days = F.lit(sorted({*counted.figures["days"], *range(HORIZON_HOURS // 24)}))
+    all_offsets = F.flatten(F.transform(days, lambda number: F.sequence(24 * number, 24 * number + 23)))
     return per_type.withColumn("offset", F.explode(all_offsets)).select(
         "event_type",
         "offset",

@@ -81,11 +81,15 @@ def actor_segments(
 
 
 def hourly_volume_forecast(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: date = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    cutoff: date = HOLDOUT_START,
+    half_life_days: float = forecast.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast the hourly event volume per type for the week from the cutoff, for capacity planning."""
     lake = lake or Lake.fresh(spark)
-    week = forecast.forecast_week(load_timed_events(spark, data_dir, lake, "event_type"), cutoff)
+    week = forecast.forecast_week(load_timed_events(spark, data_dir, lake, "event_type"), cutoff, half_life_days)
     stored = Table(lake.gold / "hourly_volume_forecast").write(week)
     lake.report("hourly_volume_forecast", forecast.forecast_errors(stored))
     return stored
@@ -97,14 +101,13 @@ def commit_message_topics(
     """Learn topics from commit messages and describe what each repository mainly works on."""
     lake = lake or Lake.fresh(spark)
     counts = materialize(topics.word_counts(load_events(spark, data_dir, lake)))
-    vocabulary = topics.vocabulary_of(counts)
-    if not vocabulary:
+    if counts.isEmpty():
         return spark.createDataFrame([], topics.REPO_TOPIC)
-    documents = topics.documents_of(counts, vocabulary)
-    model = topics.train_topics(documents, vocabulary, count)
+    documents = topics.documents_of(counts)
+    model = topics.train_topics(documents, count)
     scoring.save_model(model, lake.models / "commit_topics")
 
-    described = Table(lake.gold / "commit_topics").write(topics.describe_topics(model))
+    described = Table(lake.gold / "commit_topics").write(topics.describe_topics(model, counts))
     assigned = topics.repo_topics(documents, model)
     # An inner join would add a filter on the topic, and so run the inference twice.
     with_terms = assigned.join(described, "topic", "left").select(*assigned.columns, "topic_terms")

@@ -1,4 +1,7 @@
-"""Topics of commit messages, by latent Dirichlet allocation with each repository as one document."""
+"""Topics of commit messages, by latent Dirichlet allocation with each repository as one document.
+
+Words are hashed into a fixed number of slots, so every word counts and no vocabulary is ever collected.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +12,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.ranking import top_per_key
+from forgelake.operators.ranking import first_per_key, top_per_key
 from forgelake.session import task_count
 from forgelake.sources.schemas import PUSH
 from forgelake.sources.scratch import materialize
 
 TOPICS = 10
-VOCABULARY_SIZE = 20_000
+WORD_SLOTS = 1 << 15
 TERMS_PER_TOPIC = 8
 
 REPO_TOPIC = "repo_id bigint, word_count bigint, topic int, topic_share double, topic_terms string"
 
 _WORD = r"\p{L}[\p{L}\p{M}\p{N}]+"
 
-# Training is online (Hoffman, Blei and Bach, 2010): it takes this many steps, each on a batch of documents.
+# Training is variational (Hoffman, Blei and Bach, 2010). Each step draws as many documents as the corpus has.
 _STEPS = 15
-_MIN_BATCH_DOCUMENTS = 1_000
+
+_SLOT = f"CAST(pmod(xxhash64(word), {WORD_SLOTS}) AS string)"
 
 
 def word_counts(events: DataFrame) -> DataFrame:
@@ -43,49 +47,48 @@ def word_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary_of(counts: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The words that the most repositories use."""
-    commonest = counts.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return [row.word for row in commonest.collect()]
-
-
-def documents_of(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A stored bag of known words per repository, spread evenly because inference costs far more than reading.
+def documents_of(counts: DataFrame) -> DataFrame:
+    """A stored bag of hashed words per repository, spread evenly because inference costs far more than reading.
 
     Counts enter by their logarithm. That keeps one huge repository from claiming all topics, and bounds a bag by a
-    small multiple of the vocabulary.
+    small multiple of the number of slots.
     """
-    spark = counts.sparkSession
-    known = spark.range(1, numPartitions=1).select(F.explode(_as_array(vocabulary)).alias("word"))
-    repeated = F.array_repeat("word", (1 + F.floor(F.log2("commits"))).cast("int"))
+    repeated = F.array_repeat("slot", (1 + F.floor(F.log2("commits"))).cast("int"))
     bags = (
-        counts.join(F.broadcast(known), "word")
+        counts.groupBy("repo_id", F.expr(_SLOT).alias("slot"))
+        .agg(F.sum("commits").alias("commits"))
         .groupBy("repo_id")
-        .agg(F.sum("commits").alias("word_count"), F.flatten(F.collect_list(repeated)).alias("words"))
+        .agg(F.sum("commits").alias("word_count"), F.flatten(F.collect_list(repeated)).alias("slots"))
     )
-    return materialize(bags).repartition(task_count(spark), "repo_id").sortWithinPartitions("repo_id")
+    return materialize(bags).repartition(task_count(counts.sparkSession), "repo_id").sortWithinPartitions("repo_id")
 
 
-def train_topics(documents: DataFrame, vocabulary: list[str], topics: int = TOPICS) -> PipelineModel:
-    """Learn the topics. The batches add up to the size of the corpus, or to a multiple of it if that is small."""
-    batch_share = min(1.0, max(1 / _STEPS, _MIN_BATCH_DOCUMENTS / documents.count()))
+def train_topics(documents: DataFrame, topics: int = TOPICS) -> PipelineModel:
+    """Learn the topics from all documents, in the same way at every size."""
+    # Empty slots are left out, because their share of the prior would outweigh a small corpus.
+    used = sorted(row[0] for row in documents.select(F.explode("slots")).distinct().collect())
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features"),
+        CountVectorizerModel.from_vocabulary(used, inputCol="slots", outputCol="features"),
         # Batches are large, so each may move the topics a long way.
-        LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, learningDecay=0.1, seed=1),
+        LDA(k=topics, maxIter=_STEPS, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=1),
     ]
     return Pipeline(stages=stages).fit(documents)
 
 
-def describe_topics(model: PipelineModel, terms: int = TERMS_PER_TOPIC) -> DataFrame:
-    """Each ``topic`` with its ``topic_terms``: the words that are frequent in it and rare in the others."""
-    vocabulary, allocation = model.stages[0].vocabulary, model.stages[1]
+def describe_topics(model: PipelineModel, counts: DataFrame, terms: int = TERMS_PER_TOPIC) -> DataFrame:
+    """Each ``topic`` with its ``topic_terms``: the words that are frequent in it and rare in the others.
+
+    A slot is named after the one of its words that the most repositories use.
+    """
+    slots, allocation = model.stages[0].vocabulary, model.stages[1]
+    words = counts.groupBy("word").count().withColumn("slot", F.expr(_SLOT))
     weight = F.col("weight")
-    relevance = weight * weight / F.sum(weight).over(Window.partitionBy("index"))
     weights = (
-        allocation.describeTopics(len(vocabulary))
+        allocation.describeTopics(len(slots))
         .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight"))
-        .select("topic", F.get(_as_array(vocabulary), "index").alias("word"), relevance.alias("relevance"))
+        .withColumn("slot", F.get(_as_array(slots), "index"))
+        .join(first_per_key(words, ["slot"], [F.desc("count"), "word"]), "slot")
+        .withColumn("relevance", weight * weight / F.sum(weight).over(Window.partitionBy("slot")))
     )
     best = top_per_key(weights, ["topic"], [F.desc("relevance"), "word"], terms)
     in_order = F.array_sort(F.collect_list(F.struct("rank", "word")))["word"]
@@ -107,6 +110,6 @@ def repo_topics(documents: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def _as_array(words: list[str]) -> Column:
-    """One literal text is much quicker to send and to plan than thousands of literal words."""
-    return F.split(F.lit(" ".join(words)), " ")
+def _as_array(slots: list[str]) -> Column:
+    """One literal text is much quicker to send and to plan than thousands of literals."""
+    return F.split(F.lit(" ".join(slots)), " ")
