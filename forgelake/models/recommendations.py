@@ -19,9 +19,11 @@ from forgelake.functions.text import owner_of
 from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import top_per_key
 from forgelake.operators.sequences import in_chunks, with_running_total
+from forgelake.session import task_count
 from forgelake.sources.scratch import materialize, snapshot
 
 LIST_SIZE = 10
+PLACES_PER_BLOCK = 1_000
 
 # No owner has a slash in its name.
 _SITE_SHELF = "/"
@@ -94,15 +96,23 @@ class Recommender:
         owner_weight = self.loyalty * F.col("events") / F.col("all_events") / F.col("shelf_fans")
         weight_per_fan = F.when(_on_site(), 0.0).otherwise(owner_weight) + (1 - self.loyalty) / self._link_count
         # However many of a shelf's repositories the actor has touched, this many places hold enough others.
-        places = F.sequence(F.lit(1), F.least(F.col("touched") + self.size, "length"))
-        wanted = (
+        depth = F.least(F.col("touched") + self.size, "length")
+        # An actor who has touched a great many needs as many places, so they are dealt out to tasks in blocks.
+        blocks = (
             lookup(visits, shelves, ["shelf"])
             .where(F.col("touched") < F.col("length"))
             .join(totals, "actor_id")
-            .select("actor_id", "shelf", weight_per_fan.alias("weight"), F.explode(places).alias("place"))
+            .select("actor_id", "shelf", weight_per_fan.alias("weight"), depth.alias("depth"))
+            .withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_BLOCK))))
+            .repartition(task_count(visits.sparkSession), "actor_id", "shelf", "first")
         )
+        places = F.sequence("first", F.least(F.col("first") + PLACES_PER_BLOCK - 1, "depth"))
+        wanted, offered = blocks.withColumn("place", F.explode(places)), materialize(_with_places(placed))
+        # Everyone wants the first block of the site's shelf. It has a fixed size, so it goes to them.
+        at_front, slot = _on_site() & (F.col("place") <= PLACES_PER_BLOCK), ["shelf", "place"]
         return (
-            wanted.join(materialize(_with_places(placed)), ["shelf", "place"])
+            wanted.join(F.broadcast(offered.where(at_front)), slot)
+            .union(wanted.where(~at_front).join(offered, slot))
             .groupBy(*_PAIR)
             .agg(F.max(F.col("weight") * F.col("fans")).alias("probability"), F.max("fans").alias("fans"))
             .join(self._links, _PAIR, "left_anti")

@@ -119,7 +119,8 @@ def test_recommendations_are_new_to_the_actor_and_beat_popularity(spark, lake, l
     assert (report["tested_actors"], report["hits"], report["popularity_hits"]) == (len(adopted), hits, baseline)
 
 
-def test_an_actor_who_touched_nearly_everything_gets_what_is_left(spark, spread_out):
+def test_an_actor_who_touched_nearly_everything_gets_what_is_left(spark, spread_out, monkeypatch):
+    monkeypatch.setattr("forgelake.models.recommendations.PLACES_PER_BLOCK", 7)
     history = [event(at(), PUSH, 1, repo, name=f"org/{repo}") for repo in range(60)]
     history += [event(at(), PUSH, 2, repo, name=name) for repo, name in [(60, None), (61, "org/61")]]
     recommended = Recommender(timed_frame(spark, history)).recommend()
@@ -199,3 +200,17 @@ def test_topics_separate_repositories_that_work_on_different_things(spark, lake,
     for row in rows:
         assert set(row.topic_terms.split()[:4]) == set(themes[row.repo_id % 2]) and row.topic_share > 0.8
     assert scoring.load_model(lake.models / "commit_topics").stages
+
+
+def test_every_repository_and_word_counts_however_many_words_there_are(spark, tmp_path):
+    messages = [" ".join(f"w{repo}x{number}" for number in range(100)) for repo in range(300)]
+    pushes = [event(repo=repo, commits=[commit("a", message=message)]) for repo, message in enumerate(messages)]
+    result = jobs.commit_message_topics(spark, write_tables(tmp_path, raw_events=pushes), count=2)
+    assert_rows(result.dropna().select("repo_id", "word_count"), [(repo, 100) for repo in range(300)])
+
+
+def test_a_history_that_ended_months_ago_still_gives_its_rhythm(spark, tmp_path):
+    events = [event(at(3_600 * 9 + number, days=-day)) for day in range(30, 44) for number in range(20)]
+    week = jobs.hourly_volume_forecast(spark, write_tables(tmp_path, raw_events=[*events, event(at(days=-20_000))]))
+    for hour, forecast in rows_of(week.select("hour_start", "forecast")):
+        assert forecast == pytest.approx(20 * (hour.hour == 9), abs=0.01)
