@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gzip
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.checksums import checksum
 from forgelake.functions.times import leading_date
-from forgelake.sources.event_files import read_lines
+from forgelake.operators.tasks import Batches, map_batches
+from forgelake.sources.event_files import read_exact_lines
 from forgelake.sources.lake import ValidationError
 from forgelake.sources.locations import Location
 from forgelake.sources.scratch import materialize
@@ -16,6 +20,8 @@ from forgelake.sources.scratch import materialize
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 _MEASURES = ("line_count", "size_bytes", "checksum")
+_STORED_LINE = pa.schema([("file_path", pa.string()), ("line_text", pa.binary())])
+_BYTES_AT_ONCE = 1 << 20
 
 
 def compact(source: Location, target: Location, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -26,7 +32,7 @@ def compact(source: Location, target: Location, file_bytes: int = TARGET_FILE_BY
     """
     if target.overlaps(source):
         raise ValueError(f"The compacted files at {target.path} must lie apart from their source at {source.path}.")
-    lines = read_lines(source).withColumn("file_date", leading_date(F.col("file_name")))
+    lines = read_exact_lines(source).withColumn("file_date", leading_date(F.col("file_name")))
     per_file = lines.groupBy("file_name").agg(*_measures())
     originals = materialize(
         per_file.groupBy(leading_date(F.col("file_name")).alias("day")).agg(
@@ -47,9 +53,9 @@ def compact(source: Location, target: Location, file_bytes: int = TARGET_FILE_BY
     writer = target.writer(dealt).options(partitionOverwriteMode="static", maxRecordsPerFile=0)
     writer.mode("overwrite").partitionBy("file_date").text(target.path, compression="gzip")
 
-    stored = target.read("text", "line_text string", lineSep="\n", recursiveFileLookup="true")
+    stored = _unpacked_lines(target)
     found = (
-        stored.groupBy("_metadata.file_path")
+        stored.groupBy("file_path")
         .agg(*_measures())
         .groupBy(leading_date(F.substring_index("file_path", "/file_date=", -1)).alias("file_date"))
         .agg(*(F.sum(name).alias(name) for name in _MEASURES), F.count("*").alias("compacted_files"))
@@ -61,6 +67,20 @@ def compact(source: Location, target: Location, file_bytes: int = TARGET_FILE_BY
     return compared.select("file_date", "source_files", "line_count", "size_bytes", "compacted_files")
 
 
+def _unpacked_lines(folder: Location) -> DataFrame:
+    """``file_path`` and ``line_text`` of the gzip files in a folder. Spark's reader would skip a byte order mark."""
+    files = folder.read("binaryFile", recursiveFileLookup="true").select("path", "content")
+    return map_batches(files, _unpack, _STORED_LINE).withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _unpack(batches: Batches) -> Batches:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            with gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer()), mode="rb") as stream:
+                while lines := stream.readlines(_BYTES_AT_ONCE):
+                    yield pa.record_batch([[path] * len(lines), [line[:-1] for line in lines]], _STORED_LINE)
+
+
 def _measures() -> list[Column]:
     aggregates = (F.count("*"), F.sum(F.octet_length("line_text") + 1), checksum("line_text"))
     return [aggregate.alias(name) for aggregate, name in zip(aggregates, _MEASURES)]

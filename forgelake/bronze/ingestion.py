@@ -53,12 +53,13 @@ def archive_status(manifest: DataFrame, inspected: DataFrame) -> DataFrame:
 def ingest(manifest: DataFrame, landing: DataFrame, lake: Lake) -> DataFrame:
     """Unpack the last good download of every requested archive into bronze, going on past the failed ones.
 
-    Returns the log that is kept in ``ops/ingest_log``: one row per requested archive, with the reason for each
-    failure. Running it again, whether or not the last run finished, leads to the same files.
+    Returns the log that is kept in ``ops/ingest_log``: one row per requested archive, with the name it is
+    ``stored_as`` or the reason it failed. Running it again, finished or not, leads to the same files.
     """
     lake.create_layers()
     is_stored = F.col("status") == STORED
     bronze_name = F.when(is_stored, F.replace("archive", F.lit(".gz")))
+    stored_as = _storable(F.col("bronze_name"))
     with WorkFolder(lake.ops / "drafts") as drafts:
         status = archive_status(manifest, inspect_downloads(requested_downloads(manifest, landing), drafts.location))
         log = snapshot(
@@ -70,13 +71,13 @@ def ingest(manifest: DataFrame, landing: DataFrame, lake: Lake) -> DataFrame:
         # Should two archives unpack to one name, the later download wins.
         choices = (
             log.rows.where(is_stored)
-            .groupBy(_storable(F.col("bronze_name")).alias("stored_as"))
+            .groupBy(stored_as.alias("stored_as"))
             .agg(F.max_by("draft", "fetch_id").alias("draft"))
         )
         publish(choices, drafts.location, lake.bronze)
 
     lake.report("ingest", log.figures)
-    return Table(lake.ops / "ingest_log").write(log.rows.drop("draft"))
+    return Table(lake.ops / "ingest_log").write(log.rows.drop("draft").withColumn("stored_as", stored_as))
 
 
 def retry_list(status: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.bronze import compaction, ingestion, inventory, quarantine, verification
 from forgelake.bronze.archives import inspect_downloads
+from forgelake.bronze.evolving_table import EvolvingTable
 from forgelake.bronze.schema_discovery import discover_fields
-from forgelake.sources.event_files import read_events
+from forgelake.sources.event_files import read_events, read_matching
 from forgelake.sources.inputs import bronze_folder, bronze_lines, read_input
 from forgelake.sources.lake import Lake
 from forgelake.sources.scratch import materialize
@@ -24,7 +25,7 @@ def bronze_ingest(
     manifest, landing = (read_input(spark, data_dir, table) for table in ("download_manifest", "landing_archives"))
     if first_day:
         manifest = ingestion.requests_from(manifest, first_day)
-    return ingestion.ingest(manifest, landing, lake or Lake.fresh(spark)).drop("fetch_id", "error")
+    return ingestion.ingest(manifest, landing, lake or Lake.fresh(spark)).drop("fetch_id", "error", "stored_as")
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def bronze_verify(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 def scan_raw_events(spark: SparkSession, data_dir: str, lake: Lake | None = None, pattern: str = "*.json") -> DataFrame:
     """Read the bronze files that match a pattern as nested events, with the declared schema."""
     folder = bronze_folder(spark, data_dir, lake or Lake.fresh(spark))
-    return read_events(folder, [pattern] if folder.count_matches(pattern) else [])
+    return read_matching(read_events, folder, pattern)
 
 
 def infer_event_schema(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -88,6 +89,13 @@ def infer_event_schema(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return discover_fields(bronze_lines(spark, data_dir, lake))
 
 
+def evolving_schema_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load bronze day by day into a typed table that gains columns as fields appear, and profile each day of it."""
+    table = EvolvingTable((lake or Lake.fresh(spark)).silver / "all_fields")
+    table.load(bronze_lines(spark, data_dir, lake))
+    return table.profile()
+
+
 def bronze_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Validate bronze lines against the event schema and set aside each faulty one with its reason."""
     lake = lake or Lake.fresh(spark)

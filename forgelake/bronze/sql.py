@@ -15,6 +15,10 @@ def _integer_sql(path: str) -> str:
     return f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> '{path}' AS BIGINT) END"
 
 
+def _text_sql(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN') THEN doc ->> '{path}' END"
+
+
 def _mistyped_sql(json_types: str, *paths: str) -> str:
     return " OR ".join(f"json_type(doc, '$.{path}') NOT IN ('NULL', {json_types})" for path in paths)
 
@@ -22,11 +26,11 @@ def _mistyped_sql(json_types: str, *paths: str) -> str:
 # A table expression for a WITH clause: the lines that are JSON objects, flattened.
 RECORDS = f"""{_LINES},
 records AS (
-    SELECT file_name, doc ->> '$.id' AS event_id, doc ->> '$.type' AS event_type,
-           {_integer_sql("$.actor.id")} AS actor_id, doc ->> '$.actor.login' AS actor_login,
-           doc ->> '$.actor.display_login' AS actor_display_login,
-           {_integer_sql("$.repo.id")} AS repo_id, doc ->> '$.repo.name' AS repo_name,
-           doc ->> '$.created_at' AS event_time,
+    SELECT file_name, {_text_sql("$.id")} AS event_id, {_text_sql("$.type")} AS event_type,
+           {_integer_sql("$.actor.id")} AS actor_id, {_text_sql("$.actor.login")} AS actor_login,
+           {_text_sql("$.actor.display_login")} AS actor_display_login,
+           {_integer_sql("$.repo.id")} AS repo_id, {_text_sql("$.repo.name")} AS repo_name,
+           {_text_sql("$.created_at")} AS event_time,
            CASE WHEN json_type(doc, '$.public') = 'BOOLEAN' THEN (doc ->> '$.public') = 'true' END AS is_public,
            {_integer_sql("$.payload.push_id")} AS push_id,
            CASE WHEN json_type(doc, '$.payload.commits') = 'ARRAY'

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.checksums import checksum
 from forgelake.functions.json_text import is_json_object
 from forgelake.functions.text import is_blank, is_placeholder, megabytes
-from forgelake.sources.event_files import file_sizes, read_lines
+from forgelake.sources.event_files import file_names, lost_byte_order_mark, read_placed_lines
 from forgelake.sources.lake import ValidationError
 from forgelake.sources.locations import Location
 from forgelake.sources.tables import Table
@@ -16,23 +16,34 @@ from forgelake.sources.tables import Table
 PREVIEW_LINES = 3
 PREVIEW_WIDTH = 100
 
+_KINDS = ("blank", "object", "bad")
+
 
 def verify_files(folder: Location) -> DataFrame:
-    """One row per bronze file, empty ones included: its size and how many lines are blank, JSON objects or bad."""
-    line = F.col("line_text")
-    kind = F.when(is_blank(line), "blank").when(is_json_object(line), "object").otherwise("bad")
-    per_kind = [F.count_if(F.col("kind") == name).alias(f"{name}_lines") for name in ("blank", "object", "bad")]
-    line_counts = (
-        read_lines(folder)
-        .select("file_name", kind.alias("kind"))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("line_count"), *per_kind)
+    """One row per bronze file, empty ones included: its size and how many lines are blank, JSON objects or bad.
+
+    Sizes come with the scan that reads the lines. A byte order mark makes the first line bad, as it is no JSON.
+    """
+    lines, line, kind = read_placed_lines(folder), F.col("line_text"), F.col("kind")
+    first_kind = F.min(F.col("position") * len(_KINDS) + kind) % len(_KINDS)
+
+    def lines_of(name: str) -> Column:
+        is_spoiled = lost_byte_order_mark() & (first_kind == _KINDS.index(name))
+        return (F.count_if(kind == _KINDS.index(name)) - is_spoiled.cast("int")).alias(f"{name}_lines")
+
+    parts = (
+        lines.withColumn("kind", F.when(is_blank(line), 0).when(is_json_object(line), 1).otherwise(2))
+        .groupBy("file_name", "stored")
+        .agg(F.count("*").alias("line_count"), lines_of("blank"), lines_of("object"))
     )
+    counts = ("line_count", "blank_lines", "object_lines")
     return (
-        file_sizes(folder)
-        .withColumn("size_mb", megabytes(F.col("size_bytes")))
-        .join(line_counts, "file_name", "left")
+        parts.unionByName(file_names(lines), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.sum("stored.file_size").alias("size_bytes"), *(F.sum(name).alias(name) for name in counts))
         .fillna(0)
+        .select("file_name", "size_bytes", megabytes(F.col("size_bytes")).alias("size_mb"), *counts)
+        .withColumn("bad_lines", F.expr("line_count - blank_lines - object_lines"))
         .withColumn("is_valid", (F.col("bad_lines") == 0) & (F.col("object_lines") > 0))
     )
 

@@ -7,11 +7,14 @@ marker. The marker only ends up in second place when the line is exactly one val
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_MARKER_FIELD = "end_of_checked_line"
+# A line can't forge a marker whose name is drawn after the line was written.
+_MARKER_FIELD = f"end_{secrets.token_hex(8)}"
 _MARKER = f'{{"{_MARKER_FIELD}":true}}'
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelake.bronze import downloads, ingestion, inventory
 from forgelake.bronze.archives import inspect_downloads
-from forgelake.sources.event_files import parse_events, read_numbered_lines
+from forgelake.sources.event_files import parse_events, read_matching, read_numbered_lines
 from forgelake.sources.inputs import input_location, input_path, read_input
 from forgelake.sources.lake import Lake
 from forgelake.sources.listing import list_files
@@ -50,7 +50,8 @@ def load_bronze(
     replace: bool = False,
 ) -> DataFrame:
     """Parse the matching bronze files into the table of raw events, or into that of the incoming load."""
-    events = parse_events(read_numbered_lines(lake.bronze, [pattern])).withColumnRenamed("file_name", "source_file")
+    lines = read_matching(read_numbered_lines, lake.bronze, pattern)
+    events = parse_events(lines).withColumnRenamed("file_name", "source_file")
     return _store(events, data_dir, "incoming_events" if incoming else "raw_events", replace)
 
 

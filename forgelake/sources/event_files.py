@@ -7,25 +7,28 @@ follow each other in name order, as Spark writes it from a table. The readers he
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from forgelake.functions.json_text import parse_object, salvage_object
 from forgelake.functions.text import PLACEHOLDER_SUFFIX, is_placeholder, last_segment
-from forgelake.sources.listing import list_files
-from forgelake.sources.locations import Location
+from forgelake.sources.locations import Location, files_of
 from forgelake.sources.schemas import COMMIT, EVENT
-from forgelake.sources.scratch import materialize
+from forgelake.sources.scratch import materialize, snapshot
 
 # What follows the date and hour in the name of an hourly file: an optional chunk number and the extension.
 HOURLY_FILE_ENDING = r"(?:_[0-9]+)?\.json"
 
-# Up to this size, a plain event file is read in one piece.
-SMALL_FILE_BYTES = 256 * 1024
+BYTE_ORDER_MARK = "\ufeff"
 
+_GLOB_AS_REGEX = {"*": ".*", "?": ".", "{": "(?:", "}": ")"}
 _PARTS_PREFIX = "file_name="
 _UNNAMED_PARTS = "__HIVE_DEFAULT_PARTITION__"
 _LINE = "line_text string"
@@ -52,6 +55,31 @@ def read_lines(folder: Location, entries: Sequence[str] | None = None) -> DataFr
     return _named_lines(folder.read("text", _LINE, entries, **_TEXT_OPTIONS))
 
 
+def read_placed_lines(folder: Location) -> DataFrame:
+    """Like :func:`read_lines`, with the ``stored`` file or part, and a ``position`` that is least on its first line."""
+    stored = F.struct("_metadata.file_path", "_metadata.file_size").alias("stored")
+    position = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position")
+    return _named_lines(folder.read("text", _LINE, **_TEXT_OPTIONS), stored, position)
+
+
+def lost_byte_order_mark() -> Column:
+    """An aggregate over the lines of one ``stored`` file: whether Spark's reader skipped such a mark at its start."""
+    unread = F.col("stored.file_size") - F.sum(F.octet_length("line_text") + 1)
+    # The last line may lack its line feed.
+    return unread.isin(2, 3) & ~F.col("stored.file_path").endswith(".gz")
+
+
+def read_exact_lines(folder: Location) -> DataFrame:
+    """Like :func:`read_lines`, with byte order marks kept. Finding them by the files' sizes takes one more pass."""
+    lines = read_placed_lines(folder)
+    firsts = lines.groupBy("stored").agg(F.min("position").alias("first"), lost_byte_order_mark().alias("is_marked"))
+    marked = snapshot(firsts.where("is_marked"), count=F.count("*"))
+    if marked.figures["count"]:
+        mark = F.when(F.col("position") == F.col("first"), BYTE_ORDER_MARK)
+        lines = lines.join(marked.rows, "stored", "left").withColumn("line_text", F.concat_ws("", mark, "line_text"))
+    return lines.select("file_name", "line_text")
+
+
 def read_numbered_lines(folder: Location, entries: Sequence[str] | None = None) -> DataFrame:
     """Like :func:`read_lines`, with each line's ``line_no`` in its file, from 1.
 
@@ -77,30 +105,37 @@ def stream_lines(folder: Location, files_per_batch: int) -> DataFrame:
 def parse_events(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by the fields of the declared event schema, keeping only lines that are one object.
 
-    A field that is missing or has the wrong type is null and the rest of its event stays. Sound lines are
-    parsed once; only the faulty ones take the slower, forgiving path.
+    A field that is missing or has the wrong type is null and the rest of its event stays; a number does count as
+    text. Sound lines are parsed once, and only the doubtful ones take the slower, forgiving path.
     """
-    line = F.col("line_text")
+    line, declared = F.col("line_text"), StructType.fromDDL(EVENT)
+    # Spark spells out any value that it finds in a text field, so lines with such spellings are read again.
+    sound = F.filter(F.array(parse_object(line, EVENT)), lambda event: ~_spells_other_type(event, declared))
     # Commits are read untyped first, so that one odd element doesn't cost the whole list.
-    salvaged = salvage_object(line, EVENT.replace(COMMIT, "variant")).try_cast(f"struct<{EVENT}>")
-    event = F.coalesce(parse_object(line, EVENT), salvaged)
+    untyped = salvage_object(line, EVENT.replace(COMMIT, "variant").replace("string", "variant"))
+    with_untyped_texts = F.array(untyped.try_cast(f"struct<{EVENT.replace('string', 'variant')}>"))
+    event = F.coalesce(F.get(sound, 0), F.transform(with_untyped_texts, lambda event: _with_texts(event, declared))[0])
     # Later filters can't be pushed below a generator, where they would parse each line again.
     return lines.select("*", F.inline(F.array_compact(F.array(event)))).drop("line_text")
 
 
 def read_events(folder: Location, entries: Sequence[str] | None = None) -> DataFrame:
-    """The nested events of bronze files, each with its ``file_name``.
+    """The nested events of bronze files, each with its ``file_name``. Large files are split among tasks."""
+    return parse_events(read_lines(folder, entries))
 
-    Setting up Spark's line reader takes several times as long as reading a small file, so those are read whole.
-    Large files are split among tasks, and compressed ones are unpacked on the way.
-    """
-    is_small = (F.col("_metadata.file_size") <= SMALL_FILE_BYTES) & F.col("_metadata.file_name").endswith(".json")
-    others = folder.read("text", _LINE, entries, **_TEXT_OPTIONS).where(~is_small)
-    small = folder.read("binaryFile", entries=entries, recursiveFileLookup="true").where(is_small)
-    # The line reader skips a byte order mark as well.
-    content = F.regexp_replace(F.col("content").cast("string"), r"^\uFEFF", "")
-    small = small.withColumn("line_text", F.explode(F.split(content, "\n")))
-    return parse_events(_named_lines(others).union(_named_lines(small)).where(F.col("line_text") != ""))
+
+def read_matching(read: Callable[[Location, Sequence[str]], DataFrame], folder: Location, pattern: str) -> DataFrame:
+    """Apply one of the readers here to the bronze files, of either layout, whose names match a glob."""
+    entries = [entry for entry in (pattern, f"{_PARTS_PREFIX}{pattern}") if folder.count_matches(entry)]
+
+    def as_regex(token: re.Match[str]) -> str:
+        if token[0].startswith("["):
+            return token[0].replace("[!", "[^")
+        return "|" if token["comma"] else _GLOB_AS_REGEX.get(token[0], re.escape(token[0][-1]))
+
+    # A wildcard may have matched the prefix of a folder of parts instead of its name.
+    name = re.sub(r"\[[^]]+]|(?P<comma>,(?=[^{]*}))|\\?.", as_regex, pattern.rpartition("/")[2])
+    return read(folder, entries).where(F.col("file_name").rlike(rf"(?s)^{name}\z"))
 
 
 def hourly_entries(folder: Location, days: Iterable[date], hours: Iterable[int]) -> list[str]:
@@ -112,14 +147,34 @@ def hourly_entries(folder: Location, days: Iterable[date], hours: Iterable[int])
     return [entry for entry in candidates if wanted.fullmatch(entry)]
 
 
-def file_sizes(folder: Location) -> DataFrame:
-    """``file_name`` and ``size_bytes`` of every bronze file in a folder, empty ones included."""
-    visible = list_files(folder).where(~F.col("blob_name").rlike("(^|/)[._]"))
-    return (
-        visible.groupBy(_file_name(F.col("blob_name")).alias("file_name"))
-        .agg(F.sum("size_bytes").alias("size_bytes"))
-        .where(~is_placeholder(F.col("file_name")))
-    )
+def file_names(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` of each stored file that Spark listed for these lines, empty ones included."""
+    listed = lines.sparkSession.createDataFrame(pa.table({"uri": pa.array(files_of(lines), pa.string())}))
+    names = listed.select(_file_name(_unescape(F.col("uri"))).alias("file_name"))
+    return names.where(~is_placeholder(F.col("file_name")))
+
+
+def _spells_other_type(value: Column, kind: DataType) -> Column:
+    """Whether any text in the value could be Spark's spelling of an object, a list or a truth value. Never null."""
+    if isinstance(kind, StructType):
+        return reduce(or_, (_spells_other_type(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda item: _spells_other_type(item, kind.elementType)).eqNullSafe(True)
+    if isinstance(kind, StringType):
+        return value.rlike(r"^(?:[\[{]|true$|false$)").eqNullSafe(True)
+    return F.lit(False)
+
+
+def _with_texts(value: Column, kind: DataType) -> Column:
+    """The value with each variant that stands for a text field as that text, or as null if it holds none."""
+    if isinstance(kind, StructType):
+        fields = (_with_texts(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _with_texts(item, kind.elementType))
+    if isinstance(kind, StringType):
+        return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|BOOLEAN)"), value.try_cast(kind))
+    return value
 
 
 def _named_lines(text: DataFrame, *more: Column) -> DataFrame:

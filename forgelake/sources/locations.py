@@ -15,6 +15,12 @@ from forgelake.session import listing_settings, session_defaults
 _ARROW_OPTION_PREFIX = "arrow."
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that Spark has listed for a scan. ``inputFiles`` would ask the JVM for them one by one."""
+    strings = JavaClass("org.apache.hadoop.util.StringUtils", rows.sparkSession.sparkContext._gateway._gateway_client)
+    return strings.join("\n", rows._jdf.inputFiles()).splitlines()
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder.

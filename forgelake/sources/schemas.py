@@ -10,6 +10,7 @@ PUSH = "PushEvent"
 STAR = "WatchEvent"
 FORK = "ForkEvent"
 PULL_REQUEST = "PullRequestEvent"
+PULL_REQUEST_REVIEW = "PullRequestReviewEvent"
 ISSUE = "IssuesEvent"
 ISSUE_COMMENT = "IssueCommentEvent"
 

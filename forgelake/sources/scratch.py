@@ -31,14 +31,16 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 class WorkFolder:
-    """A new, uniquely named folder. It is the only kind of path that this library ever removes.
+    """A folder that this run creates, by default under a unique name. No other path is ever removed.
 
     In a ``with`` statement, it exists for the length of the block.
     """
 
-    def __init__(self, parent: Location):
-        self.location = parent / f"work-{uuid.uuid4().hex}"
+    def __init__(self, parent: Location, name: str | None = None):
+        self.location = parent / (name or f"work-{uuid.uuid4().hex}")
         self._file_system, self._path = self.location.hadoop()
+        if name and self._file_system.exists(self._path):
+            raise FileExistsError(self.location.path)
 
     def __enter__(self) -> WorkFolder:
         self.location.make_folder()
@@ -56,6 +58,7 @@ class WorkFolder:
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""

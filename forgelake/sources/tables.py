@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from forgelake.sources.scratch import WorkFolder
 Day = date | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VERSION = "_version"
 
 
 def collect_days(column: str) -> Column:
@@ -30,6 +33,11 @@ def on_days(column: str, days: Collection[Day]) -> Column:
     return listed | F.col(column).isNull() if None in days else listed
 
 
+def day_folder(table: Location, column: str, day: Day) -> Location:
+    """Where a table by day keeps one day's rows."""
+    return table / f"{column}={day or _NULL_PARTITION}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time. Rows without a day have a folder of their own."""
@@ -40,25 +48,35 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever written to the end."""
-        return (self.location / "_SUCCESS").exists() or bool(self._pending.read_text())
+        return (self.location / "_SUCCESS").exists() or self.is_mid_update()
+
+    def is_mid_update(self) -> bool:
+        """Whether an update has begun to replace files and hasn't finished."""
+        return self._pending_change() is not None
+
+    def version(self) -> str:
+        """A name that changes with the rows, for a table by day or one that was given a version. Otherwise empty."""
+        return (self.location / _VERSION).read_text()
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.location.read("parquet", self.schema)
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, version: str | None = None) -> DataFrame:
         """Replace the table with rows that come from elsewhere, and return them as stored."""
         if self._pending.exists():
             self._pending.write_text("")
         self._save(self._clustered(rows), replace_all=True)
+        self._set_version(version)
         return self.location.read("parquet", rows.schema).select(*rows.columns)
 
     def write_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Replace the given days with rows that come from elsewhere. After a stop, just write them again."""
         self.finish_update()
+        self._set_version(None)
         self._save_days(self._clustered(rows), days)
 
-    def update(self, rows: DataFrame, days: Collection[Day] | None = None) -> None:
+    def update(self, rows: DataFrame, days: Collection[Day] | None = None, version: str | None = None) -> None:
         """Replace the given days, or the whole table, with rows that may be derived from the table itself.
 
         The rows are staged beside the table before any stored file is touched. If the job stops after that,
@@ -68,22 +86,21 @@ class Table:
         staging.location.writer(self._clustered(rows)).parquet(staging.location.path)
         listed = None if days is None else [day and day.isoformat() for day in days]
         change = {"folder": staging.location.name, "days": listed, "schema": rows.schema.jsonValue()}
-        self._pending.write_text(json.dumps(change))
+        self._pending.write_text(json.dumps({**change, "version": version}))
         self.finish_update()
         staging.remove()
 
     def finish_update(self) -> None:
         """Complete an interrupted :meth:`update`, if any. Call it before reading the table in order to update it."""
-        try:
-            change = json.loads(self._pending.read_text())
-        except json.JSONDecodeError:
-            # The note is written before the first stored file changes, so without a whole one nothing is due.
+        change = self._pending_change()
+        if change is None:
             return
         staged = (self._staging / change["folder"]).read("parquet", StructType.fromJson(change["schema"]))
         if change["days"] is None:
             self._save(staged, replace_all=True)
         else:
             self._save_days(staged, [day and date.fromisoformat(day) for day in change["days"]])
+        self._set_version(change.get("version"))
         self._pending.write_text("")
 
     @property
@@ -94,6 +111,17 @@ class Table:
     def _pending(self) -> Location:
         return self._staging / "pending.json"
 
+    def _pending_change(self) -> dict[str, Any] | None:
+        try:
+            return json.loads(self._pending.read_text())
+        except json.JSONDecodeError:
+            # The note is written before the first stored file changes, so without a whole one nothing is due.
+            return None
+
+    def _set_version(self, version: str | None) -> None:
+        if version or self.day_column:
+            (self.location / _VERSION).write_text(version or uuid.uuid4().hex)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each day into few files. Rebalancing spreads a heavy day over as many tasks as it needs."""
         return rows.hint("rebalance", self.day_column) if self.day_column else rows
@@ -109,6 +137,6 @@ class Table:
         self._save(rows.observe(written, collect_days(self.day_column).alias("days")), replace_all=False)
         # A dynamic overwrite leaves a day that has lost all its rows as it was.
         for day in set(days) - {row[0] for row in written.get["days"]}:
-            folder = self.location / f"{self.day_column}={day or _NULL_PARTITION}"
+            folder = day_folder(self.location, self.day_column, day)
             if folder.exists():
                 folder.writer(rows.drop(self.day_column).limit(0)).mode("overwrite").parquet(folder.path)

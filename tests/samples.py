@@ -33,6 +33,7 @@ NOT_JSON = (
     '{"id":01}',
     '{"id":"\\q"}',
     "1 2",
+    '{"id":"7","created_at":"t"},{"end_of_checked_line":true}]} junk',
 )
 
 _ids = itertools.count(1)
@@ -211,6 +212,8 @@ def _awkward_lines(rng, count):
         {"repo": {"id": 1.5, "name": "Kept/Too"}},
         {"repo": [{"id": 1}]},
         {"public": "true"},
+        {"id": {"x": 1}, "type": [1], "actor": {"id": 3, "login": True, "display_login": "true"}},
+        {"created_at": False, "repo": {"id": 3, "name": "[kept]"}},
         {"payload": {"commits": {"sha": "a"}, "push_id": 4}},
         {"payload": {"commits": [1, None, {"author": "x"}], "push_id": False}},
         {"extra": [[-1.5e3, {"say 1: 2": None}], "a\\"]},

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from forgelake.bronze import archives, compaction, ingestion, inventory, jobs, quarantine, verification
 from forgelake.bronze.downloads import download
+from forgelake.bronze.evolving_table import EvolvingTable
 from forgelake.bronze.schema_discovery import discover_fields
-from forgelake.sources.event_files import write_lines
+from forgelake.sources.event_files import read_lines, read_matching, write_lines
 from forgelake.sources.lake import ValidationError
 from forgelake.sources.listing import list_files
 from forgelake.sources.tables import Table
 from tests.brute_force import unpacked
 from tests.samples import as_line, at, commit, downloads_of, event, frame, lines_of, requests_for, write_tables
-from tests.support import assert_matches_sql, assert_rows, query, rows_of
+from tests.support import assert_matches_sql, assert_rows, data_files, query, rows_of
 
 WHOLE = gzip.compress(b"one\ntwo\n")
 
@@ -253,3 +254,50 @@ def test_compaction_splits_a_heavy_day_keeps_every_line_and_replaces_earlier_out
 def test_compaction_refuses_to_write_over_its_source(lake):
     with pytest.raises(ValueError):
         compaction.compact(lake.bronze, lake.root)
+
+
+def test_a_pattern_matches_the_names_of_plain_and_laid_out_files(spark, lake):
+    write_lines(frame(spark, "bronze_lines", lines_of({"01-a.json": ["a"], "02-b.json": ["b"]})), lake.bronze)
+    Path(lake.bronze.path, "01-file.json").write_text("c")
+    for pattern, found in {"01-*.json": "ac", "*.json": "abc", "*file*": "c", "0[!1]-{a,b}.*": "b", "03-?": ""}.items():
+        assert_rows(read_matching(read_lines, lake.bronze, pattern).select("line_text"), zip(found))
+
+
+def test_a_byte_order_mark_is_a_fault_everywhere_and_survives_compaction(spark, lake, spread_out):
+    lines = frame(spark, "bronze_lines", lines_of({"a.json": ["\ufeff{}", "{}"], "b.json": ["{}"]}))
+    write_lines(lines, lake.bronze)
+    verified = verification.verify_files(lake.bronze).select("file_name", "size_bytes", "object_lines", "bad_lines")
+    assert_rows(verified, [("a.json", 9, 1, 1), ("b.json", 3, 1, 0)])
+    assert quarantine.with_reasons(lines).where("reason = 'not_json'").count() == 1
+    assert_rows(compaction.compact(lake.bronze, lake.root / "daily").select("size_bytes"), [(12,)])
+    (part,) = Path(lake.root.path, "daily").glob("*/*.gz")
+    assert sorted(gzip.decompress(part.read_bytes()).decode().split()) == ["{}", "{}", "\ufeff{}"]
+
+
+def test_a_table_gains_columns_and_keeps_values_whose_type_changes(spark, lake):
+    first = ['{"n":1,"N":true,"x":1,"o":{"k":"a","k":"b"},"big":1}', '{"n":1,"o":{"k":"\\u0062"},"l":null}', "[]"]
+    later = ['{"x":"1","l":[1.50,{"a":null}],"big":9223372036854775808,"n":-5}']
+    table = EvolvingTable(lake.silver / "fields")
+    table.load(frame(spark, "bronze_lines", lines_of({"2025-01-01-0.json": first, ".placeholder": ['{"p":1}']})))
+    earlier_files = data_files(table.location).items()
+    for _ in range(2):
+        table.load(frame(spark, "bronze_lines", lines_of({"2025-01-02-0.json": later, "undated": ["{}"]})))
+    assert earlier_files <= data_files(table.location).items()
+
+    one, two = date(2025, 1, 1), date(2025, 1, 2)
+    assert table.read().columns == ["file_date", "N", "big", "l", "n", "o.k", "x"]
+    assert sorted(map(tuple, table.read().collect()), key=repr) == [
+        (None, None, None, None, None, None, None),
+        (one, None, None, None, 1, "b", None),
+        (one, True, 1.0, None, 1, "b", "1"),
+        (two, None, 2.0**63, '[1.50,{"a":null}]', -5, None, '"1"'),
+    ]
+    profile = rows_of(table.profile())
+    assert len(profile) == 18 and sorted(row[1:] for row in profile if row[0] == one) == [
+        ("N", "boolean", 2, 1, 1),
+        ("big", "double", 2, 1, None),
+        ("l", "array", 2, 0, None),
+        ("n", "bigint", 2, 2, 1),
+        ("o.k", "string", 2, 2, 1),
+        ("x", "mixed", 2, 1, None),
+    ]

@@ -101,9 +101,7 @@ def test_every_line_of_a_file_is_an_event_and_only_listed_files_are_opened(lake)
     assert_rows(events.groupBy("file_name").count(), [("2025-01-01-1.json", 3), ("2025-01-01-1_7.json", 3)])
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 1_000_000])
-def test_files_give_the_same_events_whether_read_whole_or_by_line(lake, monkeypatch, small_file_bytes):
-    monkeypatch.setattr(event_files, "SMALL_FILE_BYTES", small_file_bytes)
+def test_plain_and_compressed_files_give_the_same_events(lake):
     # The byte order mark, the stray byte and the broken line are made up for the test.
     content = b'\xef\xbb\xbf{"id":"1"}\r\n\n{"id":"a\xff"}\n{"id":\n{"id":\r"3"}'
     lake.create_layers()
