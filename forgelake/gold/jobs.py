@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.gold import reports, summaries
 from forgelake.gold.daily_counts import DailyCounts
 from forgelake.silver import star_schema
-from forgelake.silver.loads import load_events, load_incoming_events, load_timed_events
+from forgelake.silver.loads import load_earlier_events, load_events, load_incoming_events, load_timed_events
 from forgelake.sources.lake import Lake
 from forgelake.sources.scratch import materialize
 from forgelake.sources.tables import Table
@@ -70,9 +70,10 @@ def owner_daily_report(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 def gold_daily_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Apply the incoming load to the stored daily counts per type, and show the counts before and after."""
-    counts = DailyCounts(lake or Lake.fresh(spark))
+    lake = lake or Lake.fresh(spark)
+    counts = DailyCounts(lake)
     if not counts.exists():
-        counts.rebuild(load_events(spark, data_dir, lake, "event_type"))
+        counts.rebuild(load_earlier_events(spark, data_dir, lake, "event_type"))
     before = materialize(counts.read().withColumnRenamed(summaries.TOTAL, "total_before"))
     counts.apply_load(load_incoming_events(spark, data_dir, "event_type"))
     both = before.unionByName(counts.read(), allowMissingColumns=True).fillna(0)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.plans.medallion import run_medallion
+from forgelake.plans.increment import apply_increment
+from forgelake.plans.medallion import follow_silver, run_medallion
+from forgelake.plans.purge import named_facts, purge_logins
+from forgelake.silver.loads import incoming_load, silver_to_update
 from forgelake.sources.inputs import read_input
 from forgelake.sources.lake import Lake
 
@@ -14,3 +17,19 @@ def medallion_run(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     root = (lake or Lake.fresh(spark)).root
     manifest, landing = (read_input(spark, data_dir, table) for table in ("download_manifest", "landing_archives"))
     return run_medallion(manifest, landing, root.path, root.options)
+
+
+def medallion_increment(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Carry the incoming load through silver, the star schema and the summaries, and show them before and after."""
+    lake = lake or Lake.fresh(spark)
+    silver_to_update(spark, data_dir, lake)
+    return apply_increment(lake, incoming_load(spark, data_dir, lake))
+
+
+def account_purge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Delete the accounts labelled as automated from silver, the star schema and gold, and list the facts that stay."""
+    lake = lake or Lake.fresh(spark)
+    silver_to_update(spark, data_dir, lake)
+    follow_silver(lake)
+    purge_logins(lake, read_input(spark, data_dir, "login_labels").where("is_automated").select("login"))
+    return named_facts(lake)

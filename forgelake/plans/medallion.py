@@ -16,7 +16,7 @@ from forgelake.session import run_together, session_defaults
 from forgelake.silver import star_schema
 from forgelake.silver.cleaning import clean
 from forgelake.silver.storage import as_stored, events_table, stored_events
-from forgelake.sources.event_files import SMALL_FILE_BYTES, read_events
+from forgelake.sources.event_files import read_events
 from forgelake.sources.lake import Lake, ValidationError
 from forgelake.sources.locations import Location
 from forgelake.sources.tables import Table
@@ -36,38 +36,45 @@ def run_medallion(
     """Build every layer of the lake at ``root`` and return its :func:`overview`.
 
     Progress is saved after each layer, so a run that was stopped resumes at the first unfinished one. New requests
-    or downloads start again from bronze.
+    or downloads start again from bronze, and any other change to silver from the star schema.
     """
     lake = Lake.at(manifest.sparkSession, root, storage_options)
-    layers = {
-        "bronze": lambda: ingest(manifest, landing, lake),
-        "silver": lambda: build_silver(lake),
-        "star_schema": lambda: build_star_schema(lake),
-        "gold": lambda: build_gold(lake),
-    }
     progress = _Progress(lake.ops / "medallion_progress.json", _fingerprint(manifest, landing))
-    for layer, build in layers.items():
-        if layer not in progress.finished:
-            build()
-            progress.record(layer)
+    progress.run({"bronze": lambda: ingest(manifest, landing, lake), "silver": lambda: build_silver(lake)})
+    follow_silver(lake)
     return overview(lake)
 
 
 def build_silver(lake: Lake) -> None:
     """Parse and clean all bronze files. Everything after this reads Parquet, so the JSON is parsed just once."""
     # By default Spark counts each file as at least 4 MB, which leaves a task of small files next to nothing to do.
-    with session_defaults(lake.root.spark, {"spark.sql.files.openCostInBytes": str(SMALL_FILE_BYTES)}):
+    with session_defaults(lake.root.spark, {"spark.sql.files.openCostInBytes": "256k"}):
         events_table(lake).write(as_stored(clean(read_events(lake.bronze))))
 
 
-def build_star_schema(lake: Lake) -> None:
-    """Write the fact and dimension tables from silver, and validate them as stored."""
-    validate_star_schema(**_write_together(STAR_SCHEMA, stored_events(lake), lake.silver))
+def follow_silver(lake: Lake) -> None:
+    """Rebuild the star schema and the gold summaries, unless they were built from silver as it is now."""
+    table = events_table(lake)
+    table.finish_update()
+    derive_layers(lake, stored_events(lake), table.version())
 
 
-def build_gold(lake: Lake) -> None:
-    """Write the standard summaries from silver."""
-    _write_together(SUMMARIES, stored_events(lake), lake.gold)
+def derive_layers(lake: Lake, events: DataFrame, version: str) -> None:
+    """Write and validate whichever of the star schema and the summaries don't yet show this version of the events."""
+    _Progress(lake.ops / "derived_progress.json", version).run(
+        {
+            "star_schema": lambda: validate_star_schema(**_write_together(STAR_SCHEMA, events, lake.silver)),
+            "gold": lambda: _write_together(SUMMARIES, events, lake.gold),
+        }
+    )
+
+
+def validate_totals(reports: DataFrame) -> None:
+    """Raise unless silver, the facts and the summaries that count every event agree, given an :func:`overview`."""
+    complete = ("clean_events", "fact_events", "events_per_day", "events_by_visibility")
+    totals = dict(reports.where(F.col("report").isin(*complete)).groupBy("report").sum("value").collect())
+    if len({totals.get(report, 0) for report in complete}) > 1:
+        raise ValidationError(f"The layers count different numbers of events: {totals}.")
 
 
 def validate_star_schema(fact_events: DataFrame, dim_actor: DataFrame, dim_repo: DataFrame) -> None:
@@ -127,9 +134,13 @@ class _Progress:
         # Saving at once forgets other inputs before their tables begin to be replaced.
         self._save()
 
-    def record(self, layer: str) -> None:
-        self.finished.append(layer)
-        self._save()
+    def run(self, layers: Mapping[str, Callable[[], object]]) -> None:
+        """Build the unfinished layers in order."""
+        for layer, build in layers.items():
+            if layer not in self.finished:
+                build()
+                self.finished.append(layer)
+                self._save()
 
     def _save(self) -> None:
         self._file.write_text(json.dumps({self._fingerprint: self.finished}))

@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.silver import cleaning, star_schema, updates
+from forgelake.functions.times import is_instant
+from forgelake.silver import cleaning, loads, star_schema, updates
 from forgelake.silver.loads import ACTIVITY, load_events, load_incoming_events, load_timed_events
 from forgelake.silver.name_history import actor_login_history, repo_name_history
 from forgelake.silver.storage import as_stored, events_table, export_bronze_as_json
@@ -111,12 +112,10 @@ def fact_commits(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
 
 def silver_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Upsert the incoming load into the silver table, which is first built if the lake has none."""
-    table = events_table(lake or Lake.fresh(spark))
-    if not table.exists():
-        table.write(as_stored(load_events(spark, data_dir)))
-    merge = updates.plan_merge(table, as_stored(load_incoming_events(spark, data_dir)))
-    merge.apply()
-    return merge.with_outcomes(cleaning.overview(table.read()))
+    lake = lake or Lake.fresh(spark)
+    table, load = loads.silver_to_update(spark, data_dir, lake), loads.incoming_load(spark, data_dir, lake)
+    load.merge()
+    return load.with_outcomes(cleaning.overview(table.read()))
 
 
 def silver_backfill(
@@ -126,14 +125,11 @@ def silver_backfill(
     first_day: date = date(2025, 1, 15),
     last_day: date = date(2025, 1, 31),
 ) -> DataFrame:
-    """Rebuild a range of days in the table of well-timed events, and count each day's events before and after."""
-    table = events_table(lake or Lake.fresh(spark), "timed_events")
-    if not table.exists():
-        table.write(as_stored(load_timed_events(spark, data_dir)))
-    table.finish_update()
+    """Rebuild a range of days in the silver table, and count each day's well-timed events before and after."""
+    table = loads.silver_to_update(spark, data_dir, lake or Lake.fresh(spark))
 
     def daily_counts(name: str) -> DataFrame:
-        return table.read().groupBy("event_date").agg(F.count("*").alias(name))
+        return table.read().where(is_instant(F.col("event_time"))).groupBy("event_date").agg(F.count("*").alias(name))
 
     before = materialize(daily_counts("events_before"))
     known = read_input(spark, data_dir, "raw_events").union(read_input(spark, data_dir, "incoming_events"))
@@ -146,12 +142,13 @@ def silver_backfill(
 
 
 def dim_actor_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Upsert the incoming load into the running actor dimension, which is first built if the lake has none."""
-    table = Table((lake or Lake.fresh(spark)).silver / "dim_actor_running")
-    if not table.exists():
-        table.write(updates.describe_actors(load_timed_events(spark, data_dir, lake)))
-    incoming = cleaning.with_instants(load_incoming_events(spark, data_dir))
-    return updates.upsert_actors(table, updates.describe_actors(incoming))
+    """Upsert the incoming load into the actor dimension, which first gains the time each actor was last seen."""
+    lake = lake or Lake.fresh(spark)
+    table = Table(lake.silver / "dim_actor")
+    table.finish_update()
+    if not table.exists() or "last_seen" not in table.read().columns:
+        table.write(updates.describe_actors(loads.load_earlier_events(spark, data_dir, lake)))
+    return updates.upsert_actors(table, updates.describe_actors(load_incoming_events(spark, data_dir)))
 
 
 def _flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:

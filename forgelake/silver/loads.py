@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.silver.cleaning import clean, with_instants
-from forgelake.silver.storage import events_table, stored_events
+from forgelake.silver.storage import as_stored, events_table, stored_events
+from forgelake.silver.updates import Load
 from forgelake.sources.inputs import read_input
 from forgelake.sources.lake import Lake
+from forgelake.sources.tables import Table
 
 # Who did what, and where. Most analyses need no more than this and the time.
 ACTIVITY = ("actor_id", "repo_id", "event_type")
@@ -35,3 +37,24 @@ def load_timed_events(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def load_incoming_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The clean events of the next load."""
     return clean(read_input(spark, data_dir, "incoming_events"), columns or None)
+
+
+def incoming_load(spark: SparkSession, data_dir: str, lake: Lake) -> Load:
+    """The next load, for merging into the lake."""
+    return Load(lake, read_input(spark, data_dir, "incoming_events"))
+
+
+def load_earlier_events(spark: SparkSession, data_dir: str, lake: Lake, *columns: str) -> DataFrame:
+    """Like :func:`load_events`, but without the next load even if silver has taken it already."""
+    if events_table(lake).exists():
+        return incoming_load(spark, data_dir, lake).events_before()
+    return load_events(spark, data_dir, None, *columns)
+
+
+def silver_to_update(spark: SparkSession, data_dir: str, lake: Lake) -> Table:
+    """The silver table, built from the raw events if the lake has none, and with any stopped update completed."""
+    table = events_table(lake)
+    if not table.exists():
+        table.write(as_stored(load_events(spark, data_dir)))
+    table.finish_update()
+    return table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.times import leading_date
 from forgelake.silver.cleaning import SILVER_FIELDS, clean, with_commit_details
 from forgelake.sources.event_files import read_events
-from forgelake.sources.lake import Lake
+from forgelake.sources.lake import Lake, ValidationError
 from forgelake.sources.locations import Location
 from forgelake.sources.schemas import FLAT_EVENT
 from forgelake.sources.tables import Table
@@ -16,9 +16,9 @@ from forgelake.sources.tables import Table
 STORED_EVENT = f"{FLAT_EVENT}, event_date date"
 
 
-def events_table(lake: Lake, name: str = "clean_events") -> Table:
+def events_table(lake: Lake) -> Table:
     """The silver table, in one folder per ``event_date``."""
-    return Table(lake.silver / name, STORED_EVENT, day_column="event_date")
+    return Table(lake.silver / "clean_events", STORED_EVENT, day_column="event_date")
 
 
 def as_stored(events: DataFrame) -> DataFrame:
@@ -28,7 +28,10 @@ def as_stored(events: DataFrame) -> DataFrame:
 
 def stored_events(lake: Lake) -> DataFrame:
     """The silver table as an input for the star schema, the gold tables and the analyses."""
-    return with_commit_details(events_table(lake).read())
+    table = events_table(lake)
+    if table.is_mid_update():
+        raise ValidationError(f"An update of {table.location.path} is unfinished. If it has stopped, run it again.")
+    return with_commit_details(table.read())
 
 
 def export_json(events: DataFrame, target: Location, single_file: bool = False) -> DataFrame:

@@ -4,41 +4,90 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.silver.cleaning import clean, with_instants
-from forgelake.silver.star_schema import as_last_seen
-from forgelake.silver.storage import as_stored
+from forgelake.functions.checksums import checksum
+from forgelake.functions.times import parse_instant
+from forgelake.operators.ranking import first_per_key
+from forgelake.silver.cleaning import clean, with_commit_details
+from forgelake.silver.storage import STORED_EVENT, as_stored, events_table, stored_events
+from forgelake.sources.lake import Lake
 from forgelake.sources.scratch import materialize, snapshot
 from forgelake.sources.tables import Day, Table, collect_days, on_days
 
+_DESCRIPTION = ("actor_login", "actor_display_login", "last_seen")
+
 
 @dataclass(frozen=True)
 class Merge:
     """What merging a load will do to a table of events.
 
     ``days`` are those that gain or lose an event and ``rows`` their new content, valid until :meth:`apply`.
-    ``outcomes`` tells for each ``event_id`` of the load whether it is 'inserted' or 'replaced'.
+    ``changes`` has each ``event_id`` of the load with its ``outcome``, 'inserted' or 'replaced', and any old row.
     """
 
     table: Table
     days: set[Day]
     rows: DataFrame
-    outcomes: DataFrame
+    changes: DataFrame
 
-    def apply(self) -> None:
+    def apply(self, version: str | None = None) -> None:
         """Replace the touched days of the table."""
-        self.table.update(self.rows, self.days)
+        self.table.update(self.rows, self.days, version)
+
+
+class Load:
+    """One load of nested events, on its way into a lake's silver table.
+
+    The lake keeps what its latest merge changed, under a version that names the load. So a merge that is run again
+    reports the same outcomes, and other tables can catch up with a load that silver has taken already.
+    """
+
+    def __init__(self, lake: Lake, raw: DataFrame):
+        self._lake, self._raw = lake, raw
+        self._table, self._changes = events_table(lake), latest_changes(lake)
+
+    @cached_property
+    def version(self) -> str:
+        """The version of silver once this load is merged. It depends on the load's rows alone."""
+        # Spark's hash skips nulls, which JSON tells apart.
+        return "load-{}-{}".format(*self._raw.agg(F.count("*"), checksum(F.to_json(F.struct("*")))).first())
+
+    def is_merged(self) -> bool:
+        """Whether merging this load is the last thing that happened to silver."""
+        self._table.finish_update()
+        stored = self._table.version()
+        return bool(stored) and stored == self._changes.version() == self.version
+
+    def merge(self) -> None:
+        """Upsert the load's clean events, unless that has been done."""
+        if not self.is_merged():
+            merge = plan_merge(self._table, as_stored(clean(self._raw)))
+            self._changes.write(merge.changes, self.version)
+            merge.apply(self.version)
+
+    def events_before(self) -> DataFrame:
+        """The events of silver without this load, whether or not it has been merged."""
+        if not self.is_merged():
+            return stored_events(self._lake)
+        kept = self.with_outcomes(self._table.read()).where("outcome = 'kept'")
+        return with_commit_details(kept.unionByName(self._changes.read().where("outcome = 'replaced'")).drop("outcome"))
 
     def with_outcomes(self, events: DataFrame) -> DataFrame:
-        """Add each event's ``outcome``, which is 'kept' unless the load holds it."""
-        outcomes = self.outcomes.withColumnRenamed("event_id", "loaded_id")
+        """Add each event's ``outcome`` in the finished merge, which is 'kept' unless the load holds it."""
+        outcomes = self._changes.read().select(F.col("event_id").alias("loaded_id"), "outcome")
         matched = events.join(outcomes, F.col("event_id").eqNullSafe(F.col("loaded_id")), "left")
         return matched.drop("loaded_id").fillna({"outcome": "kept"})
 
 
+def latest_changes(lake: Lake) -> Table:
+    """The :attr:`Merge.changes` of the latest merge into silver."""
+    return Table(lake.ops / "latest_merge", f"{STORED_EVENT}, outcome string")
+
+
 def plan_merge(table: Table, incoming: DataFrame) -> Merge:
     """Prepare an upsert in which each incoming row replaces the stored one of its ``event_id``, on whatever day.
 
@@ -57,11 +106,10 @@ def plan_merge(table: Table, incoming: DataFrame) -> Merge:
 
     displaced_ids = displaced.rows.select(F.col("event_id").alias("loaded_id"))
     kept = stored.where(on_days("event_date", touched)).join(displaced_ids, same_id, "left_anti")
-    replaced = displaced.rows.select("event_id", F.lit("replaced").alias("outcome"))
-    outcomes = loaded_ids.join(replaced, same_id, "left").select(
-        F.col("loaded_id").alias("event_id"), F.coalesce("outcome", F.lit("inserted")).alias("outcome")
-    )
-    return Merge(table, touched, kept.unionByName(load.rows), outcomes)
+    old_rows = stored.where(on_days("event_date", {row[0] for row in displaced.figures["days"]}))
+    replaced = old_rows.join(displaced_ids, same_id, "left_semi").withColumn("outcome", F.lit("replaced"))
+    inserted = load.rows.join(displaced_ids, same_id, "left_anti").selectExpr("event_id", "'inserted' AS outcome")
+    return Merge(table, touched, kept.unionByName(load.rows), replaced.unionByName(inserted, allowMissingColumns=True))
 
 
 def backfill(table: Table, raw: DataFrame, first_day: date, last_day: date) -> None:
@@ -69,36 +117,37 @@ def backfill(table: Table, raw: DataFrame, first_day: date, last_day: date) -> N
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
     # The earliest copy of an event wins, so rows dated after the range can't affect it. Earlier ones can.
     relevant = raw.where(F.col("created_at") < (last_day + timedelta(1)).isoformat())
-    rebuilt = with_instants(clean(relevant)).where(F.col("event_date").between(first_day, last_day))
-    table.write_days(as_stored(rebuilt), days)
+    table.write_days(as_stored(clean(relevant)).where(F.col("event_date").between(first_day, last_day)), days)
 
 
-def describe_actors(timed_events: DataFrame) -> DataFrame:
-    """Each known actor as its latest event shows it, with that event's time as ``last_seen``."""
-    known = timed_events.where(F.col("actor_id").isNotNull()).withColumnRenamed("event_at", "last_seen")
-    return as_last_seen(known, "actor_id", "actor_login", "actor_display_login", "last_seen")
+def describe_actors(events: DataFrame) -> DataFrame:
+    """The actor dimension with ``last_seen``, the time of each actor's latest well-timed event, which describes it."""
+    timed = events.withColumn("last_seen", parse_instant(F.col("event_time")))
+    latest = first_per_key(timed, ["actor_id"], [F.desc("last_seen"), F.desc("event_time"), F.desc("event_id")])
+    return latest.select("actor_id", *_DESCRIPTION)
 
 
 def upsert_actors(table: Table, incoming_actors: DataFrame) -> DataFrame:
     """Merge rows of :func:`describe_actors` into the stored dimension, and return it with each actor's ``outcome``.
 
-    A stored actor is replaced only by a strictly later description, so late events can't bring back an old login.
+    A stored actor is replaced only by a strictly later description, so late events can't bring back an old login. Rows
+    without an id or a time are stored for the facts that refer to them, but aren't returned.
     """
     table.finish_update()
-    description = F.struct("actor_login", "actor_display_login", "last_seen")
     old, new = F.col("old"), F.col("new")
     outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull() | (new["last_seen"] <= old["last_seen"]), "kept")
+        F.when(old.isNull() | (old["last_seen"].isNull() & new["last_seen"].isNotNull()), "inserted")
+        .when(new["last_seen"].isNull() | (new["last_seen"] <= old["last_seen"]), "kept")
         .when(new["actor_login"].eqNullSafe(old["actor_login"]), "refreshed")
         .otherwise("renamed")
     )
+    actor, description = F.struct("actor_id").alias("actor"), F.struct(*_DESCRIPTION)
     merged = materialize(
         table.read()
-        .select("actor_id", description.alias("old"))
-        .join(incoming_actors.select("actor_id", description.alias("new")), "actor_id", "full")
-        .select("actor_id", F.when(outcome == "kept", old).otherwise(new).alias("standing"), outcome.alias("outcome"))
+        .select(actor, description.alias("old"))
+        .join(incoming_actors.select(actor, description.alias("new")), "actor", "full")
+        .select("actor.*", F.when(outcome == "kept", old).otherwise(new).alias("standing"), outcome.alias("outcome"))
         .select("actor_id", "standing.*", "outcome")
     )
     table.update(merged.drop("outcome"))
-    return merged
+    return merged.dropna(subset=["actor_id", "last_seen"])

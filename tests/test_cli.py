@@ -106,5 +106,8 @@ def test_one_more_day_is_added_without_redoing_the_others(lake, run, publish_and
     run("bronze_ingest", *in_lake, "--first-day", "2025-01-02")
     run("load_bronze", *in_lake, "--pattern", "2025-01-02-*", "--incoming")
     assert_rows(run("silver_merge", *in_lake).select("outcome"), [("kept",), ("inserted",), ("inserted",)])
-    assert_rows(run("gold_daily_refresh", *in_lake).selectExpr("day(fecha)", "total_eventos"), [(1, 1), (2, 2)])
+    counts = run("gold_daily_refresh", *in_lake).selectExpr("day(fecha)", "total_before", "total_eventos")
+    assert_rows(counts, [(1, 1, 1), (2, 0, 2)])
     assert all(files <= data_files(layer).items() for files, layer in zip(earlier, (lake.bronze, lake.silver)))
+    totals = run("medallion_run", *in_lake).where("report IN ('clean_events', 'fact_events', 'top_actors')")
+    assert_rows(totals.select("value"), [(3.0,)] * 3)

@@ -9,6 +9,7 @@ from forgelake.bronze import sql as bronze
 from forgelake.cli import all_jobs
 from forgelake.gold import sql as gold
 from forgelake.graph import sql as graph
+from forgelake.plans import sql as plans
 from forgelake.quality import sql as quality
 from forgelake.silver import sql as silver
 from forgelake.sources.lake import Lake
@@ -20,7 +21,7 @@ from tests.support import assert_matches_sql
 JOBS = all_jobs()
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (bronze, silver, gold, quality, analytics, graph, streaming)
+    for module in (plans, bronze, silver, gold, quality, analytics, graph, streaming)
     for name in JOBS
     if hasattr(module, name.upper())
 }

@@ -2,13 +2,15 @@ import pytest
 
 from forgelake.functions.sql import leading_date_sql
 from forgelake.gold.sql import leaderboard_sql
-from forgelake.plans import medallion
-from forgelake.plans.jobs import medallion_run
+from forgelake.plans import medallion, sql
+from forgelake.plans.jobs import account_purge, medallion_increment, medallion_run
+from forgelake.plans.purge import purge_log
 from forgelake.silver.sql import SILVER_JSON_EXPORT
 from forgelake.sources.lake import ValidationError
+from forgelake.sources.tables import Table
 from tests.brute_force import unpacked
-from tests.samples import lines_of, write_tables
-from tests.support import assert_rows, data_files, query, rows_of
+from tests.samples import at, event, lines_of, moment, write_tables
+from tests.support import assert_matches_sql, assert_rows, data_files, query, rows_of
 
 OVERVIEW = f"""
 WITH events AS ({SILVER_JSON_EXPORT})
@@ -77,3 +79,33 @@ def test_an_inconsistent_star_schema_is_rejected(spark, facts, actors, complaint
             spark.createDataFrame([(actor,) for actor in actors], "actor_id long"),
             spark.createDataFrame([(1,)], "repo_id long"),
         )
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(medallion_increment, sql.MEDALLION_INCREMENT), (account_purge, sql.ACCOUNT_PURGE)],
+    ids=["increment", "purge"],
+)
+def test_a_change_to_all_layers_survives_a_stop_and_a_repeat(spark, lake, tmp_path, monkeypatch, job, statement):
+    stored = [event(at()), event(at(days=1), id="moved", actor=2, login="Bot"), event(at(days=2), actor=2, login="new")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_events=[*stored, *(event(at(days=2), actor=None, login=login) for login in ("bot", "new"))],
+        incoming_events=[event(at(days=3), id="moved", actor=3, repo=2)],
+        login_labels=[{"login": "bot", "is_automated": True, "labelled_at": moment()}],
+    )
+
+    def stop(self, rows, days):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_save_days", stop)
+        job(spark, data_dir, lake)
+    calm_day = lake.silver / "clean_events" / "event_date=2025-01-01"
+    untouched = data_files(calm_day)
+    assert_matches_sql(job(spark, data_dir, lake), statement, data_dir)
+    finished = [data_files(lake.silver), data_files(lake.gold)]
+    assert_matches_sql(job(spark, data_dir, lake), statement, data_dir)
+    assert [data_files(lake.silver), data_files(lake.gold)] == finished and data_files(calm_day) == untouched
+    if job is account_purge:
+        assert_rows(purge_log(lake).drop("silver_version"), [(2, 2), (None, 1)])

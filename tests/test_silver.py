@@ -13,6 +13,7 @@ from forgelake.silver.loads import load_events
 from forgelake.silver.name_history import repo_name_history
 from forgelake.silver.storage import events_table, export_bronze_as_json, export_json, stored_events
 from forgelake.sources.inputs import read_input
+from forgelake.sources.lake import ValidationError
 from forgelake.sources.tables import Table
 from tests.samples import at, clean_frame, commit, event, moment, timed_frame, write_tables
 from tests.support import assert_matches_sql, assert_rows, data_files, rows_of
@@ -124,27 +125,31 @@ def test_reports_include_the_loads_that_were_merged_into_silver(spark, lake, cor
 
 def test_a_stopped_merge_is_completed_by_a_rerun(spark, lake, correction_dir, stop_while_publishing):
     stop_while_publishing("clean_events", lambda: jobs.silver_merge(spark, correction_dir, lake))
-    merged = jobs.silver_merge(spark, correction_dir, lake).drop("outcome")
-    assert_matches_sql(merged, f"SELECT * EXCLUDE outcome FROM ({sql.SILVER_MERGE})", correction_dir)
+    with pytest.raises(ValidationError, match="unfinished"):
+        gold_jobs.events_per_day(spark, correction_dir, lake)
+    assert_matches_sql(jobs.silver_merge(spark, correction_dir, lake), sql.SILVER_MERGE, correction_dir)
 
 
 def test_a_backfill_touches_only_its_range_and_survives_a_stop(spark, lake, correction_dir, stop_while_publishing):
     def backfill():
         return jobs.silver_backfill(spark, correction_dir, lake, date(2025, 1, 16), date(2025, 1, 20))
 
-    stop_while_publishing("timed_events", backfill)
-    calm_day = lake.silver / "timed_events" / "event_date=2025-01-15"
+    stop_while_publishing("clean_events", backfill)
+    calm_day = lake.silver / "clean_events" / "event_date=2025-01-15"
     files_before = data_files(calm_day)
     for _ in range(2):
         counts = backfill().selectExpr("day(event_date)", "events_after", "in_range")
         assert_rows(counts, [(15, 1, False), (16, 1, True), (20, 2, True)])
     assert data_files(calm_day) == files_before
+    assert (date(2025, 1, 20), 2) in rows_of(gold_jobs.events_per_day(spark, correction_dir, lake))
 
 
 def test_upserting_the_same_actors_again_changes_none(spark, lake, awkward_dir):
     first = rows_of(jobs.dim_actor_upsert(spark, awkward_dir, lake))
     assert_rows(jobs.dim_actor_upsert(spark, awkward_dir, lake), [(*row[:-1], "kept") for row in first])
-    assert_rows(Table(lake.silver / "dim_actor_running").read(), [row[:-1] for row in first])
+    stored = Table(lake.silver / "dim_actor").read()
+    assert_rows(stored.dropna(subset=["actor_id", "last_seen"]), [row[:-1] for row in first])
+    assert stored.where("actor_id IS NULL").count() == 1
 
 
 @pytest.mark.parametrize("stopped_at", ["daily_counts", "counted_events"])
@@ -165,3 +170,10 @@ def test_daily_counts_follow_a_correction_that_silver_has_taken_already(spark, l
     jobs.silver_merge(spark, correction_dir, lake)
     refreshed = gold_jobs.gold_daily_refresh(spark, correction_dir, lake)
     assert_matches_sql(refreshed, gold_sql.GOLD_DAILY_REFRESH, correction_dir)
+
+
+def test_counts_and_actors_catch_up_with_a_load_that_was_merged_first(spark, lake, sample_dir):
+    jobs.dim_actor(spark, sample_dir, lake)
+    jobs.silver_merge(spark, sample_dir, lake)
+    assert_matches_sql(gold_jobs.gold_daily_refresh(spark, sample_dir, lake), gold_sql.GOLD_DAILY_REFRESH, sample_dir)
+    assert_matches_sql(jobs.dim_actor_upsert(spark, sample_dir, lake), sql.DIM_ACTOR_UPSERT, sample_dir)
