@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.analytics.repositories import first_stars
@@ -53,25 +53,25 @@ def lockstep_stars(
 ) -> DataFrame:
     """Pairs of actors who starred at least ``min_repos`` repositories within ``within_seconds`` of each other.
 
-    A rush on a popular repository would pair up everyone in it. But a qualifying pair also coincides on a repository
-    that isn't among the ``min_repos - 1`` most popular of either actor (prefix filtering: Chaudhuri, Ganti and Kaushik,
-    2006). Those popular stars are held back from the matching, and only looked up for the pairs that it finds.
+    A rush on a repository would pair up everyone in it. But a qualifying pair also coincides outside the
+    ``min_repos - 1`` most crowded rushes of either actor (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). The
+    stars in those are held back from the matching, and only looked up for the pairs that it finds.
     """
     stars = materialize(first_stars(timed_events).drop("event_date"))
-    rated = lookup(stars, stars.groupBy("repo_id").agg(F.count("*").alias("fans")), ["repo_id"])
-    popularity = F.struct("fans", "repo_id")
+    rated = _with_crowds(stars, within_seconds)
+    crowding = F.struct("crowd", "repo_id")
     actors = materialize(
-        top_per_key(rated, ["actor_id"], [F.desc("fans"), F.desc("repo_id")], min_repos)
+        top_per_key(rated, ["actor_id"], [F.desc("crowd"), F.desc("repo_id")], min_repos)
         .groupBy("actor_id")
         .agg(
             F.collect_list(F.when(F.col("rank") < min_repos, F.col("repo_id"))).alias("held_back"),
-            F.max(F.when(F.col("rank") == min_repos, popularity)).alias("ceiling"),
+            F.max(F.when(F.col("rank") == min_repos, crowding)).alias("ceiling"),
         )
         .where(F.col("ceiling").isNotNull())
     )
     matchable = materialize(
         rated.join(actors, "actor_id")
-        .where(popularity <= F.col("ceiling"))
+        .where(crowding <= F.col("ceiling"))
         .select("actor_id", "repo_id", "starred_at", "held_back")
     )
     found = materialize(_coinciding_pairs(matchable, within_seconds))
@@ -99,6 +99,21 @@ def lockstep_stars(
     )
 
 
+def _with_crowds(stars: DataFrame, within_seconds: int) -> DataFrame:
+    """Add ``crowd``: the most stars in one slot of the unbroken run of slots that the star lies in.
+
+    Stars that coincide lie in the same run, so their actors agree on how crowded it is.
+    """
+    slotted = stars.withColumn("slot", period_number(F.col("starred_at"), max(within_seconds, 1)))
+    crowds = (
+        slotted.groupBy("repo_id", "slot")
+        .count()
+        .withColumn("run", F.col("slot") - F.row_number().over(Window.partitionBy("repo_id").orderBy("slot")))
+        .select("repo_id", "slot", F.max("count").over(Window.partitionBy("repo_id", "run")).alias("crowd"))
+    )
+    return lookup(slotted, crowds, ["repo_id", "slot"]).drop("slot")
+
+
 def _coinciding_pairs(stars: DataFrame, within_seconds: int) -> DataFrame:
     """The pairs that coincide on any of these stars, with the repositories that either of the two has held back."""
     # Close stars lie in one slot or in neighbouring ones, so each star is also a guest in the slot after its own.

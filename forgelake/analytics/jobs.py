@@ -72,6 +72,11 @@ def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return repositories.time_to_close(load_timed_events(spark, data_dir))
 
 
+def ticket_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which issues and pull requests go unanswered, who answers first and how soon."""
+    return repositories.ticket_responses(load_timed_events(spark, data_dir))
+
+
 def related_repos(spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = 5) -> DataFrame:
     """For each repository, list those that the same people starred."""
     return similarity.related_repos(load_events(spark, data_dir, lake, *ACTIVITY), size)

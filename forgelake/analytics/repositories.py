@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.times import DAY, seconds_between
 from forgelake.operators.joins import lookup
-from forgelake.operators.ranking import top_per_key
+from forgelake.operators.ranking import least_per_key, top_per_key
 from forgelake.operators.sequences import CHUNK, with_running_total
-from forgelake.sources.schemas import FORK, ISSUE, PULL_REQUEST, PUSH, STAR
+from forgelake.sources.schemas import FORK, ISSUE, ISSUE_COMMENT, PULL_REQUEST, PULL_REQUEST_REVIEW, PUSH, STAR
 from forgelake.sources.scratch import materialize
 
 _PROFILED_TYPES = {
@@ -149,6 +149,39 @@ def time_to_close(timed_events: DataFrame) -> DataFrame:
     )
 
 
+def ticket_responses(timed_events: DataFrame) -> DataFrame:
+    """Each opened issue and pull request with the comments and reviews by others since then, and the first of them."""
+    ticket, kind = ["repo_id", "ticket_number"], F.col("event_type")
+    is_opening = kind.isin(ISSUE, PULL_REQUEST) & (F.col("action") == "opened")
+    is_response = kind.isin(ISSUE_COMMENT, PULL_REQUEST_REVIEW) & F.col("actor_id").isNotNull()
+    events = materialize(
+        timed_events.where(is_opening | is_response)
+        .dropna(subset=ticket)
+        .select(*ticket, "event_at", "event_id", "event_type", "actor_id")
+    )
+    opening = [*ticket, "event_type", "author_id", "opened_at"]
+    earliest = least_per_key(events.where(~is_response), ticket, ["event_at", "event_id", "event_type", "actor_id"])
+    openings = materialize(earliest.select(*ticket, "event_type", "actor_id", "event_at").toDF(*opening))
+
+    wait = seconds_between("opened_at", "event_at")
+    responses = (
+        lookup(events.where(is_response).drop("event_type"), openings, ticket)
+        .where((wait >= 0) & ~F.col("actor_id").eqNullSafe(F.col("author_id")))
+        .select(*opening, F.struct(wait.alias("wait"), "actor_id").alias("response"))
+    )
+    # Uniting before grouping leaves the join free to split a ticket with a flood of comments.
+    return (
+        responses.unionByName(openings, allowMissingColumns=True)
+        .groupBy(*opening)
+        .agg(
+            F.count("response").alias("response_count"),
+            F.count_distinct("response.actor_id").alias("responder_count"),
+            F.min("response")["actor_id"].alias("first_responder_id"),
+            F.min("response")["wait"].alias("wait_seconds"),
+        )
+    )
+
+
 def _ticket_waits(timed_events: DataFrame) -> DataFrame:
     """Each opened ticket with the ``seconds`` from its first opening to the next closing, null without one."""
     ticket = ["repo_id", "event_type", "ticket_number"]

@@ -1,114 +1,116 @@
 """Repositories that the same people starred, by the exact Jaccard similarity of their fans.
 
 Matching the repositories of each fan is fine for people, but an account that starred a million repositories would
-produce half a trillion pairs. Such collectors still count in full, without being matched. Each repository gets a
-bit mask of the collectors among its fans, so the collectors that two repositories share are a bit count. Pairs that
-share nobody else are found between distinct masks instead of between repositories.
+produce half a trillion pairs. Three exact steps avoid that, for any number of such accounts:
+
+1. Repositories with the very same fans are searched once.
+2. A few likely partners give each repository a ``bar``, a similarity that its list is known to reach.
+3. A partner that reaches the bar has a similar number of fans and shares a known number of them. So the repository's
+   most prolific fans, one fewer than that number, needn't be matched. They are only looked up for the partners that
+   the other fans leave in the running (prefix filtering: Xiao and others, "Top-k set similarity joins", 2009).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup
-from forgelake.operators.pairs import match_members
-from forgelake.operators.ranking import top, top_per_key
+from forgelake.operators.pairs import TILE_SIDE, match_sides
+from forgelake.operators.ranking import top_per_key
+from forgelake.operators.sequences import in_chunks, with_running_total
 from forgelake.sources.schemas import STAR
-from forgelake.sources.scratch import materialize, snapshot
+from forgelake.sources.scratch import materialize
 
 MIN_SHARED_FANS = 2
-COLLECTOR_STARS = 500
-
-# The width of a mask. Any further collectors are matched like everyone else.
-_MAX_COLLECTORS = 64
 
+_PAIR = ["repo_id", "fans", "other_id", "other_fans"]
+# Keeps rounding from excluding a partner that ties with the bar.
+_SLACK = 1 - 1e-9
 
-def related_repos(events: DataFrame, size: int = 5, collector_stars: int = COLLECTOR_STARS) -> DataFrame:
-    """Each repository's most similar ones among those with which it shares at least two fans.
 
-    ``collector_stars`` is the number of stars from which a fan is treated as a collector. It affects only the speed.
-    """
+def related_repos(events: DataFrame, size: int = 5) -> DataFrame:
+    """Each repository's most similar ones among those with which it shares at least two fans."""
     stars = materialize(events.where(F.col("event_type") == STAR).select("actor_id", "repo_id").dropna().distinct())
-    prolific = stars.groupBy("actor_id").count().where(F.col("count") >= collector_stars)
-    most_prolific = top(prolific, [F.desc("count"), "actor_id"], _MAX_COLLECTORS)
-    collectors = snapshot(most_prolific.selectExpr("actor_id", "shiftleft(1L, rank - 1) AS bit"), count=F.count("*"))
-    stars = stars.join(F.broadcast(collectors.rows), "actor_id", "left")
-    repos = materialize(
-        stars.groupBy("repo_id")
-        .agg(F.count("*").alias("fans"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-        .where(F.col("fans") >= MIN_SHARED_FANS)
+    repos = materialize(_with_first_twin(stars))
+    ranked = materialize(_rarest_first(stars.join(repos.where("repo_id = first_twin"), "repo_id", "left_semi")))
+    judged = materialize(lookup(ranked, _bars(ranked, size), ["repo_id"], "left").fillna({"bar": 0.0}))
+
+    # A repository's own twins are as similar as can be, and only the first few of any twins can make a list.
+    own = repos.where("repo_id = first_twin").select("repo_id", "fans", "repo_id", "fans", "fans")
+    partners = _best(_contenders(judged), size).drop("rank").union(own).withColumnRenamed("repo_id", "first_twin")
+    listed = top_per_key(repos, ["first_twin"], ["repo_id"], size + 1)
+    offers = lookup(partners, listed.selectExpr("first_twin AS other_id", "repo_id AS offered_id"), ["other_id"])
+    candidates = lookup(repos.drop("fans"), offers, ["first_twin"]).withColumn("other_id", F.col("offered_id"))
+    return _best(candidates.where("repo_id <> other_id"), size).select(
+        "repo_id", "rank", F.col("other_id").alias("related_repo_id"), "shared_fans", _similarity().alias("similarity")
     )
 
-    candidates = _sharing_ordinary_fans(stars.where(F.col("bit").isNull()).drop("bit"), repos)
-    if collectors.figures["count"] >= MIN_SHARED_FANS:
-        both = candidates.unionByName(_sharing_collectors(repos, size))
-        candidates = both.groupBy("repo", "other").agg(F.max("shared_fans").alias("shared_fans"))
-
-    shared = F.col("shared_fans")
-    scored = candidates.select(
-        "repo.repo_id",
-        F.col("other.repo_id").alias("related_repo_id"),
-        shared,
-        (shared / (F.col("repo.fans") + F.col("other.fans") - shared)).alias("similarity"),
-    )
-    best = top_per_key(scored, ["repo_id"], [F.desc("similarity"), "related_repo_id"], size)
-    return best.select("repo_id", "rank", "related_repo_id", "shared_fans", "similarity")
-
-
-def _sharing_ordinary_fans(stars: DataFrame, repos: DataFrame) -> DataFrame:
-    """Related pairs with at least one ordinary fan in common, in both directions, with all their shared fans."""
-    pairs = (
-        match_members(stars.join(repos, "repo_id"), ["actor_id"], "repo_id")
-        .groupBy(
-            F.col("a.repo_id").alias("a_id"),
-            F.col("a.fans").alias("a_fans"),
-            F.col("b.repo_id").alias("b_id"),
-            F.col("b.fans").alias("b_fans"),
-            F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("collectors"),
-        )
-        .agg((F.count("*") + F.col("collectors")).alias("shared_fans"))
-        .where(F.col("shared_fans") >= MIN_SHARED_FANS)
-    )
-    a, b = (F.struct(F.col(f"{side}_id").alias("repo_id"), F.col(f"{side}_fans").alias("fans")) for side in "ab")
-    return pairs.select(F.stack(F.lit(2), a, b, b, a).alias("repo", "other"), "shared_fans")
-
-
-def _sharing_collectors(repos: DataFrame, size: int) -> DataFrame:
-    """The partners that could make a repository's list through collectors alone, counting only those.
-
-    Among partners with which it shares equally many fans, the one with the fewest fans is the most similar. So the
-    first ``size`` of them are enough, and one more because the repository itself may be among them.
-    """
-    repos = repos.where(F.bit_count("mask") >= MIN_SHARED_FANS)
-    smallest_first = ["fans", "repo_id"]
-    smallest = top_per_key(repos, ["mask"], smallest_first, size + 1)
-    delegates = smallest.select("repo_id", "fans", F.col("mask").alias("other_mask"))
-    offers = lookup(_overlapping_masks(materialize(repos.select("mask").distinct())), delegates, ["other_mask"])
-    shortlist = top_per_key(offers, ["mask", "shared_fans"], smallest_first, size + 1)
-
-    described = F.struct("repo_id", "fans")
-    partners = shortlist.select("mask", described.alias("other"), "shared_fans")
-    return (
-        lookup(repos.select("mask", described.alias("repo")), partners, ["mask"])
-        .where(F.col("repo.repo_id") != F.col("other.repo_id"))
-        .drop("mask")
-    )
+
+def _similarity(shared: Column | None = None) -> Column:
+    shared = F.col("shared_fans") if shared is None else shared
+    return shared / (F.col("fans") + F.col("other_fans") - shared)
+
+
+def _best(pairs: DataFrame, size: int) -> DataFrame:
+    related = pairs.where(F.col("shared_fans") >= MIN_SHARED_FANS)
+    return top_per_key(related, ["repo_id"], [_similarity().desc(), "other_id"], size)
+
+
+def _with_first_twin(stars: DataFrame) -> DataFrame:
+    """The repositories with enough ``fans``, each with the least id that has the same ones, by 128 bits of hash."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "actor_id")).alias(f"hash_{seed}") for seed in (1, 2)]
+    repos = stars.groupBy("repo_id").agg(F.count("*").alias("fans"), *hashes).where(F.col("fans") >= MIN_SHARED_FANS)
+    fan_set = ["fans", "hash_1", "hash_2"]
+    firsts = repos.groupBy(*fan_set).agg(F.min("repo_id").alias("first_twin"))
+    return lookup(repos, firsts, fan_set).select("repo_id", "fans", "first_twin")
+
+
+def _rarest_first(stars: DataFrame) -> DataFrame:
+    """Add each fan's number of stars as ``reach``, its ``place`` by that among the repository's, and their number."""
+    reaches = stars.groupBy("actor_id").agg(F.count("*").alias("reach"))
+    order = ["reach", "actor_id"]
+    chunked = in_chunks(lookup(stars, reaches, ["actor_id"]).withColumn("one", F.lit(1)), ["repo_id", *order])
+    numbered = with_running_total(chunked, ["repo_id"], order, "one")
+    return numbered.selectExpr("repo_id", "actor_id", "reach", "running_total AS place", "total AS fans")
 
 
-def _overlapping_masks(masks: DataFrame) -> DataFrame:
-    """Each ``mask`` with each ``other_mask``, itself included, that has enough collectors in common with it."""
-    all_bits = F.expr(f"transform(sequence(0, {_MAX_COLLECTORS - 1}), n -> shiftleft(1L, n))")
-    bits = F.filter(all_bits, lambda bit: bit.bitwiseAND(F.col("mask")) != 0)
-    a, b = F.col("a.mask"), F.col("b.mask")
-    common = a.bitwiseAND(b)
-    # Two masks meet once per common bit. Only the meeting at the lowest one is kept.
-    is_lowest = F.expr("bit_count((a.mask & b.mask) & IF(bit < 0, ~bit, bit - 1)) = 0")
-    different = (
-        match_members(masks.withColumn("bit", F.explode(bits)), ["bit"], "mask")
-        .where(is_lowest & (F.bit_count(common) >= MIN_SHARED_FANS))
-        .select(F.stack(F.lit(2), a, b, b, a).alias("mask", "other_mask"))
+def _bars(ranked: DataFrame, size: int) -> DataFrame:
+    """The similarity in the last place of a list drawn from what the rarest fans starred, nearest in size."""
+    strip = F.pmod(F.xxhash64("repo_id"), F.ceil(F.col("reach") / TILE_SIDE))
+    nearby = Window.partitionBy("actor_id", strip).orderBy("fans", "repo_id").rowsBetween(-size, size)
+    likely = (
+        ranked.withColumn("others", F.collect_list(F.struct("repo_id", "fans")).over(nearby))
+        .where(F.col("place") <= MIN_SHARED_FANS)
+        .select("repo_id", "fans", F.inline("others").alias("other_id", "other_fans"))
+        .where("repo_id <> other_id")
+        .distinct()
     )
-    return different.union(masks.select("mask", "mask")).withColumn(
-        "shared_fans", F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("bigint")
+    last = _best(_shared_among(likely, ranked, ranked), size).where(F.col("rank") == size)
+    return last.select("repo_id", (_similarity() * _SLACK).alias("bar"))
+
+
+def _shared_among(pairs: DataFrame, some_stars: DataFrame, all_stars: DataFrame) -> DataFrame:
+    """For each pair, how many of the first repository's fans in ``some_stars`` starred the other too, if any."""
+    asked = lookup(pairs.select(*_PAIR), some_stars.select("repo_id", "actor_id"), ["repo_id"])
+    answers = all_stars.selectExpr("repo_id AS other_id", "actor_id")
+    found = asked.join(answers, ["other_id", "actor_id"], "left_semi")
+    return found.groupBy(*_PAIR).agg(F.count("*").alias("shared_fans"))
+
+
+def _contenders(stars: DataFrame) -> DataFrame:
+    """The pairs that may reach the first repository's bar, with all their ``shared_fans``."""
+    bar, fans, other_fans = F.col("bar"), F.col("fans"), F.col("other_fans")
+    held_back = F.greatest(F.ceil(bar * fans), F.lit(MIN_SHARED_FANS)) - 1
+    is_matched = F.col("place") <= fans - held_back
+    others = stars.selectExpr("actor_id", "reach", "repo_id AS other_id", "fans AS other_fans")
+    matched = materialize(
+        match_sides(stars.where(is_matched), others, "actor_id", "reach")
+        .where((F.col("repo_id") != F.col("other_id")) & (_similarity(F.least(fans, other_fans)) >= bar))
+        .groupBy(*_PAIR, "bar")
+        .agg(F.count("*").alias("shared_fans"))
+        .where(_similarity(F.least(F.col("shared_fans") + held_back, other_fans)) >= bar)
+        .drop("bar")
     )
+    both = matched.union(_shared_among(matched, stars.where(~is_matched), stars))
+    return both.groupBy(*_PAIR).agg(F.sum("shared_fans").alias("shared_fans"))

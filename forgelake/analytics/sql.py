@@ -168,6 +168,24 @@ SELECT repo_id, event_type, count(*) AS opened, count(wait) AS closed, median(wa
 FROM tickets GROUP BY ALL
 """
 
+TICKET_RESPONSES = f"""
+WITH {EVENTS},
+tickets AS (
+    SELECT repo_id, ticket_number, event_type, actor_id AS author_id, event_at AS opened_at FROM timed
+    WHERE event_type IN ('IssuesEvent', 'PullRequestEvent') AND action = 'opened'
+      AND repo_id IS NOT NULL AND ticket_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY repo_id, ticket_number ORDER BY event_at, event_id NULLS FIRST) = 1
+)
+SELECT t.*, count(r.actor_id) AS response_count, count(DISTINCT r.actor_id) AS responder_count,
+       first(r.actor_id ORDER BY r.event_at, r.actor_id) AS first_responder_id,
+       min(date_sub('second', opened_at, r.event_at)) AS wait_seconds
+FROM tickets t
+LEFT JOIN timed r ON r.repo_id = t.repo_id AND r.ticket_number = t.ticket_number AND r.event_at >= opened_at
+ AND r.event_type IN ('IssueCommentEvent', 'PullRequestReviewEvent')
+ AND r.actor_id IS NOT NULL AND r.actor_id IS DISTINCT FROM author_id
+GROUP BY ALL
+"""
+
 RELATED_REPOS = f"""
 WITH {EVENTS},
 fans AS (

@@ -33,3 +33,17 @@ def match_members(rows: DataFrame, keys: Sequence[str], member: str, tile_side:
     side_a = placed.toDF(*keys, "a", "strip_a", "strip_b").repartition(tasks, *tile)
     side_b = placed.toDF(*keys, "b", "strip_b", "strip_a").repartition(tasks, *tile)
     return side_a.join(side_b, tile).where(F.col("a")[member] < F.col("b")[member]).select(*keys, "a", "b")
+
+
+def match_sides(left: DataFrame, right: DataFrame, key: str, group_size: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Join two tables on a key that both may have very often, in tiles. Both carry the key's ``group_size``."""
+    strips = F.ceil(F.col(group_size) / tile_side)
+    tile = [key, "left_strip", "right_strip"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), strips))
+        spread = placed.withColumn(other, F.explode(F.sequence(F.lit(0), strips - 1))).drop(group_size)
+        return spread.repartition(task_count(rows.sparkSession), *tile)
+
+    joined = in_tiles(left, "left_strip", "right_strip").join(in_tiles(right, "right_strip", "left_strip"), tile)
+    return joined.drop(*tile[1:])

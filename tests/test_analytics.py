@@ -5,7 +5,7 @@ import random
 import pytest
 
 from forgelake.analytics import actors, coincidences, jobs, similarity, sql
-from forgelake.operators.pairs import match_members
+from forgelake.operators.pairs import match_members, match_sides
 from forgelake.silver.loads import load_events
 from forgelake.sources.schemas import STAR
 from tests.samples import at, commit, event, moment, timed_frame, write_tables
@@ -17,13 +17,16 @@ def matched_pairs(monkeypatch):
     """Collects how many pairs each matching step produces."""
     counts = []
 
-    def counting(*arguments, **options):
-        pairs = match_members(*arguments, **options)
-        counts.append(pairs.count())
-        return pairs
+    def counted(match):
+        def counting(*arguments, **options):
+            pairs = match(*arguments, **options)
+            counts.append(pairs.count())
+            return pairs
 
-    for module in (similarity, coincidences):
-        monkeypatch.setattr(module, "match_members", counting)
+        return counting
+
+    monkeypatch.setattr(coincidences, "match_members", counted(match_members))
+    monkeypatch.setattr(similarity, "match_sides", counted(match_sides))
     return counts
 
 
@@ -40,16 +43,16 @@ def test_a_peak_can_span_midnight_but_not_a_full_hour(spark):
     assert_rows(actors.peak_rate(events), [(1, 5, 4, moment(86_400))])
 
 
-@pytest.mark.parametrize("collector_stars", [2, 12, 30])
-def test_related_repos_are_the_same_whoever_counts_as_a_collector(spark, tmp_path, collector_stars):
+@pytest.mark.parametrize("prolific_fans", [0, 200])
+def test_related_repos_are_exact_however_many_fans_are_prolific(spark, tmp_path, prolific_fans):
     rng = random.Random(3)
-    appetites = [60, 55, 40, 30, *(rng.randrange(2, 14) for _ in range(70))]
+    appetites = [60, 55, 40, 30, *[36] * prolific_fans, *(rng.randrange(2, 14) for _ in range(70))]
     stars = [
         event(at(), STAR, actor, repo) for actor, size in enumerate(appetites) for repo in rng.sample(range(120), size)
     ]
     stars += [event(at(), STAR, actor, repo) for actor in (0, 1) for repo in range(200, 220)]
     data_dir = write_tables(tmp_path, raw_events=stars)
-    related = similarity.related_repos(load_events(spark, data_dir), collector_stars=collector_stars)
+    related = similarity.related_repos(load_events(spark, data_dir))
     assert_matches_sql(related, sql.RELATED_REPOS, data_dir)
 
 
@@ -60,6 +63,23 @@ def test_collectors_cause_no_flood_of_pairs(spark, tmp_path, matched_pairs):
     assert sum(matched_pairs) < len(stars)
 
 
+def test_hundreds_of_prolific_fans_cause_far_fewer_pairs_than_a_self_join(spark, tmp_path, matched_pairs):
+    rng = random.Random(4)
+    stars = [event(at(), STAR, -1 - repo // 8 * 20 - fan, repo) for repo in range(1_600) for fan in range(20)]
+    stars += [event(at(), STAR, actor, repo) for actor in range(200) for repo in rng.sample(range(1_600), 60)]
+    stars += [event(at(), STAR, actor, repo) for actor in range(200, 203) for repo in rng.sample(range(1_600), 1_200)]
+    data_dir = write_tables(tmp_path, raw_events=stars)
+    assert_matches_sql(jobs.related_repos(spark, data_dir), sql.RELATED_REPOS, data_dir)
+    assert sum(matched_pairs) < (3 * 1_200**2 + 200 * 60**2) / 10
+
+
+def test_a_rush_on_a_quiet_repository_causes_no_flood_of_pairs(spark, tmp_path, matched_pairs):
+    steady = [event(at(actor // 2 * 2_000), STAR, actor, repo) for actor in range(400) for repo in (1, 2)]
+    data_dir = write_tables(tmp_path, raw_events=steady + [event(at(450 + n), STAR, n, 3) for n in range(300)])
+    assert_matches_sql(jobs.lockstep_stars(spark, data_dir), sql.LOCKSTEP_STARS, data_dir)
+    assert sum(matched_pairs) < len(steady)
+
+
 def test_a_rush_on_popular_repositories_causes_no_flood_of_pairs(spark, tmp_path, matched_pairs):
     stars = [event(at(actor), STAR, actor, repo) for actor in range(900) for repo in (-1, -2, actor % 450)]
     data_dir = write_tables(tmp_path, raw_events=stars)
