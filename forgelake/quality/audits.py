@@ -22,6 +22,15 @@ _COMPARED_FIELDS = (
     "payload.commits",
 )
 
+_DRIFT_COLUMNS = {
+    "event_type": "type",
+    "actor_id": "actor.id",
+    "repo_id": "repo.id",
+    "is_public": "public",
+    "action": "payload.action",
+    "num_commits": "array_size(payload.commits.author.name)",
+}
+
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per source file, how many rows were read and whether they were untimed, surplus copies or kept."""
@@ -143,3 +152,35 @@ def name_collisions(events: DataFrame) -> DataFrame:
         )
         .where(F.col("id_count") > 1)
     )
+
+
+def load_drift(raw: DataFrame, load: DataFrame) -> DataFrame:
+    """How far the values of six columns in a load have shifted from those in the earlier rows, repeats included.
+
+    ``distance`` is the total variation distance between the two distributions, with null as a value: 0 if they are
+    equal and 1 if they have no value in common. ``new_values`` are those that only the load has.
+    """
+    values = [F.expr(source).cast("string").alias(name) for name, source in _DRIFT_COLUMNS.items()]
+    both = raw.select(*values, F.lit(False).alias("is_load")).union(load.select(*values, F.lit(True)))
+    frequencies = (
+        both.unpivot("is_load", list(_DRIFT_COLUMNS), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count_if(~F.col("is_load")).alias("earlier"), F.count_if("is_load").alias("loaded"))
+    )
+    # An entry without rows gives every column its line even when both tables are empty.
+    one_row = raw.sparkSession.range(1, numPartitions=1)
+    every_column = one_row.select(F.explode(F.lit(list(_DRIFT_COLUMNS))), F.lit(None), F.lit(0), F.lit(0))
+    before, now = F.try_divide("earlier", F.lit(raw.count())), F.try_divide("loaded", F.lit(load.count()))
+    is_null = F.col("value").isNull()
+    is_new = ~is_null & (F.col("earlier") == 0)
+    return (
+        frequencies.union(every_column)
+        .groupBy("column_name")
+        .agg(
+            F.sum(F.when(is_null, before)).alias("null_share_before"),
+            F.sum(F.when(is_null, now)).alias("null_share_load"),
+            F.count_if(is_new).alias("new_values"),
+            F.sum(F.when(is_new, F.col("loaded")).otherwise(0)).alias("new_value_rows"),
+            (F.sum(F.abs(before - now)) / 2).alias("distance"),
+        )
+    )

@@ -38,3 +38,8 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_collisions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """List logins and repository names that several ids have used, which the leaderboards count as one."""
     return audits.name_collisions(load_events(spark, data_dir, lake))
+
+
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the incoming load's values have shifted from those of the data so far, before merging it."""
+    return audits.load_drift(read_input(spark, data_dir, "raw_events"), read_input(spark, data_dir, "incoming_events"))

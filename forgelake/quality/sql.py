@@ -72,3 +72,25 @@ SELECT name_kind, name, count(*) AS id_count, first(id ORDER BY n DESC, id) AS m
        (sum(n) - max(n))::BIGINT AS other_events
 FROM uses WHERE name IS NOT NULL AND id IS NOT NULL GROUP BY name_kind, name HAVING count(*) > 1
 """
+
+LOAD_DRIFT = """
+WITH names AS (SELECT ['event_type', 'actor_id', 'repo_id', 'is_public', 'action', 'num_commits'] AS names),
+cells AS (
+    SELECT is_load, unnest(names) AS column_name, unnest([
+        type, actor.id::VARCHAR, repo.id::VARCHAR, public::VARCHAR, payload.action, len(payload.commits)::VARCHAR
+    ]) AS value
+    FROM (SELECT *, false AS is_load FROM raw_events UNION ALL SELECT *, true FROM incoming_events), names
+    UNION ALL SELECT NULL, unnest(names), NULL FROM names
+),
+shares AS (
+    SELECT column_name, value, count(*) FILTER (is_load) AS loaded,
+           value IS NOT NULL AND bool_and(is_load) AS is_new,
+           count(*) FILTER (NOT is_load) / (SELECT nullif(count(*), 0) FROM raw_events) AS earlier,
+           count(*) FILTER (is_load) / (SELECT nullif(count(*), 0) FROM incoming_events) AS later
+    FROM cells GROUP BY column_name, value
+)
+SELECT column_name, sum(earlier) FILTER (value IS NULL) AS null_share_before,
+       sum(later) FILTER (value IS NULL) AS null_share_load, count(*) FILTER (is_new) AS new_values,
+       coalesce(sum(loaded) FILTER (is_new), 0)::BIGINT AS new_value_rows, sum(abs(earlier - later)) / 2 AS distance
+FROM shares GROUP BY column_name
+"""
