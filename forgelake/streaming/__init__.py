@@ -1,6 +1,6 @@
 """Tables that Structured Streaming keeps current while events arrive.
 
 Events reach the feed up to weeks late and may be delivered again at any time. No watermark is set on their times,
-because it would drop those rows silently. State is kept in RocksDB rather than on the heap, and the ids in it last
-for the life of a stream unless its runner is given a ``memory``.
+because it would drop those rows silently. What a stream has seen is therefore kept in Parquet rather than in the state
+store, on shelves by day or by range of ids, and each batch reads only the shelves that it touches.
 """

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgelake.functions.times import hour_start
+from forgelake.functions.times import DAY, hour_start, period_number
 from forgelake.gold.summaries import LEADERBOARD_SIZE, TOTAL, busiest_first
 from forgelake.operators.ranking import top
 from forgelake.silver.cleaning import flatten, lower_names, with_instants
 from forgelake.sources.locations import Location
 from forgelake.sources.schemas import STAR
 from forgelake.streaming.live_table import LiveTable
-from forgelake.streaming.redelivery import drop_redeliveries
+from forgelake.streaming.redelivery import Arrivals, for_first_deliveries, id_shelf
 from forgelake.streaming.runner import Runner
 
 SPIKE_ACTORS = 5
@@ -24,28 +26,31 @@ def hourly_counts(raw: DataFrame, target: Location, runner: Runner) -> DataFrame
     keys = ["hour_start", "event_type"]
     events = with_instants(flatten(raw)).withColumn("hour_start", hour_start(F.col("event_at")))
     identified = events.select(*keys, "event_id").dropna(subset="event_id")
-    counts = drop_redeliveries(identified, runner.memory).groupBy(*keys).agg(F.count("*").alias(TOTAL))
-    table = LiveTable(target, counts.schema, keys)
-    runner.for_each_batch(counts, table.upsert)
+    table = LiveTable(target, StructType.fromDDL(f"hour_start timestamp, event_type string, {TOTAL} bigint"), keys)
+    for_first_deliveries(identified, period_number(F.col("hour_start"), DAY), runner, partial(_count_into, table))
     return table.read()
 
 
 def leaderboard(raw: DataFrame, target: Location, runner: Runner, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """The logins with the most distinct events since the stream began.
 
-    The stream's state holds every login's count. Counts only grow, so the next board is found among the last board
-    and the logins that the batch changed.
+    A second table, beside the stream's progress, holds every login's count. Counts only grow, so the next board is
+    found among the last board and the logins that the batch changed.
     """
     events = lower_names(flatten(raw)).dropna(subset=["event_id", "event_time"]).select("actor_login", "event_id")
-    totals = drop_redeliveries(events, runner.memory).groupBy("actor_login").agg(F.count("*").alias(TOTAL))
-    board = LiveTable(target, StructType(list(totals.schema)).add("rank", "integer"), ["rank"], full_every=1)
+    count = f"actor_login string, {TOTAL} bigint"
+    totals = LiveTable(runner.checkpoint / "totals", StructType.fromDDL(count), ["actor_login"])
+    board = LiveTable(target, StructType.fromDDL(f"{count}, rank int"), ["rank"], full_every=1)
     order = busiest_first("actor_login")
 
-    def replace_board(changed: DataFrame, batch_id: int) -> None:
-        contenders = changed.orderBy(*order).limit(size).union(board.read(before=batch_id).drop("rank"))
-        board.store(top(contenders.groupBy("actor_login").agg(F.max(TOTAL).alias(TOTAL)), order, size), batch_id)
+    def replace_board(arrivals: Arrivals) -> None:
+        _count_into(totals, arrivals)
+        risen = totals.written_by(arrivals.batch_id).orderBy(*order).limit(size)
+        contenders = risen.union(board.read(before=arrivals.batch_id).drop("rank"))
+        best = top(contenders.groupBy("actor_login").agg(F.max(TOTAL).alias(TOTAL)), order, size)
+        board.store(best, arrivals.batch_id)
 
-    runner.for_each_batch(totals, replace_board)
+    for_first_deliveries(events, id_shelf(F.col("event_id")), runner, replace_board)
     return board.read()
 
 
@@ -58,8 +63,17 @@ def star_spikes(raw: DataFrame, target: Location, runner: Runner, min_actors: in
         .select("repo_id", F.window("event_at", "1 hour", "15 minutes")["start"].alias("period_start"), "actor_id")
         .dropna()
     )
-    counts = drop_redeliveries(stars, runner.memory).groupBy(*keys).agg(F.count("*").alias("actor_count"))
-    alerts = counts.where(F.col("actor_count") >= min_actors)
-    table = LiveTable(target, alerts.schema, keys)
-    runner.for_each_batch(alerts, table.upsert)
+    table = LiveTable(target, StructType.fromDDL("repo_id bigint, period_start timestamp, actor_count bigint"), keys)
+
+    def recount(arrivals: Arrivals) -> None:
+        earlier = arrivals.earlier().join(arrivals.new.select(*keys).distinct(), keys, "left_semi")
+        counts = earlier.unionByName(arrivals.new).groupBy(*keys).agg(F.count("*").alias("actor_count"))
+        table.upsert(counts.where(F.col("actor_count") >= min_actors), arrivals.batch_id)
+
+    for_first_deliveries(stars, period_number(F.col("period_start"), DAY), runner, recount)
     return table.read()
+
+
+def _count_into(table: LiveTable, arrivals: Arrivals) -> None:
+    ones = arrivals.new.select(*table.keys, F.lit(1).alias(TOTAL))
+    table.accumulate(ones, arrivals.batch_id, F.sum(TOTAL).alias(TOTAL))

@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.times import DAY, period_number
 from forgelake.silver.cleaning import drop_untimed, flatten, flatten_with_details, lower_names, with_instants
 from forgelake.silver.storage import as_stored
 from forgelake.sources.event_files import parse_events
 from forgelake.sources.locations import Location
 from forgelake.sources.schemas import ISSUE, PULL_REQUEST
 from forgelake.streaming.live_table import LiveTable
-from forgelake.streaming.redelivery import drop_redeliveries
+from forgelake.streaming.redelivery import Arrivals, BatchLog, for_first_deliveries, id_shelf
 from forgelake.streaming.runner import Runner
 
 
 def silver_events(lines: DataFrame, target: Location, runner: Runner) -> DataFrame:
     """Clean events from a stream of bronze lines, stored by day. The first timed copy of an event to arrive stays."""
-    events = lower_names(drop_untimed(flatten(parse_events(lines))))
-    return runner.append(as_stored(drop_redeliveries(events, runner.memory, ["event_id"])), target, "event_date")
+    events = as_stored(lower_names(drop_untimed(flatten(parse_events(lines)))))
+    table = BatchLog(target, events.schema, "event_date")
+
+    def append(arrivals: Arrivals) -> None:
+        table.add(arrivals.new, arrivals.batch_id)
+
+    for_first_deliveries(events, id_shelf(F.col("event_id")), runner, append, ["event_id"])
+    return table.read()
 
 
 def repo_dimension(raw: DataFrame, target: Location, runner: Runner) -> DataFrame:
@@ -53,16 +60,22 @@ def ticket_states(raw: DataFrame, target: Location, runner: Runner) -> DataFrame
         .select(*keys, "event_at", "action")
         .dropna()
     )
-    last_closed = F.max(F.when(action == "closed", F.col("event_at")))
-    states = (
-        drop_redeliveries(changes, runner.memory)
-        .groupBy(*keys)
-        .agg(
-            F.when(last_closed == F.max("event_at"), "closed").otherwise("open").alias("state"),
-            F.max("event_at").alias("changed_at"),
-            F.count_if(action == "reopened").alias("reopen_count"),
+    as_states = [
+        F.when(action == "closed", "closed").otherwise("open").alias("state"),
+        F.col("event_at").alias("changed_at"),
+        (action == "reopened").cast("bigint").alias("reopen_count"),
+    ]
+    table = LiveTable(target, changes.select(*keys, *as_states).schema, keys)
+    last_closed = F.max(F.when(F.col("state") == "closed", F.col("changed_at")))
+
+    def apply_changes(arrivals: Arrivals) -> None:
+        table.accumulate(
+            arrivals.new.select(*keys, *as_states),
+            arrivals.batch_id,
+            F.when(last_closed == F.max("changed_at"), "closed").otherwise("open").alias("state"),
+            F.max("changed_at").alias("changed_at"),
+            F.sum("reopen_count").alias("reopen_count"),
         )
-    )
-    table = LiveTable(target, states.schema, keys)
-    runner.for_each_batch(states, table.upsert)
+
+    for_first_deliveries(changes, period_number(F.col("event_at"), DAY), runner, apply_changes)
     return table.read()

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelake.functions.checksums import checksum
 from forgelake.functions.times import HOUR, file_hour, period_number
-from forgelake.sources.locations import Location
+from forgelake.sources.locations import Location, files_of
 from forgelake.sources.schemas import LOADED_EVENT, only_fields
 from forgelake.sources.scratch import WorkFolder
 
@@ -23,10 +23,15 @@ MAX_FILES_PER_BATCH = 4_000
 # Keeps the files of a copy small enough for each batch to spread over many tasks.
 _MAX_ROWS_PER_FILE = 200_000
 
-_VISIBLE = "[!._]*"
+_WHOLE_TREE = {"recursiveFileLookup": "true"}
 _FILE_VERSION = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
+def count_files(folder: Location) -> int:
+    """How many files a stream of the folder would find, in all its subfolders."""
+    return len(files_of(folder.read("binaryFile", **_WHOLE_TREE)))
+
+
 def files_per_batch(files: int, batches: int) -> int:
     """How many files a batch should take so that there are about ``batches`` of them, or more for a large feed."""
     return min(max(ceil(files / batches), 1), MAX_FILES_PER_BATCH)
@@ -35,7 +40,7 @@ def files_per_batch(files: int, batches: int) -> int:
 def stream_events(folder: Location, batch_files: int | None = None) -> DataFrame:
     """The nested events in the Parquet files of a folder and its subfolders, as they arrive."""
     limit = {"maxFilesPerTrigger": str(batch_files)} if batch_files else {}
-    return folder.stream("parquet", LOADED_EVENT, recursiveFileLookup="true", **limit)
+    return folder.stream("parquet", LOADED_EVENT, **_WHOLE_TREE, **limit)
 
 
 def replay(table: Location, inbox: Location, fields: Collection[str], batches: int = BATCHES) -> DataFrame:
@@ -44,10 +49,10 @@ def replay(table: Location, inbox: Location, fields: Collection[str], batches: i
     A table with enough files is streamed where it lies. A batch can't take part of a file, so any other is first
     copied into ``inbox`` in smaller files, once per version of the table and with only the ``fields`` that are needed.
     """
-    files = table.count_matches(_VISIBLE)
+    files = count_files(table)
     if files >= batches:
         return stream_events(table, files_per_batch(files, batches))
-    events = table.read("parquet", only_fields(StructType.fromDDL(LOADED_EVENT), fields))
+    events = table.read("parquet", only_fields(StructType.fromDDL(LOADED_EVENT), fields), **_WHOLE_TREE)
     rows, version = _rows_per_file(events).agg(F.sum("count"), checksum("stored_in")).first()
     delivery = inbox / f"copy{version}"
     if not delivery.exists():
@@ -55,17 +60,21 @@ def replay(table: Location, inbox: Location, fields: Collection[str], batches: i
         with WorkFolder(inbox.parent) as work:
             inbox.writer(events).option("maxRecordsPerFile", rows_per_file).parquet((work.location / "copy").path)
             work.hand_over("copy", delivery)
-    return stream_events(inbox, files_per_batch(delivery.count_matches(_VISIBLE), batches))
+    return stream_events(inbox, files_per_batch(count_files(delivery), batches))
 
 
 def replay_by_file_hour(table: Location, inbox: Location, batches: int = BATCHES) -> Iterator[DataFrame]:
     """Deliver the nested events that have a file hour to ``inbox`` in instalments of whole hours, earliest first.
 
     After each instalment this yields the inbox as a stream, which the caller runs until it has caught up. Those that
-    an earlier run has delivered are left alone, and one pass over the table prepares all others.
+    an earlier run has delivered are left alone, and one pass over the table prepares all others. A table whose
+    files were written in order of their hours needs no copy, and is streamed where it lies.
     """
-    events = table.read("parquet", LOADED_EVENT)
+    events = table.read("parquet", LOADED_EVENT, **_WHOLE_TREE)
     hour = period_number(file_hour(F.col("source_file")), HOUR)
+    if (files := count_files(table)) >= batches and _is_in_order(events, hour):
+        yield stream_events(table, files_per_batch(files, batches))
+        return
     quantiles = F.percentile_approx(hour, [(number + 1) / batches for number in range(batches)])
     last_hours, version = _rows_per_file(events, "source_file").agg(quantiles, checksum("stored_in")).first()
     deliveries = {last: inbox / f"copy{version}-until{last}" for last in sorted(set(last_hours or []))}
@@ -83,6 +92,18 @@ def replay_by_file_hour(table: Location, inbox: Location, batches: int = BATCHES
             yield stream_events(inbox)
 
 
+def _is_in_order(events: DataFrame, hour: Column) -> bool:
+    """Whether a stream, which takes files by their time of writing, would never go back to an earlier hour."""
+    files = _rows_per_file(events, "source_file").groupBy("stored_in")
+    spans = files.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    # Files of the same moment may come in any order. The window sees one row per moment.
+    moments = spans.groupBy(F.col("stored_in.file_modification_time").alias("written_at")).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.count("first").alias("files")
+    )
+    reached = F.max("last").over(Window.orderBy("written_at").rowsBetween(Window.unboundedPreceding, -1))
+    return moments.withColumn("reached", reached).where("first < reached OR files > 1 AND first < last").isEmpty()
+
+
 def _rows_per_file(events: DataFrame, *columns: str) -> DataFrame:
     """The ``count`` of rows per value of the columns and per version of the Parquet file they are ``stored_in``."""
     return events.groupBy(*columns, F.struct(*_FILE_VERSION).alias("stored_in")).count()

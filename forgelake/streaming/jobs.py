@@ -26,7 +26,7 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Keep a silver table current as bronze files arrive: parse, clean and add each event once."""
     lake = lake or Lake.fresh(spark)
     folder = bronze_folder(spark, data_dir, lake)
-    lines = stream_lines(folder, feeds.files_per_batch(folder.count_matches("*"), feeds.BATCHES))
+    lines = stream_lines(folder, feeds.files_per_batch(feeds.count_files(folder), feeds.BATCHES))
     target = lake.silver / "live_events"
     return overview(entities.silver_events(lines, target, _runner(lake, target)))
 

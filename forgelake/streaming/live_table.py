@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from forgelake.operators.ranking import first_per_key
 from forgelake.sources.locations import Location
+from forgelake.sources.scratch import WorkFolder
 
 REMOVED = "is_removed"
 
@@ -21,12 +23,25 @@ class LiveTable:
 
     A batch thus costs what it changes, not the size of the table, and a repeated batch just overwrites its own folder.
     Every ``full_every`` batches the whole table is written instead, so a reader never needs more folders than that.
+    A run removes the folders that it wrote itself once a later batch has followed the full copy that replaces them.
     """
 
     location: Location
     schema: StructType
     keys: Sequence[str]
     full_every: int = 16
+    _written: dict[int, WorkFolder] = field(default_factory=dict, init=False, repr=False)
+
+    def accumulate(self, rows: DataFrame, batch_id: int, *aggregates: Column) -> None:
+        """Fold rows of the table's own columns into the stored rows of their keys."""
+        key = F.struct(*self.keys)
+        touched = rows.select(key.alias("touched")).distinct()
+        stored = self._versions(self._batches(before=batch_id)).join(touched, key == F.col("touched"), "left_semi")
+        self.upsert(self._newest(stored).unionByName(rows).groupBy(*self.keys).agg(*aggregates), batch_id)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows in one batch's folder, which include all that it changed."""
+        return self._present(self._versions([batch_id]))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one row per changed key. A row whose optional column ``is_removed`` is true removes its key."""
@@ -38,7 +53,12 @@ class LiveTable:
     def store(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's folder as given. With ``full_every`` at 1, this replaces the table."""
         folder = self._folder(batch_id)
+        with suppress(FileExistsError):
+            self._written[batch_id] = WorkFolder(self.location, folder.name)
         folder.writer(rows).parquet(folder.path, mode="overwrite")
+        oldest_needed = min(self._batches(before=batch_id), default=0)
+        for superseded in [earlier for earlier in self._written if earlier < oldest_needed]:
+            self._written.pop(superseded).remove()
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table as the last finished batch left it, or the last one ``before`` a given batch.

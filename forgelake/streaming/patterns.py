@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,14 +13,16 @@ from forgelake.operators.intervals import number_sessions, slot_of
 from forgelake.silver.cleaning import flatten, flatten_with_details, with_instants
 from forgelake.sources.locations import Location
 from forgelake.sources.schemas import FORK, PULL_REQUEST, PUSH
-from forgelake.sources.scratch import snapshot
 from forgelake.streaming.live_table import REMOVED, LiveTable
-from forgelake.streaming.redelivery import drop_redeliveries
+from forgelake.streaming.redelivery import Arrivals, BatchLog, for_first_deliveries
 from forgelake.streaming.runner import Runner
 
 BURST_GAP_SECONDS = 600
 
 _BURST = "repo_id bigint, started_at timestamp, ended_at timestamp, push_count bigint"
+_MATCH = """
+    actor_id bigint, repo_id bigint, forked_at timestamp, opened_at timestamp, delay_seconds bigint, opened_on date
+"""
 
 
 def push_bursts(raw: DataFrame, target: Location, runner: Runner, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
@@ -31,16 +35,15 @@ def push_bursts(raw: DataFrame, target: Location, runner: Runner, gap_seconds: i
     pushes = events.where(F.col("event_type") == PUSH).select("event_id", "repo_id", "event_at").dropna()
     table = LiveTable(target, StructType.fromDDL(_BURST), ["repo_id", "started_at"])
 
-    def merge_batch(new_pushes: DataFrame, batch_id: int) -> None:
-        second = F.unix_seconds("event_at")
-        new = snapshot(new_pushes.drop("event_id"), first=F.min(second) - gap_seconds, last=F.max(second) + gap_seconds)
-        first, last = (F.timestamp_seconds(F.lit(new.figures[name] or 0)) for name in ("first", "last"))
-        nearby = table.read(before=batch_id, where=(F.col("ended_at") >= first) & (F.col("started_at") <= last))
-        stored = nearby.join(new.rows.select("repo_id").distinct(), "repo_id", "left_semi")
-        table.upsert(_burst_changes(new.rows, stored, gap_seconds), batch_id)
-        new.discard()
+    def merge_batch(arrivals: Arrivals) -> None:
+        first = F.timestamp_seconds(F.lit(min(arrivals.shelves, default=0) * DAY - gap_seconds))
+        last = F.timestamp_seconds(F.lit((max(arrivals.shelves, default=0) + 1) * DAY + gap_seconds))
+        is_nearby = (F.col("ended_at") >= first) & (F.col("started_at") <= last)
+        nearby = table.read(before=arrivals.batch_id, where=is_nearby)
+        stored = nearby.join(arrivals.new.select("repo_id").distinct(), "repo_id", "left_semi")
+        table.upsert(_burst_changes(arrivals.new, stored, gap_seconds), arrivals.batch_id)
 
-    runner.for_each_batch(drop_redeliveries(pushes, runner.memory), merge_batch)
+    for_first_deliveries(pushes, period_number(F.col("event_at"), DAY), runner, merge_batch)
     return table.read()
 
 
@@ -83,20 +86,32 @@ def _burst_changes(new_pushes: DataFrame, stored: DataFrame, gap_seconds: int) -
 def forks_with_pull_requests(raw: DataFrame, target: Location, runner: Runner, within_seconds: int = DAY) -> DataFrame:
     """Each fork with each pull request that the same actor opened on that repository within the time allowed."""
     events = with_instants(flatten_with_details(raw)).dropna(subset=["actor_id", "repo_id"])
-    kind = F.col("event_type")
-    forks = events.where(kind == FORK).select("actor_id", "repo_id", F.col("event_at").alias("forked_at"))
-    openings = events.where((kind == PULL_REQUEST) & (F.col("action") == "opened")).select(
-        "actor_id", "repo_id", F.col("event_at").alias("opened_at")
-    )
-    # With the period in the join key, a row meets only the state of its own time, however busy its actor is.
-    fork_period = period_number(F.col("forked_at"), max(within_seconds, 1))
-    opening_period = period_number(F.col("opened_at"), max(within_seconds, 1))
-    openings = drop_redeliveries(openings, runner.memory).withColumn("period", opening_period)
-    matches = (
-        drop_redeliveries(forks, runner.memory)
-        .withColumn("period", F.explode(F.array(fork_period, fork_period + 1)))
-        .join(openings, ["actor_id", "repo_id", "period"])
+    is_fork = F.col("event_type") == FORK
+    is_opening = (F.col("event_type") == PULL_REQUEST) & (F.col("action") == "opened")
+    steps = events.where(is_fork | is_opening).select("actor_id", "repo_id", "event_type", "event_at")
+    table = BatchLog(target, StructType.fromDDL(_MATCH), "opened_on")
+
+    def add_matches(arrivals: Arrivals) -> None:
+        earlier = arrivals.earlier(reach=ceil(within_seconds / DAY)).withColumn("is_new", F.lit(False))
+        known = earlier.unionByName(arrivals.new.withColumn("is_new", F.lit(True)))
+        table.add(_new_matches(known.where(is_fork), known.where(~is_fork), within_seconds), arrivals.batch_id)
+
+    for_first_deliveries(steps, period_number(F.col("event_at"), DAY), runner, add_matches)
+    return table.read().drop("opened_on")
+
+
+def _new_matches(forks: DataFrame, openings: DataFrame, within_seconds: int) -> DataFrame:
+    """The matches of which at least one side ``is_new``."""
+    pair = ["actor_id", "repo_id"]
+    # With the period in the join key, a row meets only those of its own time, however busy its actor is.
+    period = period_number(F.col("event_at"), max(within_seconds, 1))
+    step = F.struct("event_at", "is_new")
+    return (
+        forks.select(*pair, step.alias("fork"), F.explode(F.array(period, period + 1)).alias("period"))
+        .join(openings.select(*pair, step.alias("opening"), period.alias("period")), [*pair, "period"])
+        .where("fork.is_new OR opening.is_new")
+        .selectExpr(*pair, "fork.event_at AS forked_at", "opening.event_at AS opened_at")
         .withColumn("delay_seconds", seconds_between("forked_at", "opened_at"))
         .where(F.col("delay_seconds").between(0, within_seconds))
+        .withColumn("opened_on", F.date_from_unix_date(period_number(F.col("opened_at"), DAY).cast("int")))
     )
-    return runner.append(matches.drop("period"), target)

@@ -2,36 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forgelake.operators.tasks import Batches, map_batches
+from forgelake.operators.ranking import first_per_key
+from forgelake.sources.locations import Location
+from forgelake.sources.scratch import snapshot
+from forgelake.streaming.runner import Runner
 
+SHELF = "shelf"
 
-def drop_redeliveries(stream: DataFrame, memory: str | None, keys: Sequence[str] | None = None) -> DataFrame:
-    """The first row to arrive for each value of ``keys``, by default of all columns.
+_ID_SHELVES = 4_096
+_ID_DIGITS_PER_SHELF = 8
 
-    Keys are remembered for good, or for a ``memory`` such as '30 days' from their arrival. Event time plays no part
-    in that, so no row is ever dropped for being late.
 
-    A streaming ``dropDuplicates`` does nothing before its shuffle, so a flood of copies would all go to one task.
-    Each task therefore drops the copies within its own Arrow batches first.
+@dataclass(frozen=True)
+class BatchLog:
+    """A table that batches add to, in one folder per ``shelf_column`` and batch. A repeated batch replaces its own."""
+
+    location: Location
+    schema: StructType
+    shelf_column: str = SHELF
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, which must be the same whenever the batch is repeated."""
+        writer = self.location.writer(rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", self.shelf_column))
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.shelf_column, "batch_id")
+        writer.parquet(self.location.path, mode="overwrite")
+
+    def read(self, shelves: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """All rows, or those on some shelves from the batches ``before`` a given one. No other shelf is listed."""
+        self.location.make_folder()
+        entries = None
+        if shelves is not None:
+            pattern = f"{self.shelf_column}={{{','.join(map(str, shelves))}}}"
+            entries = [pattern] if self.location.count_matches(pattern) else []
+        schema = StructType(list(self.schema)).add("batch_id", "long")
+        rows = self.location.read("parquet", schema, entries, basePath=self.location.path)
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*self.schema.names)
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The rows that are ``new`` in one batch, the ``shelves`` that they lie on, and the log of the keys ``seen``."""
+
+    new: DataFrame
+    batch_id: int
+    shelves: Collection[int]
+    seen: BatchLog
+
+    def earlier(self, reach: int = 0) -> DataFrame:
+        """The keys from earlier batches on the same shelves, and on those up to ``reach`` away."""
+        shelves = {shelf + step for shelf in self.shelves for step in range(-reach, reach + 1)}
+        return self.seen.read(shelves, before=self.batch_id).drop(SHELF, "arrived_at")
+
+
+def id_shelf(event_id: Column) -> Column:
+    """A shelf for keys without a time. Ids rise with time, so those of one batch mostly share their leading digits."""
+    return F.pmod(F.xxhash64(F.left(event_id, F.length(event_id) - _ID_DIGITS_PER_SHELF)), F.lit(_ID_SHELVES))
+
+
+def for_first_deliveries(
+    stream: DataFrame,
+    shelf: Column,
+    runner: Runner,
+    apply: Callable[[Arrivals], None],
+    keys: Sequence[str] | None = None,
+) -> None:
+    """Pass to ``apply`` the first row to arrive for each value of ``keys``, by default of all columns.
+
+    ``shelf`` is a number that follows from the keys and takes few values in a batch. Copies within a batch are dropped
+    before any shuffle, so a flood of them never meets in one task. A repeated batch gets the same rows again.
     """
     keys = list(keys or stream.columns)
-    thinned = map_batches(stream, partial(_first_in_batch, keys), stream.schema)
-    if memory is None:
-        return thinned.dropDuplicates(keys)
-    stamped = thinned.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", memory)
-    return stamped.dropDuplicatesWithinWatermark(keys).drop("arrived_at")
-
-
-def _first_in_batch(keys: list[str], batches: Batches) -> Batches:
-    for batch in batches:
-        numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-        yield batch.take(firsts["_row_min"].combine_chunks())
+    entry = [*keys, F.current_timestamp().alias("arrived_at"), shelf.alias(SHELF)]
+    seen = BatchLog(runner.checkpoint / "seen", stream.select(*entry).schema)
+
+    def sift(rows: DataFrame, batch_id: int) -> None:
+        delivered = snapshot(first_per_key(rows, keys, rows.columns), shelves=F.collect_set(shelf))
+        known = seen.read(delivered.figures["shelves"], before=batch_id)
+        if runner.memory:
+            known = known.where(F.col("arrived_at") >= F.current_timestamp() - F.lit(runner.memory).cast("interval"))
+        known = known.select(F.struct(*keys).alias("known"))
+        unseen = delivered.rows.join(known, F.struct(*keys) == F.col("known"), "left_anti")
+        new = snapshot(unseen, shelves=F.collect_set(shelf))
+        seen.add(new.rows.select(*entry), batch_id)
+        apply(Arrivals(new.rows, batch_id, new.figures["shelves"], seen))
+        delivered.discard()
+        new.discard()
+
+    runner.for_each_batch(stream, sift)

@@ -18,8 +18,6 @@ _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored rows costs a read before every write and only feeds a metric.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join of two streams keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -28,7 +26,8 @@ class Runner:
     """Runs one stream, saving its progress in ``checkpoint``.
 
     Without an ``interval`` such as '1 minute', it works through everything that has arrived and then returns.
-    A ``memory`` such as '30 days' bounds the state: a copy that comes later than that after the first counts again.
+    With a ``memory`` such as '30 days', a copy that comes later than that after the first counts again, so the
+    storage may expire older files in the checkpoint's folder ``seen``.
     """
 
     checkpoint: Location
@@ -39,12 +38,6 @@ class Runner:
         """Pass each batch's new or changed rows to ``apply``, which sees a batch again if it was interrupted."""
         self._run(rows.writeStream.outputMode("update").foreachBatch(apply))
 
-    def append(self, rows: DataFrame, table: Location, *partition_by: str) -> DataFrame:
-        """Add each row exactly once to a Parquet table, and return the table."""
-        writer = rows.writeStream.format("parquet").options(**table.options, path=table.path)
-        self._run(writer.partitionBy(*partition_by) if partition_by else writer)
-        return table.read("parquet", rows.schema)
-
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         spark = self.checkpoint.spark

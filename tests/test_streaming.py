@@ -1,4 +1,6 @@
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -150,6 +152,7 @@ def test_a_job_takes_several_batches_and_a_second_run_changes_nothing(spark, lak
     assert lake.ops.count_matches("streams/*/checkpoint/commits/[0-9]*") > 1
     assert_matches_sql(jobs.stream_hourly_counts(spark, awkward_dir, lake), sql.STREAM_HOURLY_COUNTS, awkward_dir)
     assert spark.conf.getAll == settings
+    assert lake.ops.count_matches("streams/*/checkpoint/state") == 0
 
 
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, lake, awkward_dir, tmp_path):
@@ -168,3 +171,17 @@ def test_a_live_table_folds_its_batches_into_full_copies(spark, lake):
         expected.update({key: None if removed else value for key, value, removed in changes})
         assert_rows(table.read(), [item for item in expected.items() if item[1] is not None])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch_id=6", "batch_id=7"}
+    assert table.location.glob("*") == ["batch_id=6", "batch_id=7"]
+
+
+def test_a_table_in_day_folders_and_in_order_is_routed_in_place_in_few_batches(spark, lake, tmp_path):
+    for hour in range(12):
+        path = Path(input_path(tmp_path, "raw_events"), f"day{hour // 4}", f"{hour}.parquet")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        events = [event(at(3_600 * then), id=f"{hour}:{then}", file=f"2025-01-01-{hour}.json") for then in {0, hour}]
+        pq.write_table(arrow_table("raw_events", events), path)
+        os.utime(path, (time.time() - 100 + hour,) * 2)
+    late = jobs.stream_late_routing(spark, str(tmp_path), lake)
+    assert_rows(late.select("event_id"), [(f"{hour}:0",) for hour in range(4, 12)])
+    assert lake.ops.count_matches("streams/*/inbox") == 0
+    assert lake.ops.count_matches("streams/*/checkpoint/commits/[0-9]*") == 3
