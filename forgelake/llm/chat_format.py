@@ -24,6 +24,8 @@ from forgelake.llm.chat_layouts import ASSISTANT, LAYOUTS, SYSTEM, USER, Layout,
 from forgelake.llm.expressions import bind, running_sums
 from forgelake.operators.tasks import Batches, map_batches
 
+# Testing for this first spares a search from trying every control string at every character.
+_BRACKET = r"[\[<]"
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _DIGESTS_PER_BATCH = 10_000
 
@@ -45,7 +47,7 @@ class Template:
         openers = [self.other[0], *(opener for opener, _ in self.markers.values())]
         if len(set(openers)) < len(openers):
             raise ValueError("Every role needs an opening string of its own.")
-        if not all(re.fullmatch(r"[\[<][\w/|]+[\]>]", control) for control in self._controls):
+        if not all(re.fullmatch(rf"{_BRACKET}[\w/|]+[\]>]", control) for control in self._controls):
             raise ValueError("A control string must be a word in square or angle brackets.")
 
     def escape(self, text: Column) -> Column:
@@ -85,7 +87,7 @@ class Template:
         before_name, before_text, _ = map(re.escape, self.other)
         openers = "|".join(re.escape(opener) for opener, _ in self.markers.values())
         closers = "|".join(map(re.escape, [self.other[2], *(closer for _, closer in self.markers.values())]))
-        pattern = f"(?s)(?:{before_name}(.*?){before_text}|({openers}))(.*?)(?:{closers})"
+        pattern = f"(?s)(?:{before_name}(.*?){before_text}|({openers}))(.*?)(?={_BRACKET})(?:{closers})"
 
         def turn(match: Column) -> Column:
             known = (F.when(match["opener"] == opener, role) for role, (opener, _) in self.markers.items())
@@ -107,7 +109,8 @@ class Template:
     @property
     def _lookalike_start(self) -> str:
         """Matches the first character of a control string, however many backslashes follow it."""
-        return "|".join(rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self._controls)
+        rests = (rf"(?<={re.escape(control[0])})\\*+{re.escape(control[1:])}" for control in self._controls)
+        return f"{_BRACKET}(?={'|'.join(rests)})"
 
     def _by_role(self, role: Column, side: int, otherwise: Column) -> Column:
         return F.coalesce(*(F.when(role == name, pair[side]) for name, pair in self.markers.items()), otherwise)
