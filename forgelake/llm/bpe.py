@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from forgelake.llm.lexicon import Lexicon, compile_lexicon
 from forgelake.llm.memory import BATCH_BYTES, blocks_of, limit_batches
 from forgelake.llm.vocabulary import Vocabulary
 from forgelake.operators.tasks import Batches, map_batches
-from forgelake.sources.scratch import WorkFolder, shared_folder
+from forgelake.sources.scratch import WorkFolder, shared_folder, snapshot
 
 LEXICON_WORDS = 100_000
 
@@ -44,21 +44,14 @@ class Encoder:
 def build_encoder(
     documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS, text_column: str = "text"
 ) -> Encoder:
-    """Count the words of all documents, and compile the ``lexicon_words`` most frequent short ones.
+    """Count the words of all documents, and compile the most frequent short ones, ``lexicon_words`` at most.
 
     Nothing more than those is collected. The encoder gives the right ids for any text, not just for these.
     """
     limit_batches(documents.sparkSession)
     texts = documents.select(text_of(text_column).alias("text"))
-    frequent = (
-        map_batches(texts, partial(_count_words, vocabulary), _WORD_COUNTS)
-        .where(F.octet_length("word") <= _LONGEST_LEXICON_WORD)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(lexicon_words)
-    )
-    words = frequent.toArrow()["word"].combine_chunks()
+    counts = map_batches(texts, partial(_count_words, vocabulary), _WORD_COUNTS)
+    words = _most_frequent(counts.where(F.octet_length("word") <= _LONGEST_LEXICON_WORD), lexicon_words)
     entries = dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist()))
     entries |= {token: [number] for token, number in vocabulary.special_ids.items()}
 
@@ -137,6 +130,20 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> p
     return join_lists(chunk_ids.take(chunks.indices), text_bounds)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Array:
+    """The words from the lowest count up that admits no more than ``most``.
+
+    A sort with a limit would send that many words from every task to one. There are far fewer distinct counts than
+    words, at most the root of twice their sum, so those are ranked instead.
+    """
+    totals = snapshot(counts.groupBy("word").agg(F.sum("count").alias("uses")))
+    tiers = totals.rows.groupBy("uses").count().withColumn("words", F.sum("count").over(Window.orderBy(F.desc("uses"))))
+    least_uses = tiers.where(F.col("words") <= most).select(F.min("uses")).scalar()
+    words = totals.rows.where(F.col("uses") >= least_uses).toArrow()["word"].combine_chunks()
+    totals.discard()
+    return words
+
+
 def _count_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for batch in batches:
         for rows in blocks_of(batch["text"], BATCH_BYTES):
