@@ -43,7 +43,7 @@ def communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
             gain = division.modularity - best.modularity
             if gain > 0:
                 best = division
-            if gain <= min_gain:
+            if gain <= max(min_gain, 0):
                 break
 
     nodes = best.actors.select(F.lit("actor"), "*").union(best.repos.select(F.lit("repo"), "*"))
@@ -51,15 +51,23 @@ def communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
 
 
 def _passes(repos: DataFrame, from_repos: Joiner, from_actors: Joiner, size: int) -> Iterator[_Division]:
-    """The division after each pass over ``size`` links, starting from the given communities of the repositories."""
+    """The division after each pass over ``size`` links, starting from the given communities of the repositories.
+
+    Only the last two can be read.
+    """
     share_of_ends = F.col("volume") / (2 * size)
     modularity = F.sum(F.col("inner_ends") / (2 * size) - share_of_ends**2)
+    superseded = []
     for number in count():
-        actors = materialize(_follow("actor", repos, from_repos, size))
-        repos = materialize(_follow("repo", actors, from_actors, size))
+        moved_actors = snapshot(_follow("actor", repos, from_repos, size))
+        moved_repos = snapshot(_follow("repo", moved_actors.rows, from_actors, size))
+        actors, repos = moved_actors.rows, moved_repos.rows
         mergers = snapshot(_propose_mergers(_ties(actors, repos, from_actors), size, number), modularity=modularity)
         # Rounding keeps the order of a floating-point sum from deciding anything.
         yield _Division(actors, repos, round(mergers.figures["modularity"] or 0.0, 9))
+        for table in superseded:
+            table.discard()
+        superseded = [moved_actors, moved_repos, mergers]
         merged = repos.join(mergers.rows, "community")
         repos = merged.select("repo_id", "link_count", F.coalesce("host", "community").alias("community"))
 

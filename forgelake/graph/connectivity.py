@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.graph.chains import chain_ends, without_fragile_chains
 from forgelake.graph.links import link_ends
 from forgelake.operators.components import connect_through
 from forgelake.operators.joins import lookup, repeated_lookup
@@ -15,6 +16,9 @@ from forgelake.sources.scratch import materialize, read_together, snapshot
 
 CORE_DEGREE = 3
 
+# Looking for chains costs about as much as this many plain peels.
+_PEELS_PER_CHAIN_SEARCH = 5
+
 
 def components(links: DataFrame) -> DataFrame:
     """Each node with its connected component, named by its least repository id, and that component's size."""
@@ -59,7 +63,9 @@ def dense_core(links: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
         return lookup(remaining, dense, [side])
 
     core, earlier = links, None
-    while True:
+    for number in count(1):
+        if number % _PEELS_PER_CHAIN_SEARCH == 0:
+            core = without_fragile_chains(core, degree)
         peeled = snapshot(without_sparse(without_sparse(core, "actor_id"), "repo_id"), links=F.count("*"))
         core = peeled.rows
         if earlier:
@@ -81,27 +87,46 @@ def distances_from_centre(links: DataFrame) -> DataFrame:
     """Each repository's fewest steps over shared actors from the one with the most actors; null if out of reach.
 
     The search goes from repositories to their actors and on to those actors' repositories. It never pairs up
-    repositories, so an actor who is linked to millions of them costs no more than its links.
+    repositories, so an actor who is linked to millions of them costs no more than its links. Actors with a single
+    repository lead nowhere and are dropped first, and an unbranched chain of any length is crossed in one pass.
     """
-    busiest = links.groupBy("repo_id").count().orderBy(F.desc("count"), "repo_id").limit(1)
-    origin = snapshot(busiest.select("repo_id", F.lit(0).alias("distance")), repo_id=F.min("repo_id"))
-    rings = [origin]
-    with repeated_lookup(links, "repo_id") as from_repos, repeated_lookup(links, "actor_id") as from_actors:
-        for distance in count(1):
-            actors = from_repos(rings[-1].rows.select("repo_id")).select("actor_id").distinct()
-            neighbours = from_actors(actors).select("repo_id", F.lit(distance).alias("distance"))
-            # Links go both ways, so a neighbour that was reached before lies in one of the last two rings.
-            sightings = neighbours.union(read_together(rings[-2:]))
-            nearest = sightings.groupBy("repo_id").agg(F.min("distance").alias("distance"))
-            ring = snapshot(nearest.where(F.col("distance") == distance), repos=F.count("*"))
-            if ring.figures["repos"] == 0:
-                break
-            rings.append(ring)
+    busiest = links.groupBy("repo_id").count().orderBy(F.desc("count"), "repo_id").first()
+    origin = F.lit(busiest and busiest.repo_id).cast("bigint")
+    actors = links.groupBy("actor_id").agg(F.count("*").alias("repos"), F.bit_xor("repo_id").alias("both"))
+    neighbour = F.when(F.col("repos") == 2, F.col("both").bitwiseXOR(F.col("repo_id"))).alias("neighbour")
+    shared = materialize(lookup(links, actors.where("repos > 1"), ["actor_id"]).select(*links.columns, neighbour))
+    inner = materialize(
+        shared.groupBy("repo_id")
+        .agg(F.count("*").alias("actors"), F.min("neighbour").alias("low"), F.max("neighbour").alias("high"))
+        .where(F.expr("actors = 2 AND low < high") & (F.col("repo_id") != origin))
+    )
+    chains = chain_ends(shared.select("repo_id", "neighbour"), inner)
 
-    unreached = links.select("repo_id", F.lit(None))
+    start = links.sparkSession.range(1, numPartitions=1).select(origin.alias("repo_id")).dropna()
+    branching = materialize(shared.drop("neighbour").join(inner, "repo_id", "left_anti"))
+    reached = _search(start, branching, chains)
+    along_chains = chains.join(reached.toDF("end", "distance"), "end").selectExpr("repo_id", "distance + length")
     return (
-        read_together(rings)
-        .union(unreached)
+        reached.union(along_chains)
+        .union(links.select("repo_id", F.lit(None)))
         .groupBy("repo_id")
-        .agg(F.lit(origin.figures["repo_id"]).cast("bigint").alias("origin_id"), F.min("distance").alias("distance"))
+        .agg(origin.alias("origin_id"), F.min("distance").alias("distance"))
     )
+
+
+def _search(start: DataFrame, links: DataFrame, chains: DataFrame) -> DataFrame:
+    """Rows of ``repo_id`` and ``distance``, of which a repository's least is right. Each pass expands the nearest."""
+    distance = F.col("distance")
+    passes = [snapshot(start.withColumn("distance", F.lit(0)), nearest=F.min(distance))]
+    with repeated_lookup(links, "repo_id") as from_repos, repeated_lookup(links, "actor_id") as from_actors:
+        while (nearest := passes[-1].figures["nearest"]) is not None:
+            ring = passes[-1].rows.where(distance == nearest).select("repo_id")
+            actors = from_repos(ring).select("actor_id").distinct()
+            sightings = (
+                read_together(passes)
+                .union(from_actors(actors).select("repo_id", F.lit(nearest + 1)))
+                .union(chains.join(ring, "repo_id").select("end", F.col("length") + nearest))
+            )
+            ahead = sightings.groupBy("repo_id").agg(F.min(distance).alias("distance")).where(distance > nearest)
+            passes.append(snapshot(ahead, nearest=F.min(distance)))
+    return read_together(passes)

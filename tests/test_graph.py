@@ -2,10 +2,11 @@ from collections import Counter
 
 import pytest
 
-from forgelake.graph import jobs
+from forgelake.graph import connectivity, jobs
 from forgelake.graph.forks import fork_lineage
 from forgelake.silver.sql import EVENTS
 from forgelake.sources.schemas import FORK
+from forgelake.sources.scratch import materialize
 from tests.brute_force import groups_of, neighbours_of, steps_from
 from tests.samples import at, clean_frame, event
 from tests.support import assert_rows, query, rows_of
@@ -100,3 +101,40 @@ def test_long_fork_chains_end_at_their_root_and_cycles_nowhere(spark):
     expected = [(fork, parent, 0, fork) for fork, parent in chain.items()]
     expected += [(fork, parent, None, None) for fork, parent in cyclic.items()]
     assert_rows(fork_lineage(clean_frame(spark, forks)), expected)
+
+
+@pytest.fixture
+def few_passes(monkeypatch):
+    """Fails a search or a peeling that takes many passes."""
+    written, snapshot = [], connectivity.snapshot
+
+    def counting(rows, **figures):
+        written.append(snapshot(rows, **figures))
+        assert len(written) < 15
+        return written[-1]
+
+    monkeypatch.setattr(connectivity, "snapshot", counting)
+
+
+def test_long_chains_are_crossed_in_a_few_passes(spark, few_passes):
+    paths = [
+        range(2_001),
+        [2_000, *range(3_000, 3_050), 2_000],
+        [0, *range(4_000, 4_300), 1_000],
+        [7_000, 7_001, 7_002, 7_000],
+    ]
+    steps = [step for path in paths for step in zip(path, path[1:])]
+    pairs = [(actor, repo) for actor, step in enumerate(steps) for repo in step] + [(-n, 0) for n in range(1, 9)]
+    pairs += [(-9, 500), (-10, 2_000), (-10, 5_000), (-10, 5_001)]
+    found = steps_from(("repo", 0), neighbours_of((("actor", actor), ("repo", repo)) for actor, repo in pairs))
+    expected = {(repo, 0, found["repo", repo] // 2 if ("repo", repo) in found else None) for _, repo in pairs}
+    assert_rows(
+        connectivity.distances_from_centre(spark.createDataFrame(pairs, "actor_id long, repo_id long")), expected
+    )
+
+
+def test_a_long_tail_is_peeled_in_a_few_passes(spark, few_passes):
+    tail = [(node, node + step) for node in range(1_000) for step in (-1, 0, 1)]
+    core = [(actor, repo) for actor in (-1, -2, -3) for repo in (-1, -2, -3)]
+    result = connectivity.dense_core(materialize(spark.createDataFrame(tail + core, "actor_id long, repo_id long")))
+    assert_rows(result.drop("all_links"), [(kind, -node, 3) for kind in ("actor", "repo") for node in (1, 2, 3)])
