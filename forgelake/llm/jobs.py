@@ -93,7 +93,7 @@ def exact_dedup(spark: SparkSession, data_dir: str, keep: str = settings.KEPT_CO
 def language_id(spark: SparkSession, data_dir: str, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> DataFrame:
     """Predict every document's language, with a fifth of them held out of training to measure the accuracy on."""
     documents = _read(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(0)
     model = fit_languages(documents.where(~held_out), documents_per_language)
     predicted = documents.select("doc_id", held_out.alias("held_out"), language_of("text", model).alias("found"))
     return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.expressions import bind, running_sums, text_of
 
+_ASCII = 128
+_WINDOWS_AT_ONCE = 1_000
+
 
 @dataclass(frozen=True)
 class SecretPattern:
@@ -41,8 +44,6 @@ class CharacterClass:
             raise ValueError(f"A window must have 2 to {_ASCII - 1} characters.")
 
 
-_ASCII = 128
-
 PATTERNS = (
     SecretPattern(
         "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12
@@ -151,8 +152,17 @@ def _pattern_spans(text: Column, form: SecretPattern) -> Column:
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
+    def looks_random(candidate: Column) -> Column:
+        # Overlapping stretches hold every window, bound the memory for a huge run, and let the first hit end it.
+        def reaches_threshold(start: Column) -> Column:
+            stretch = F.substring(candidate, start, _WINDOWS_AT_ONCE + characters.window - 1).cast("string")
+            return peak_entropy(stretch, characters.window) >= characters.min_bits
+
+        last_start = F.length(candidate) - characters.window + 1
+        return F.exists(F.sequence(F.lit(1), last_start, F.lit(_WINDOWS_AT_ONCE)), reaches_threshold)
+
     def is_secret(run: Column) -> Column:
-        return ~run["text"].rlike(allowed) & (peak_entropy(run["text"], characters.window) >= characters.min_bits)
+        return ~run["text"].rlike(allowed) & bind(run["text"].cast("binary"), looks_random)
 
     return F.filter(_matches(text, f"[{characters.characters}]{{{characters.window},}}"), is_secret)
 

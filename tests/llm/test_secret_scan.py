@@ -60,7 +60,7 @@ def test_incremental_entropy_equals_recounting(spark, window):
 
 
 def test_entropy_finds_random_runs_and_the_allow_list_spares_the_harmless(spark):
-    secret = [f"😀 {RANDOM_KEY} x", "a" * 300 + RANDOM_KEY + "a" * 300, "id 9F3A7C1E5B2D8046AE7B91C3"]
+    secret = [f"😀 {RANDOM_KEY} x", "a" * 4_990 + RANDOM_KEY + "a" * 5_000_000, "id 9F3A7C1E5B2D8046AE7B91C3"]
     harmless = [
         "subdermatoglyphicwizardry",
         "QuickBrownFoxJumpsOverTheLazyDog",
