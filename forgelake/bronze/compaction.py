@@ -1,10 +1,18 @@
-"""Rewrite many small hourly files as a few compressed files per day."""
+"""Rewrite many small hourly files as a few compressed files per day.
+
+A gzip file may consist of many members. Lines are compressed into members by the tasks that read them, so only
+compressed bytes are shuffled, and the task that writes a file just strings its members together.
+"""
 
 from __future__ import annotations
 
 import gzip
+from functools import partial
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +23,13 @@ from forgelake.sources.event_files import read_exact_lines
 from forgelake.sources.lake import ValidationError
 from forgelake.sources.locations import Location
 from forgelake.sources.scratch import materialize
+from forgelake.sources.tables import NULL_PARTITION
 
 # Uncompressed. A gzip file can't be split, so this is also the most that one task will later have to read.
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 _MEASURES = ("line_count", "size_bytes", "checksum")
+_MEMBER = pa.schema([("file_date", pa.date32()), ("member", pa.binary())])
 _STORED_LINE = pa.schema([("file_path", pa.string()), ("line_text", pa.binary())])
 _BYTES_AT_ONCE = 1 << 20
 
@@ -41,17 +51,23 @@ def compact(source: Location, target: Location, file_bytes: int = TARGET_FILE_BY
     )
     same_day = F.col("file_date").eqNullSafe(F.col("day"))
 
-    # Lines are dealt out by their position in the scan, which spreads even a huge file or a flood of equal lines.
+    # Members are dealt out by their position in the scan, which spreads even a huge file or a flood of equal lines.
     # A task that runs again reads the same split and so gives the same positions.
-    parts = F.least("source_files", F.ceil(F.col("due.size_bytes") / file_bytes))
+    part = F.pmod(F.xxhash64("position"), F.least("source_files", F.ceil(F.col("due.size_bytes") / file_bytes)))
+    day = F.coalesce(F.col("file_date").cast("string"), F.lit(NULL_PARTITION))
+    as_bytes = lines.select("file_date", F.col("line_text").cast("binary"))
     dealt = (
-        lines.withColumn("position", F.monotonically_increasing_id())
+        map_batches(as_bytes, partial(_compress, min(file_bytes, _BYTES_AT_ONCE)), _MEMBER)
+        .withColumn("position", F.monotonically_increasing_id())
         .join(originals, same_day)
-        .repartition("file_date", F.pmod(F.xxhash64("position"), parts))
-        .select("file_date", "line_text")
+        .select(F.format_string("file_date=%s/part-%05d.txt.gz", day, part).alias("file"), "member")
+        .repartition("file")
+        .sortWithinPartitions("file")
     )
-    writer = target.writer(dealt).options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.mode("overwrite").partitionBy("file_date").text(target.path, compression="gzip")
+    emptied = target.writer(lines.select("file_date", "line_text").limit(0)).option("partitionOverwriteMode", "static")
+    emptied.mode("overwrite").partitionBy("file_date").text(target.path)
+    written = map_batches(dealt, partial(_concatenate, target.arrow_uri()), dealt.select("file").schema)
+    written.write.format("noop").mode("append").save()
 
     stored = _unpacked_lines(target)
     found = (
@@ -67,6 +83,26 @@ def compact(source: Location, target: Location, file_bytes: int = TARGET_FILE_BY
     return compared.select("file_date", "source_files", "line_count", "size_bytes", "compacted_files")
 
 
+def _compress(member_bytes: int, batches: Batches) -> Batches:
+    for batch in batches:
+        lines = batch["line_text"].to_pylist()
+        stretches = (size // member_bytes for size in accumulate(map(len, lines)))
+        for (day, _), group in groupby(zip(batch["file_date"].to_pylist(), stretches, lines), itemgetter(0, 1)):
+            text = b"".join(line + b"\n" for *_, line in group)
+            yield pa.record_batch([[day], [gzip.compress(text, compresslevel=6, mtime=0)]], _MEMBER)
+
+
+def _concatenate(target_uri: str, batches: Batches) -> Batches:
+    file_system, root = fs.FileSystem.from_uri(target_uri)
+    members = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["member"]))
+    for name, group in groupby(members, itemgetter(0)):
+        file_system.create_dir(f"{root}/{name.rpartition('/')[0]}")
+        with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+            for _, member in group:
+                stream.write(member.as_buffer())
+        yield pa.record_batch([[name]], ["file"])
+
+
 def _unpacked_lines(folder: Location) -> DataFrame:
     """``file_path`` and ``line_text`` of the gzip files in a folder. Spark's reader would skip a byte order mark."""
     files = folder.read("binaryFile", recursiveFileLookup="true").select("path", "content")

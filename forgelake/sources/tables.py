@@ -18,7 +18,8 @@ from forgelake.sources.scratch import WorkFolder
 
 Day = date | None
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _VERSION = "_version"
 
 
@@ -35,7 +36,7 @@ def on_days(column: str, days: Collection[Day]) -> Column:
 
 def day_folder(table: Location, column: str, day: Day) -> Location:
     """Where a table by day keeps one day's rows."""
-    return table / f"{column}={day or _NULL_PARTITION}"
+    return table / f"{column}={day or NULL_PARTITION}"
 
 
 @dataclass(frozen=True)
