@@ -203,14 +203,13 @@ def _spanning_forest(tile: pa.Table, segment: Segment, max_distance: int) -> pa.
     home = nodes >> segment.low + segment.local_bits & (1 << segment.shard_bits) - 1
     flips_used = np.bitwise_count(home ^ tile["shard"][0].as_py())
     by_key = np.argsort(keys)
-    table = by_key[flips_used[by_key] == 0]
-    table_keys = keys[table]
+    own = by_key[flips_used[by_key] == 0]
 
     root = np.arange(len(nodes))
     for flip in _ball(segment.local_bits, segment.radius):
         probes = by_key[flips_used[by_key] + flip.bit_count() <= segment.radius]
-        for asking, places in _fetch(table_keys, keys[probes] ^ flip):
-            left, right = probes[asking], table[places]
+        while len(probes):
+            left, right, probes = _fetch(own, keys, probes, flip, root == np.bincount(root).argmax())
             is_near = np.bitwise_count((nodes[left] ^ nodes[right]).view(np.uint64)) <= max_distance
             is_new = is_near & (root[left] != root[right])
             if is_new.any():
@@ -219,12 +218,18 @@ def _spanning_forest(tile: pa.Table, segment: Segment, max_distance: int) -> pa.
     return pa.table({"node": nodes[linked], "root": nodes[root][linked]})
 
 
-def _fetch(sorted_keys: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places in ``wanted`` and in ``sorted_keys`` of all equal keys, in portions of bounded size."""
-    first = np.searchsorted(sorted_keys, wanted)
-    matches = np.searchsorted(sorted_keys, wanted, "right") - first
-    hits = np.flatnonzero(matches)
-    portion = np.cumsum(matches[hits]) // _MATCHES_AT_ONCE
-    for part in np.split(hits, np.flatnonzero(np.diff(portion)) + 1):
-        asking = np.repeat(part, matches[part])
-        yield asking, first[asking] + places_within(matches[part])
+def _fetch(
+    own: np.ndarray, keys: np.ndarray, probes: np.ndarray, flip: int, in_largest_group: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bounded number of matches, each a probe and a table entry with its flipped key, and the probes still to do.
+
+    Members of the largest group so far skip each other, which spares a crowd of near copies nearly all its pairs.
+    """
+    ranks = 2 * keys + in_largest_group
+    table = own[np.argsort(ranks[own], kind="stable")]
+    wanted = 2 * (keys[probes] ^ flip)
+    first, end = np.searchsorted(ranks[table], [wanted, wanted + 2 - in_largest_group[probes]])
+    served = np.searchsorted(np.cumsum(end - first), _MATCHES_AT_ONCE) + 1
+    matches = (end - first)[:served]
+    entries = table[np.repeat(first[:served], matches) + places_within(matches)]
+    return np.repeat(probes[:served], matches), entries, probes[served:]

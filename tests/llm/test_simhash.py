@@ -37,7 +37,8 @@ def test_the_job_equals_brute_force(spark, sample_dir):
 
 
 @pytest.mark.parametrize("max_distance", [1, 4])
-def test_no_link_is_lost_between_shards_and_tiles(spark, spread_out, max_distance):
+def test_no_link_is_lost_between_shards_and_tiles(spark, spread_out, monkeypatch, max_distance):
+    monkeypatch.setattr("forgelake.llm.simhash._MATCHES_AT_ONCE", 500)
     chance = random.Random(3)
 
     def flipped(value, bits):
