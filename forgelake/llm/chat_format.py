@@ -136,10 +136,11 @@ def format_chats(
 def read_back(formatted: DataFrame, template: Template = Template(), id_column: str = "conv_id") -> DataFrame:
     """Parse formatted rows again and digest each conversation, to prove against its source that nothing was lost.
 
-    The rows are those of :func:`format_chats` with a sortable ``part``; one without a text adds nothing. The result
-    has ``n_turns``, ``turns_sha256`` (of each role and text with a line feed after both), ``loss_chars``,
-    ``loss_sha256`` and ``formatted_chars``. Parts are parsed in parallel. A digest is sequential by nature, so a
-    conversation's parts then stream through one task, which holds none but the current.
+    The rows are those of :func:`format_chats` with a sortable ``part``, which is null for a whole conversation. A row
+    without a text adds nothing. The result has ``n_turns``, ``turns_sha256`` (of each role and text with a line feed
+    after both), ``loss_chars``, ``loss_sha256`` and ``formatted_chars``.
+
+    Whole conversations are digested where they are, so only the text of those in parts is shuffled.
     """
     parsed = formatted.select(
         F.col(id_column).alias("id"),
@@ -152,6 +153,14 @@ def read_back(formatted: DataFrame, template: Template = Template(), id_column:
     parts = parsed.select(
         "id", "part", F.size("turns").alias("turns"), F.array_join(lines, "").alias("lines"), "masked", "chars"
     )
+    whole = parts.where("part IS NULL").select(
+        "id", "turns", F.sha2("lines", 256), F.length("masked"), F.sha2("masked", 256), "chars"
+    )
+    return _digest_in_order(parts.where("part IS NOT NULL")).union(whole).withColumnRenamed("id", id_column)
+
+
+def _digest_in_order(parts: DataFrame) -> DataFrame:
+    """A digest is sequential, so a conversation's parts stream through one task, which holds none but the current."""
     schema = StructType([parts.schema["id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -162,7 +171,7 @@ def read_back(formatted: DataFrame, template: Template = Template(), id_column:
             yield pa.RecordBatch.from_pylist(finished, arrow_schema)
 
     in_order = parts.repartition("id").sortWithinPartitions("id", "part").drop("part")
-    return map_batches(in_order, digest_batches, schema).withColumnRenamed("id", id_column)
+    return map_batches(in_order, digest_batches, schema)
 
 
 def _digest(parts: Iterable[dict[str, Any]]) -> tuple[int, str, int, str, int]:

@@ -18,10 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.llm.expressions import text_of
+from forgelake.operators.joins import broadcast_if_small, lookup
+from forgelake.sources.scratch import snapshot
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 TURNS_PER_PART = 256
 
+_KEY_OVERHEAD_BYTES = 100
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -122,21 +126,28 @@ def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, record_c
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART, id_column: str = "conv_id") -> DataFrame:
-    """Collect rows of ``turn``, ``role`` and ``text`` into each conversation's ``turns``, in sortable ``part``s.
+    """Collect rows of ``turn``, ``role`` and ``text`` into each conversation's ``turns``.
 
-    A part has at most ``turns_per_part`` turns, and the parts of a huge conversation go to different tasks. Rows are
-    ordered by turn, null last, and then by role and text. Repeated rows all stay, and a null role or text is empty.
+    A conversation of up to ``turns_per_part`` turns is one row, whose ``part`` is null. A longer one is cut into
+    sortable parts of at most that many, which go to different tasks. Rows are ordered by turn, null last, and then by
+    role and text. Repeated rows all stay, a null id is one conversation, and a null role or text is empty.
     """
+    # As a struct, a null id joins like any other.
+    said = rows.select(F.struct(F.col(id_column).alias("id")).alias("key"), "turn", _turn("role", "text").alias("said"))
+    long = snapshot(
+        said.groupBy("key").count().where(F.col("count") > turns_per_part),
+        bytes=F.sum(F.octet_length(F.to_json("key")) + _KEY_OVERHEAD_BYTES),
+    )
     stretch = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
-    in_order = Window.partitionBy("id", "stretch").orderBy("turn", "content")
+    in_order = Window.partitionBy("key", "stretch").orderBy(F.asc_nulls_last("turn"), "said")
+    part = F.when(F.col("stretch").isNotNull(), F.struct("stretch", "overflow"))
     return (
-        rows.select(
-            F.col(id_column).alias("id"), stretch.alias("stretch"), "turn", _turn("role", "text").alias("content")
-        )
+        lookup(said, broadcast_if_small(long.rows, long.figures["bytes"] or 0), ["key"], "left")
+        .select("key", F.when(F.col("count").isNotNull(), stretch).alias("stretch"), "turn", "said")
         .withColumn("place", F.row_number().over(in_order) - 1)
-        .groupBy("id", "stretch", F.floor(F.col("place") / turns_per_part).alias("overflow"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "content")))["content"].alias("turns"))
-        .select(F.col("id").alias(id_column), F.struct("stretch", "overflow").alias("part"), "turns")
+        .groupBy("key", "stretch", F.floor(F.col("place") / turns_per_part).alias("overflow"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))
+        .select(F.col("key.id").alias(id_column), part.alias("part"), "turns")
     )
 
 

@@ -83,6 +83,14 @@ def test_odd_conversations_are_read_back_exactly(spark):
     assert max(len(turns) for *_, turns in rows_of(gather_turns(table(spark, rows, TURN), 16))) == 16
 
 
+def test_only_a_long_conversation_is_cut_and_cutting_changes_no_digest(spark):
+    sizes = {1: 4, 2: 5, None: 4}
+    rows = [(key, 100 * turn, "assistant", f"é {turn}") for key, size in sizes.items() for turn in range(size)]
+    turns = table(spark, rows, TURN)
+    assert {key for key, part, _ in rows_of(gather_turns(turns, 4)) if part} == {2}
+    assert_rows(round_trip(turns, 2), rows_of(round_trip(turns, 5)))
+
+
 def test_no_rows_give_none(spark):
     assert rows_of(round_trip(table(spark, [], TURN), 16)) == []
 
