@@ -73,13 +73,18 @@ def drop_untimed(events: DataFrame) -> DataFrame:
     return events.where("event_time IS NOT NULL")
 
 
-def keep_one_copy(events: DataFrame) -> DataFrame:
+def tidy(raw: DataFrame) -> DataFrame:
+    """Nested rows as flat, timed events with lower-cased names. All copies stay."""
+    return lower_names(drop_untimed(flatten_with_details(raw)))
+
+
+def keep_one_copy(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ``event_id``, null being one id. The choice doesn't depend on the order of the input.
 
-    A copy without a time stays only if no copy has one.
+    A copy without a time stays only if no copy has one. Rows that differ in a column of ``within`` don't compete.
     """
     time, *others = _copy_order(events)
-    return first_per_key(events, ["event_id"], [F.asc_nulls_last(time), *others])
+    return first_per_key(events, [*within, "event_id"], [F.asc_nulls_last(time), *others])
 
 
 def clean(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -88,7 +93,7 @@ def clean(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     Given ``columns``, only those, ``event_id`` and ``event_time`` are returned. Copies that agree up to the last of
     them in the order of preference are interchangeable, so the rest of that order is neither read nor shuffled.
     """
-    events = lower_names(drop_untimed(flatten_with_details(raw)))
+    events = tidy(raw)
     if columns is None:
         return keep_one_copy(events)
     wanted, order = list(dict.fromkeys(["event_time", *columns])), _copy_order(events)

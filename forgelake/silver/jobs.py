@@ -12,7 +12,7 @@ from forgelake.functions.times import is_instant
 from forgelake.silver import cleaning, loads, star_schema, updates
 from forgelake.silver.loads import ACTIVITY, load_events, load_incoming_events, load_timed_events
 from forgelake.silver.name_history import actor_login_history, repo_name_history
-from forgelake.silver.storage import as_stored, events_table, export_bronze_as_json
+from forgelake.silver.storage import export_bronze_as_json, store_clean_events
 from forgelake.sources.event_files import hourly_entries, read_events
 from forgelake.sources.inputs import bronze_folder, read_input
 from forgelake.sources.lake import Lake
@@ -62,7 +62,7 @@ def filter_null_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_events(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the silver table: one row per event, names lower-cased, stored by day."""
     lake = lake or Lake.fresh(spark)
-    return cleaning.overview(events_table(lake).write(as_stored(load_events(spark, data_dir))))
+    return cleaning.overview(store_clean_events(lake, read_input(spark, data_dir, "raw_events")))
 
 
 def preview_events(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.silver.cleaning import clean, with_instants
-from forgelake.silver.storage import as_stored, events_table, stored_events
+from forgelake.silver.storage import events_table, store_clean_events, stored_events
 from forgelake.silver.updates import Load
 from forgelake.sources.inputs import read_input
 from forgelake.sources.lake import Lake
@@ -55,6 +55,6 @@ def silver_to_update(spark: SparkSession, data_dir: str, lake: Lake) -> Table:
     """The silver table, built from the raw events if the lake has none, and with any stopped update completed."""
     table = events_table(lake)
     if not table.exists():
-        table.write(as_stored(load_events(spark, data_dir)))
+        store_clean_events(lake, read_input(spark, data_dir, "raw_events"))
     table.finish_update()
     return table

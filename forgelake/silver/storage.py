@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import leading_date
+from forgelake.silver.by_day import clean_by_day
 from forgelake.silver.cleaning import SILVER_FIELDS, clean, with_commit_details
 from forgelake.sources.event_files import read_events
 from forgelake.sources.lake import Lake, ValidationError
@@ -26,6 +27,11 @@ def as_stored(events: DataFrame) -> DataFrame:
     return events.select(*SILVER_FIELDS, leading_date(F.col("event_time")).alias("event_date"))
 
 
+def store_clean_events(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Replace the silver table with the clean events of a table of nested rows, and return them as stored."""
+    return events_table(lake).write(clean_by_day(raw).select(*SILVER_FIELDS, "event_date"), gathered=True)
+
+
 def stored_events(lake: Lake) -> DataFrame:
     """The silver table as an input for the star schema, the gold tables and the analyses."""
     table = events_table(lake)

@@ -63,11 +63,14 @@ class Table:
         """The stored rows."""
         return self.location.read("parquet", self.schema)
 
-    def write(self, rows: DataFrame, version: str | None = None) -> DataFrame:
-        """Replace the table with rows that come from elsewhere, and return them as stored."""
+    def write(self, rows: DataFrame, version: str | None = None, gathered: bool = False) -> DataFrame:
+        """Replace the table with rows that come from elsewhere, and return them as stored.
+
+        Rows that are ``gathered`` by day already are not shuffled again.
+        """
         if self._pending.exists():
             self._pending.write_text("")
-        self._save(self._clustered(rows), replace_all=True)
+        self._save(rows if gathered else self._clustered(rows), replace_all=True)
         self._set_version(version)
         return self.location.read("parquet", rows.schema).select(*rows.columns)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from forgelake.gold import summaries
+from forgelake.silver.by_day import clean_by_day
 from forgelake.silver.cleaning import clean
 from forgelake.silver.loads import load_events
 from forgelake.sources.event_files import parse_events
@@ -24,6 +25,12 @@ def test_copies_are_dropped_before_the_one_shuffle_of_cleaning(spark, sample_dir
     assert re.search("WindowGroupLimit.*Partial", plan.partition("Exchange")[2])
 
 
+def test_whole_rows_are_read_once_and_cross_one_shuffle_on_their_way_into_silver(spark, sample_dir, final_plan):
+    plan = final_plan(clean_by_day(read_input(spark, sample_dir, "raw_events")))
+    above_the_scan, _ = re.split("ReadSchema.*commits", plan)
+    assert above_the_scan.count("Exchange") == 1
+
+
 def test_a_count_reads_neither_commits_nor_names(spark, sample_dir, final_plan):
     plan = final_plan(summaries.events_per_day(load_events(spark, sample_dir)))
     assert "PushedFilters: [IsNotNull(created_at)]" in plan

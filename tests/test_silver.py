@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,14 @@ from forgelake.gold import sql as gold_sql
 from forgelake.gold import summaries
 from forgelake.gold.daily_counts import DailyCounts
 from forgelake.silver import cleaning, jobs, sql
+from forgelake.silver.by_day import clean_by_day
 from forgelake.silver.loads import load_events
 from forgelake.silver.name_history import repo_name_history
-from forgelake.silver.storage import events_table, export_bronze_as_json, export_json, stored_events
+from forgelake.silver.storage import as_stored, events_table, export_bronze_as_json, export_json, stored_events
 from forgelake.sources.inputs import read_input
 from forgelake.sources.lake import ValidationError
 from forgelake.sources.tables import Table
-from tests.samples import at, clean_frame, commit, event, moment, timed_frame, write_tables
+from tests.samples import at, clean_frame, commit, event, moment, raw_frame, timed_frame, write_tables
 from tests.support import assert_matches_sql, assert_rows, data_files, rows_of
 
 
@@ -52,6 +54,16 @@ def test_a_copy_without_a_time_never_displaces_a_timed_one(spark):
     assert_rows(cleaned, [(at(5), "ada ", "Ada ")])
 
 
+@pytest.mark.parametrize("slice_rows", [3, 10_000])
+def test_cleaning_by_day_keeps_the_same_copies_across_days_slices_and_hot_ids(spark, awkward_dir, slice_rows):
+    times = [at(days=2), at(5), at(5), "", "undated", "2025-02-30T00:00:00Z", None]
+    pairs = [event(time, id=f"pair {number}") for number, pair in enumerate(combinations(times, 2)) for time in pair]
+    hot = [event(at(days=number % 3), id=key, actor=number) for key in ("hot", None) for number in range(50)]
+    raw = read_input(spark, awkward_dir, "raw_events").union(raw_frame(spark, pairs + hot))
+    expected = as_stored(cleaning.clean(raw))
+    assert_rows(clean_by_day(raw, slice_rows).select(*expected.columns), rows_of(expected))
+
+
 def test_reordering_and_repeating_rows_changes_nothing(spark, awkward_dir):
     raw = read_input(spark, awkward_dir, "raw_events")
     for rows in (raw, raw.drop("source_file", "line_no")):
