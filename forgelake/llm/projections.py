@@ -4,15 +4,18 @@ Two vectors collide on a projection if one falls into a window centred on the ot
 projections and others on few, so a count of collisions picks the pairs worth an exact check (Huang and others,
 "Query-aware locality-sensitive hashing for approximate nearest neighbor search", 2015).
 
-A window holds a fixed share of all vectors, so counting across a whole table would be quadratic. The signs of further
-projections therefore cut the table into cells of bounded expected size first, several times over, and collisions are
-counted within cells.
+A window holds a fixed share of all vectors, so counting across a whole table would be quadratic. Further projections
+therefore cut the table into cells first, several times over, and collisions are counted within cells. Each digit of a
+cell's number tells on which of a set of projections the vector lies farthest out, and on which side. That separates
+close vectors far less often than signs alone do, so fewer cuts are needed, and every cut costs a shuffle of all vectors
+(Andoni and others, "Practical and optimal LSH for angular distance", 2015).
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ PROJECTIONS = 32
 
 # Half a window, in standard deviations of the projected distance between two vectors at the threshold.
 _WINDOW_SPREAD = 1.5
+_MOST_CHOICES = 128
+_TRIAL_PAIRS = 20_000
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,8 @@ class Search:
     """How to find the pairs whose cosine reaches ``threshold``."""
 
     threshold: float
-    cell_bits: int
+    digits: int
+    choices: int
     cuts: int
     half_window: float
     min_collisions: int
@@ -43,25 +49,32 @@ class Search:
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("The threshold and the recall must lie between 0 and 1.")
         loss = (1 - recall) / 2
-        cell_bits = max(math.ceil(math.log2(max(count, 1) / cell_rows)), 0)
-        same_cell = (1 - math.acos(threshold) / math.pi) ** cell_bits
-        cuts = math.ceil(math.log(loss) / math.log(1 - same_cell)) if cell_bits else 1
+        digits, choices, cuts = 0, 1, 1
+        if count > cell_rows:
+            digits = math.ceil(math.log(count / cell_rows, 2 * _MOST_CHOICES))
+            choices = math.ceil((count / cell_rows) ** (1 / digits) / 2)
+            cuts = math.ceil(math.log(loss) / math.log1p(-(_same_digit_chance(threshold, choices) ** digits)))
 
         collides = math.erf(_WINDOW_SPREAD / math.sqrt(2))
         chances = [
             math.comb(PROJECTIONS, n) * collides**n * (1 - collides) ** (PROJECTIONS - n) for n in range(PROJECTIONS)
         ]
         min_collisions = int(np.searchsorted(np.cumsum(chances), loss))
-        return cls(threshold, cell_bits, cuts, _WINDOW_SPREAD * math.sqrt(2 - 2 * threshold), min_collisions, seed)
+        half_window = _WINDOW_SPREAD * math.sqrt(2 - 2 * threshold)
+        return cls(threshold, digits, choices, cuts, half_window, min_collisions, seed)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's cell in each cut."""
-        signs = self._project(vectors, self.cuts * self.cell_bits, purpose=0) > 0
-        return signs.reshape(len(vectors), self.cuts, self.cell_bits) @ (1 << np.arange(self.cell_bits))
+        cells = np.zeros((len(vectors), self.cuts), np.int64)
+        for cut, digit in product(range(self.cuts), range(self.digits)):
+            directions = self._directions(vectors.shape[1], self.choices, 0, cut, digit)
+            cells[:, cut] = cells[:, cut] * 2 * self.choices + _farthest_out(vectors @ directions)
+        return cells
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each query and other vector, on how many projections the other lies in the query's window."""
-        centres, values = (self._project(vectors, PROJECTIONS, purpose=1).T for vectors in (queries, others))
+        directions = self._directions(queries.shape[1], PROJECTIONS, 1)
+        centres, values = ((unit(vectors) @ directions).T for vectors in (queries, others))
         place_type = np.min_scalar_type(len(others))
         counts = np.zeros((len(queries), len(others)), np.uint8)
         for centre, value in zip(centres, values):
@@ -84,9 +97,25 @@ class Search:
         left, right = np.nonzero(candidates[np.ix_(rows, columns)] & is_close)
         return rows[left], columns[right]
 
-    def _project(self, vectors: np.ndarray, count: int, purpose: int) -> np.ndarray:
-        directions = np.random.default_rng([self.seed, purpose]).standard_normal((vectors.shape[1], count))
-        return unit(vectors) @ directions
+    def _directions(self, length: int, count: int, *purpose: int) -> np.ndarray:
+        return np.random.default_rng([self.seed, *purpose]).standard_normal((length, count))
+
+
+def _farthest_out(projected: np.ndarray) -> np.ndarray:
+    """For each row, one number for the column of its largest magnitude and the sign there."""
+    column = np.abs(projected).argmax(axis=1)
+    return 2 * column + (projected[np.arange(len(column)), column] > 0)
+
+
+def _same_digit_chance(cosine: float, choices: int) -> float:
+    """How often two vectors at this cosine lie farthest out on the same projection, less three standard errors.
+
+    Whatever the vectors' length, their projections are normal with the cosine as correlation, so no data is needed.
+    """
+    first, noise = np.random.default_rng(0).standard_normal((2, _TRIAL_PAIRS, choices), np.float32)
+    second = cosine * first + math.sqrt(1 - cosine**2) * noise
+    share = np.count_nonzero(_farthest_out(first) == _farthest_out(second)) / (_TRIAL_PAIRS + 1)
+    return share - 3 * math.sqrt(share * (1 - share) / _TRIAL_PAIRS)
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,23 @@ def test_recall_at_the_threshold_holds_at_every_size(count):
     assert collide.mean() < 0.002
 
 
+@pytest.mark.parametrize("length", [2, 8, 300])
+def test_a_pair_at_the_threshold_shares_a_cell_whatever_its_length(length):
+    chance = np.random.default_rng(6)
+    left = unit(chance.standard_normal((200, length)))
+    right = turned(left, 0.95, chance)
+    search = Search.calibrated(10**6, 0.95, 0.99, 512)
+    reseeded = (replace(search, seed=seed) for seed in range(20))
+    assert np.mean([(each.cells(left) == each.cells(right)).any(axis=1) for each in reseeded]) > 0.99
+
+
+def test_few_cuts_give_small_cells():
+    vectors = np.random.default_rng(7).standard_normal((50_000, 64))
+    search = Search.calibrated(len(vectors), 0.95, 0.99, 512)
+    assert search.cuts <= 6 and Search.calibrated(10**10, 0.95, 0.99, 512).cuts <= 40
+    assert np.mean([np.bincount(cut)[cut] for cut in search.cells(vectors).T]) < 1.5 * 512
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     vectors = np.array([vector for _, vector in sorted(stored(sample_dir, "embeddings", "vec_id", "embedding"))])
     assert_rows(jobs.embedding_dedup(spark, sample_dir), brute_force(vectors))
