@@ -63,14 +63,17 @@ def find_near_vectors(
     found = snapshot(_links(distinct.rows.drop("least_id"), count, search, cell_rows), count=F.count("*"))
 
     degrees = found.rows.groupBy("node").agg(F.sum("links").alias("links"))
+    # From here on a 128-bit hash stands for a vector, which keeps the remaining joins narrow.
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low"))).alias("digest")
+    nodes = distinct.rows.select("node", "least_id", "copies", digest)
     groups = (
-        grouped_nodes(distinct.rows, found.rows.select("node", "root"), found.figures["count"])
+        grouped_nodes(nodes, found.rows.select("node", "root"), found.figures["count"])
         .join(degrees, "node", "left")
-        .selectExpr("vector", "component_id", "coalesce(links, 0) + copies - 1 AS n_links")
+        .selectExpr("digest", "component_id", "coalesce(links, 0) + copies - 1 AS n_links")
     )
     distinct.discard()
     component = F.coalesce("component_id", "id")
-    return lookup(rows, groups, ["vector"], "left").select(
+    return lookup(rows.select("id", digest), groups, ["digest"], "left").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -91,7 +94,8 @@ def _links(nodes: DataFrame, count: int, search: Search, cell_rows: int) -> Data
     placed = map_batches(nodes, partial(_place, search, centres), schema)
     members = placed.select("*", F.size("vector").alias("length"), F.posexplode("cells").alias("cut", "cell"))
     with_earlier_cells = members.withColumn("cells", F.slice("cells", 1, F.col("cut")))
-    tiles = in_tiles(with_earlier_cells, ["length", "cut", "cell"], cell_rows)
+    # Cells vary in size, and tiling one repeats its vectors, so only those far above the mean are tiled.
+    tiles = in_tiles(with_earlier_cells, ["length", "cut", "cell"], 2 * cell_rows)
     searched = tiles.applyInArrow(lambda tile: _search_tile(tile, search), "node long, root long, links long")
     if not centres:
         return searched
