@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import leading_date
+from forgelake.session import is_local
 from forgelake.silver.by_day import clean_by_day
 from forgelake.silver.cleaning import SILVER_FIELDS, clean, with_commit_details
 from forgelake.sources.event_files import read_events
@@ -27,9 +28,16 @@ def as_stored(events: DataFrame) -> DataFrame:
     return events.select(*SILVER_FIELDS, leading_date(F.col("event_time")).alias("event_date"))
 
 
-def store_clean_events(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Replace the silver table with the clean events of a table of nested rows, and return them as stored."""
-    return events_table(lake).write(clean_by_day(raw).select(*SILVER_FIELDS, "event_date"), gathered=True)
+def store_clean_events(lake: Lake, raw: DataFrame, one_shuffle: bool | None = None) -> DataFrame:
+    """Replace the silver table with the clean events of a table of nested rows, and return them as stored.
+
+    ``one_shuffle`` halves the shuffled bytes at the price of extra passes over ids and times, and gives the same rows.
+    It is the default except on a single machine, where those passes cost more than the second shuffle.
+    """
+    if one_shuffle is None:
+        one_shuffle = not is_local(raw.sparkSession)
+    events = clean_by_day(raw).select(*SILVER_FIELDS, "event_date") if one_shuffle else as_stored(clean(raw))
+    return events_table(lake).write(events, gathered=one_shuffle)
 
 
 def stored_events(lake: Lake) -> DataFrame:

@@ -13,7 +13,14 @@ from forgelake.silver import cleaning, jobs, sql
 from forgelake.silver.by_day import clean_by_day
 from forgelake.silver.loads import load_events
 from forgelake.silver.name_history import repo_name_history
-from forgelake.silver.storage import as_stored, events_table, export_bronze_as_json, export_json, stored_events
+from forgelake.silver.storage import (
+    as_stored,
+    events_table,
+    export_bronze_as_json,
+    export_json,
+    store_clean_events,
+    stored_events,
+)
 from forgelake.sources.inputs import read_input
 from forgelake.sources.lake import ValidationError
 from forgelake.sources.tables import Table
@@ -64,6 +71,14 @@ def test_cleaning_by_day_keeps_the_same_copies_across_days_slices_and_hot_ids(sp
     assert_rows(clean_by_day(raw, slice_rows).select(*expected.columns), rows_of(expected))
 
 
+@pytest.mark.parametrize("one_shuffle", [False, True])
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_either_plan_stores_the_clean_events(request, spark, lake, data, one_shuffle):
+    data_dir = request.getfixturevalue(data)
+    stored = store_clean_events(lake, read_input(spark, data_dir, "raw_events"), one_shuffle)
+    assert_matches_sql(cleaning.overview(stored), sql.CLEAN_EVENTS, data_dir)
+
+
 def test_reordering_and_repeating_rows_changes_nothing(spark, awkward_dir):
     raw = read_input(spark, awkward_dir, "raw_events")
     for rows in (raw, raw.drop("source_file", "line_no")):
