@@ -1,9 +1,12 @@
 """Near-duplicate embeddings, found by counting collisions on sorted projections.
 
-Equal vectors are searched once. A task works on one bounded tile of a cell, and returns each vector's number of links
-and a spanning forest rather than the links. A huge group of nearly equal vectors would still need all its pairs
-checked, so it is treated as a crowd: the vectors within half the threshold angle of one centre, which all link with
-each other by the triangle inequality. They are only searched against the vectors outside it.
+Equal vectors are searched once. Collisions are counted on short sketches, in one bounded tile of a cell at a time. A
+vector itself follows only into the tiles where it is part of a candidate pair, for the exact check. That returns each
+vector's number of links and a spanning forest, so neither candidate pairs nor links are ever shuffled.
+
+A huge group of nearly equal vectors would still need all its pairs checked, so it is treated as a crowd: the vectors
+within half the threshold angle of one centre, which all link with each other by the triangle inequality. They are only
+searched against the vectors outside it.
 """
 
 from __future__ import annotations
@@ -19,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgelake.llm.arrays import bytes_of
 from forgelake.llm.neighbours import grouped_nodes, in_tiles
 from forgelake.llm.projections import Search, as_matrix, cosines, unit
 from forgelake.operators.components import least_connected
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import broadcast_if_small, lookup
 from forgelake.operators.tasks import Batches, map_batches
-from forgelake.sources.scratch import snapshot
+from forgelake.sources.scratch import Snapshot, snapshot
 
 CELL_ROWS = 512
 
@@ -33,6 +37,14 @@ CROWD_SAMPLE = 2_000
 _LEAST_SAMPLED_MEMBERS = 5
 _ROUNDING_MARGIN = 1e-9
 
+_CELL = ["length", "cut", "cell"]
+_SKETCHED = "node long, copies long, length int, side int, sketch binary, cells array<long>"
+_SUSPECT = (
+    "length int, cut int, cell long, low_strip long, high_strip long, strip long, "
+    "node long, side int, sketch binary, cells array<long>"
+)
+_SUSPECT_OVERHEAD_BYTES = 200
+
 
 def find_near_vectors(
     embeddings: DataFrame,
@@ -60,7 +72,7 @@ def find_near_vectors(
     )
     count = distinct.figures["count"]
     search = Search.calibrated(count, threshold, recall, cell_rows, seed)
-    found = snapshot(_links(distinct.rows.drop("least_id"), count, search, cell_rows), count=F.count("*"))
+    found = _links(distinct.rows.drop("least_id"), count, search, cell_rows)
 
     degrees = found.rows.groupBy("node").agg(F.sum("links").alias("links"))
     # From here on a 128-bit hash stands for a vector, which keeps the remaining joins narrow.
@@ -87,21 +99,39 @@ def _usable(vector: Column) -> Column:
     return F.when(is_finite & F.exists(vector, lambda component: component != 0), vector)
 
 
-def _links(nodes: DataFrame, count: int, search: Search, cell_rows: int) -> DataFrame:
+def _links(nodes: DataFrame, count: int, search: Search, cell_rows: int) -> Snapshot:
     """Rows that tie a ``node`` to a ``root``, and whose ``links`` add up to the rows of other nodes it links with."""
     centres = _crowd_centres(nodes, count, search.threshold, 2 * cell_rows)
-    schema = StructType([*nodes.schema, *StructType.fromDDL("side int, cells array<long>")])
-    placed = map_batches(nodes, partial(_place, search, centres), schema)
-    members = placed.select("*", F.size("vector").alias("length"), F.posexplode("cells").alias("cut", "cell"))
+    sketched = snapshot(map_batches(nodes, partial(_sketch, search, centres), StructType.fromDDL(_SKETCHED)))
+    suspects = snapshot(
+        _suspects(sketched.rows, search, cell_rows), bytes=F.sum(8 * F.size("cells") + _SUSPECT_OVERHEAD_BYTES)
+    )
+    links = (
+        nodes.join(broadcast_if_small(suspects.rows, suspects.figures["bytes"] or 0), "node")
+        .groupBy(*_CELL, "low_strip", "high_strip")
+        .applyInArrow(lambda tile: _verified(tile, search), "node long, root long, links long")
+    )
+    if centres:
+        crowded = sketched.rows.where("side > 0")
+        crowds = crowded.groupBy("side").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+        links = links.union(crowded.join(F.broadcast(crowds), "side").selectExpr("node", "root", "rows - copies"))
+    found = snapshot(links, count=F.count("*"))
+    sketched.discard()
+    suspects.discard()
+    return found
+
+
+def _suspects(sketched: DataFrame, search: Search, cell_rows: int) -> DataFrame:
+    """Each sketch once for every tile in which it is part of a candidate pair."""
+    schema = StructType.fromDDL(_SUSPECT)
+
+    def in_a_pair(tile: pa.Table) -> pa.Table:
+        return tile.select(schema.names).take(np.union1d(*_candidates(tile, search)))
+
+    members = sketched.drop("copies").select("*", F.posexplode("cells").alias("cut", "cell"))
     with_earlier_cells = members.withColumn("cells", F.slice("cells", 1, F.col("cut")))
-    # Cells vary in size, and tiling one repeats its vectors, so only those far above the mean are tiled.
-    tiles = in_tiles(with_earlier_cells, ["length", "cut", "cell"], 2 * cell_rows)
-    searched = tiles.applyInArrow(lambda tile: _search_tile(tile, search), "node long, root long, links long")
-    if not centres:
-        return searched
-    crowded = placed.where("side > 0")
-    crowds = crowded.groupBy("side").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
-    return searched.union(crowded.join(F.broadcast(crowds), "side").selectExpr("node", "root", "rows - copies"))
+    # Cells vary in size, and tiling one repeats its sketches, so only those far above the mean are tiled.
+    return in_tiles(with_earlier_cells, _CELL, 2 * cell_rows).applyInArrow(in_a_pair, schema)
 
 
 def _crowd_centres(nodes: DataFrame, count: int, threshold: float, least_rows: int) -> list[np.ndarray]:
@@ -126,8 +156,8 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarr
         yield rows, as_matrix(rows["vector"])
 
 
-def _place(search: Search, centres: list[np.ndarray], batches: Batches) -> Batches:
-    """Add each vector's crowd as ``side``, 0 for none, and its ``cells``."""
+def _sketch(search: Search, centres: list[np.ndarray], batches: Batches) -> Batches:
+    """Replace each vector by its ``length``, its crowd as ``side``, 0 for none, its ``sketch`` and its ``cells``."""
     within_half_angle = math.cos(math.acos(search.threshold) / 2) + _ROUNDING_MARGIN
     for batch in batches:
         for rows, vectors in _by_length(batch):
@@ -136,23 +166,44 @@ def _place(search: Search, centres: list[np.ndarray], batches: Batches) -> Batch
                 if len(centre) == vectors.shape[1]:
                     crowd[(crowd == 0) & (directions @ centre >= within_half_angle)] = number
             cells = pa.FixedSizeListArray.from_arrays(search.cells(vectors).ravel(), search.cuts)
-            yield rows.append_column("side", pa.array(crowd)).append_column("cells", cells.cast(pa.list_(pa.int64())))
-
+            yield pa.record_batch(
+                {
+                    "node": rows["node"],
+                    "copies": rows["copies"],
+                    "length": pc.list_value_length(rows["vector"]),
+                    "side": crowd,
+                    "sketch": pa.array([sketch.tobytes() for sketch in search.sketches(vectors)], pa.binary()),
+                    "cells": cells.cast(pa.list_(pa.int64())),
+                }
+            )
+
+
+def _candidates(tile: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pairs that collide often enough.
+
+    A pair counts in one place only: in its crowd, or else in its own tile of the first cut that brings it together.
+    """
+    sketches = bytes_of(tile["sketch"].combine_chunks())[0].view(np.int8).reshape(len(tile), -1)
+    if tile["low_strip"][0] == tile["high_strip"][0]:
+        left, right = search.candidates(sketches)
+    else:
+        is_low = tile["strip"].to_numpy() == tile["low_strip"].to_numpy()
+        left, right = search.candidates(sketches[is_low], sketches[~is_low])
+        left, right = np.flatnonzero(is_low)[left], np.flatnonzero(~is_low)[right]
+
+    crowd = tile["side"].to_numpy()
+    counts_here = (crowd[left] == 0) | (crowd[left] != crowd[right])
+    for earlier in pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1).T:
+        counts_here &= earlier[left] != earlier[right]
+    return left[counts_here], right[counts_here]
 
-def _search_tile(tile: pa.Table, search: Search) -> pa.Table:
-    tile = tile.sort_by("strip").combine_chunks()
-    nodes, copies, crowd, strip = (tile[name].to_numpy() for name in ("node", "copies", "side", "strip"))
-    vectors = as_matrix(tile["vector"].chunk(0))
-    second = np.searchsorted(strip, strip[-1])
-    left, right = search.links(vectors[:second], vectors[second:]) if second else search.links(vectors)
-    right = right + second
 
-    # A pair counts in one place only: in its crowd, or else in its own tile of the first cut that brings it together.
-    is_own_tile = bool(second) or tile["low_strip"][0] == tile["high_strip"][0]
-    counts_here = is_own_tile & ((crowd[left] == 0) | (crowd[left] != crowd[right]))
-    for earlier in tile["cells"].chunk(0).flatten().to_numpy().reshape(len(nodes), -1).T:
-        counts_here &= earlier[left] != earlier[right]
-    left, right = left[counts_here], right[counts_here]
+def _verified(tile: pa.Table, search: Search) -> pa.Table:
+    """Check the candidate pairs among a tile's suspects, which are the same as those of the whole tile."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    left, right = _candidates(tile, search)
+    is_link = search.verify(as_matrix(tile["vector"].combine_chunks()), left, right)
+    left, right = left[is_link], right[is_link]
 
     links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
     roots = nodes[least_connected(len(nodes), left, right)]

@@ -7,8 +7,8 @@ projections and others on few, so a count of collisions picks the pairs worth an
 A window holds a fixed share of all vectors, so counting across a whole table would be quadratic. Further projections
 therefore cut the table into cells first, several times over, and collisions are counted within cells. Each digit of a
 cell's number tells on which of a set of projections the vector lies farthest out, and on which side. That separates
-close vectors far less often than signs alone do, so fewer cuts are needed, and every cut costs a shuffle of all vectors
-(Andoni and others, "Practical and optimal LSH for angular distance", 2015).
+close vectors far less often than signs alone do, so fewer cuts are needed (Andoni and others, "Practical and optimal
+LSH for angular distance", 2015). Every cut costs a shuffle, but only of sketches: one byte for each projection.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ PROJECTIONS = 32
 
 # Half a window, in standard deviations of the projected distance between two vectors at the threshold.
 _WINDOW_SPREAD = 1.5
+# A unit vector's projection is standard normal, so a byte with this step covers four standard deviations either way.
+_STEP = 1 / 32
 _MOST_CHOICES = 128
 _TRIAL_PAIRS = 20_000
 
@@ -36,7 +38,7 @@ class Search:
     digits: int
     choices: int
     cuts: int
-    half_window: float
+    half_window: int
     min_collisions: int
     seed: int
 
@@ -60,7 +62,8 @@ class Search:
             math.comb(PROJECTIONS, n) * collides**n * (1 - collides) ** (PROJECTIONS - n) for n in range(PROJECTIONS)
         ]
         min_collisions = int(np.searchsorted(np.cumsum(chances), loss))
-        half_window = _WINDOW_SPREAD * math.sqrt(2 - 2 * threshold)
+        # Rounding up to whole steps keeps every collision that the exact projections have.
+        half_window = math.ceil(_WINDOW_SPREAD * math.sqrt(2 - 2 * threshold) / _STEP)
         return cls(threshold, digits, choices, cuts, half_window, min_collisions, seed)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
@@ -71,31 +74,33 @@ class Search:
             cells[:, cut] = cells[:, cut] * 2 * self.choices + _farthest_out(vectors @ directions)
         return cells
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's place on each projection, in whole steps. The outermost steps hold all that lies beyond."""
+        projected = unit(vectors) @ self._directions(vectors.shape[1], PROJECTIONS, 1)
+        return np.floor(projected / _STEP).clip(-128, 127).astype(np.int8)
+
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each query and other vector, on how many projections the other lies in the query's window."""
-        directions = self._directions(queries.shape[1], PROJECTIONS, 1)
-        centres, values = ((unit(vectors) @ directions).T for vectors in (queries, others))
+        """For each query and other sketch, on how many projections the other lies in the query's window."""
         place_type = np.min_scalar_type(len(others))
         counts = np.zeros((len(queries), len(others)), np.uint8)
-        for centre, value in zip(centres, values):
-            order = np.argsort(value)
-            low, high = np.searchsorted(value[order], [centre - self.half_window, centre + self.half_window])
+        for centre, value in zip(queries.T.astype(np.int16), others.T):
+            order = np.argsort(value, kind="stable")
+            low, high = np.searchsorted(value[order], [centre - self.half_window, centre + self.half_window + 1])
             # Unsigned places before a window wrap around, so one comparison tests both of its ends.
             into_window = np.argsort(order).astype(place_type) - low.astype(place_type)[:, None]
             counts += into_window < (high - low).astype(place_type)[:, None]
         return counts
 
-    def links(self, queries: np.ndarray, others: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the pairs that collide often enough and pass the exact check, among the queries if alone."""
+    def candidates(self, queries: np.ndarray, others: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the pairs of sketches that collide often enough, among the queries if they come alone."""
         if others is None:
-            others, counts = queries, self.collisions(queries, queries)
-            candidates = np.triu(counts >= self.min_collisions, 1)
-        else:
-            candidates = self.collisions(queries, others) >= self.min_collisions
-        rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-        is_close = cosines(queries[rows], others[columns]) >= self.threshold
-        left, right = np.nonzero(candidates[np.ix_(rows, columns)] & is_close)
-        return rows[left], columns[right]
+            return np.nonzero(np.triu(self.collisions(queries, queries) >= self.min_collisions, 1))
+        return np.nonzero(self.collisions(queries, others) >= self.min_collisions)
+
+    def verify(self, vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the vectors at each pair of places reach the threshold."""
+        (rows, row), (columns, column) = (np.unique(places, return_inverse=True) for places in (left, right))
+        return cosines(vectors[rows], vectors[columns])[row, column] >= self.threshold
 
     def _directions(self, length: int, count: int, *purpose: int) -> np.ndarray:
         return np.random.default_rng([self.seed, *purpose]).standard_normal((length, count))

@@ -7,7 +7,7 @@ import pytest
 
 from forgelake.llm import embedding_dedup, jobs
 from forgelake.llm.embedding_dedup import find_near_vectors
-from forgelake.llm.projections import Search, unit
+from forgelake.llm.projections import PROJECTIONS, Search, unit
 from tests.llm.corpus import least_reachable, stored, table
 from tests.support import assert_rows, rows_of
 
@@ -58,7 +58,7 @@ def test_recall_at_the_threshold_holds_at_every_size(count):
     left = unit(chance.standard_normal((2000, 64)))
     right = turned(left, 0.9501, chance)
     search = Search.calibrated(count, 0.95, 0.99, 512)
-    collide = search.collisions(left, right) >= search.min_collisions
+    collide = search.collisions(search.sketches(left), search.sketches(right)) >= search.min_collisions
     assert ((search.cells(left) == search.cells(right)).any(axis=1) & collide.diagonal()).mean() > 0.98
     assert collide.mean() < 0.002
 
@@ -73,6 +73,28 @@ def test_a_pair_at_the_threshold_shares_a_cell_whatever_its_length(length):
     assert np.mean([(each.cells(left) == each.cells(right)).any(axis=1) for each in reseeded]) > 0.99
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.95, 0.99999])
+def test_rounding_to_sketches_loses_no_collision(threshold):
+    chance = np.random.default_rng(8)
+    left = unit(chance.standard_normal((500, 16)))
+    right = turned(left, threshold, chance)
+    search = Search.calibrated(len(left), threshold, 0.99, 512)
+    apart = np.abs((left - right) @ search._directions(16, PROJECTIONS, 1))
+    exact = (apart <= 1.5 * math.sqrt(2 - 2 * threshold)).sum(axis=1)
+    assert (search.collisions(search.sketches(left), search.sketches(right)).diagonal() >= exact).all()
+
+
+def test_only_vectors_with_a_candidate_are_fetched_and_just_once(spark):
+    chance = np.random.default_rng(9)
+    singles = unit(chance.standard_normal((2000, 256)))
+    vectors = np.vstack([singles, turned(singles[:50], 0.99, chance)])
+    search = Search.calibrated(len(vectors), 0.95, 0.99, 64)
+    nodes = pa.record_batch({"node": range(len(vectors)), "copies": [1] * len(vectors), "vector": list(vectors)})
+    sketched = spark.createDataFrame(pa.Table.from_batches(embedding_dedup._sketch(search, [], [nodes])))
+    fetched = [row.node for row in embedding_dedup._suspects(sketched, search, 64).collect()]
+    assert search.cuts > 3 and {*range(50), *range(2000, 2050)} <= set(fetched) and len(fetched) < 150
+
+
 def test_few_cuts_give_small_cells():
     vectors = np.random.default_rng(7).standard_normal((50_000, 64))
     search = Search.calibrated(len(vectors), 0.95, 0.99, 512)
