@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,18 +42,23 @@ class Ranges:
         return F.get(F.from_json(F.lit(json.dumps(self.splitters)), "array<string>"), number)
 
     def number_of(self, key: Column) -> Column:
-        """The range that holds the key, by binary search."""
-        steps = F.lit([1 << bit for bit in range(len(self.splitters).bit_length(), -1, -1)])
-
-        def search(sought: Column) -> Column:
-            return F.aggregate(
-                steps, F.lit(0), lambda at, step: F.when(
-                    self.splitter(at + step - 1) <= sought, at + step
-                ).otherwise(at)
-            )
+        """The range that holds the key."""
+        return bind(key, lambda sought: self._count_leading(lambda splitter: splitter <= sought))
 
-        return bind(key, search)
+    def covering(self, prefix: Column) -> Column:
+        """The numbers of all ranges that can hold a key with this prefix."""
+        last = bind(
+            prefix, lambda sought: self._count_leading(lambda splitter: F.left(splitter, F.length(sought)) <= sought)
+        )
+        return F.sequence(self.number_of(prefix), last)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Give each value of the column ``range`` a task of its own."""
         return rows.repartitionById(len(self.splitters) + 1, RANGE)
+
+    def _count_leading(self, holds: Callable[[Column], Column]) -> Column:
+        """How many splitters come before the first that fails the condition, by binary search."""
+        steps = F.lit([1 << bit for bit in range(len(self.splitters).bit_length(), -1, -1)])
+        return F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(holds(self.splitter(at + step - 1)), at + step).otherwise(at)
+        )

@@ -6,6 +6,9 @@ the enclosing domains on a stack, and nothing else in memory.
 
 Ranges of keys are swept in parallel. A rule is copied to each range that its interval reaches, and a hash behind a
 URL's key spreads a huge host over many ranges.
+
+The rules of a host with very many of them would neither fit on the stack nor bear copying. Their paths go into the key,
+behind the host, which makes each rule a short interval of its own. A second join of the same kind finds those that fit.
 """
 
 from __future__ import annotations
@@ -19,12 +22,19 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.expressions import ascii_lower, text_of
 from forgelake.llm.ranges import RANGE, Ranges
+from forgelake.operators.joins import lookup
 from forgelake.operators.tasks import Batches, map_batches
+from forgelake.sources.scratch import Snapshot, materialize, snapshot
 
 ALLOW, BLOCK = "allow", "block"
+STACKED_RULES = 10_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _RULE = pa.schema([("verdict", pa.string()), ("host", pa.string()), ("path", pa.string())])
+_DECISION = ("precedence", "rule", "verdict")
+_UNDECIDED = (None, None, None)
+
+Decision = tuple[int, str, str] | tuple[None, None, None]
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -39,6 +49,7 @@ def judge_urls(
     bare_hosts: bool = False,
     id_column: str = "page_id",
     url_column: str = "url",
+    stacked_rules: int = STACKED_RULES,
 ) -> DataFrame:
     """Each row's id with its URL's ``host`` and ``path``, the ``rule`` that decides it, if any, and the ``verdict``.
 
@@ -48,7 +59,7 @@ def judge_urls(
 
     Hosts count as written, with A to Z lower-cased. With ``bare_hosts``, matching ignores a user name, a port and a
     final dot. A URL that is null or lacks ``://`` has an empty host and path and gets the ``default``. Every row is
-    judged, repeated ones too, and either table may be empty.
+    judged, repeated ones too, and either table may be empty. A task holds at most ``stacked_rules`` of one host.
     """
     url = text_of(url_column)
     urls = pages.select(
@@ -57,62 +68,103 @@ def judge_urls(
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     host = F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?\z", "") if bare_hosts else F.col("host")
-    urls = urls.withColumn("key", _backwards(host, "."))
-    spread_key = F.concat("key", F.lit("/"), F.hex(F.xxhash64("id", "path")))
-    ranges = Ranges.sample(urls, spread_key)
-
-    # The slash follows the dot in sort order, so it closes the interval of keys that start with a domain's.
-    reached = F.sequence(ranges.number_of(F.col("key")), ranges.number_of(_backwards(F.col("host"), "/")))
-    intervals = (
-        rules.select(
-            ascii_lower(text_of("host")).alias("host"),
-            text_of("path").alias("path"),
-            F.when(F.col("verdict") == ALLOW, ALLOW).otherwise(BLOCK).alias("verdict"),
-        )
-        .where(F.col("host") != "")
-        .withColumns({"key": _backwards(F.col("host"), "."), "rule": F.concat("host", "path")})
-        .withColumn(RANGE, F.explode(reached))
+    urls = urls.withColumn("key", _backwards(host))
+    rules = _keyed(rules)
+
+    crowded = snapshot(
+        rules.groupBy("key").count().where(F.col("count") > stacked_rules).select("key"),
+        labels=F.max(_label_count("key")),
     )
+    if crowded.figures["labels"]:
+        by_host = _range_join(urls, lookup(rules, crowded.rows, ["key"], "left_anti"))
+        by_path = _best_by_path(urls, lookup(rules, crowded.rows, ["key"]), crowded)
+        best = F.greatest(F.struct(*_DECISION), F.col("best"))
+        judged = lookup(by_host, by_path, ["key", "path"], "left").withColumns({name: best[name] for name in _DECISION})
+    else:
+        judged = _range_join(urls, rules)
+    verdict = F.coalesce("verdict", F.lit(default))
+    return judged.select(F.col("id").alias(id_column), "host", "path", "rule", verdict.alias("verdict"))
+
+
+def _keyed(rules: DataFrame) -> DataFrame:
+    """The rules that have a host, each with its ``key``, its ``path`` and its decision."""
+    host, path = ascii_lower(text_of("host")), text_of("path")
+    name = F.concat(host, path)
+    return rules.where(host != "").select(
+        _backwards(host).alias("key"),
+        path.alias("path"),
+        (F.shiftleft(F.length(name).cast("long"), 32) + F.length(host)).alias("precedence"),
+        name.alias("rule"),
+        F.when(F.col("verdict") == ALLOW, ALLOW).otherwise(BLOCK).alias("verdict"),
+    )
+
+
+def _range_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give each URL the decision of the foremost rule whose ``key`` and ``path`` its own start with, or nulls."""
+    spread_key = F.concat("key", F.lit("/"), F.hex(F.xxhash64(*urls.columns)))
+    ranges = Ranges.sample(rules.select("key").union(urls.select(spread_key)), F.col("key"))
+    intervals = rules.withColumn(RANGE, F.explode(ranges.covering(F.col("key"))))
     merged = urls.withColumn(RANGE, ranges.number_of(spread_key)).unionByName(intervals, allowMissingColumns=True)
     in_order = ranges.distribute(merged).sortWithinPartitions("key", F.asc_nulls_last("verdict"))
-    judged = map_batches(in_order, _sweep, merged.select("id", "host", "path", "rule", "verdict").schema)
-    return judged.fillna({"verdict": default}).withColumnRenamed("id", id_column)
+    in_order = in_order.select(*urls.columns, *_DECISION)
+    return map_batches(in_order, _sweep, in_order.schema)
+
+
+def _best_by_path(urls: DataFrame, rules: DataFrame, hosts: Snapshot) -> DataFrame:
+    """Each ``key`` and ``path`` that a rule of these hosts fits, with the ``best`` decision."""
+    depths = F.sequence(F.lit(1), F.least(_label_count("key"), F.lit(hosts.figures["labels"])))
+    enclosing = F.transform(depths, lambda depth: F.concat(_leading_labels("key", depth), F.lit(".")))
+    addresses = urls.select(F.struct("key", "path").alias("address"), F.explode(enclosing).alias("key"), "path")
+    # No URL has this sign in its host or path.
+    path_in_key = {"key": F.concat("key", F.lit("#"), "path"), "path": F.lit("")}
+    probes = materialize(lookup(addresses, hosts.rows, ["key"]).withColumns(path_in_key).distinct())
+    fitting = _range_join(probes, rules.withColumns(path_in_key)).where("rule IS NOT NULL")
+    return fitting.groupBy("address.key", "address.path").agg(F.max(F.struct(*_DECISION)).alias("best"))
+
+
+def _backwards(host: Column) -> Column:
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+
+
+def _label_count(key: str) -> Column:
+    return F.regexp_count(key, F.lit(r"\."))
 
 
-def _backwards(host: Column, ending: str) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(ending))
+def _leading_labels(key: str, count: Column) -> Column:
+    return F.call_function("substring_index", F.col(key), F.lit("."), count)
 
 
 @dataclass
-class _Domain:
-    """The rules of one host, each a name and a verdict, by their path."""
+class _Interval:
+    """The decisions of the rules with one key, by their path."""
 
     key: str
-    rules: dict[str, tuple[str, str]] = field(default_factory=dict)
+    rules: dict[str, Decision] = field(default_factory=dict)
     path_lengths: set[int] = field(default_factory=set)
 
 
 def _sweep(batches: Batches) -> Batches:
     """Judge the URLs among sorted rows, in which the rules of a key come before its URLs and blocks after allows."""
-    enclosing: list[_Domain] = []
+    enclosing: list[_Interval] = []
     for batch in batches:
+        keys, paths, *given = (batch[name].to_pylist() for name in ("key", "path", *_DECISION))
         decisions = []
-        for key, path, rule, verdict in zip(*(batch[name].to_pylist() for name in ("key", "path", "rule", "verdict"))):
+        for key, path, decision in zip(keys, paths, zip(*given)):
             while enclosing and not key.startswith(enclosing[-1].key):
                 enclosing.pop()
-            if rule is None:
-                decisions.append(_longest_fit(enclosing, path))
+            if decision == _UNDECIDED:
+                decisions.append(_foremost_fit(enclosing, path))
                 continue
             if not enclosing or enclosing[-1].key != key:
-                enclosing.append(_Domain(key))
-            enclosing[-1].rules[path] = rule, verdict
+                enclosing.append(_Interval(key))
+            enclosing[-1].rules[path] = decision
             enclosing[-1].path_lengths.add(len(path))
         if decisions:
-            urls = batch.filter(batch["rule"].is_null()).select(["id", "host", "path"])
-            names, verdicts = (pa.array(values, batch["rule"].type) for values in zip(*decisions))
-            yield urls.append_column("rule", names).append_column("verdict", verdicts)
+            urls = batch.filter(batch["rule"].is_null()).drop_columns(list(_DECISION))
+            decided = (pa.array(values, batch[name].type) for name, values in zip(_DECISION, zip(*decisions)))
+            yield pa.record_batch([*urls.columns, *decided], batch.schema.names)
 
 
-def _longest_fit(enclosing: list[_Domain], path: str) -> tuple[str | None, str | None]:
-    fitting = (domain.rules.get(path[:length]) for domain in reversed(enclosing) for length in domain.path_lengths)
-    return max(filter(None, fitting), key=lambda rule: len(rule[0]), default=(None, None))
+def _foremost_fit(enclosing: list[_Interval], path: str) -> Decision:
+    fitting = (interval.rules.get(path[:length]) for interval in enclosing for length in interval.path_lengths)
+    return max(filter(None, fitting), default=_UNDECIDED)

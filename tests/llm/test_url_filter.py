@@ -3,7 +3,9 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
+from forgelake.llm.ranges import RANGE, Ranges
 from forgelake.llm.settings import URL_RULES
 from forgelake.llm.url_filter import judge_urls, rule_table
 from tests.llm.corpus import table
@@ -38,6 +40,37 @@ def test_nested_rules_equal_brute_force_with_a_hot_host(spark):
     assert max(Counter(rows_of(result.selectExpr("spark_partition_id()"))).values()) < 700
 
 
+@pytest.mark.parametrize("stacked_rules", [0, 8])
+def test_hosts_with_many_rules_give_the_same_verdicts(spark, spread_out, stacked_rules):
+    chance = random.Random(2)
+
+    # Made-up hosts and paths from few parts, so that rules nest and tie in length.
+    def place():
+        labels, steps = ["a", "a-b", "b", "😀", ""], ["/", "/x", "/xy", "/\U0010ffff"]
+        host = ".".join(chance.choices(labels, k=chance.randint(1, 4)))
+        return host or "a", "".join(chance.choices(steps, k=chance.randint(0, 3)))
+
+    rules = [(chance.choice(["allow", "block"]), *place()) for _ in range(400)]
+    pages = [(number, "http://" + "".join(place())) for number in range(2000)] + [(None, None), (0, "x://a/x")] * 2
+    result = judge_urls(table(spark, pages, PAGE), rule_table(spark, rules), stacked_rules=stacked_rules)
+    assert_rows(result, [judged(*page, rules) for page in pages])
+
+
+def test_the_rules_of_a_hot_host_are_spread_and_not_copied(spark, monkeypatch):
+    rules = [("block", "hot.example", f"/{number}/") for number in range(0, 6000, 2)]
+    pages = [(number, f"http://www.hot.example/{number}/page") for number in range(6000)]
+    loads, distribute = [], Ranges.distribute
+
+    def counting(ranges, rows):
+        loads.extend(row["count"] for row in rows.where("rule IS NOT NULL").groupBy(RANGE).count().collect())
+        return distribute(ranges, rows)
+
+    monkeypatch.setattr(Ranges, "distribute", counting)
+    result = judge_urls(table(spark, pages, PAGE), rule_table(spark, rules), stacked_rules=100)
+    assert_rows(result.where("verdict = 'block'").select("page_id"), [(number,) for number in range(0, 6000, 2)])
+    assert sum(loads) < 1.01 * len(rules) and max(loads) < len(rules) / 3
+
+
 def test_odd_urls(spark):
     urls = [
         *(None, "", "example.net/en/", "://", "http://", "http:///en/", "http://net", "http://net?x=/", "x://net/"),
