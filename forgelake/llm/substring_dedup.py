@@ -5,7 +5,8 @@ the others are cut out of their documents.
 
 A passage is often pasted into the middle of a long line, where no whole line matches. Long lines are therefore hashed
 in pieces. A piece ends at the gap with the least hash in each window of gaps between words. That depends on nearby
-words alone, so equal lines have equal pieces, and so does a passage in new surroundings except at its two ends.
+words alone, so equal lines have equal pieces, and so does a passage in new surroundings except at its two ends. A large
+corpus has nearly every short phrase somewhere, so even the shortest piece is hashed with a full window of words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from forgelake.llm.arrays import code_points_of, cut_at, places_within
+from forgelake.llm.arrays import bounds_of, code_points_of, cut_at, places_within
 from forgelake.llm.expressions import text_of
 from forgelake.llm.memory import blocks_of, limit_batches
 from forgelake.operators.tasks import Batches, map_batches
@@ -45,10 +46,11 @@ def remove_repeats(
     """Each row's id with its cleaned ``text`` and the spans ``removed``: ``start``, ``end`` and ``words``.
 
     Units are compared without regard to letter case and white space, by a 64-bit digest. Those of more than
-    ``piece_words`` are cut into pieces of at most that many, unless it is None. The occurrence that comes first by
-    ``rank_column``, id and offset stays, nulls last. Later ones go, with the white space behind them, wherever
-    adjacent ones add up to ``min_words``, so common phrases stay. With the defaults, every repeat of more than 50
-    words is caught, and at most 13 words remain of each of its ends.
+    ``piece_words`` are cut into pieces of at most that many, unless it is None, and a piece counts as repeated only
+    within a repeat of that many words. The occurrence that comes first by ``rank_column``, id and offset stays, nulls
+    last. Later ones go, with the white space behind them, wherever adjacent ones add up to ``min_words``, so common
+    phrases stay. With the defaults, every repeat of more than 50 words is caught, and at most 13 words remain of each
+    of its ends.
 
     Offsets refer to the original text. A text without repeats is returned as it is, null included. Rows that are equal
     in id, rank and text are one document and each get its result. No rows give none.
@@ -148,18 +150,29 @@ def _cut(texts: pa.Array, folding: np.ndarray, line_feeds: int, piece_words: int
     next_word = np.searchsorted(starts, np.flatnonzero(points == ord("\n")))
     opens = np.bincount(next_word, minlength=len(starts) + 1) >= line_feeds
     opens[np.searchsorted(starts, text_bounds)] = True
+    whole_bounds = np.flatnonzero(opens)
     if piece_words:
         opens[_piece_starts(hashes, opens[:-1], piece_words)] = True
 
     bounds = np.flatnonzero(opens)
     first, sizes = bounds[:-1], np.diff(bounds)
-    digest = np.add.reduceat(_scramble(hashes + places_within(sizes).astype(np.uint64)), first)
+    digest = _digests(hashes, first, whole_bounds, piece_words or len(hashes))
     start = starts[first]
     owner = np.searchsorted(text_bounds, start, "right") - 1
     end = np.minimum(np.append(start, len(points))[1:], text_bounds[owner + 1] - 1)
     return owner, digest, start - text_bounds[owner], end - start, sizes
 
 
+def _digests(hashes: np.ndarray, first: np.ndarray, whole_bounds: np.ndarray, window: int) -> np.ndarray:
+    """Digest ``window`` words from each ``first`` one, or the last such words of its line and the place among them."""
+    whole = np.searchsorted(whole_bounds, first, "right") - 1
+    sizes = np.minimum(np.diff(whole_bounds)[whole], window)
+    begin = np.minimum(first, whole_bounds[whole + 1] - sizes)
+    places = places_within(sizes)
+    terms = _scramble(hashes[np.repeat(begin, sizes) + places] + places.astype(np.uint64))
+    return np.add.reduceat(terms, bounds_of(sizes)[:-1]) + (first - begin).astype(np.uint64)
+
+
 def _piece_starts(hashes: np.ndarray, opens: np.ndarray, window: int) -> np.ndarray:
     """The word behind the gap with the least hash, for each ``window`` of gaps that lies inside one unit."""
     place = np.arange(len(hashes), dtype=np.uint64)

@@ -49,6 +49,13 @@ def test_every_passage_of_over_fifty_words_is_caught_inside_other_lines(spark):
         assert text.startswith(f"A short footer.\n{prose(f'a{number}', 30)}") and text.endswith(prose(f"b{number}", 30))
 
 
+def test_a_new_text_stays_although_the_corpus_has_each_of_its_short_phrases(spark):
+    words = prose(7, 120).split()
+    phrases = [" ".join(words[start : start + size]) for start in range(len(words)) for size in range(1, 13)]
+    rows = [(1, "\n".join(phrases)), (2, " ".join(words))]
+    assert rows_of(remove_repeats(table(spark, rows)).where("doc_id = 2")) == [(*rows[1], [])]
+
+
 def test_the_job_catches_the_repeats_of_the_sample_and_leaves_the_rest(spark, sample_dir):
     def repeating(length):
         seen, found = set(), set()
@@ -62,7 +69,7 @@ def test_the_job_catches_the_repeats_of_the_sample_and_leaves_the_rest(spark, sa
 
     texts = dict(stored(sample_dir, "documents", "doc_id", "text"))
     result = jobs.substring_dedup(spark, sample_dir).collect()
-    assert repeating(51) <= {row.doc_id for row in result if row.has_repeats} <= repeating(8)
+    assert repeating(51) <= {row.doc_id for row in result if row.has_repeats} <= repeating(13)
     assert all(len(row.text) + row.removed_chars == len(texts[row.doc_id]) for row in result)
 
 
