@@ -17,6 +17,7 @@ from typing import Literal
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +29,7 @@ from forgelake.llm.memory import blocks_of, limit_batches
 from forgelake.operators.tasks import Batches, map_batches
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
-_UNIT = "digest long, salt int, start int, length int, words int"
+_UNIT = "digest long, start int, length int, words int, salt int"
 _BLOCK_BYTES = 2 << 20
 # No cased letter or white space lies beyond this code point.
 _FOLDED_POINTS = 0x20000
@@ -66,7 +67,7 @@ def remove_repeats(
     cut = partial(_units, _LINE_FEEDS_BETWEEN[unit], piece_words)
     units = map_batches(texts.withColumn("text", text_of("text")), cut, schema)
 
-    # A unit that repeats within a block has lost already and is salted, so a hot digest meets once per block.
+    # A unit that has lost within its task already is salted, so of a hot digest only each task's leaders meet.
     in_order = Window.partitionBy("digest", "salt").orderBy(*map(F.asc_nulls_last, document), "start")
     repeats = units.withColumn("place", F.rank().over(in_order)).where("place > 1 OR salt > 0")
     spans = _long_runs(repeats.select(F.struct(*document).alias("document"), "start", "length", "words"), min_words)
@@ -115,19 +116,36 @@ def _without(text: Column, removed: Column) -> Column:
 
 
 def _units(line_feeds: int, piece_words: int | None, batches: Batches) -> Batches:
-    """Each document's units. All but the earliest of a digest within a block have a positive ``salt``."""
+    """Each document's units. Those that the task knows an earlier occurrence of have a positive ``salt``.
+
+    A digest is remembered for as long as it occurs in every block, which bounds the memory and covers the hot ones.
+    """
     folding = np.arange(0x110000, dtype=np.uint32)
     characters = map(chr, range(_FOLDED_POINTS))
     folding[:_FOLDED_POINTS] = [ord(" " if character.isspace() else character.lower()[0]) for character in characters]
+    leaders = None
     for batch in batches:
         for rows in blocks_of(batch["text"], _BLOCK_BYTES):
             block = _in_order_once(batch[rows])
             owner, digest, *measures = _cut(block["text"], folding, line_feeds, piece_words)
-            salt = np.where(pd.Index(digest).duplicated(), np.arange(len(digest)), 0)
             documents = block.drop_columns("text").take(owner)
-            columns = [digest.view(np.int64), *(column.astype(np.int32) for column in (salt, *measures))]
-            names = [*documents.schema.names, "digest", "salt", "start", "length", "words"]
-            yield pa.record_batch([*documents.columns, *columns], names)
+            columns = [*documents.columns, digest.view(np.int64), *(column.astype(np.int32) for column in measures)]
+            units = pa.table(columns, [*documents.schema.names, "digest", "start", "length", "words"])
+            has_lost, leaders = _contest(units, leaders, documents.schema.names)
+            salt = np.where(has_lost, np.arange(1, len(units) + 1, dtype=np.int32), 0)
+            yield from units.append_column("salt", pa.array(salt)).to_batches()
+
+
+def _contest(units: pa.Table, leaders: pa.Table | None, document: list[str]) -> tuple[np.ndarray, pa.Table]:
+    """Which units follow an equal unit or leader, and the earliest occurrence of each of their digests."""
+    rivals = units
+    if leaders is not None:
+        rivals = pa.concat_tables([units, leaders.filter(pc.is_in(leaders["digest"], units["digest"]))])
+    # The sort is stable, so a document's units keep their order and a repeated row never loses to itself.
+    order = pc.sort_indices(rivals, [(name, "ascending") for name in document]).to_numpy()
+    has_lost = np.empty(len(rivals), bool)
+    has_lost[order] = pd.Index(rivals["digest"].to_numpy()[order]).duplicated()
+    return has_lost[: len(units)], rivals.filter(~has_lost)
 
 
 def _in_order_once(block: pa.RecordBatch) -> pa.RecordBatch:

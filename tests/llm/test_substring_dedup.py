@@ -1,9 +1,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from forgelake.llm import jobs
+from forgelake.llm import jobs, substring_dedup
 from forgelake.llm.substring_dedup import remove_repeats
 from tests.llm.corpus import prose, stored, table
 from tests.support import assert_rows, rows_of
@@ -73,6 +74,23 @@ def test_the_job_catches_the_repeats_of_the_sample_and_leaves_the_rest(spark, sa
     assert all(len(row.text) + row.removed_chars == len(texts[row.doc_id]) for row in result)
 
 
+def test_a_task_sends_one_unsalted_copy_of_a_hot_line():
+    batches = (pa.record_batch({"id": [number], "text": [f"hot line\n{prose(number, 5)}"]}) for number in range(50))
+    units = pa.Table.from_batches(substring_dedup._units(1, None, batches)).to_pylist()
+    assert [unit["id"] for unit in units if unit["start"] == 0 and unit["salt"] == 0] == [0]
+    assert all(unit["salt"] == 0 for unit in units if unit["start"] > 0)
+
+
+def test_neither_the_order_of_rows_nor_the_size_of_batches_matters(spark, configure):
+    chance = random.Random(8)
+    lines = [prose(seed, 4) for seed in range(30)]
+    rows = [(number or None, "\n".join(chance.choices(lines, k=number % 9))) for number in range(40)]
+    expected = rows_of(remove_repeats(table(spark, rows * 2).coalesce(1), min_words=1))
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "100"})
+    twice_each = [row for row in chance.sample(rows, len(rows)) for _ in range(2)]
+    assert_rows(remove_repeats(table(spark, twice_each).coalesce(1), min_words=1), expected)
+
+
 def test_odd_rows(spark):
     line, other, long = prose(1, 40), prose(2, 40), prose(3, 400_000)
     rows = [(1, line), (1, line), (1, other), (None, line), (2, None), (3, ""), (4, " \n"), (5, f"{long}\n{long}")]
