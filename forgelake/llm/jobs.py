@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.llm import bpe, settings
+from forgelake.llm.chat_format import Template, format_chats
+from forgelake.llm.chat_layouts import gather_turns
 from forgelake.llm.embedding_dedup import find_near_vectors
 from forgelake.llm.exact_dedup import find_copies
 from forgelake.llm.expressions import word_count
@@ -23,6 +25,18 @@ from forgelake.sources.inputs import input_path
 _FOLDS = 5
 
 
+def chat_records(spark: SparkSession, data_dir: str, pattern: str = "*.jsonl") -> DataFrame:
+    """Format the JSON lines of the matching files, in any mix of layouts, as training text with a loss mask."""
+    lines = spark.read.text(data_dir, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return format_chats(lines.select("_metadata.file_path", F.col("value").alias("record")), ["file_path"])
+
+
+def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation of a table of turns as training text with a loss mask, a long one in parts."""
+    conversations = gather_turns(_read(spark, data_dir, "conversations"))
+    return conversations.withColumn("turns", Template().render(F.col("turns"))).select("conv_id", "part", "turns.*")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report its number of tokens and digests of both results."""
     documents = _read(spark, data_dir, "documents")

@@ -6,9 +6,10 @@ import random
 import pyarrow as pa
 import pytest
 
+from forgelake.llm import jobs
 from forgelake.llm.chat_format import Template, format_chats, read_back
 from forgelake.llm.chat_layouts import gather_turns, with_turns
-from tests.llm.corpus import CLASHING, sha256, table
+from tests.llm.corpus import CLASHING, sha256, stored, table
 from tests.support import assert_rows, planned, rows_of
 
 RECORD = pa.schema([("conv_id", pa.int64()), ("record", pa.string()), ("turns", pa.string())])
@@ -101,3 +102,22 @@ def test_no_rows_give_none(spark):
 def test_a_template_that_could_not_be_read_back_is_refused(markers):
     with pytest.raises(ValueError):
         Template(markers)
+
+
+def test_the_job_formats_files_of_mixed_layouts(spark, tmp_path):
+    (tmp_path / "more").mkdir()
+    (tmp_path / "a.jsonl").write_text('{"prompt": "p", "completion": "c"}\nbroken\n')
+    (tmp_path / "more" / "b.jsonl").write_text('{"conversations": [{"from": "human", "value": "h"}]}\n')
+    (tmp_path / "notes.txt").write_text("no record")
+    assert_rows(
+        jobs.chat_records(spark, str(tmp_path)).select("layout", "text"),
+        [("completion", "[INST]p[/INST]<s>c</s>"), (None, None), ("speakers", "[INST]h[/INST]")],
+    )
+
+
+def test_the_job_formats_a_table_of_turns_reversibly(spark, sample_dir):
+    formatted = jobs.chat_turns(spark, sample_dir).orderBy("conv_id", "part")
+    parsed = formatted.select("conv_id", Template().parse(formatted["text"])).collect()
+    given = sorted(stored(sample_dir, "conversations", "conv_id", "turn", "role", "text"))
+    expected = [(number, role, text or "") for number, _, role, text in given]
+    assert [(number, *turn) for number, turns in parsed for turn in turns] == expected
