@@ -17,8 +17,17 @@ _ARROW_OPTION_PREFIX = "arrow."
 
 def files_of(rows: DataFrame) -> list[str]:
     """The files that Spark has listed for a scan. ``inputFiles`` would ask the JVM for them one by one."""
-    strings = JavaClass("org.apache.hadoop.util.StringUtils", rows.sparkSession.sparkContext._gateway._gateway_client)
-    return strings.join("\n", rows._jdf.inputFiles()).splitlines()
+    return _as_texts(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def _as_texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The items of an array of paths in the JVM, fetched in one call however many there are."""
+    joined = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return JavaClass(name, spark.sparkContext._gateway._gateway_client)
 
 
 @dataclass(frozen=True)
@@ -87,8 +96,12 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths in this folder that match a Hadoop glob, relative to it."""
+        statuses = self._statuses(pattern)
+        if not statuses:
+            return []
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         prefix = f"{self.hadoop()[1].toString()}/"
-        return sorted(status.getPath().toString().removeprefix(prefix) for status in self._statuses(pattern))
+        return sorted(path.removeprefix(prefix) for path in _as_texts(self.spark, paths))
 
     def write_text(self, text: str) -> None:
         """Replace the content of a small bookkeeping file."""
@@ -127,14 +140,12 @@ class Location:
 
     def hadoop(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system of this location and its fully qualified path there."""
-        context = self.spark.sparkContext
-        client = context._gateway._gateway_client
-        configuration = context._jsc.hadoopConfiguration()
+        configuration = self.spark.sparkContext._jsc.hadoopConfiguration()
         if self.options:
-            configuration = JavaClass("org.apache.hadoop.conf.Configuration", client)(configuration)
+            configuration = _java_class(self.spark, "org.apache.hadoop.conf.Configuration")(configuration)
             for key, value in self.options.items():
                 configuration.set(key, value)
-        path = JavaClass("org.apache.hadoop.fs.Path", client)(self.path)
+        path = _java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path)
         file_system = path.getFileSystem(configuration)
         return file_system, file_system.makeQualified(path)
 

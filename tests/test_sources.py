@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -134,3 +135,20 @@ def test_a_listing_shows_nested_empty_and_hidden_files(lake):
     for levels in (0, 1, 3):
         listed = list_files(lake.root, levels).select("blob_name", "size_bytes")
         assert dict(rows_of(listed)) == {name: len(content) for name, content in contents.items()}
+
+
+def test_a_glob_fetches_all_its_matches_in_a_few_calls(spark, tmp_path, monkeypatch):
+    names = sorted([*(f"{number}.json" for number in range(1000)), "a é\n😀.json"])
+    for name in names:
+        (tmp_path / name).touch()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *arguments, **options):
+        calls.append(command.startswith(CALL_COMMAND_NAME))
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    folder = Location(spark, str(tmp_path))
+    assert folder.glob("*.json") == names and folder.glob("*.gz") == [] and folder.glob("absent") == []
+    assert sum(calls) < 100
