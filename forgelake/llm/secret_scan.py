@@ -151,12 +151,18 @@ def _pattern_spans(text: Column, form: SecretPattern) -> Column:
 
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+    # Entropy never exceeds the logarithm of the number of different characters, so padding needs no window.
+    least_variety = math.floor(2**characters.min_bits)
+
+    def has_random_window(stretch: Column) -> Column:
+        is_varied = F.size(F.array_distinct(F.split(stretch, ""))) >= least_variety
+        return is_varied & (peak_entropy(stretch, characters.window) >= characters.min_bits)
 
     def looks_random(candidate: Column) -> Column:
         # Overlapping stretches hold every window, bound the memory for a huge run, and let the first hit end it.
         def reaches_threshold(start: Column) -> Column:
             stretch = F.substring(candidate, start, _WINDOWS_AT_ONCE + characters.window - 1).cast("string")
-            return peak_entropy(stretch, characters.window) >= characters.min_bits
+            return bind(stretch, has_random_window)
 
         last_start = F.length(candidate) - characters.window + 1
         return F.exists(F.sequence(F.lit(1), last_start, F.lit(_WINDOWS_AT_ONCE)), reaches_threshold)
