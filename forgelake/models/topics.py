@@ -5,13 +5,13 @@ Words are hashed into a fixed number of slots, so every word counts and no vocab
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.models.topic_training import fit_topics
 from forgelake.operators.ranking import first_per_key, top_per_key
 from forgelake.session import task_count
 from forgelake.sources.schemas import PUSH
@@ -67,12 +67,10 @@ def train_topics(documents: DataFrame, topics: int = TOPICS) -> PipelineModel:
     """Learn the topics from all documents, in the same way at every size."""
     # Empty slots are left out, because their share of the prior would outweigh a small corpus.
     used = sorted(row[0] for row in documents.select(F.explode("slots")).distinct().collect())
-    stages = [
-        CountVectorizerModel.from_vocabulary(used, inputCol="slots", outputCol="features"),
-        # Batches are large, so each may move the topics a long way.
-        LDA(k=topics, maxIter=_STEPS, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=1),
-    ]
-    return Pipeline(stages=stages).fit(documents)
+    counter = CountVectorizerModel.from_vocabulary(used, inputCol="slots", outputCol="features")
+    # Batches are large, so each may move the topics a long way.
+    allocation = fit_topics(counter.transform(documents), topics, _STEPS, offset=1.0, decay=0.1, seed=1)
+    return PipelineModel([counter, allocation])
 
 
 def describe_topics(model: PipelineModel, counts: DataFrame, terms: int = TERMS_PER_TOPIC) -> DataFrame:

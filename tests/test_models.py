@@ -3,8 +3,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import LDA
 
-from forgelake.models import jobs, scoring
+from forgelake.models import jobs, scoring, topics
 from forgelake.models.behaviour import behaviour_profiles
 from forgelake.models.recommendations import Recommender
 from forgelake.silver.loads import load_timed_events
@@ -209,6 +210,46 @@ def test_every_repository_and_word_counts_however_many_words_there_are(spark, tm
     assert_rows(result.dropna().select("repo_id", "word_count"), [(repo, 100) for repo in range(300)])
 
 
+def made_up_documents(spark, repos):
+    """Bags of words that are made up for the test: most are short, and the first is long."""
+    rng = np.random.default_rng(2)
+    sizes = [400, *rng.integers(1, 30, repos - 1)]
+    counts = [
+        (repo, f"w{word + 300 * (repo % 3)}", int(rng.integers(1, 9)))
+        for repo, size in enumerate(sizes)
+        for word in rng.choice(max(size, 40), size, replace=False)
+    ]
+    return topics.documents_of(spark.createDataFrame(counts, "repo_id bigint, word string, commits bigint"))
+
+
+def assert_learned_like_plain_lda(model, documents):
+    counter, learned = model.stages
+    plain = LDA(k=3, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=1)
+    expected = plain.fit(counter.transform(documents))
+    np.testing.assert_allclose(learned.topicsMatrix().toArray(), expected.topicsMatrix().toArray(), rtol=1e-5)
+    np.testing.assert_allclose(learned.estimatedDocConcentration(), expected.estimatedDocConcentration(), rtol=1e-5)
+    for setting, value in expected.extractParamMap().items():
+        assert learned.getOrDefault(setting.name) == value
+
+
+# With one repository, some steps draw no document at all.
+@pytest.mark.parametrize("repos", [1, 150])
+def test_topics_are_those_of_plain_lda_without_its_steps_of_one_document_at_a_time(spark, lake, monkeypatch, repos):
+    documents, plain_steps, fit = made_up_documents(spark, repos), [], LDA.fit
+    monkeypatch.setattr(LDA, "fit", lambda lda, rows: plain_steps.append(lda.getMaxIter()) or fit(lda, rows))
+    scoring.save_model(topics.train_topics(documents, 3), lake.models / "topics")
+    assert sum(plain_steps) == 0
+    assert_learned_like_plain_lda(scoring.load_model(lake.models / "topics"), documents)
+
+
+def test_topics_do_not_depend_on_how_many_documents_a_task_holds_at_once(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr("forgelake.models.topic_training._BATCH_BYTES", 1_000)
+    monkeypatch.setattr("forgelake.models.topic_training._BLOCK_WORDS", 50)
+    documents = made_up_documents(spark, 150)
+    assert_learned_like_plain_lda(topics.train_topics(documents, 3), documents)
+
+
 def test_a_history_that_ended_months_ago_still_gives_its_rhythm(spark, tmp_path):
     events = [event(at(3_600 * 9 + number, days=-day)) for day in range(30, 44) for number in range(20)]
     week = jobs.hourly_volume_forecast(spark, write_tables(tmp_path, raw_events=[*events, event(at(days=-20_000))]))
